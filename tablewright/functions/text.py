@@ -67,7 +67,12 @@ def epoch_days(text: str) -> str:
 def epoch_seconds(text: str) -> str:
     """Count seconds since 1970. Null unless the text is a valid timestamp in text form."""
     moment = rf"if({text} RLIKE r'\A{_DAY} \d\d:\d\d:\d\d\z', try_cast({text} AS timestamp_ntz), NULL)"
-    return f"timestampdiff(SECOND, {EPOCH}, {moment})"
+    return f"bigint({since_epoch(moment)})"
+
+
+def since_epoch(moment: str) -> str:
+    """Give the seconds from 1970 to a timestamp as an interval. `timestampdiff` would apply the session's zone."""
+    return f"cast({moment} - {EPOCH} AS INTERVAL SECOND)"
 
 
 def decimal_units(text: str, places: str) -> str:

@@ -4,6 +4,7 @@ A formula is a SQL text with the names and types of its inputs. Spark has to ana
 formulas are collected; specs and rows are not. Specs that use the same formula share one branch of the plan.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from tablewright.functions.text import FLOATS, INTEGERS, NESTED, TIMESTAMPS, fro
 # An expression with `arguments` sees the listed columns under this name, numbered from 1.
 ARGUMENT_PREFIX = "_arg"
 
+_QUOTED_OR_COMMENT = re.compile(r"""`(?:[^`]|``)*`|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+
 _MENTIONS = r"""(
     array_contains(regexp_extract_all(lower(rule.sql), r'[\p{L}\p{N}_]+', 0), lower(other.column_name))
     OR contains(lower(rule.sql), concat('`', replace(lower(other.column_name), '`', '``'), '`')))"""
@@ -82,7 +85,7 @@ class Formulas:
         try:
             types = [self.usable[s].value_type if s in self.usable else T.DataType.fromDDL(s) for s in sources]
             self.usable[signature] = _analyse(spark, sql, names, types)
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, ValueError) as error:
             self.refused[signature] = str(error).strip().splitlines()[0]
 
     def stored_type(self, signature: Column) -> Column:
@@ -118,15 +121,20 @@ def link_inputs(specs: DataFrame) -> DataFrame:
 
 
 def _analyse(spark: SparkSession, sql: str, names: Sequence[str], types: Sequence[T.DataType]) -> Formula:
+    cells = "_" * max(map(len, names), default=1) + "cells"
     nulls = [f"cast(NULL AS {data_type.simpleString()}) AS {quoted(name)}" for name, data_type in zip(names, types)]
     # Parsing the text on its own first means that it cannot close the brackets that are put around it below.
-    fields = spark.range(0).selectExpr(*nulls).selectExpr(sql).schema.fields
-    result_type = fields[0].dataType if fields else T.NullType()
-
-    cells = "_" * max(map(len, names), default=0) + "cells"
-    text = _let("result", f"(\n{sql}\n)", f"coalesce(concat('=', {to_text('result', result_type)}), 'null')")
-    for position, (name, data_type) in enumerate(zip(names, types)):
-        text = _let(quoted(name), from_text(f"{cells}[{position}]", data_type), text)
+    fields = spark.range(0).selectExpr(*nulls, f"NULL AS {cells}").selectExpr(sql).schema.fields
+    if len(fields) != 1 or cells in fields[0].name:
+        raise ValueError("an expression must name its inputs, and cannot use *")
+    result_type = fields[0].dataType
+
+    # The inputs become lambda variables. Spark cannot resolve one whose name has a dot, so those are renamed.
+    renamed = {quoted(name).lower(): f"{cells}_{i}" for i, name in enumerate(names) if "." in name}
+    body = _QUOTED_OR_COMMENT.sub(lambda token: renamed.get(token[0].lower(), token[0]), sql)
+    text = _let("result", f"(\n{body}\n)", f"coalesce(concat('=', {to_text('result', result_type)}), 'null')")
+    for position, (name, data_type) in enumerate(zip(map(quoted, names), types)):
+        text = _let(renamed.get(name.lower(), name), from_text(f"{cells}[{position}]", data_type), text)
     # try_to_binary gives null for any error in its argument, so a failing row fails its own spec and not the job.
     program = f"{cells} -> cast(try_to_binary({text}, 'utf-8') AS string)"
 

@@ -55,22 +55,30 @@ def cycle_members(links: DataFrame) -> DataFrame:
 
     Every node learns the least node above it and the least below it. All nodes of a cycle agree on both, so
     links between nodes that disagree are dropped. Where both are the same node, the links that remain lie on
-    cycles through it. The rest are examined again.
+    cycles through it. The rest are examined again, as far as they still lead to a cycle.
     """
-    members = links.select(F.col("child").alias("node")).limit(0)
-    while True:
-        continued = links.join(links.select(F.col("child").alias("parent")), "parent", "left_semi")
-        links, found = pin_step(
-            continued.join(links.select(F.col("parent").alias("child")), "child", "left_semi"), links=F.count("*")
-        )
-        if not found["links"]:
-            return members.distinct()
+    members = links.selectExpr("child AS node").limit(0)
+    links, found = pin_step(_inner(links), links=F.count("*"))
+    while found["links"]:
         marks = _least_above_and_below(links)
-        agreeing = links.join(marks.withColumnRenamed("node", "child"), "child").join(
-            marks.withColumnRenamed("node", "parent"), ["parent", "above", "below"]
+        agreeing, found = pin_step(
+            links.join(marks.withColumnRenamed("node", "child"), "child").join(
+                marks.withColumnRenamed("node", "parent"), ["parent", "above", "below"]
+            ),
+            links=F.expr("count_if(above != below)"),
         )
-        members = members.unionByName(agreeing.where("above = below").select(F.col("child").alias("node")))
-        links = agreeing.where("above != below").select("child", "parent")
+        members = members.union(agreeing.where("above = below").select("child"))
+        if found["links"]:
+            rest = agreeing.where("above != below").select("child", "parent")
+            endless = levels(rest.union(rest.selectExpr("parent", "NULL"))).where("level IS NULL")
+            links, found = pin_step(rest.join(endless.selectExpr("node AS parent"), "parent"), links=F.count("*"))
+    return members.distinct()
+
+
+def _inner(links: DataFrame) -> DataFrame:
+    """Keep the links that another link continues at both ends."""
+    continued = links.join(links.selectExpr("child AS parent"), "parent", "left_semi")
+    return continued.join(links.selectExpr("parent AS child").distinct(), "child", "left_semi")
 
 
 def _least_above_and_below(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.paths import is_listed_spec
-from tablewright.functions.text import EPOCH
+from tablewright.functions.text import since_epoch
 from tablewright.operators.joins import attach
 from tablewright.operators.ordering import with_preceding
 from tablewright.operators.runs.requests import DEFAULT_CONCURRENCY
@@ -166,7 +166,7 @@ def peak_concurrency(outcomes: DataFrame, limit: int = DEFAULT_CONCURRENCY) -> D
         outcomes.where("duration_s BETWEEN 0.001D AND 1e9"),
         "run_id",
         "attempt_id",
-        f"timestampdiff(MICROSECOND, {EPOCH}, finished_at) AS end_us",
+        f"bigint(cast({since_epoch('finished_at')} AS decimal(18, 6)) * 1000000) AS end_us",
         "bigint(cast(duration_s AS decimal(13, 3)) * 1000) * 1000 AS length_us",
     )
     moments = (

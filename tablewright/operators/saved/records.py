@@ -62,7 +62,7 @@ def split_cells(records: DataFrame, *carried: str, keep_empty: bool = False) ->
     outer = "_outer" if keep_empty else ""
     rows = records.selectExpr("* EXCEPT (records)", f"posexplode{outer}(records) AS (row_no, record)")
     tokens = rows.withColumn("tokens", F.expr(f"if(is_csv, {_csv_fields('record')}, {_json_tokens('record')})"))
-    named = tokens.withColumn("names", F.expr(f"if(is_csv, header, {_json_keys('tokens')})"))
+    named = tokens.withColumn("names", F.expr(f"if(is_csv AND row_no >= 0, header, {_json_keys('tokens')})"))
     last_only = "transform(names, (name, i) -> if(array_position(reverse(names), name) = size(names) - i, name, NULL))"
     unique = named.withColumn(
         "names", F.expr(f"if(is_csv OR size(array_distinct(names)) = size(names), names, {last_only})")

@@ -18,9 +18,9 @@ from tablewright.operators.profiling.dictionary import profile
 from tablewright.plans.batch import BatchOptions, prepare_batch, save_batch
 from tablewright.plans.runs import save_to_run, table_of
 from tablewright.sources import files
+from tablewright.sources.datasets import new_attempt_id, retire, save_dataset
 from tablewright.sources.formats import read_dataset
 from tablewright.sources.spec_paths import save_spec_files
-from tablewright.sources.tables import write_table
 
 
 def generate_from_dictionary(
@@ -51,10 +51,13 @@ def twin_table(
     """
     spark = table.sparkSession
     run = files.qualified(spark, f"{output}/{run_id}")
-    dictionary = write_table(_profile_for_twin(table, name), f"{run}/{name}.dictionary.parquet")
+    profiled, path = _profile_for_twin(table, name), f"{run}/{name}.dictionary.parquet"
+    save_dataset(profiled, path, "parquet")
+    dictionary = read_dataset(spark, path, "parquet", profiled.schema)
     spec = assemble_specs(derive_columns(dictionary, scale)).first()
     if spec.refusal:
         raise ValueError(f"No spec can be derived for {name}: {spec.refusal}")
+    retire(f"{run}/{name}.spec.json", new_attempt_id())
     with files.create_file(f"{run}/{name}.spec.json") as sink:
         sink.write(spec.body.encode())
     rows = table_of(spark, spec.body, seed=seed).rows().to(table.schema.toNullable())
