@@ -4,5 +4,30 @@ import sys
 
 from pyspark import cloudpickle
 
+from tablewright.functions.draws import Seed
+from tablewright.operators.generation.pools import Pools, tables_as_pools
+from tablewright.plans.batch import BatchFailed, BatchOptions
+from tablewright.plans.manifest import Manifest
+from tablewright.plans.runs import SaveFailed, generate, generate_runs, save_to_run, table_of
+from tablewright.plans.twins import twin_database, twin_table
+from tablewright.session import build_session
+
+__all__ = [
+    "BatchFailed",
+    "BatchOptions",
+    "Manifest",
+    "Pools",
+    "SaveFailed",
+    "Seed",
+    "build_session",
+    "generate",
+    "generate_runs",
+    "save_to_run",
+    "table_of",
+    "tables_as_pools",
+    "twin_database",
+    "twin_table",
+]
+
 # The few helpers that run inside tasks travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,7 @@
 """Small general-purpose column helpers."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,6 +17,22 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once for several uses. Inside a lambda, Spark would evaluate it at each mention."""
+    return F.transform(F.array(value), body)[0]
+
+
+def let_sql(name: str, value: str, body: str) -> str:
+    """Like `let`, in SQL text."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def for_each_row(columns: str, result: str) -> str:
+    """Write the SQL that turns an array of columns into one `result` per row. In that, `{}` is the row's cells."""
+    row = result.format("transform(unpacked, cells -> cells[i])")
+    return let_sql("unpacked", f"transform({columns}, cells -> cells)", f"transform(unpacked[0], (unused, i) -> {row})")
+
+
 def constant(value: Any, data_type: str) -> Column:
     """Make a literal from nested Python lists and dicts, at a cost that does not grow with each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -5,11 +5,14 @@ al., "Parallel Random Numbers: As Easy as 1, 2, 3", 2011). It does not depend on
 retries, on the number of rows or on other columns.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ROW_BITS = 42
+
 
 @dataclass(frozen=True)
 class Seed:
@@ -44,11 +47,15 @@ class Draws:
 
         The hash has at least 52 bits, so bounds should stay far below that.
         """
-        purpose = [F.lit(salt)] if index is None else [F.lit(salt), F.lit(index)]
         if self.seed.portable:
-            key = F.concat_ws("|", self.stream, F.concat_ws("", *purpose), self.row_no)
+            purpose = F.lit(salt) if index is None else F.concat_ws("", F.lit(salt), F.lit(index))
+            key = F.concat_ws("|", self.stream, purpose, self.row_no)
             return F.conv(F.substring(F.md5(key), 1, 13), 16, 10).cast("bigint") % bound
-        return F.pmod(F.xxhash64(self.stream, *purpose, self.row_no), bound)
+        # All parts go into one 64-bit counter, the index above the bits that row numbers use.
+        counter = self.stream.bitwiseXOR(int.from_bytes(hashlib.sha256(salt.encode()).digest()[:8], signed=True))
+        if index is not None:
+            counter = counter.bitwiseXOR(F.shiftleft(F.lit(index).cast("bigint"), _ROW_BITS))
+        return F.pmod(F.xxhash64(counter.bitwiseXOR(self.row_no)), bound)
 
 
 DEFAULT_SEED = Seed()

@@ -10,17 +10,18 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.draws import Draws
+from tablewright.functions.columns import div, let
+from tablewright.functions.draws import Draws, Seed
 from tablewright.functions.text import EPOCH
 
-# Each placeholder of a pattern: the first character it stands for, and how many follow from there.
-PLACEHOLDERS = {"#": ("0", 10), "?": ("A", 26)}
-
 
 class Rule(Protocol):
     def __getitem__(self, name: str) -> Column: ...
 
 
+Generator = Callable[[Rule, Draws], Column]
+
+
 def uniform(rule: Rule, draws: Draws) -> Column:
     """Draw one of `span` whole numbers that begin at `first`."""
     return rule["first"] + draws.below(rule["span"])
@@ -28,8 +29,8 @@ def uniform(rule: Rule, draws: Draws) -> Column:
 
 def wide_uniform(rule: Rule, draws: Draws) -> Column:
     """Draw a whole number from `low` to `high` where one hash has too few bits."""
-    digits = [F.lpad(draws.below(10**size, "d", part), size, "0") for part, size in enumerate((10, 10, 9, 9))]
-    return rule["low"] + F.concat(*digits).cast("decimal(38, 0)") % (rule["high"] - rule["low"] + 1)
+    parts = [F.lpad(draws.below(10**size, "d", part), size, "0") for part, size in enumerate((10, 10, 9, 9))]
+    return rule["low"] + F.concat(*parts).cast("decimal(38, 0)") % (rule["high"] - rule["low"] + 1)
 
 
 def sequence(rule: Rule, draws: Draws) -> Column:
@@ -42,11 +43,26 @@ def sequence_member(rule: Rule, draws: Draws) -> Column:
 
 
 def decimal(rule: Rule, draws: Draws) -> Column:
-    return _with_point(uniform(rule, draws), rule["scale"])
+    """Draw steps of 10^-scale, of which `unit` make 1, and write them as text. A cast cannot, as the scale is data."""
+
+    def write(steps: Column) -> Column:
+        whole, fraction = div(F.abs(steps), rule["unit"]), F.abs(steps) % rule["unit"] + rule["unit"]
+        point = F.overlay(fraction.cast("string"), F.lit("."), 1)
+        return F.concat(F.when(steps < 0, "-").otherwise(""), whole.cast("string"), point)
+
+    return let(uniform(rule, draws), write)
 
 
 def wide_number(rule: Rule, draws: Draws) -> Column:
-    return _with_point(wide_uniform(rule, draws), rule["scale"])
+    scale = rule["scale"]
+
+    def write(steps: Column) -> Column:
+        text = F.abs(steps).cast("string")
+        whole = F.when(F.length(text) > scale, F.left(text, F.length(text) - scale)).otherwise("0")
+        fraction = F.when(scale > 0, F.concat(F.lit("."), F.lpad(F.right(text, scale), scale, "0")))
+        return F.concat_ws("", F.when(steps < 0, "-"), whole, fraction)
+
+    return let(wide_uniform(rule, draws), write)
 
 
 def huge_number(rule: Rule, draws: Draws) -> Column:
@@ -62,7 +78,11 @@ def date(rule: Rule, draws: Draws) -> Column:
 
 
 def timestamp(rule: Rule, draws: Draws) -> Column:
-    return F.expr(EPOCH) + uniform(rule, draws).cast("interval second")
+    return after_epoch(uniform(rule, draws))
+
+
+def after_epoch(seconds: Column) -> Column:
+    return F.expr(EPOCH) + seconds.cast("interval second")
 
 
 def choice(rule: Rule, draws: Draws) -> Column:
@@ -72,28 +92,39 @@ def choice(rule: Rule, draws: Draws) -> Column:
     return F.element_at(rule["values"], position.cast("int"))
 
 
-def placeholder(symbol: str, position: Column | int, draws: Draws) -> Column:
-    first, count = PLACEHOLDERS[symbol]
-    return F.char(ord(first) + draws.below(count, "p", position))
+def pattern_pieces(seed: Seed) -> str:
+    """Give the regular expression that cuts a format into pieces which take at most one draw each.
 
+    Portable draws go by the position of each character. Otherwise one draw serves a run of digits.
+    """
+    return r"(?s)." if seed.portable else r"#{1,9}|\?|[^#?]+"
 
-def fill_pattern(symbols: Column, draws: Draws) -> Column:
-    """Join an array of single characters, with a drawn digit for each `#` and a drawn capital for each `?`."""
 
-    def fill(symbol: Column, position: Column) -> Column:
-        digit, letter = (placeholder(mark, position, draws) for mark in "#?")
-        return F.when(symbol == "#", digit).when(symbol == "?", letter).otherwise(symbol)
+def digits(count: Column, position: Column | int, draws: Draws) -> Column:
+    return F.lpad(draws.below(F.pow(10, count).cast("bigint"), "p", position), count, "0")
 
-    return F.array_join(F.transform(symbols, fill), "")
+
+def capital(position: Column | int, draws: Draws) -> Column:
+    return F.char(ord("A") + draws.below(26, "p", position))
+
+
+def fill_pattern(pieces: Column, draws: Draws) -> Column:
+    """Join the pieces of a format, with a drawn digit for each `#` and a drawn capital for each `?`."""
+
+    def fill(piece: Column, position: Column) -> Column:
+        drawn = F.when(piece == "?", capital(position, draws))
+        return drawn.when(piece.startswith("#"), digits(F.length(piece), position, draws)).otherwise(piece)
+
+    return F.array_join(F.transform(pieces, fill), "")
 
 
 def pattern(rule: Rule, draws: Draws) -> Column:
-    return fill_pattern(rule["symbols"], draws)
+    return fill_pattern(rule["pieces"], draws)
 
 
 def uuid(rule: Rule, draws: Draws) -> Column:
-    def group(number: int, digits: int, first: int, count: int) -> Column:
-        return F.lpad(F.hex(first + draws.below(count, "u", number)), digits, "0")
+    def group(number: int, width: int, first: int, count: int) -> Column:
+        return F.lpad(F.hex(first + draws.below(count, "u", number)), width, "0")
 
     version, variant = group(2, 4, 0x4000, 0x1000), group(3, 4, 0x8000, 0x4000)
     groups = [group(0, 8, 0, 16**8), group(1, 4, 0, 16**4), version, variant, group(4, 12, 0, 16**12)]
@@ -115,20 +146,8 @@ def is_filled(rule: Rule, draws: Draws) -> Column:
     return draws.below(100, "n") >= rule["null_pct"]
 
 
-def _with_point(units: Column, scale: Column) -> Column:
-    """Write a count of steps of 10^-scale as a decimal number. A cast cannot, since the scale is data."""
-
-    def write(text: Column) -> Column:
-        digits = F.btrim(text, F.lit("-"))
-        whole = F.when(F.length(digits) > scale, F.left(digits, F.length(digits) - scale)).otherwise("0")
-        fraction = F.when(scale > 0, F.concat(F.lit("."), F.lpad(F.right(digits, scale), scale, "0")))
-        return F.concat_ws("", F.when(text.startswith("-"), "-"), whole, fraction)
-
-    return F.transform(F.array(units.cast("string")), write)[0]
-
-
 # Lookups and SQL expressions are not here, since they need a join or other columns.
-GENERATORS: dict[str, Callable[[Rule, Draws], Column]] = {
+GENERATORS: dict[str, Generator] = {
     "sequence": sequence,
     "sequence_member": sequence_member,
     "int": uniform,

@@ -91,7 +91,8 @@ def same_value(left: str, right: str) -> str:
     tokens = ", ".join(f"regexp_extract_all(to_json({side}), r'{_TOKEN}', 0)" for side in (left, right))
     is_float = r"RLIKE r'E|\.0\z'"
     same_token = f"a = b OR ((a {is_float} OR b {is_float}) AND try_cast(a AS double) = try_cast(b AS double))"
-    return f"forall(zip_with({tokens}, (a, b) -> {same_token}), same -> same <=> true)"
+    same_tokens = f"forall(zip_with({tokens}, (a, b) -> {same_token}), same -> same IS TRUE)"
+    return f"(to_json({left}) = to_json({right}) OR {same_tokens})"
 
 
 def _of_kind(value: str, kind: str) -> str:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import constant, first_match, once
+from tablewright.functions.columns import constant, first_match
 from tablewright.functions.paths import safe_name_for
 from tablewright.operators.dictionaries.to_specs import spec_body
 from tablewright.operators.generation.lifelike import basic_definition
@@ -40,7 +40,7 @@ _CODE = {"type": "pattern", "format": "??-#####"}
 _LEVELS = {"type": "choice", "values": ["basic", "standard", "premium"], "weights": [6, 3, 1]}
 _STATES = {"type": "choice", "values": ["new", "active", "paused", "closed"], "weights": [2, 5, 1, 2]}
 
-# Among meanings that a column's words support equally, the earlier one wins.
+# Where a word suggests several meanings, the earlier one wins.
 MEANINGS = (
     Meaning("email", "email mail contact login", "text", {"type": "pattern", "format": "user######@example.com"}),
     Meaning("phone", "phone phonenumber tel telephone mobile fax dial", "text", basic_definition("phone")),
@@ -80,36 +80,29 @@ PLAIN_MEANINGS = {"flag": "flag", "moment": "moment", "day": "day", "whole": "wh
 # At the end of a name, these say less than the word before them, as in "company name" or "mail address".
 _VAGUE_ENDINGS = "array('name', 'number', 'date', 'address', 'code')"
 
-_SUPPORT = f"""if(family IS NULL OR array_contains(m.families, family),
-    8 * int(array_contains(m.words, concat_ws('', try_element_at(name_words, -2), try_element_at(name_words, -1))))
-    + 4 * int(arrays_overlap(m.words, name_words))
-    + 2 * int(array_contains(m.words, concat_ws('', try_element_at(array_except(name_words, {_VAGUE_ENDINGS}), -1))))
-    + int(arrays_overlap(m.words, array_except(text_words, array('is', 'has', 'at', 'no')))), 0)"""
+# The clues to a column's meaning, strongest first: its name's last two words as one, the name's words from the
+# end with the vague ones last, and then the description.
+_CLUES = f"""concat(
+    array(concat_ws('', try_element_at(name_words, -2), try_element_at(name_words, -1))),
+    array_except(reverse(name_words), {_VAGUE_ENDINGS}),
+    array_intersect(reverse(name_words), {_VAGUE_ENDINGS}),
+    array_except(text_words, array('is', 'has', 'at', 'no')))"""
 
 
 def with_meanings(columns: DataFrame, value_pools: DataFrame) -> DataFrame:
     """Add each column's `meaning` and its spec as `column_json`.
 
-    The end of the name counts most, then its other words, then the description. A meaning whose pool is not among
-    `value_pools` gets plain codes.
+    The strongest clue that suggests something which the column's type can hold decides. A meaning whose pool is
+    not among `value_pools` gets plain codes.
     """
     family = first_match((F.col("data_type").rlike(pattern), name) for name, pattern in TYPE_FAMILIES.items())
-    meanings = constant(
-        [{"name": m.name, "words": m.words.split(), "families": m.families.split()} for m in MEANINGS],
-        "array<struct<name: string, words: array<string>, families: array<string>>>",
+    described = with_words(columns).withColumn("family", family.otherwise("any"))
+    suggestions = constant(_suggestions(), "map<string, map<string, string>>")[F.col("family")]
+    suggested = F.aggregate(
+        F.expr(_CLUES), F.lit(None).cast("string"), lambda found, clue: F.coalesce(found, suggestions[clue])
     )
-    described = columns.withColumns(
-        {
-            "family": family,
-            "name_words": words_of("column_name"),
-            "text_words": words_of("description"),
-            "meanings": meanings,
-        }
-    )
-    best = f"array_max(transform(meanings, (m, i) -> struct({_SUPPORT} AS support, -i AS earliness, m.name AS name)))"
-    plain = F.try_element_at(constant(PLAIN_MEANINGS, "map<string, string>"), "family")
-    meaning = F.coalesce(F.expr("if(best.support > 0, best.name, NULL)"), plain, F.lit("code"))
-    meant = described.withColumn("best", once(F.expr(best))).withColumn("meaning", meaning)
+    plain = constant(PLAIN_MEANINGS, "map<string, string>")[F.col("family")]
+    meant = described.withColumn("meaning", F.coalesce(suggested, plain, F.lit("code")))
 
     own_keys = F.to_json(F.expr(f"struct(column_name AS name, if(is_required, 0, {OPTIONAL_NULL_PCT}) AS null_pct)"))
     rule_keys = constant(_rule_texts(value_pools), "map<string, string>")[F.col("meaning")]
@@ -130,10 +123,23 @@ def assemble_specs(columns: DataFrame, num_rows: int, file_format: str = "csv")
     )
 
 
-def words_of(name: str) -> Column:
-    """Split a name or a sentence into lower-case words, also at the capitals of camel case."""
-    spaced = F.regexp_replace(F.coalesce(name, F.lit("")), r"(?<=\p{Ll})(?=\p{Lu})", " ")
-    return F.regexp_extract_all(F.lower(spaced), F.lit(r"\p{L}+"), 0)
+def with_words(columns: DataFrame) -> DataFrame:
+    """Split `column_name` and `description` into `name_words` and `text_words`, also at the capitals of camel case."""
+
+    def words(name: str) -> Column:
+        spaced = F.regexp_replace(F.coalesce(name, F.lit("")), r"(?<=\p{Ll})(?=\p{Lu})", " ")
+        return F.regexp_extract_all(F.lower(spaced), F.lit(r"\p{L}+"), 0)
+
+    return columns.withColumns({"name_words": words("column_name"), "text_words": words("description")})
+
+
+def _suggestions() -> dict[str, dict[str, str]]:
+    """Map each type family, and then each word, to a meaning."""
+    suggestions = {family: {} for family in (*TYPE_FAMILIES, "any")}
+    for meaning in reversed(MEANINGS):
+        for family in (*meaning.families.split(), "any"):
+            suggestions[family] |= dict.fromkeys(meaning.words.split(), meaning.name)
+    return suggestions
 
 
 def _rule_texts(value_pools: DataFrame) -> dict[str, str]:

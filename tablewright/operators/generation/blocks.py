@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import generators
-from tablewright.functions.columns import first_match, whole_range
+from tablewright.functions.columns import first_match, for_each_row, let, let_sql, whole_range
 from tablewright.functions.draws import Draws, Seed
 from tablewright.operators.generation.blueprints import Blueprints
 from tablewright.operators.generation.formulas import Formulas, result_cell
@@ -32,9 +32,8 @@ def draw_blocks(blueprints: Blueprints) -> DataFrame:
         blocks = _with_entries(blocks, blueprints, tasks)
     else:
         blocks = blocks.withColumn("entries", F.expr("cast(array() AS array<string>)"))
-    drawn = blocks.withColumn("row_numbers", _row_numbers()).withColumn("drawn", _drawn_columns(blueprints.seed))
-    return drawn.selectExpr(
-        "* EXCEPT (portion, entries, row_numbers, drawn)", f"inline(array({_with_expressions(blueprints.formulas)}))"
+    return blocks.withColumn("drawn", _drawn_columns(blueprints.seed)).selectExpr(
+        "* EXCEPT (portion, entries, drawn)", f"inline(array({_with_expressions(blueprints.formulas)}))"
     )
 
 
@@ -50,14 +49,21 @@ def without_hidden(blocks: DataFrame) -> DataFrame:
 
 def failing_specs(blueprints: Blueprints) -> DataFrame:
     """List `spec_id` and `failure` for the usable specs in which an expression raises an error on some row."""
-    blocks = draw_blocks(blueprints.where("has_sql"))
+
+    def only_if_used(rule: Column) -> Column:
+        is_used = F.array_contains(F.expr("flatten(array_compact(rules.inputs)).ordinal"), rule["ordinal"])
+        return rule.withField("generator", F.when(is_used, rule["generator"]).otherwise("expr"))
+
+    reduced = blueprints.specs.where("has_sql").withColumn("rules", F.transform("rules", only_if_used))
+    blocks = draw_blocks(blueprints.with_specs(reduced))
     return blocks.where("failure IS NOT NULL").groupBy("spec_id").agg(F.min("failure").alias("failure"))
 
 
 def text_rows(blueprints: Blueprints) -> DataFrame:
     """Give `spec_path`, `row_no` and `cells` for each row of each spec that can be made in full."""
-    rows = "transform(columns[0], (unused, i) -> struct(first_row + i AS row_no, transform(columns, c -> c[i]) AS cells))"
-    return without_hidden(_complete_blocks(blueprints)).selectExpr("spec_path", f"inline({rows})")
+    blocks = without_hidden(_complete_blocks(blueprints)).withColumn("rows", F.expr(for_each_row("columns", "{}")))
+    rows = blocks.selectExpr("spec_path", "first_row", "posexplode_outer(rows) AS (place, cells)")
+    return rows.dropna(subset="place").selectExpr("spec_path", "first_row + place AS row_no", "cells")
 
 
 def text_cells(blueprints: Blueprints) -> DataFrame:
@@ -103,6 +109,11 @@ def _lookups() -> Column:
     return F.expr("filter(rules, rule -> rule.generator = 'lookup')")
 
 
+def _unpacked(rules: Column) -> Column:
+    """Rebuild each rule, which decodes its fields once per block instead of once for every cell that reads them."""
+    return F.transform(rules, lambda rule: rule.dropFields("inputs"))
+
+
 def _with_entries(blocks: DataFrame, blueprints: Blueprints, tasks: int) -> DataFrame:
     """Add `entries`: the looked-up values of a block, column after column.
 
@@ -113,10 +124,11 @@ def _with_entries(blocks: DataFrame, blueprints: Blueprints, tasks: int) -> Data
     carried = F.struct(*(name for name in blocks.columns if name not in keys))
 
     def numbers(rule: Column) -> Column:
-        draws = lambda row_no: Draws(blueprints.seed, rule["stream"], row_no)
-        return F.transform(_row_numbers(), lambda row_no: generators.uniform(rule, draws(row_no)))
+        seed = blueprints.seed
+        return F.transform(_row_numbers(), lambda n: generators.uniform(rule, Draws(seed, rule["stream"], n)))
 
-    numbered = blocks.select(*keys, carried.alias("block"), F.flatten(F.transform(_lookups(), numbers)).alias("numbers"))
+    drawn = F.flatten(F.transform(_unpacked(_lookups()), numbers))
+    numbered = blocks.select(*keys, carried.alias("block"), drawn.alias("numbers"))
     picks = numbered.selectExpr(*keys, "block", "posexplode_outer(numbers) AS (position, entry_no)")
     fetched = blueprints.pools.fetch(picks.withColumn("block", F.expr("if(position > 0, NULL, block)")))
     if blueprints.pools.size_bytes > broadcast_limit(blocks.sparkSession):
@@ -130,25 +142,26 @@ def _with_entries(blocks: DataFrame, blueprints: Blueprints, tasks: int) -> Data
 @cache
 def _drawn_columns(seed: Seed) -> Column:
     """Draw all columns of a block. An expression's column only marks which of its cells will be null."""
-    rows = F.size("row_numbers")
 
-    def values(rule: Column) -> Column:
-        def cells(generate) -> Column:
-            return F.transform("row_numbers", lambda n: generate(rule, Draws(seed, rule["stream"], n)).cast("string"))
+    def column(rule: Column, row_numbers: Column) -> Column:
+        def cells(generate: generators.Generator) -> Column:
+            return F.transform(row_numbers, lambda n: generate(rule, Draws(seed, rule["stream"], n)).cast("string"))
+
+        def blanked(cell: Column, row_no: Column) -> Column:
+            return F.when(generators.is_filled(rule, Draws(seed, rule["stream"], row_no)), cell)
+
+        def with_nulls(values: Column) -> Column:
+            return F.when(rule["null_pct"] == 0, values).otherwise(F.zip_with(values, row_numbers, blanked))
 
+        rows = F.size(row_numbers)
         lookups_before = F.array_position(_lookups()["ordinal"], rule["ordinal"]).cast("int") - 1
         cases = {name: cells(generate) for name, generate in generators.GENERATORS.items()}
         cases["lookup"] = F.slice("entries", lookups_before * rows + 1, rows)
         cases["expr"] = F.array_repeat(F.lit(""), rows)
-        return first_match((rule["generator"] == name, column) for name, column in cases.items())
-
-    def with_nulls(rule: Column, cells: Column) -> Column:
-        def blanked(cell: Column, row_no: Column) -> Column:
-            return F.when(generators.is_filled(rule, Draws(seed, rule["stream"], row_no)), cell)
-
-        return F.when(rule["null_pct"] == 0, cells).otherwise(F.zip_with(cells, "row_numbers", blanked))
+        return let(first_match((rule["generator"] == name, values) for name, values in cases.items()), with_nulls)
 
-    return F.zip_with("rules", F.transform("rules", values), with_nulls)
+    rules, row_numbers = _unpacked(F.col("rules")), F.transform(_row_numbers(), lambda n: n)
+    return let(row_numbers, lambda numbers: F.transform(rules, lambda rule: column(rule, numbers)))
 
 
 def _with_expressions(formulas: Formulas) -> str:
@@ -157,8 +170,9 @@ def _with_expressions(formulas: Formulas) -> str:
     if not formulas.usable:
         return start
     filled = f"zip_with(cells, results, (mark, result) -> if(mark IS NULL, NULL, {result_cell('result')}))"
-    return f"""aggregate(filter(rules, rule -> rule.sql IS NOT NULL), {start}, (block, rule) ->
-        transform(array({formulas.results("rule", "block.columns")}), results -> struct(
-            transform(block.columns, (cells, i) -> if(i + 1 = rule.ordinal, {filled}, cells)) AS columns,
-            coalesce(block.failure, if(exists(results, result -> result IS NULL),
-                concat('column ', rule.column_name, ': the expression raises an error'), NULL)) AS failure))[0])"""
+    updated = f"""struct(
+        transform(block.columns, (cells, i) -> if(i + 1 = rule.ordinal, {filled}, cells)) AS columns,
+        coalesce(block.failure, if(exists(results, result -> result IS NULL),
+            concat('column ', rule.column_name, ': the expression raises an error'), NULL)) AS failure)"""
+    step = let_sql("results", formulas.results("rule", "block.columns"), updated)
+    return f"aggregate(filter(rules, rule -> rule.sql IS NOT NULL), {start}, (block, rule) -> {step})"

@@ -13,11 +13,16 @@ from tablewright.operators.generation.pools import Pools
 from tablewright.operators.lineage import pin_measured
 from tablewright.operators.specs.parsing import column_rules, normalize
 
-_FAULTS = """array_compact(transform(rules, rule -> concat(
-    'column ', rule.ordinal, coalesce(concat(' (', rule.column_name, ')'), ''), ': ',
-    coalesce(rule.problem, if(
-        rule.generator = 'sequence' AND try_add(rule.first, try_multiply(rule.step, greatest(num_rows - 1, 0))) IS NULL,
-        'the sequence leaves the range of 64-bit integers', NULL)))))"""
+_WIDEST_CELL_BYTES = 1 << 30
+
+# Besides a rule's own problem, these are the ways in which drawing it would take the whole job down.
+_FAULTS = f"""array_compact(transform(rules, rule -> concat(
+    'column ', coalesce(rule.column_name, string(rule.ordinal)), ': ',
+    CASE WHEN rule.problem IS NOT NULL THEN rule.problem
+        WHEN rule.generator = 'sequence' AND num_rows > 0
+            AND try_add(rule.first, try_multiply(rule.step, num_rows - 1)) IS NULL
+            THEN 'the sequence leaves the range of 64-bit integers'
+        WHEN rule.width > {_WIDEST_CELL_BYTES} AND num_rows > 0 THEN 'a single value could exceed a gigabyte' END)))"""
 
 _ERROR_CODE = """CASE
     WHEN error_code IS NOT NULL THEN error_code

@@ -16,18 +16,22 @@ from tablewright.operators.specs.parsing import RULE_FIELDS
 # Up to this many values, the remainder of one hash is uniform for all practical purposes.
 _NARROW_SPAN = 1 << 40
 
+# What generators read besides the rule itself. A uniform draw is one of `span` numbers from `first`; a choice draws
+# one of `span` tickets, and `top_tickets` holds the highest ticket of each value.
 _DRAWING_FIELDS = {
     "generator": f"""CASE
         WHEN column_type NOT IN ('int', 'decimal') THEN column_type
-        WHEN NOT (try_subtract(high, low) < 1e35) <=> true THEN 'huge_number'
-        WHEN high - low >= {_NARROW_SPAN} OR greatest(abs(low), abs(high)) >= 1e17 THEN 'wide_number'
+        WHEN (try_subtract(high, low) < 1e35) IS NOT TRUE THEN 'huge_number'
+        WHEN high - low >= {_NARROW_SPAN} OR greatest(abs(low), abs(high)) >= 1e17 OR scale > 18 THEN 'wide_number'
+        WHEN scale = 0 THEN 'int'
         ELSE column_type END""",
     "first": "try_cast(low AS bigint)",
     "span": """if(column_type = 'choice', aggregate(weights, 0L, (total, weight) -> try_add(total, weight)),
         try_add(try_cast(try_subtract(high, low) AS bigint), 1))""",
-    "top_tickets": """aggregate(weights, array(-1L), (tops, weight) -> array_append(tops, try_add(element_at(tops, -1), weight)),
+    "top_tickets": """aggregate(weights, array(-1L),
+        (tops, weight) -> array_append(tops, try_add(element_at(tops, -1), weight)),
         tops -> slice(tops, 2, size(tops)))""",
-    "symbols": "split(format, '')",
+    "unit": "try_cast(pow(10, scale) AS bigint)",
     "width": """12 + CASE column_type
         WHEN 'uuid' THEN 36D
         WHEN 'lookup' THEN entry_bytes
@@ -45,13 +49,15 @@ def pack_rules(rules: DataFrame, seed: Seed) -> DataFrame:
     That includes `width`, a rough size of one cell in bytes, by which work is divided.
     """
     stream = seed.stream(F.coalesce("draw_key", "dataset_name"), F.col("column_name")).alias("stream")
+    pieces = F.regexp_extract_all("format", F.lit(generators.pattern_pieces(seed)), 0).alias("pieces")
     derived = [F.expr(value).alias(name) for name, value in _DRAWING_FIELDS.items()]
-    return rules.withColumn("rule", F.struct(*RULE_FIELDS, *derived, stream)).drop(*RULE_FIELDS)
+    return rules.withColumn("rule", F.struct(*RULE_FIELDS, *derived, pieces, stream)).drop(*RULE_FIELDS)
 
 
 def cell_positions(packed: DataFrame) -> DataFrame:
     """Give a row with `spec_path`, `rule` and `row_no` for every cell of the given packed rules."""
-    columns, found = pin_measured(packed.select("spec_path", "num_rows", "rule"), size=F.expr("sum(num_rows * rule.width)"))
+    size = F.expr("sum(num_rows * rule.width)")
+    columns, found = pin_measured(packed.select("spec_path", "num_rows", "rule"), size=size)
     return expand_rows(columns, ["spec_path", "rule.ordinal"], "num_rows", "row_no", found["size"] or 0)
 
 

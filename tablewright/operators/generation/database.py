@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import finite
-from tablewright.functions.draws import Seed
-from tablewright.functions.generators import fill_pattern
+from tablewright.functions.draws import Draws, Seed
+from tablewright.functions.generators import fill_pattern, pattern_pieces
 from tablewright.operators.generation.sampling import WeightedLists, weighted_pools
 from tablewright.operators.generation.shapes import depths
 from tablewright.operators.joins import attach
@@ -103,7 +103,8 @@ def _with_copies(real: DataFrame, layout: TableLayout, scale: Fraction, images:
     """Tell for how many fake rows each real one is the template, and the number of the first of them."""
 
     def fakes_before(number: str) -> str:
-        return f"(cast({number} AS decimal(19, 0)) * {scale.numerator} + {scale.denominator - 1}) div {scale.denominator}"
+        scaled = f"cast({number} AS decimal(19, 0)) * {scale.numerator}"
+        return f"({scaled} + {scale.denominator - 1}) div {scale.denominator}"
 
     copies = f"{fakes_before('_no + 1')} - {fakes_before('_no')}"
     kept = [layout.key, "_group", *layout.links]
@@ -141,13 +142,19 @@ def _with_donors(rows: DataFrame, real: DataFrame, layout: TableLayout, seed: Se
     return drawn.join(real.drop(*rows.columns).hint("merge"), "_no")
 
 
-def _disguised(rows: DataFrame, table: DataFrame, layout: TableLayout, lists: WeightedLists | None, seed: Seed) -> DataFrame:
-    def draws(purpose: str):
+def _disguised(
+    rows: DataFrame, table: DataFrame, layout: TableLayout, lists: WeightedLists | None, seed: Seed
+) -> DataFrame:
+    """Shift, mask, blur and redraw the donors' values, and give the rows the real table's columns."""
+
+    def draws(purpose: str) -> Draws:
         return seed.draws(layout.name, purpose, F.col(layout.key))
 
     days = F.make_dt_interval((draws("shift").below(2 * MOST_DAYS_SHIFTED + 1) - MOST_DAYS_SHIFTED).cast("int"))
     changes: dict[str, Column] = {name: F.col(name).cast("timestamp_ntz") + days for name in layout.shifted}
-    changes |= {name: fill_pattern(F.split(pattern_of(F.col(name)), ""), draws(name)) for name in layout.masked}
+    for name in layout.masked:
+        pieces = F.regexp_extract_all(pattern_of(F.col(name)), F.lit(pattern_pieces(seed)), 0)
+        changes[name] = fill_pattern(pieces, draws(name))
     if layout.blurred:
         ranges = table.select(*(F.array(F.min(finite(name)), F.max(finite(name))) for name in layout.blurred)).first()
         for name, (least, greatest) in zip(layout.blurred, ranges):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import constant
+from tablewright.functions.columns import constant, let_sql
 from tablewright.functions.text import FLOATS, INTEGERS, NESTED, TIMESTAMPS, from_text, quoted, to_text
 
 # An expression with `arguments` sees the listed columns under this name, numbered from 1.
@@ -100,10 +100,10 @@ class Formulas:
 
         Each result is null if the evaluation failed; otherwise `result_cell` gives its value.
         """
-        inputs = f"""transform({columns}[{rule}.ordinal - 1],
-            (unused, position) -> transform({rule}.inputs, input -> {columns}[input.ordinal - 1][position]))"""
+        rows = f"transform({columns}[{rule}.ordinal - 1], (unused, i) -> transform(sources, cells -> cells[i]))"
+        inputs = let_sql("sources", f"transform({rule}.inputs, input -> {columns}[input.ordinal - 1])", rows)
         branches = " ".join(f"WHEN '{key}' THEN transform(input_rows, {f.program})" for key, f in self.usable.items())
-        return _let("input_rows", inputs, f"CASE {rule}.signature WHEN '' THEN array('') {branches} END")
+        return let_sql("input_rows", inputs, f"CASE {rule}.signature WHEN '' THEN array('') {branches} END")
 
 
 def result_cell(result: str) -> str:
@@ -132,9 +132,9 @@ def _analyse(spark: SparkSession, sql: str, names: Sequence[str], types: Sequenc
     # The inputs become lambda variables. Spark cannot resolve one whose name has a dot, so those are renamed.
     renamed = {quoted(name).lower(): f"{cells}_{i}" for i, name in enumerate(names) if "." in name}
     body = _QUOTED_OR_COMMENT.sub(lambda token: renamed.get(token[0].lower(), token[0]), sql)
-    text = _let("result", f"(\n{body}\n)", f"coalesce(concat('=', {to_text('result', result_type)}), 'null')")
+    text = let_sql("result", f"(\n{body}\n)", f"coalesce(concat('=', {to_text('result', result_type)}), 'null')")
     for position, (name, data_type) in enumerate(zip(map(quoted, names), types)):
-        text = _let(renamed.get(name.lower(), name), from_text(f"{cells}[{position}]", data_type), text)
+        text = let_sql(renamed.get(name.lower(), name), from_text(f"{cells}[{position}]", data_type), text)
     # try_to_binary gives null for any error in its argument, so a failing row fails its own spec and not the job.
     program = f"{cells} -> cast(try_to_binary({text}, 'utf-8') AS string)"
 
@@ -153,7 +153,3 @@ def _value_type(result_type: T.DataType) -> T.DataType:
         return T.TimestampNTZType()
     kept = (T.DecimalType, T.DateType, T.BooleanType, T.BinaryType, *NESTED)
     return result_type if isinstance(result_type, kept) else T.StringType()
-
-
-def _let(name: str, value: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"

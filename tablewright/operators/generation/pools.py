@@ -76,7 +76,7 @@ class Pools:
 
 def pool_entries(value_pools: DataFrame) -> DataFrame:
     """Keep the rows that have an entry, with their list named as in a lookup's rule."""
-    return value_pools.where("entry IS NOT NULL").withColumnsRenamed({"pool_name": "pool", "column_name": "pool_column"})
+    return value_pools.dropna(subset="entry").withColumnsRenamed({"pool_name": "pool", "column_name": "pool_column"})
 
 
 def check_lookups(rules: DataFrame, value_pools: DataFrame) -> DataFrame:

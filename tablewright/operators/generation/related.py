@@ -9,7 +9,7 @@ from tablewright.operators.generation.blocks import draw_blocks, failing_specs,
 from tablewright.operators.generation.blueprints import Blueprints, refuse
 from tablewright.operators.generation.cells import cell_positions, draw_cells
 from tablewright.operators.generation.pools import Pools
-from tablewright.operators.lineage import pin, pin_measured, pin_step
+from tablewright.operators.lineage import pin, pin_measured, pin_table
 from tablewright.operators.specs.dependencies import with_parents
 
 _WAITS_FOR_PARENT = "problem <=> 'empty_pool' AND parent_path IS NOT NULL"
@@ -25,7 +25,7 @@ def related_blueprints(rules: DataFrame, pools: Pools | None, seed: Seed) -> Blu
     while found["waiting"]:
         waiting_before = found["waiting"]
         rules, pools = _bind_drawable_parents(rules, pools, seed)
-        rules, found = pin_step(rules, waiting=waiting)
+        rules, found = pin_table(rules, waiting=waiting)
         if found["waiting"] == waiting_before:
             break
     return _refuse_descendants_of_failures(Blueprints.from_rules(rules, pools, seed))
@@ -94,6 +94,7 @@ def _refuse_descendants_of_failures(blueprints: Blueprints) -> Blueprints:
     parents = "if(error_code IS NULL, array_compact(rules.parent_path), array(spec_path))"
     levels = graphs.levels(specs.selectExpr("spec_path AS child", f"explode_outer({parents}) AS parent"))
     ranked = specs.join(levels.withColumnRenamed("node", "spec_path"), "spec_path")
-    blocked = F.expr("error_code IS NULL AND level IS NULL")
+    still_waiting = "exists(rules, rule -> rule.problem <=> 'empty_pool' AND rule.parent_path IS NOT NULL)"
+    blocked = F.expr(f"(error_code IS NULL AND level IS NULL) OR {still_waiting}")
     detail = "the spec is in a cycle, or depends on one that cannot be built"
     return blueprints.with_specs(pin(refuse(ranked, blocked, "parent_failed", detail).drop("level")))

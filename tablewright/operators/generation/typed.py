@@ -5,7 +5,6 @@ broadcast. It makes the same values as `blocks`.
 """
 
 import math
-import re
 import uuid
 from dataclasses import dataclass
 from decimal import Decimal
@@ -16,13 +15,13 @@ from pyspark.sql import types as T
 
 from tablewright.functions import generators
 from tablewright.functions.columns import constant, first_match
-from tablewright.functions.draws import Draws
-from tablewright.functions.text import FLOATS, TIMESTAMPS, from_text, quoted, to_text
+from tablewright.functions.draws import Draws, Seed
+from tablewright.functions.text import FLOATS, TIMESTAMPS, quoted, to_text
 from tablewright.operators.generation.blueprints import Blueprints
 from tablewright.session import tasks_for
 
 _SMALLEST_PART_BYTES = 1 << 20
-_LONGEST_CASE = 64
+_LONGEST_UNROLLED = 64
 
 
 @dataclass(frozen=True)
@@ -58,84 +57,76 @@ class TypedTable:
 
         The columns named in `known` are taken from `source` instead of being drawn.
         """
-        rules = self.spec.rules
         # Working names must differ from every name that an expression could use.
         prefix = f"_{uuid.uuid4().hex[:8]}_"
-        slot = {rule.ordinal: f"{prefix}{rule.ordinal}" for rule in rules}
-        kept = [F.col(quoted(rule.column_name)).alias(slot[rule.ordinal]) for rule in rules if rule.column_name in known]
-        frame = source.select(row_no.cast("bigint").alias(f"{prefix}row"), *kept)
-
-        made = [rule for rule in rules if rule.column_name not in known]
-        literals = {rule.ordinal: self._literals(rule) for rule in made}
-        draws = {no: Draws(self.blueprints.seed, literals[no]["stream"], F.col(f"{prefix}row")) for no in literals}
-
-        def with_nulls(rule: Row, value: Column) -> Column:
-            if not rule.null_pct:
-                return value
-            return F.when(generators.is_filled(literals[rule.ordinal], draws[rule.ordinal]), value)
-
-        # Lookups come first, so that rows are still narrow if large pools make them cross a shuffle.
-        for rule in (rule for rule in made if rule.generator == "lookup"):
-            picks = frame.withColumn("entry_no", generators.uniform(literals[rule.ordinal], draws[rule.ordinal]))
-            entry = with_nulls(rule, F.col("entry").cast(rule.data_type))
-            frame = self.blueprints.pools.fetch(picks).withColumn(slot[rule.ordinal], entry).drop("entry")
-        frame = frame.withColumns(
-            {
-                slot[rule.ordinal]: with_nulls(rule, _value(rule, literals[rule.ordinal], draws[rule.ordinal]))
-                for rule in made
-                if rule.generator in generators.GENERATORS
-            }
+        kept = [rule for rule in self.spec.rules if rule.column_name in known]
+        frame = source.select(
+            row_no.cast("bigint").alias(f"{prefix}row"),
+            *(F.col(quoted(rule.column_name)).alias(f"{prefix}{rule.ordinal}") for rule in kept),
         )
-        for rule in (rule for rule in made if rule.generator == "expr"):
-            frame = self._with_expression(frame, rule, slot)
-            frame = frame.withColumn(slot[rule.ordinal], with_nulls(rule, F.col(slot[rule.ordinal])))
+        layout = self.blueprints.specs.schema["rules"].dataType.elementType
+        made = [_Column(rule, layout, self.blueprints.seed, prefix) for rule in self.spec.rules if rule not in kept]
 
-        types = {field.name: field.dataType for field in frame.schema}
-        return frame.select(*(_stored(slot[r.ordinal], types[slot[r.ordinal]], r) for r in rules if not r.hidden))
-
-    def _with_expression(self, frame: DataFrame, rule: Row, slot: dict[int, str]) -> DataFrame:
+        # Lookups come first, so that rows are still narrow if large pools make them cross a shuffle.
+        for column in (column for column in made if column.rule.generator == "lookup"):
+            picks = frame.withColumn("entry_no", generators.uniform(column, column.draws))
+            entry = column.with_nulls(F.col("entry").cast(column.rule.data_type))
+            frame = self.blueprints.pools.fetch(picks).withColumn(column.name, entry).drop("entry")
+        drawn = [column for column in made if column.rule.generator in generators.GENERATORS]
+        frame = frame.withColumns({column.name: column.with_nulls(column.drawn()) for column in drawn})
+        for column in (column for column in made if column.rule.generator == "expr"):
+            frame = self._with_expression(frame, column)
+
+        visible = [rule for rule in self.spec.rules if not rule.hidden]
+        return frame.select(*(_stored(frame.schema[f"{prefix}{rule.ordinal}"], rule) for rule in visible))
+
+    def _with_expression(self, frame: DataFrame, column: "_Column") -> DataFrame:
         """Evaluate an expression, and reduce the result to what its text form can express."""
-        name = slot[rule.ordinal]
-        scope = frame.selectExpr("*", *(f"{slot[given.ordinal]} AS {quoted(given.name)}" for given in rule.inputs))
-        evaluated = scope.select(*frame.columns, F.expr(rule.sql).alias(name))
-        result_type = evaluated.schema[name].dataType
-        value_type = self.blueprints.formulas.usable[rule.signature].value_type
-        if isinstance(result_type, (*FLOATS, *TIMESTAMPS)):
-            return evaluated.withColumn(name, F.expr(from_text(to_text(name, result_type), value_type)))
-        return evaluated.withColumn(name, F.col(name).cast(value_type))
+        inputs = (f"{column.prefix}{given.ordinal} AS {quoted(given.name)}" for given in column.rule.inputs)
+        evaluated = frame.selectExpr("*", *inputs).select(*frame.columns, F.expr(column.rule.sql).alias(column.name))
+        result_type = evaluated.schema[column.name].dataType
+        result = to_text(column.name, result_type) if isinstance(result_type, (*FLOATS, *TIMESTAMPS)) else column.name
+        value = F.expr(result).cast(self.blueprints.formulas.usable[column.rule.signature].value_type)
+        return evaluated.withColumn(column.name, column.with_nulls(value))
 
-    def _literals(self, rule: Row) -> "_Literals":
-        return _Literals(rule, self.blueprints.specs.schema["rules"].dataType.elementType)
 
+class _Column:
+    """One rule, which hands its fields to the generators as literals."""
 
-@dataclass(frozen=True)
-class _Literals:
-    rule: Row
-    layout: T.StructType
+    def __init__(self, rule: Row, layout: T.StructType, seed: Seed, prefix: str):
+        self.rule = rule
+        self.layout = layout
+        self.prefix = prefix
+        self.name = f"{prefix}{rule.ordinal}"
+        self.draws = Draws(seed, self["stream"], F.col(f"{prefix}row"))
 
     def __getitem__(self, name: str) -> Column:
         value, data_type = self.rule[name], self.layout[name].dataType.simpleString()
         return constant(value, data_type) if isinstance(value, list) else F.lit(value).cast(data_type)
 
-
-def _value(rule: Row, literals: _Literals, draws: Draws) -> Column:
-    """Use the shared generator, unless knowing the parameters allows an expression that compiles better."""
-    if rule.generator == "decimal" and rule.scale <= 18:
-        value = generators.uniform(literals, draws).cast("decimal(18, 0)") * F.lit(Decimal(1).scaleb(-rule.scale))
-    elif rule.generator == "choice" and len(rule.top_tickets) <= _LONGEST_CASE:
-        ticket = draws.below(literals["span"])
-        value = first_match((ticket <= top, text) for top, text in zip(rule.top_tickets, rule["values"]))
-    elif rule.generator == "pattern":
-        pieces = [
-            generators.placeholder(piece[0], piece.start(), draws) if piece[1] else F.lit(piece[0])
-            for piece in re.finditer(r"([#?])|[^#?]+", rule.format)
-        ]
-        value = F.concat(F.lit(""), *pieces)
-    else:
-        value = generators.GENERATORS[rule.generator](literals, draws)
-    return value.cast(rule.data_type)
-
-
-def _stored(name: str, data_type: T.DataType, rule: Row) -> Column:
-    value = F.expr(to_text(name, data_type)) if rule.data_type == "string" else F.col(name).cast(rule.data_type)
-    return value.alias(rule.column_name)
+    def drawn(self) -> Column:
+        """Use the shared generator, unless knowing the parameters allows an expression that compiles better."""
+        rule, draws = self.rule, self.draws
+        if rule.generator == "decimal":
+            value = generators.uniform(self, draws).cast("decimal(18, 0)") * F.lit(Decimal(1).scaleb(-rule.scale))
+        elif rule.generator == "choice" and len(rule.top_tickets) <= _LONGEST_UNROLLED:
+            ticket = draws.below(self["span"])
+            value = first_match((ticket <= top, text) for top, text in zip(rule.top_tickets, rule["values"]))
+        elif rule.generator == "pattern" and len(rule.pieces) <= _LONGEST_UNROLLED:
+            value = F.concat(F.lit(""), *(self._filled(piece, position) for position, piece in enumerate(rule.pieces)))
+        else:
+            value = generators.GENERATORS[rule.generator](self, draws)
+        return value.cast(rule.data_type)
+
+    def with_nulls(self, value: Column) -> Column:
+        return F.when(generators.is_filled(self, self.draws), value) if self.rule.null_pct else value
+
+    def _filled(self, piece: str, position: int) -> Column:
+        if piece.startswith("#"):
+            return generators.digits(F.lit(len(piece)), position, self.draws)
+        return generators.capital(position, self.draws) if piece == "?" else F.lit(piece)
+
+
+def _stored(field: T.StructField, rule: Row) -> Column:
+    value = to_text(field.name, field.dataType) if rule.data_type == "string" else field.name
+    return F.expr(value).cast(rule.data_type).alias(rule.column_name)

@@ -7,7 +7,7 @@ length n needs about log n of them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lineage import pin_step
+from tablewright.operators.lineage import pin_table
 
 
 def levels(links: DataFrame) -> DataFrame:
@@ -24,11 +24,11 @@ def levels(links: DataFrame) -> DataFrame:
     start = links.groupBy(F.col("child").alias("node")).agg(
         F.expr("0L AS level"), F.expr("collect_set(if(parent IS NULL, NULL, struct(parent, 1L AS hops))) AS waiting")
     )
-    state, found = pin_step(start, **measures)
+    state, found = pin_table(start, **measures)
     finished_before = 0
     while finished_before < found["finished"] < found["nodes"]:
         finished_before = found["finished"]
-        state, found = pin_step(_shorten_waits(state, found["nodes"]), **measures)
+        state, found = pin_table(_shorten_waits(state, found["nodes"]), **measures)
     return state.selectExpr("node", "if(size(waiting) = 0, int(level), NULL) AS level")
 
 
@@ -58,10 +58,10 @@ def cycle_members(links: DataFrame) -> DataFrame:
     cycles through it. The rest are examined again, as far as they still lead to a cycle.
     """
     members = links.selectExpr("child AS node").limit(0)
-    links, found = pin_step(_inner(links), links=F.count("*"))
+    links, found = pin_table(_inner(links), links=F.count("*"))
     while found["links"]:
         marks = _least_above_and_below(links)
-        agreeing, found = pin_step(
+        agreeing, found = pin_table(
             links.join(marks.withColumnRenamed("node", "child"), "child").join(
                 marks.withColumnRenamed("node", "parent"), ["parent", "above", "below"]
             ),
@@ -71,7 +71,7 @@ def cycle_members(links: DataFrame) -> DataFrame:
         if found["links"]:
             rest = agreeing.where("above != below").select("child", "parent")
             endless = levels(rest.union(rest.selectExpr("parent", "NULL"))).where("level IS NULL")
-            links, found = pin_step(rest.join(endless.selectExpr("node AS parent"), "parent"), links=F.count("*"))
+            links, found = pin_table(rest.join(endless.selectExpr("node AS parent"), "parent"), links=F.count("*"))
     return members.distinct()
 
 
@@ -86,7 +86,7 @@ def _least_above_and_below(links: DataFrame) -> DataFrame:
     steps = links.selectExpr("stack(2, true, child, parent, false, parent, child) AS (upward, node, source)")
     nodes = steps.unionByName(steps.selectExpr("upward", "source AS node", "NULL AS source"))
     start = nodes.groupBy("upward", "node").agg(F.min("source").alias("shortcut"))
-    state, found = pin_step(
+    state, found = pin_table(
         start.withColumn("least", F.expr("struct(xxhash64(node) AS rank, node)")), changed=F.count("*")
     )
     while found["changed"]:
@@ -99,7 +99,7 @@ def _least_above_and_below(links: DataFrame) -> DataFrame:
             F.expr("min(if(role = 'shortcut', shortcut, NULL)) AS shortcut"),
             F.expr("min(least) < min(if(role = 'self', least, NULL)) AS changed"),
         )
-        state, found = pin_step(merged, changed=F.count_if("changed"))
+        state, found = pin_table(merged, changed=F.count_if("changed"))
     return state.groupBy("node").agg(
         F.expr("min(if(upward, least.node, NULL)) AS above"), F.expr("min(if(upward, NULL, least.node)) AS below")
     )
@@ -116,7 +116,7 @@ def descendants(links: DataFrame, origins: DataFrame) -> DataFrame:
     walks, pairs_before = pairs.unionByName(strides), 0
     while True:
         shortest = walks.groupBy("is_stride", "origin", "node").agg(F.min("distance").alias("distance"))
-        state, found = pin_step(
+        state, found = pin_table(
             shortest.where("NOT is_stride OR origin != node"),
             pairs=F.count_if(~F.col("is_stride")),
             strides=F.count_if("is_stride"),

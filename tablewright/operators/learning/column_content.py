@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.dictionaries.meanings import words_of
+from tablewright.operators.dictionaries.meanings import with_words
 
 _FEATURES = 1 << 12
 _SMOOTHING = 0.05
@@ -53,5 +53,4 @@ def _with_clues(entries: DataFrame) -> DataFrame:
     tokens = ", ".join(f"concat('{name} ', {value})" for name, value in figures.items())
     clues = f"""concat(array_compact(array({tokens})),
         transform(name_words, word -> concat('name ', word)), transform(text_words, word -> concat('text ', word)))"""
-    worded = entries.withColumns({"name_words": words_of("column_name"), "text_words": words_of("description")})
-    return worded.withColumn("clues", F.expr(clues))
+    return with_words(entries).withColumn("clues", F.expr(clues))

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import finite
 from tablewright.functions.draws import Seed
-from tablewright.operators.ordering import number_rows
+from tablewright.operators.lineage import pin_table
 
 _DEPTH = 7
 _SMALLEST_LEAF = 8
@@ -23,22 +23,20 @@ _MISSING = -1e300
 def score_twin(source: DataFrame, twin: DataFrame, names: Sequence[str], seed: Seed) -> DataFrame:
     """Give every row of both tables its `origin`, a `fold`, and the `fake_probability` learnt from the other fold.
 
-    The rows of each origin are shuffled and dealt to two folds in turn. The probability is the share of fake rows
-    in a leaf of a decision tree.
+    The rows of each origin are dealt to the two folds in turn. The probability is the share of fake rows in a leaf
+    of a decision tree, which sees both shapes and dependencies between columns.
     """
     real, fake = (df.select(F.lit(name).alias("origin"), *names) for name, df in (("real", source), ("fake", twin)))
-    both = real.union(fake).withColumn("_shuffle", F.xxhash64(F.lit(seed.value), *names))
-    dealt, count = number_rows(both, ["origin", "_shuffle", *names], "_no")
-    inputs = {f"_input_{i}": F.coalesce(finite(name), F.lit(_MISSING)) for i, name in enumerate(names)}
-    marks = {"fold": F.expr("int(_no % 2)"), "label": F.expr("double(origin = 'fake')")}
-    rows = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(dealt.withColumns(inputs | marks))
+    turn = ((F.monotonically_increasing_id() + F.spark_partition_id()) % 2).cast("int")
+    dealt, found = pin_table(real.union(fake).withColumn("fold", turn), rows=F.count("*"), ones=F.sum("fold"))
+    if not found["ones"] or found["ones"] == found["rows"]:
+        return dealt.select("origin", "fold", *names, F.lit(0.5).alias("fake_probability"))
+    features = array_to_vector(F.array(*(F.coalesce(finite(name), F.lit(_MISSING)) for name in names)))
+    rows = dealt.withColumns({"features": features, "label": F.expr("double(origin = 'fake')")})
 
     def score(fold: int) -> DataFrame:
-        own = rows.where(F.col("fold") == fold)
-        if count < 2:
-            return own.withColumn("prediction", F.lit(0.5))
         tree = DecisionTreeRegressor(maxDepth=_DEPTH, minInstancesPerNode=_SMALLEST_LEAF, seed=seed.value)
-        return tree.fit(rows.where(F.col("fold") != fold)).transform(own)
+        return tree.fit(rows.where(F.col("fold") != fold)).transform(rows.where(F.col("fold") == fold))
 
     with ThreadPoolExecutor(2) as pool:
         first, second = (pool.submit(inheritable_thread_target(source.sparkSession)(score), fold) for fold in (0, 1))

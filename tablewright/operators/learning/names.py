@@ -57,10 +57,9 @@ def _count_moves(real: DataFrame, context: int) -> pd.DataFrame:
     """Count each move from a `state` by a `letter` to the `next` state. The start is `^` and the end is `$`."""
 
     def state(spelled: str) -> str:
+        recent = ", ".join(f"get(letters, {spelled} - {back})" for back in range(context, 0, -1))
         return f"""CASE {spelled} WHEN 0 THEN '^' WHEN size(letters) THEN '$'
-            ELSE concat_ws(' ', size(letters) - {spelled}, {
-                ", ".join(f"get(letters, {spelled} - {back})" for back in range(context, 0, -1))
-            }) END"""
+            ELSE concat_ws(' ', size(letters) - {spelled}, {recent}) END"""
 
     moves = f"transform(letters, (letter, i) -> struct({state('i')} AS state, letter, {state('(i + 1)')} AS next))"
     counts = real.selectExpr("split(name, '') AS letters").selectExpr(f"inline({moves}) AS (state, letter, next)")

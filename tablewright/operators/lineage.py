@@ -20,14 +20,14 @@ def pin_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
     return pin(observed), observation.get
 
 
-def pin_step(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `pin_measured`, for the state of a loop.
+def pin_table(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `pin_measured`, but as a Parquet table. Use it for the state of a loop, and for what is scanned often.
 
     A checkpoint inherits its plan's size estimate, which a self-join squares in every step. A written table
     has a true size, so the next step's joins are planned well however long the loop runs.
     """
     observed, observation = observe(df, **measures)
-    return write_table(observed, work_path(df.sparkSession, "step")), observation.get
+    return write_table(observed, work_path(df.sparkSession, "table")), observation.get
 
 
 def observe(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

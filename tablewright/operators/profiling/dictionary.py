@@ -2,56 +2,97 @@
 
 import string
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.text import NESTED, quoted, to_text
-from tablewright.operators.profiling.long_form import LongForm, columns_of_type, value_of
+from tablewright.functions.columns import constant
+from tablewright.functions.text import INTEGERS, NESTED, quoted, to_text
+from tablewright.operators.profiling.long_form import LongForm, columns_of_type, type_name, value_of
 from tablewright.sources.tables import small_table
 
 MAX_CATEGORIES = 20
 
+_FIGURES = """table_name string, column_name string, ordinal int, data_type string, row_count bigint,
+    null_count bigint, max_length int, min_value string, max_value string, is_counted boolean"""
+
 
 def profile(
     tables: Mapping[str, DataFrame],
     max_categories: int = MAX_CATEGORIES,
     write: Callable[[str, T.DataType], str] = to_text,
+    count_all: bool = True,
 ) -> DataFrame:
     """Describe each column by exact counts, bounds, greatest length and, if it has few values, its `categories`.
 
     NaN and infinities count as nulls. Nested columns only get their counts of rows and nulls. `write` turns bounds
     and categories into text.
+
+    Counting distinct values is the only step that shuffles. Without `count_all` it is left to the columns where it
+    can change a derived spec: those that may have few values, and integers that may be unique.
     """
-    form = LongForm(tables)
-    weightless = form.column_numbers().withColumn("n", F.lit(0))
-    weighted = form.cells().withColumn("n", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
-    counts = weighted.groupBy("column_no", *form.slots).agg(F.sum("n").alias("n"))
-
-    lengths = [f"length({slot})" for slot, data_type in form.slots.items() if isinstance(data_type, T.StringType)]
-    figures = counts.groupBy("column_no").agg(
-        F.sum("n").alias("row_count"),
-        F.expr(f"sum(if({form.is_filled}, 0, n)) AS null_count"),
-        F.expr(f"count_if({form.is_filled}) AS distinct_count"),
-        F.expr(f"{form.text('min({})', write)} AS min_value"),
-        F.expr(f"{form.text('max({})', write)} AS max_value"),
-        F.expr(f"max(coalesce({', '.join([*lengths, 'int(NULL)'])})) AS max_length"),
+    spark = next(iter(tables.values())).sparkSession
+    columns = LongForm(tables).columns
+    summaries = reduce(DataFrame.union, (_summarize(name, df, max_categories, write) for name, df in tables.items()))
+    figures = dict(summaries.collect())
+
+    rows, counted, narrow = [], {name: [] for name in tables}, []
+    for table, ordinal, field in columns:
+        *found, may_be_few = figures[table][ordinal - 1]
+        may_be_unique = isinstance(field.dataType, INTEGERS) and not figures[table][ordinal - 1].null_count
+        is_counted = not isinstance(field.dataType, NESTED) and (count_all or may_be_few or may_be_unique)
+        rows.append((table, field.name, ordinal, type_name(field.dataType), *found, is_counted))
+        if is_counted:
+            counted[table].append(quoted(field.name))
+            narrow.append(may_be_few)
+
+    values = _distinct_values(LongForm({name: tables[name].select(counted[name]) for name in tables}), narrow, write)
+    distinct_count = "if(is_counted, coalesce(values, 0), NULL)"
+    return (
+        small_table(spark, rows, _FIGURES)
+        .join(values, ["table_name", "column_name"], "left")
+        .selectExpr(
+            "table_name", "column_name", "ordinal", "data_type", "row_count", "null_count",
+            f"{distinct_count} AS distinct_count",
+            "min_value", "max_value", "max_length",
+            f"if({distinct_count} <= {max_categories}, coalesce(categories, array()), NULL) AS categories",
+        )
     )
-    # One row per column is broadcast. Of a column with many values, only the row that counts its nulls goes on.
-    listed = counts.join(F.broadcast(figures), "column_no").where(
-        f"distinct_count <= {max_categories} OR NOT {form.is_filled}"
-    )
-    category = f"if({form.is_filled}, struct({form.text(write=write)} AS value, n), NULL)"
-    complete = listed.groupBy(*figures.columns).agg(F.expr(f"sort_array(collect_list({category})) AS categories"))
-    is_flat = "about.data_type NOT IN ('array', 'struct', 'map', 'variant')"
-    return complete.withColumn("about", form.described()).selectExpr(
-        "about.*",
-        "row_count",
-        "null_count",
-        *(f"if({is_flat}, {name}, NULL) AS {name}" for name in ("distinct_count", "min_value", "max_value")),
-        "max_length",
-        f"if({is_flat} AND distinct_count <= {max_categories}, categories, NULL) AS categories",
+
+
+def _summarize(name: str, table: DataFrame, most: int, write: Callable[[str, T.DataType], str]) -> DataFrame:
+    """Reduce a table to one row that has the figures of all its columns."""
+
+    def summary(field: T.StructField) -> str:
+        low = high = "string(NULL)"
+        if not isinstance(field.dataType, NESTED):
+            low, high = (write(f"{end}({value_of(field)})", field.dataType) for end in ("min", "max"))
+        return f"struct({basic_figures(field)}, {low} AS low, {high} AS high, {_may_be_few(field, most)} AS few)"
+
+    return table.select(F.lit(name), F.expr(f"array({', '.join(map(summary, table.schema))})"))
+
+
+def basic_figures(field: T.StructField) -> str:
+    """Write the SQL aggregates for a column's `row_count`, `null_count` and `max_length`."""
+    longest = f"max(length({value_of(field)}))" if isinstance(field.dataType, T.StringType) else "int(NULL)"
+    return f"count(*) AS row_count, count(*) - count({value_of(field)}) AS null_count, {longest} AS max_length"
+
+
+def _distinct_values(form: LongForm, narrow: list[bool], write: Callable[[str, T.DataType], str]) -> DataFrame:
+    """Count each column's distinct `values`, and list them as `categories` where `narrow` says that they are few."""
+    if not form.columns:
+        categories = "categories array<struct<value: string, n: bigint>>"
+        return small_table(form.spark, [], f"table_name string, column_name string, values bigint, {categories}")
+    category = F.expr(f"struct({form.text(write=write)} AS value, n)")
+    listed = F.collect_list(F.when(constant(narrow, "array<boolean>")[F.col("column_no")], category))
+    return (
+        form.value_counts()
+        .groupBy("column_no")
+        .agg(F.count("*").alias("values"), F.sort_array(listed).alias("categories"))
+        .withColumn("about", form.described())
+        .select("about.table_name", "about.column_name", "values", "categories")
     )
 
 
@@ -59,11 +100,10 @@ def category_counts(tables: Mapping[str, DataFrame], most: int = MAX_CATEGORIES)
     """Count the values of each column that has at `most` so many, numbered in the order of their type."""
     form = LongForm({name: df.select(*map(quoted, may_have_few_values(df, most))) for name, df in tables.items()})
     if not form.columns:
-        spark = next(iter(tables.values())).sparkSession
-        return small_table(spark, [], "table_name string, column_name string, category_no int, category string, n long")
-    counts = form.cells().where(form.is_filled).groupBy("column_no", *form.slots).agg(F.count("*").alias("n"))
+        layout = "table_name string, column_name string, category_no int, category string, n bigint"
+        return small_table(form.spark, [], layout)
     column = Window.partitionBy("column_no")
-    ranked = counts.withColumns(
+    ranked = form.value_counts().withColumns(
         {
             "about": form.described(),
             "category_no": F.row_number().over(column.orderBy(*form.slots)),
@@ -76,17 +116,19 @@ def category_counts(tables: Mapping[str, DataFrame], most: int = MAX_CATEGORIES)
 
 
 def may_have_few_values(table: DataFrame, most: int) -> list[str]:
-    """Rule out, without a shuffle of values, the flat columns that have far more than `most` distinct ones.
+    """Rule out, without a shuffle of values, the flat columns that have far more than `most` distinct ones."""
+    fields = [field for field in table.schema if not isinstance(field.dataType, NESTED)]
+    verdicts = table.selectExpr(*(_may_be_few(field, most) for field in fields)).first() if fields else []
+    return [field.name for field, may_be_few in zip(fields, verdicts) if may_be_few]
+
+
+def _may_be_few(field: T.StructField, most: int) -> str:
+    """Test with a sketch that never rules out a column of at `most` so many values.
 
     The sketch has several registers for each of `most` values. It then estimates from the number of registers in
-    use, which `most` values cannot push to twice `most`. So no column with few values is ruled out.
+    use, which `most` values cannot push to twice `most`.
     """
-    fields = [field for field in table.schema if not isinstance(field.dataType, NESTED)]
-    if not fields:
-        return []
-    error = min(0.1, 0.5 / most**0.5)
-    estimates = table.selectExpr(*(f"approx_count_distinct({value_of(field)}, {error})" for field in fields)).first()
-    return [field.name for field, estimate in zip(fields, estimates) if estimate <= 2 * most]
+    return f"approx_count_distinct({value_of(field)}, {min(0.1, 0.5 / most**0.5)}) <= {2 * most}"
 
 
 def text_patterns(tables: Mapping[str, DataFrame], min_percent: int = 1) -> DataFrame:

@@ -4,38 +4,88 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablewright.functions.text import quoted
+from tablewright.functions.columns import constant
+from tablewright.functions.text import quoted, since_epoch
+from tablewright.operators.joins import attach, sized
+from tablewright.operators.lineage import pin, pin_measured
 from tablewright.operators.ordering import with_preceding
-from tablewright.operators.profiling.long_form import LongForm
+from tablewright.operators.profiling.long_form import LongForm, value_of
+
+_BUCKETS = 1024
+_BUCKET_BYTES = 128
+_BUCKET_KEYS = ["column_no", "bucket_no", "bucket_text"]
 
 
 def column_distances(source: DataFrame, twin: DataFrame) -> DataFrame:
-    """Give each column's exact Kolmogorov-Smirnov `distance`, in the order of its own type."""
+    """Give each column's exact Kolmogorov-Smirnov `distance`, in the order of its own type.
+
+    Sorting all values would be costly, so they are first counted in ordered buckets. That gives the gap at the end
+    of each bucket, and a limit for the gaps inside it. Single values are then only counted in the buckets whose
+    limit is above the greatest gap found.
+    """
     form = LongForm({"source": source})
     real = form.cells().withColumn("is_real", F.lit(True))
     fake = LongForm({"twin": twin.to(source.schema.toNullable())}).cells().withColumn("is_real", F.lit(False))
-    counts = (
-        real.union(fake)
-        .where(form.is_filled)
-        .groupBy("column_no", *form.slots)
-        .agg(F.count_if("is_real").alias("real"), F.expr("count_if(NOT is_real) AS fake"))
-    )
-    placed = with_preceding(
-        counts, ["column_no"], list(form.slots), sums={"real_below": F.col("real"), "fake_below": F.col("fake")}
-    )
-    one_per_column = placed.groupBy("column_no").agg(
-        F.sum("real").alias("source_values"), F.sum("fake").alias("twin_values")
-    )
-    gap = "abs(try_divide(real_below + real, source_values) - try_divide(fake_below + fake, twin_values))"
-    distances = (
-        placed.join(F.broadcast(one_per_column), "column_no")
-        .groupBy("column_no", "source_values", "twin_values")
-        .agg(F.expr("count_if(real > 0) AS source_distinct"), F.expr(f"max({gap}) AS distance"))
+    cells = _with_buckets(real.union(fake).where(form.is_filled), form, twin)
+
+    buckets = pin(_with_counts_below(_tally(cells, _BUCKET_KEYS), ["column_no"], _BUCKET_KEYS[1:]))
+    totals = buckets.groupBy("column_no").agg(F.sum("real").alias("source_values"), F.sum("fake").alias("twin_values"))
+    measured = buckets.join(totals, "column_no").selectExpr(
+        *_BUCKET_KEYS,
+        "source_values", "twin_values", "real_below AS real_start", "fake_below AS fake_start",
+        f"{_gap('real_below + real', 'fake_below + fake')} AS gap",
+        f"greatest({_gap('real_below + real', 'fake_below')}, {_gap('real_below', 'fake_below + fake')}) AS limit",
     )
+    greatest = measured.groupBy("column_no").agg(F.max("gap").alias("greatest_gap"))
+    promising = attach(measured, greatest, "column_no").where("limit > greatest_gap")
+    pinned, found = pin_measured(promising, buckets=F.count("*"))
+    unsettled = sized(pinned, found["buckets"] * _BUCKET_BYTES)
+
+    inner = _tally(cells.join(unsettled, _BUCKET_KEYS, "left_semi"), [*_BUCKET_KEYS, *form.slots])
+    refined = _with_counts_below(inner, _BUCKET_KEYS, list(form.slots)).join(unsettled, _BUCKET_KEYS)
+    exact = refined.withColumn("gap", F.expr(_gap("real_start + real_below + real", "fake_start + fake_below + fake")))
+    per_column = ["column_no", "source_values", "twin_values"]
+    gaps = measured.select(*per_column, "gap").union(exact.select(*per_column, "gap"))
+
     figures = ["source_values", "source_distinct", "twin_values"]
-    complete = form.column_numbers().join(distances, "column_no", "left").fillna(0, figures)
-    return complete.select(form.described()["column_name"].alias("column_name"), *figures, "distance")
+    return (
+        form.column_numbers()
+        .join(gaps.groupBy(per_column).agg(F.max("gap").alias("distance")), "column_no", "left")
+        .join(form.value_counts().groupBy("column_no").agg(F.count("*").alias("source_distinct")), "column_no", "left")
+        .fillna(0, figures)
+        .select(form.described()["column_name"].alias("column_name"), *figures, "distance")
+    )
+
+
+def _with_buckets(cells: DataFrame, form: LongForm, twin: DataFrame) -> DataFrame:
+    """Order values coarsely: numbers and times by equal steps of the twin's range, and text by its first letters."""
+
+    def position(value: str, data_type: T.DataType) -> str:
+        if isinstance(data_type, (T.DateType, T.TimestampNTZType)):
+            return f"double(bigint({since_epoch(f'cast({value} AS timestamp_ntz)')}))"
+        return f"double({value})" if isinstance(data_type, (T.NumericType, T.TimestampType)) else "double(NULL)"
+
+    positions = [position(value_of(field), field.dataType) for _, _, field in form.columns]
+    ranges = twin.selectExpr(*(f"array(min({value}), max({value}))" for value in positions)).first()
+    own_range = constant(list(ranges), "array<array<double>>")[F.col("column_no")]
+    place = F.coalesce(*(F.expr(position(slot, data_type)) for slot, data_type in form.slots.items()))
+    texts = [F.left(slot, F.lit(2)) for slot, data_type in form.slots.items() if isinstance(data_type, T.StringType)]
+    bucket_no = F.coalesce(F.width_bucket(place, own_range[0], own_range[1], _BUCKETS), F.lit(0))
+    return cells.withColumns({"bucket_no": bucket_no, "bucket_text": F.coalesce(*texts, F.lit(""))})
+
+
+def _tally(cells: DataFrame, keys: list[str]) -> DataFrame:
+    return cells.groupBy(keys).agg(F.count_if("is_real").alias("real"), F.expr("count_if(NOT is_real) AS fake"))
+
+
+def _with_counts_below(tallies: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    return with_preceding(tallies, keys, order, sums={"real_below": F.col("real"), "fake_below": F.col("fake")})
+
+
+def _gap(real: str, fake: str) -> str:
+    return f"abs(try_divide({real}, source_values) - try_divide({fake}, twin_values))"
 
 
 def disclosure(source: DataFrame, twin: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,10 @@ class LongForm:
         types = dict.fromkeys(_slot_type(field) for _, _, field in self.columns)
         return {f"slot_{number}": data_type for number, data_type in enumerate(types)}
 
+    @property
+    def spark(self) -> SparkSession:
+        return next(iter(self.tables.values())).sparkSession
+
     @property
     def is_filled(self) -> str:
         return "(" + " OR ".join(f"{slot} IS NOT NULL" for slot in self.slots) + ")"
@@ -45,10 +49,13 @@ class LongForm:
                 parts.append(table.selectExpr(f"inline(array({', '.join(structs)}))"))
         return reduce(DataFrame.union, parts)
 
+    def value_counts(self) -> DataFrame:
+        """Give each column's distinct values, and in `n` how often each occurs."""
+        return self.cells().where(self.is_filled).groupBy("column_no", *self.slots).agg(F.count("*").alias("n"))
+
     def column_numbers(self) -> DataFrame:
         """Give one row per column, which keeps a column in a result even if it has no cells."""
-        spark = next(iter(self.tables.values())).sparkSession
-        return spark.range(0, len(self.columns), 1, 1).selectExpr("int(id) AS column_no")
+        return self.spark.range(0, len(self.columns), 1, 1).selectExpr("int(id) AS column_no")
 
     def in_slots(self, value: str, field: T.StructField) -> str:
         """Write the SQL select list that puts a value of the given column into its slot."""

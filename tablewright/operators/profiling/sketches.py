@@ -20,19 +20,14 @@ _TRACKED_VALUES = 8192
 
 def distinct_estimates(table: DataFrame, period: Column) -> DataFrame:
     """Estimate each column's number of distinct values per `period`, and from the same sketches for `all`."""
-    hashes = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.expr(f"nvl2({value_of(field)}, xxhash64({quoted(field.name)}), NULL)").alias("hash"),
-        )
-        for field in table.schema
-    ]
-    sketches = (
-        table.withColumn("_period", period)
-        .select("_period", F.inline(F.array(*hashes)))
-        .groupBy("column_name", "_period")
-        .agg(F.count("hash").alias("cells"), F.hll_sketch_agg("hash", _HLL_BITS).alias("sketch"))
-    )
+
+    def summary(field: T.StructField) -> Column:
+        hashed = F.expr(f"nvl2({value_of(field)}, xxhash64({quoted(field.name)}), NULL)")
+        sketch = F.hll_sketch_agg(hashed, _HLL_BITS)
+        return F.struct(F.lit(field.name).alias("column_name"), F.count(hashed).alias("cells"), sketch.alias("sketch"))
+
+    periods = table.groupBy(period.alias("_period")).agg(F.array(*map(summary, table.schema)).alias("columns"))
+    sketches = periods.selectExpr("_period", "inline(columns)")
     return (
         sketches.withColumn("period", F.expr("explode(array(_period, 'all'))"))
         .groupBy("column_name", "period")

@@ -11,20 +11,22 @@ from tablewright.operators.ordering import with_preceding
 
 _NUMBER = r"[0-9]{1,18}"
 _DATASET = r"\[[^\]]++\]"
-_URL = rf"[^ ]*\.([A-Za-z]+)\?count=({_NUMBER})&line_ending=[A-Za-z]+"
+_URL = rf"[^ ]*\.[A-Za-z]+\?count={_NUMBER}&line_ending=[A-Za-z]+"
 
-# The start of a log record, and the whole message of each kind of record.
+# The start of a log record.
 RECORD_PREFIX = r"\A\[(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\] \[([A-Z]++)\] "
+
+# The whole message of each kind of record: a pattern, the fixed words that follow it, and the pattern after those.
 MESSAGES = {
-    "run_start": r"Run ID: .+",
-    "spec_count": rf"Schema Count: ({_NUMBER})",
-    "concurrency": rf"Concurrency: {_NUMBER}",
-    "request": rf"{_DATASET} Calling POST {_URL}",
-    "response": rf"{_DATASET} POST {_URL} - HTTP {_NUMBER} \(.+\) - {_NUMBER}\.{_NUMBER}s",
-    "saved": rf"{_DATASET} Saved to (.+)",
-    "failure": r"Failed to process schema (?!: )(?>(.*?): )(.+)",
-    "progress": rf"Progress: {_NUMBER}/{_NUMBER} datasets downloaded",
-    "run_end": rf"Completed: {_NUMBER} successful, {_NUMBER} failed",
+    "run_start": ("", "Run ID: ", ".+"),
+    "spec_count": ("", "Schema Count: ", _NUMBER),
+    "concurrency": ("", "Concurrency: ", _NUMBER),
+    "request": (_DATASET, " Calling POST ", _URL),
+    "response": (_DATASET, " POST ", rf"{_URL} - HTTP {_NUMBER} \(.+\) - {_NUMBER}\.{_NUMBER}s"),
+    "saved": (_DATASET, " Saved to ", ".+"),
+    "failure": ("", "Failed to process schema ", r"(?!: )(?>.*?: ).+"),
+    "progress": ("", "Progress: ", f"{_NUMBER}/{_NUMBER} datasets downloaded"),
+    "run_end": ("", "Completed: ", f"{_NUMBER} successful, {_NUMBER} failed"),
 }
 
 _PREFIX_WITHOUT_LEVEL = len("[YYYY-MM-DDTHH:MM:SSZ] [] ")
@@ -34,15 +36,8 @@ def parse_lines(log: DataFrame) -> DataFrame:
     """Add each line's `kind` and the fields of its message. This keeps repeated rows, and works on a stream too.
 
     The kind is a key of `MESSAGES`, `other` for any other record, or `unparsed` for a line that is no record.
+    A pattern is only tried where its fixed words occur, and the fields of a match are simply cut out.
     """
-
-    def whole(kind: str) -> str:
-        return rf"r'(?s)\A{MESSAGES[kind]}\z'"
-
-    def part(group: int, *kinds: str) -> str:
-        branches = " ".join(f"WHEN '{kind}' THEN regexp_extract(message, {whole(kind)}, {group})" for kind in kinds)
-        return f"CASE kind {branches} END"
-
     stamp = f"""struct(regexp_extract(line_text, r'{RECORD_PREFIX}', 1) AS level,
         try_cast(substr(line_text, 2, 19) AS timestamp_ntz) AS moment)"""
     is_record = "stamp.level != '' AND stamp.moment IS NOT NULL"
@@ -52,24 +47,36 @@ def parse_lines(log: DataFrame) -> DataFrame:
         f"if({is_record}, stamp.level, NULL) AS log_level",
         f"if({is_record}, substr(line_text, {_PREFIX_WITHOUT_LEVEL + 1} + length(stamp.level)), NULL) AS message",
     )
-    kinds = " ".join(f"WHEN message RLIKE {whole(kind)} THEN '{kind}'" for kind in MESSAGES)
+    kinds = " ".join(
+        rf"WHEN contains(message, '{words}') AND message RLIKE r'(?s)\A{before}{words}{after}\z' THEN '{kind}'"
+        for kind, (before, words, after) in MESSAGES.items()
+    )
     kind = once(F.expr(f"CASE WHEN message IS NULL THEN 'unparsed' {kinds} ELSE 'other' END"))
-    return records.withColumn("kind", kind).selectExpr(
-        "* EXCEPT (message)",
-        """if(kind IN ('request', 'response', 'saved'), substr(substring_index(message, ']', 1), 2), NULL)
-            AS dataset_name""",
-        f"{part(1, 'request', 'response')} AS file_format",
-        f"bigint({part(2, 'request', 'response')}) AS rows_requested",
-        "if(kind = 'response', double(btrim(substring_index(message, ' ', -1), 's')), NULL) AS duration_s",
-        f"{part(1, 'saved', 'failure')} AS file_path",
-        f"{part(2, 'failure')} AS error_text",
-        f"bigint({part(1, 'spec_count')}) AS spec_count",
+
+    def after(words: str) -> str:
+        return f"substr(message, instr(message, '{words}') + {len(words)})"
+
+    def last_between(text: str, start: str, end: str) -> str:
+        return f"substring_index(substring_index({text}, '{start}', -1), '{end}', 1)"
+
+    url = f"CASE kind WHEN 'request' THEN message WHEN 'response' THEN substring_index({after('] POST ')}, ' ', 1) END"
+    return records.withColumn("kind", kind).withColumn("url", F.expr(url)).selectExpr(
+        "* EXCEPT (message, url)",
+        "if(url IS NOT NULL OR kind = 'saved', substr(substring_index(message, ']', 1), 2), NULL) AS dataset_name",
+        f"{last_between('url', '.', '?')} AS file_format",
+        f"bigint({last_between('url', '?count=', '&')}) AS rows_requested",
+        f"if(kind = 'response', double({last_between('message', ' ', 's')}), NULL) AS duration_s",
+        f"""CASE kind WHEN 'saved' THEN {after("] Saved to ")}
+            WHEN 'failure' THEN substring_index({after(" schema ")}, ': ', 1) END AS file_path""",
+        f"if(kind = 'failure', {after(': ')}, NULL) AS error_text",
+        f"if(kind = 'spec_count', bigint({after(': ')}), NULL) AS spec_count",
     )
 
 
 def log_events(log: DataFrame, kinds: tuple[str, ...], fields: tuple[str, ...]) -> DataFrame:
     """Give some fields of the lines of some kinds, each line once. Only those reach the shuffle or the state."""
-    wanted = parse_lines(log).where(F.col("kind").isin(*kinds)).select("line_id", "kind", *fields)
+    likely = log.where(" OR ".join(f"contains(line_text, '{MESSAGES[kind][1]}')" for kind in kinds))
+    wanted = parse_lines(likely).where(F.col("kind").isin(*kinds)).select("line_id", "kind", *fields)
     return wanted.dropDuplicates(["line_id"]) if log.isStreaming else wanted.distinct()
 
 

@@ -41,7 +41,7 @@ def dependency_levels(rules: DataFrame) -> DataFrame:
 
     The level is null if the spec or an ancestor is in a cycle or has a lookup that nothing serves.
     """
-    lookups = pin(parent_lookups(rules).withColumn("missing", F.expr("column_name IS NOT NULL AND parent_path IS NULL")))
+    lookups = pin(parent_lookups(rules).selectExpr("*", "column_name IS NOT NULL AND parent_path IS NULL AS missing"))
     # A spec with a missing parent waits for itself, which keeps it and everything below it without a level.
     levels = graphs.levels(lookups.selectExpr("spec_path AS child", "if(missing, spec_path, parent_path) AS parent"))
     blocked = levels.where("level IS NULL").selectExpr("node AS child")

@@ -1,9 +1,10 @@
 """Finding the specs that a file or folder argument stands for, in a table of files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.paths import folder_prefix, is_listed_spec
+from tablewright.operators.lineage import pin
 
 
 def scan_specs(arguments: DataFrame, files: DataFrame) -> DataFrame:
@@ -12,9 +13,11 @@ def scan_specs(arguments: DataFrame, files: DataFrame) -> DataFrame:
     An argument that equals a `spec_path` stands for that file, whatever its name. A folder stands for the
     `.json` files directly in it that are not hidden.
     """
-    resolved = resolve_arguments(arguments, files).select("spec_arg", "address", "problem")
-    addressed = files.withColumn("address", F.explode(_addresses()))
-    return resolved.join(addressed, "address", "left").select("spec_arg", *files.columns, "problem")
+    resolved = pin(resolve_arguments(arguments, files))
+    # An outer join could not share the files of one huge folder among tasks, so the problems are added apart.
+    found = resolved.join(files.withColumn("address", F.explode(_addresses())), "address")
+    listed = found.unionByName(resolved.where("problem IS NOT NULL"), allowMissingColumns=True)
+    return listed.select("spec_arg", *files.columns, "problem")
 
 
 def resolve_arguments(arguments: DataFrame, files: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def resolve_arguments(arguments: DataFrame, files: DataFrame) -> DataFrame:
     own_specs = files.groupBy(folder_prefix("spec_path").alias("own")).agg(
         F.count_if(is_listed_spec("spec_path")).alias("specs")
     )
-    ancestry = "transform(array_remove(transform(split(own, ''), (c, i) -> if(c = '/', i + 1, 0)), 0), n -> left(own, n))"
+    ancestry = "transform(regexp_extract_all(own, '/', 0), (slash, i) -> substring_index(own, '/', i + 1) || slash)"
     folders = (
         own_specs.withColumn("prefix", F.explode(F.expr(ancestry)))
         .groupBy("prefix")
@@ -42,6 +45,7 @@ def resolve_arguments(arguments: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _addresses():
+def _addresses() -> Column:
+    """List the ways in which an argument can stand for a file."""
     by_folder = F.when(is_listed_spec("spec_path"), F.concat(F.lit("folder "), folder_prefix("spec_path")))
     return F.array_compact(F.array(F.concat(F.lit("file "), "spec_path"), by_folder))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import json_values as js
+from tablewright.functions.columns import let_sql, once
 from tablewright.operators.specs.parsing import normalize
 
 EDIT_KINDS = ("put", "delete")
@@ -56,29 +57,28 @@ def schema_changes(files: DataFrame, edits: DataFrame) -> DataFrame:
     bodies = updated.selectExpr("spec_path", "body AS new_body").join(files.select("spec_path", "body"), "spec_path")
     old = normalize(bodies).where("error_code IS NULL").selectExpr("spec_path", "columns AS old", "new_body AS body")
     both = normalize(old).where("error_code IS NULL").selectExpr("spec_path", "old", "columns AS new")
-    by_name = _by_name(_by_name(both, "old"), "new")
-    paired = by_name.selectExpr(
-        "spec_path", "explode(map_zip_with(old, new, (name, old, new) -> struct(old AS old, new AS new))) AS (name, pair)"
-    ).select("spec_path", "name", "pair.*")
-    changes = paired.selectExpr(
+    pairs = "explode(map_zip_with(old, new, (name, old, new) -> struct(old AS old, new AS new))) AS (column_name, pair)"
+    paired = _by_name(_by_name(both, "old"), "new").selectExpr("spec_path", pairs).select("*", "pair.*")
+    change_kind = f"""CASE WHEN old IS NULL THEN 'added'
+        WHEN new IS NULL THEN 'removed'
+        WHEN old.type IS DISTINCT FROM new.type THEN 'retyped'
+        WHEN NOT {js.same_value("old.element", "new.element")} THEN 'reconfigured'
+        WHEN old.ordinal != new.ordinal THEN 'moved' END"""
+    changes = paired.withColumn("change_kind", once(F.expr(change_kind))).where("change_kind IS NOT NULL")
+    return changes.selectExpr(
         "spec_path",
-        "name AS column_name",
-        f"""CASE WHEN old IS NULL THEN 'added'
-            WHEN new IS NULL THEN 'removed'
-            WHEN NOT old.type <=> new.type THEN 'retyped'
-            WHEN NOT {js.same_value("old.element", "new.element")} THEN 'reconfigured'
-            WHEN old.ordinal != new.ordinal THEN 'moved' END AS change_kind""",
+        "column_name",
+        "change_kind",
         "old.ordinal AS old_ordinal",
         "new.ordinal AS new_ordinal",
         "old.type AS old_type",
         "new.type AS new_type",
     )
-    return changes.where("change_kind IS NOT NULL")
 
 
 def _by_name(df: DataFrame, side: str) -> DataFrame:
     """Turn an array of column objects into a map from each name to its first occurrence."""
     names = f"transform({side}, c -> {js.as_string(js.member('c', 'name'))})"
-    entry = f"struct(i + 1 AS ordinal, {js.as_string(js.member('c', 'type'))} AS type, c AS element)"
-    entries = f"transform({side}, (c, i) -> if(array_position(names, names[i]) = i + 1, struct(names[i], {entry}), NULL))"
-    return df.withColumn("names", F.expr(names)).withColumn(side, F.expr(f"map_from_entries(array_compact({entries}))"))
+    entry = f"struct(names[i], struct(i + 1 AS ordinal, {js.as_string(js.member('c', 'type'))} AS type, c AS element))"
+    entries = f"transform({side}, (c, i) -> if(array_position(names, names[i]) = i + 1, {entry}, NULL))"
+    return df.withColumn(side, F.expr(let_sql("names", names, f"map_from_entries(array_compact({entries}))")))

@@ -1,5 +1,7 @@
 """From the text of a spec to its settings and to one checked rule per column."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,15 @@ COLUMN_TYPES = {
 
 # `low` and `high` are whole numbers: steps of 10^-scale, days, seconds, word counts or a sequence's start.
 RULE_FIELDS = (
-    *("ordinal", "column_name", "column_type", "problem", "data_type", "null_pct", "low", "high", "step", "scale"),
-    *("values", "weights", "format", "pool", "pool_column", "sql", "arguments", "hidden"),
-    *("entry_bytes", "parent_path"),
+    "ordinal", "column_name", "column_type", "problem", "data_type", "null_pct", "low", "high", "step", "scale",
+    "values", "weights", "format", "pool", "pool_column", "sql", "arguments", "hidden",
+    "entry_bytes", "parent_path",
 )
 
 _SPEC_KEYS = ("name", "num_rows", "file_format", "line_ending", "columns")
 _COLUMN_KEYS = (
-    *("type", "null_pct", "start", "step", "min", "max", "scale", "values", "weights", "format", "vocabulary"),
-    *("pool", "column", "sql", "data_type", "arguments", "hidden"),
+    "type", "null_pct", "start", "step", "min", "max", "scale", "values", "weights", "format", "vocabulary",
+    "pool", "column", "sql", "data_type", "arguments", "hidden",
 )
 _NUMBER_LIMIT = 10**11
 
@@ -98,13 +100,14 @@ def column_rules(specs: DataFrame, extended: bool = False) -> DataFrame:
     with_bounds = with_parameters.selectExpr(
         "*", f"{_bound('min')} AS low", f"{_bound('max')} AS high", f"{_in_order('min_text', 'max_text')} AS in_order"
     )
-    weights = js.or_default(lambda value: js.array_of(js.as_integer, value), "given.weights", "array_repeat(1L, size(values))")
+    weights = js.or_default(partial(js.array_of, js.as_integer), "given.weights", "array_repeat(1L, size(values))")
     weighted = with_bounds.withColumn("weights", F.expr(f"if(column_type = 'choice', {weights}, NULL)"))
     verdicts = {
         "problem": F.expr(_problem(extended)),
         "data_type": F.expr(_data_type(extended)),
         "values": F.expr("if(column_type = 'decimal', array(min_text, max_text), values)"),
     }
+    # The generator keeps later filters from being pushed below the checks, where each would repeat them.
     return weighted.withColumns(verdicts).selectExpr(*kept, f"inline(array(struct({', '.join(RULE_FIELDS)})))")
 
 
@@ -133,7 +136,7 @@ def _parameters(extended: bool) -> dict[str, str]:
         "pool_column": only("lookup", js.as_string("given.column")),
         "sql": only("expr", js.as_string("given.sql")),
         "arguments": js.array_of(js.as_string, "given.arguments") if extended else "cast(NULL AS array<string>)",
-        "hidden": f"{js.as_boolean('given.hidden')} <=> true" if extended else "false",
+        "hidden": f"{js.as_boolean('given.hidden')} IS TRUE" if extended else "false",
         "entry_bytes": "0D",
         "parent_path": "string(NULL)",
     }
@@ -150,8 +153,8 @@ def _bound(side: str) -> str:
 
 def _in_order(low: str, high: str) -> str:
     """Compare two numbers before they are rounded: exactly if they fit a decimal, else as floats."""
-    as_decimals, as_floats = (f"try_cast({low} AS {t}) <= try_cast({high} AS {t})" for t in ("decimal(38, 26)", "double"))
-    return f"if(column_type = 'decimal', coalesce({as_decimals}, {as_floats}), NULL)"
+    exact, rough = (f"try_cast({low} AS {t}) <= try_cast({high} AS {t})" for t in ("decimal(38, 26)", "double"))
+    return f"if(column_type = 'decimal', coalesce({exact}, {rough}), NULL)"
 
 
 def _problem(extended: bool) -> str:
@@ -167,7 +170,7 @@ def _problem(extended: bool) -> str:
         WHEN column_name IS NULL {"" if extended else "OR column_name = ''"} THEN 'bad_column'
         WHEN repeated THEN 'repeated_name'
         WHEN column_type IS NULL OR column_type NOT IN {tuple(COLUMN_TYPES)} THEN 'unknown_type'
-        WHEN NOT ({valid} AND {"true" if extended else within_limits}) <=> true THEN 'bad_parameter'
+        WHEN ({valid} AND {"true" if extended else within_limits}) IS NOT TRUE THEN 'bad_parameter'
         WHEN column_type = 'lookup' THEN 'empty_pool' END"""
 
 

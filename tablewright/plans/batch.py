@@ -132,7 +132,7 @@ def _with_targets(specs: DataFrame, output: str, keep_clashing: bool) -> DataFra
     Among related datasets either might be a parent. So there all but the first get a suffix to their name instead.
     """
     target = ["run_id", "dataset_name", "file_format"]
-    claims = specs.dropna(subset=target).groupBy(*target).agg(F.count("*").alias("n"), F.min("spec_path").alias("first"))
+    claims = specs.groupBy(target).agg(F.count("*").alias("n"), F.min("spec_path").alias("first"))
     marked = attach(specs, claims.where("n > 1").drop("n"), target, "left")
     if not keep_clashing:
         detail = "another spec of this run has the same name and format"

@@ -13,7 +13,7 @@ from tablewright.functions.paths import require_safe_name
 from tablewright.operators.generation.blueprints import Blueprints
 from tablewright.operators.generation.pools import Pools
 from tablewright.operators.generation.typed import TypedTable
-from tablewright.operators.lineage import pin_measured
+from tablewright.operators.lineage import pin_table
 from tablewright.plans.batch import BatchOptions, run_batch
 from tablewright.plans.building import SAVE_ERRORS, describe_error
 from tablewright.plans.manifest import Manifest
@@ -57,7 +57,7 @@ def generate_runs(
     """
     planned = [(path, require_safe_name(run_id or new_run_id(), "run id")) for path, run_id in runs.items()]
     first_problem = F.min(F.expr("concat(problem, ': ', spec_arg)"))
-    found, measures = pin_measured(scan_spec_paths(spark, runs), problem=first_problem)
+    found, measures = pin_table(scan_spec_paths(spark, runs), problem=first_problem)
     if measures["problem"]:
         raise ValueError(measures["problem"])
     files = found.join(small_table(spark, planned, "spec_arg string, run_id string"), "spec_arg")
@@ -65,7 +65,9 @@ def generate_runs(
     return run_batch(by_name, pools, options or BatchOptions())
 
 
-def table_of(spark: SparkSession, spec: str | Mapping, pools: Pools | None = None, seed: Seed = DEFAULT_SEED) -> TypedTable:
+def table_of(
+    spark: SparkSession, spec: str | Mapping, pools: Pools | None = None, seed: Seed = DEFAULT_SEED
+) -> TypedTable:
     """Prepare one spec in the extended language, given as JSON text or a dict. `.rows()` is its DataFrame."""
     body = spec if isinstance(spec, str) else json.dumps(spec)
     file = small_table(spark, [("spec", body, None)], "spec_path string, body string, draw_key string")

@@ -67,12 +67,13 @@ class DatasetRegistry:
     the paths that a batch touches are worked out from them again.
     """
 
-    _FACTS = "outcome_id bigint, run_id string, attempt_id string, spec_path string, rows_written bigint"
+    _FACTS = """output_path string, outcome_id bigint, run_id string, attempt_id string, spec_path string,
+        rows_written bigint"""
+    _TOTALS = "first_saved_at timestamp_ntz, last_saved_at timestamp_ntz, times_saved bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._saves = Ledger(spark, f"{path}/saves", f"output_path string, {self._FACTS}, finished_at timestamp_ntz")
-        totals = "first_saved_at timestamp_ntz, last_saved_at timestamp_ntz, times_saved bigint"
-        self._table = KeyedTable(spark, f"{path}/entries", f"output_path string, {self._FACTS}, {totals}", ["output_path"])
+        self._saves = Ledger(spark, f"{path}/saves", f"{self._FACTS}, finished_at timestamp_ntz")
+        self._table = KeyedTable(spark, f"{path}/entries", f"{self._FACTS}, {self._TOTALS}", ["output_path"])
 
     def merge(self, outcomes: DataFrame) -> None:
         known = self._saves.read()

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,8 +60,7 @@ def twin_table(
     retire(f"{run}/{name}.spec.json", new_attempt_id())
     with files.create_file(f"{run}/{name}.spec.json") as sink:
         sink.write(spec.body.encode())
-    rows = table_of(spark, spec.body, seed=seed).rows().to(table.schema.toNullable())
-    return read_dataset(spark, save_to_run(rows, output, run_id, name, "parquet"), "parquet", rows.schema)
+    return _saved(table_of(spark, spec.body, seed=seed).rows().to(table.schema.toNullable()), output, run_id, name)
 
 
 def twin_database(
@@ -74,21 +73,23 @@ def twin_database(
     seed: Seed = DEFAULT_SEED,
 ) -> dict[str, DataFrame]:
     """Save a fake copy of related tables into a run, and return the tables as saved."""
-    return {
-        name: read_dataset(fake.sparkSession, save_to_run(fake, output, run_id, name, "parquet"), "parquet", fake.schema)
-        for name, fake in imitate_tables(tables, layouts, value_pools, scale, seed).items()
-    }
+    fakes = imitate_tables(tables, layouts, value_pools, scale, seed)
+    return {name: _saved(fake, output, run_id, name) for name, fake in fakes.items()}
+
+
+def _saved(rows: DataFrame, output: str, run_id: str, name: str) -> DataFrame:
+    return read_dataset(rows.sparkSession, save_to_run(rows, output, run_id, name, "parquet"), "parquet", rows.schema)
 
 
 def _profile_for_twin(table: DataFrame, name: str) -> DataFrame:
     """Profile with exact categories, and with float bounds that are rounded only once, to the spec's places."""
 
-    def bound(side: str):
+    def bound(side: str) -> Column:
+        rounded = to_text(f"round(double({side}), {FLOAT_PLACES})", T.DoubleType())
         return F.expr(
-            f"""CASE
-            WHEN data_type IN ('float', 'double') THEN {to_text(f"round(double({side}), {FLOAT_PLACES})", T.DoubleType())}
-            WHEN data_type = 'timestamp' THEN substring_index({side}, '.', 1)
-            ELSE {side} END"""
+            f"""CASE WHEN data_type IN ('float', 'double') THEN {rounded}
+            WHEN data_type = 'timestamp' THEN substring_index({side}, '.', 1) ELSE {side} END"""
         )
 
-    return profile({name: table}, write=to_exact_text).withColumns({s: bound(s) for s in ("min_value", "max_value")})
+    exact = profile({name: table}, write=to_exact_text, count_all=False)
+    return exact.withColumns({side: bound(side) for side in ("min_value", "max_value")})

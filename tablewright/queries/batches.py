@@ -32,7 +32,7 @@ def generate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(
         "spec_path",
         folder_of("spec_path").alias("folder"),
-        *("dataset_name", "file_format", "rows_requested", "rows_written", "status", "error_code"),
+        "dataset_name", "file_format", "rows_requested", "rows_written", "status", "error_code",
     )
 
 

@@ -63,8 +63,8 @@ def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in in_batches(read_table(spark, data_dir, "dictionary_entries"), "received_at", BACKLOG_BATCHES):
         store.merge(batch)
     return store.read().select(
-        *("table_name", "column_name", "entry_id", "ordinal", "data_type"),
-        *("row_count", "null_count", "distinct_count", "profiled_at"),
+        "table_name", "column_name", "entry_id", "ordinal", "data_type",
+        "row_count", "null_count", "distinct_count", "profiled_at",
     )
 
 

@@ -25,7 +25,8 @@ WITH typed AS (
 )
 SELECT table_name, column_name, ((greatest(row_count, 0)::HUGEINT + 500) // 1000)::BIGINT AS num_rows, spec_type,
     CASE WHEN row_count != 0 AND null_count / row_count > 0
-        THEN least((200 * null_count::HUGEINT + row_count) // (2 * row_count::HUGEINT), 100) ELSE 0 END::INT AS null_pct,
+        THEN least((200 * null_count::HUGEINT + row_count) // (2 * row_count::HUGEINT), 100)
+        ELSE 0 END::INT AS null_pct,
     CASE WHEN spec_type IN ('sequence', family) THEN min_value END AS low,
     CASE WHEN spec_type = family THEN max_value END AS high,
     CASE WHEN spec_type = 'decimal' THEN coalesce(declared, 2) END AS places,

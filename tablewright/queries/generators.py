@@ -4,12 +4,13 @@ The jobs for single types cover every such column of every sound spec, and give
 Except for `gen_nulls`, they show each value before nulls are drawn.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import generators
 from tablewright.functions.draws import DEFAULT_SEED
-from tablewright.functions.text import EPOCH
 from tablewright.operators.generation import shapes
 from tablewright.operators.generation.blocks import expression_cells, text_cells, text_rows
 from tablewright.operators.generation.blueprints import Blueprints, bound_rules
@@ -38,28 +39,24 @@ def gen_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def gen_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make uniform integers and decimals within inclusive bounds."""
 
-    def as_decimal(units: Column) -> Column:
-        return (units.cast("bigint") * F.expr("bigint(pow(10, 6 - rule.scale))")).cast("decimal(18, 0)") * F.expr("1e-6BD")
+    def as_decimal(steps: Column) -> Column:
+        millionths = (steps * F.expr("1000000 div rule.unit")).cast("decimal(18, 0)")
+        return (millionths * F.expr("0.000001")).cast("decimal(18, 6)")
 
     is_wide = F.col("rule.generator") == "wide_number"
     drawn = F.when(is_wide, _cell(generators.wide_uniform).cast("bigint")).otherwise(_cell(generators.uniform))
-    values = {"low": F.col("rule.first"), "high": F.expr("rule.first + rule.span - 1"), "cell": drawn}
-    return _positions(spark, data_dir, "column_type IN ('int', 'decimal')").select(
-        *_CELL_KEYS,
-        F.col("rule.scale").alias("places"),
-        *(as_decimal(units).cast("decimal(18, 6)").alias(name) for name, units in values.items()),
-    )
+    cells = _positions(spark, data_dir, "column_type IN ('int', 'decimal')")
+    return cells.select(*_CELL_KEYS, F.col("rule.scale").alias("places"), *_with_bounds(drawn, as_decimal))
 
 
 def gen_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make uniform dates and timestamps within inclusive bounds. A date is shown as its midnight."""
-    seconds = F.expr("if(rule.column_type = 'date', 86400, 1)")
-    values = {"low": F.col("rule.first"), "high": F.expr("rule.first + rule.span - 1"), "cell": _cell(generators.uniform)}
-    return _positions(spark, data_dir, "column_type IN ('date', 'timestamp')").select(
-        *_CELL_KEYS,
-        "rule.column_type",
-        *((F.expr(EPOCH) + (units * seconds).cast("interval second")).alias(name) for name, units in values.items()),
-    )
+
+    def as_timestamp(steps: Column) -> Column:
+        return generators.after_epoch(steps * F.expr("if(rule.column_type = 'date', 86400, 1)"))
+
+    cells = _positions(spark, data_dir, "column_type IN ('date', 'timestamp')")
+    return cells.select(*_CELL_KEYS, "rule.column_type", *_with_bounds(_cell(generators.uniform), as_timestamp))
 
 
 def gen_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,5 +160,10 @@ def _positions(spark: SparkSession, data_dir: str, condition: str, pools: Pools
     return cell_positions(pack_rules(sound_rules(rules).where(condition), DEFAULT_SEED))
 
 
-def _cell(generate) -> Column:
+def _cell(generate: generators.Generator) -> Column:
     return generate(F.col("rule"), cell_draws(DEFAULT_SEED)).alias("cell")
+
+
+def _with_bounds(drawn: Column, convert: Callable[[Column], Column]) -> list[Column]:
+    steps = {"low": F.col("rule.first"), "high": F.expr("rule.first + rule.span - 1"), "cell": drawn}
+    return [convert(value).alias(name) for name, value in steps.items()]

@@ -59,9 +59,9 @@ def learn_name_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invent a family name for each person in the spelling of the real ones, and store them as a value pool."""
     people = read_table(spark, data_dir, "people")
     names = invent_names(people, "family_name", people.count(), DEFAULT_SEED)
-    pool = names.dropna().groupBy("invented_name").count()
-    listed = ("'invented' AS pool_name", "'family_name' AS column_name", "invented_name AS entry", "int(count) AS weight")
-    write_table(pool.selectExpr(*listed), work_path(spark, "name-pool"))
+    entries = names.selectExpr("'invented' AS pool_name", "'family_name' AS column_name", "invented_name AS entry")
+    pool = entries.dropna().groupBy(entries.columns).agg(F.count("*").cast("int").alias("weight"))
+    write_table(pool, work_path(spark, "name-pool"))
     return names
 
 

@@ -1,6 +1,7 @@
 -- Each log line once, with its time, level, message and kind.
 WITH stamped AS (
-    SELECT DISTINCT *, CASE WHEN regexp_matches(line_text, '^\[\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\dZ\] \[[A-Z]+\] ')
+    SELECT DISTINCT *, CASE
+        WHEN regexp_matches(line_text, '^\[\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\dZ\] \[[A-Z]+\] ')
         THEN try_cast(substr(line_text, 2, 19) AS TIMESTAMP) END AS logged_at
     FROM run_log
 ), records AS (

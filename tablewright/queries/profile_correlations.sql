@@ -2,7 +2,8 @@
 WITH names AS (
     SELECT unnest(['attendance', 'credits', 'fee', 'score', 'study_hours']) AS name, unnest([1, 2, 3, 4, 5]) AS place
 ), pairs AS (
-    SELECT a.name AS column_a, b.name AS column_b, a.place AS i, b.place AS j FROM names a JOIN names b ON a.name < b.name
+    SELECT a.name AS column_a, b.name AS column_b, a.place AS i, b.place AS j
+    FROM names a JOIN names b ON a.name < b.name
 ), points AS (
     SELECT i, j, numbers[i] AS x, numbers[j] AS y
     FROM (SELECT [attendance, credits::DOUBLE, fee::DOUBLE, score, study_hours] AS numbers FROM enrollments)

@@ -8,12 +8,12 @@ from tablewright.operators.profiling.keys import foreign_keys
 from tablewright.operators.profiling.ranks import Ranks
 from tablewright.queries.inputs import ENROLLMENT_MEASURES, roster
 from tablewright.session import work_path
-from tablewright.sources.tables import read_table, spread, write_table
+from tablewright.sources.tables import read_table, write_table
 
 
 def profile_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store a data dictionary of the roster."""
-    stored = write_table(dictionary.profile(_spread_roster(spark, data_dir)), work_path(spark, "dictionary"))
+    stored = write_table(dictionary.profile(roster(spark, data_dir)), work_path(spark, "dictionary"))
     return stored.drop("categories")
 
 
@@ -51,7 +51,3 @@ def profile_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_hot_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that fill a hundredth or more of a key or text column of the enrollments."""
     return sketches.hot_values(read_table(spark, data_dir, "enrollments"))
-
-
-def _spread_roster(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: spread(table) for name, table in roster(spark, data_dir).items()}

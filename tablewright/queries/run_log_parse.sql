@@ -5,7 +5,8 @@ WITH lines AS (
     FROM {{log_messages}}
 )
 SELECT line_id, run_id, logged_at, log_level, kind,
-    CASE WHEN kind IN ('request', 'response', 'saved') THEN regexp_extract(message, '^.([^\]]+)', 1) END AS dataset_name,
+    CASE WHEN kind IN ('request', 'response', 'saved')
+        THEN regexp_extract(message, '^.([^\]]+)', 1) END AS dataset_name,
     regexp_extract(url, '([A-Za-z]+)\?[^?]*$', 1) AS file_format,
     regexp_extract(url, '(\d+)&[^&]*$', 1)::BIGINT AS rows_requested,
     CASE WHEN kind = 'response' THEN regexp_extract(message, '([\d.]+)s$', 1)::DOUBLE END AS duration_s,

@@ -1,6 +1,7 @@
 """Jobs over the requests, logs and outcomes of past runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.lineage import pin
 from tablewright.operators.runs import logs, outcomes
@@ -28,8 +29,8 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in in_batches(read_table(spark, data_dir, "run_outcomes"), "finished_at", BACKLOG_BATCHES):
         manifest.append(batch)
     return outcomes.with_history(manifest.read()).select(
-        *("outcome_id", "run_id", "attempt_id", "attempt_no", "spec_path", "dataset_name", "status", "error_code"),
-        *("rows_written", "output_path", "finished_at", "is_latest"),
+        "outcome_id", "run_id", "attempt_id", "attempt_no", "spec_path", "dataset_name", "status", "error_code",
+        "rows_written", "output_path", "finished_at", "is_latest",
     )
 
 
@@ -40,8 +41,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the runs' text logs as typed events. A stored line that is no known message keeps its text."""
-    parsed = logs.parse_lines(spread(read_table(spark, data_dir, "run_log"), "line_id").distinct())
-    events = parsed.selectExpr("* EXCEPT (line_text)", "if(kind IN ('unparsed', 'other'), line_text, NULL) AS line_text")
+    parsed = logs.parse_lines(spread(read_table(spark, data_dir, "run_log")).distinct())
+    events = parsed.withColumn("line_text", F.expr("if(kind IN ('unparsed', 'other'), line_text, NULL)"))
     return write_table(events, work_path(spark, "log-events")).drop("spec_count", "line_text")
 
 

@@ -13,5 +13,6 @@ WITH history AS (
     GROUP BY spec_path, modified_at
 )
 SELECT spec_path, CASE WHEN last_built_at IS NULL THEN 'never_built' WHEN failures_since > 0 THEN 'failing'
-    WHEN modified_at > last_built_at THEN 'changed' ELSE 'fresh' END AS state, last_built_at, last_run_id, failures_since
+    WHEN modified_at > last_built_at THEN 'changed' ELSE 'fresh' END AS state,
+    last_built_at, last_run_id, failures_since
 FROM builds

@@ -13,6 +13,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A hot join key is split even where the next step would like to reuse the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method than this. A stage that draws many columns is split up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark then drops each checkpoint that is no longer in use, which a long-running stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch compiles more classes than the default cache holds, and the next batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _TASK_BYTES = 128 << 20
@@ -21,8 +32,7 @@ _MOST_TASKS = 200_000
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName("tablewright").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tablewright").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tablewright.functions.columns import for_each_row
 from tablewright.functions.text import csv_field, json_string
 from tablewright.sources import files
 from tablewright.sources.datasets import publish
@@ -41,10 +42,10 @@ _JSON_FIELDS = f"""zip_with(
     columns,
     (field, cells) -> transform(cells, cell -> concat(field.key, CASE
         WHEN cell IS NULL THEN 'null'
-        WHEN field.is_bare AND cell NOT IN ('NaN', 'Infinity', '-Infinity') THEN cell
+        WHEN field.is_bare AND NOT (endswith(cell, 'NaN') OR endswith(cell, 'Infinity')) THEN cell
         ELSE {json_string("cell")} END)))"""
 
-_LINES = "transform(fields[0], (unused, i) -> array_join(transform(fields, cells -> cells[i]), ',', ''))"
+_LINES = for_each_row("fields", "array_join({}, ',', '')")
 
 _TEXT = f"""CASE
     WHEN file_format = 'csv' THEN concat_ws({_LINE_END},

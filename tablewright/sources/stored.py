@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.joins import attach
 from tablewright.sources import files
 from tablewright.sources.tables import small_table
 
@@ -70,7 +71,7 @@ class KeyedTable:
         labels = self._current_labels()
         changes = self._ledger.read(labels)
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+            changes = attach(changes, matching, matching.columns, "left_semi")
         latest = self._latest(changes) if len(labels) > 1 else changes
         return latest.where("NOT _deleted").drop("_version", "_deleted")
 

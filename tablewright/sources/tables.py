@@ -20,10 +20,13 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return {name: read_table(spark, folder, name) for name in names}
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Share a table of few files among all cores, ahead of costly work per row. Others are left as they are."""
+def spread(table: DataFrame) -> DataFrame:
+    """Share a table of few files among all cores, ahead of costly work per row. Others are left as they are.
+
+    The table's first column must be its id.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if len(table.inputFiles()) < cores else table
+    return table.repartition(cores, table.columns[0]) if len(table.inputFiles()) < cores else table
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

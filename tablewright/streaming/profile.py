@@ -1,12 +1,12 @@
 """Keeping a table's dictionary current as rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.text import FLOATS
-from tablewright.operators.profiling.dictionary import MAX_CATEGORIES, may_have_few_values
+from tablewright.operators.profiling.dictionary import MAX_CATEGORIES, basic_figures, may_have_few_values
 from tablewright.operators.profiling.long_form import LongForm, value_of
 from tablewright.sources.stored import KeyedTable
 from tablewright.sources.tables import small_table
@@ -56,7 +56,7 @@ class LiveProfile(StreamJob):
         """Aggregate a batch without shuffling its rows. Values are only collected where there can't be many."""
         narrow = may_have_few_values(batch, self.max_categories)
 
-        def summary(field: T.StructField):
+        def summary(field: T.StructField) -> Column:
             def packed(value: str) -> str:
                 return f"if({value} IS NULL, NULL, struct({self._form.in_slots(value, field)}))"
 
@@ -64,9 +64,8 @@ class LiveProfile(StreamJob):
             if isinstance(field.dataType, FLOATS):
                 value = f"if({value} = 0, abs({value}), {value})"
             few = f"transform(collect_set({value}), found -> {packed('found')})" if field.name in narrow else "NULL"
-            longest = f"max(length({value}))" if isinstance(field.dataType, T.StringType) else "int(NULL)"
             figures = F.expr(
-                f"""struct(count(*) AS row_count, count(*) - count({value}) AS null_count, {longest} AS max_length,
+                f"""struct({basic_figures(field)},
                 {packed(f"min({value})")} AS least, {packed(f"max({value})")} AS greatest,
                 cast({few} AS array<{self._value}>) AS few)"""
             )

@@ -9,7 +9,10 @@ from tests.support import column, spec
 
 START = datetime(2025, 3, 30, 1, 30)
 NAN, INF = float("nan"), float("inf")
-TEXTS = ["", " pad ", "a,b", 'say "hi"', "l1\nl2", "l1\r\nl2", "cr\r", "\\N", "NULL", "back\\", "Zoë", "😀", "￿", "#1?", None]
+TEXTS = [
+    "", " pad ", "a,b", 'say "hi"', "l1\nl2", "l1\r\nl2", "cr\r", "\\N", "NULL", "back\\", "Zoë", "😀", "\uffff", "#1?",
+    None,
+]
 
 ID = column("id", "sequence")
 EVERY_TYPE = (
@@ -29,27 +32,32 @@ EVERY_TYPE = (
 )
 
 _ODD_DOCUMENTS = [
-    *(None, "", " ", "null", "3", '"text"', "[]", "{}", " {}\r\n", "{} x", "{}]", "{},1", "{}{}", "\ufeff{}", "{'name': 'x'}"),
-    *('{"name": "a",}', '{"x": NaN}', '{"x": 01}', '{"x": "a\tb"}', '{"name": 1, "name": "last"}', '{"name": null}'),
-    *('{"name": "a\\n"}', '{"name": "_a"}', '{"name": "²٣ é"}', '{"name": 5}', '{"Name": "../x"}', '{"name": "a/b"}'),
-    *('{"num_rows": 2.0}', '{"num_rows": 1e2}', '{"num_rows": -0}', '{"num_rows": true}', '{"num_rows": "1"}'),
-    *('{"num_rows": 9223372036854775807}', '{"num_rows": 9223372036854775808}', '{"file_format": ["csv"]}'),
-    *('{"line_ending": "UNIX"}', '{"columns": {}}', '{"columns": "[]"}', '{"columns": null}'),
+    None, "", " ", "null", "3", '"text"', "[]", "{}", " {}\r\n", "{} x", "{}]", "{},1", "{}{}", "\ufeff{}",
+    "{'name': 'x'}",
+    '{"name": "a",}', '{"x": NaN}', '{"x": 01}', '{"x": "a\tb"}', '{"name": 1, "name": "last"}', '{"name": null}',
+    '{"name": "a\\n"}', '{"name": "_a"}', '{"name": "²٣ é"}', '{"name": 5}', '{"Name": "../x"}', '{"name": "a/b"}',
+    '{"num_rows": 2.0}', '{"num_rows": 1e2}', '{"num_rows": -0}', '{"num_rows": true}', '{"num_rows": "1"}',
+    '{"num_rows": 9223372036854775807}', '{"num_rows": 9223372036854775808}', '{"file_format": ["csv"]}',
+    '{"line_ending": "UNIX"}', '{"columns": {}}', '{"columns": "[]"}', '{"columns": null}',
     '{"columns": [{"name": "a", "type": "int", "min": 9, "min": 1, "max": 2.0}, {"name": "b", "type": "decimal",'
     ' "min": 1e-2, "max": 2.5E1}]}',
 ]
 
 _ODD_COLUMNS = [
-    *(None, 3, "text", [], {}, {"name": 1, "type": "uuid"}, column("", "uuid"), column("É", "uuid"), column("é", "uuid")),
-    *({"name": "t"}, {"name": "u", "type": 1}, column("v", "UUID")),
+    None, 3, "text", [], {}, {"name": 1, "type": "uuid"}, column("", "uuid"), column("É", "uuid"), column("é", "uuid"),
+    {"name": "t"}, {"name": "u", "type": 1}, column("v", "UUID"),
 ]
 _ODD_PARAMETERS = {
     "uuid": [{"null_pct": value} for value in (None, -1, 101, 5.0, "5", True, 10**20)] + [{"min": "ignored"}],
-    "sequence": [{"start": None}, {"start": 1.0}, {"step": 0}, {"step": -(10**11)}, {"start": 10**11 - 1}, {"step": 2**63}],
-    "int": [{"min": 1}, {"min": 2, "max": 1}, {"min": 1, "max": 1}, {"min": 0, "max": 10**11}, {"min": False, "max": 1}],
+    "sequence": [
+        {"start": None}, {"start": 1.0}, {"step": 0}, {"step": -(10**11)}, {"start": 10**11 - 1}, {"step": 2**63}
+    ],
+    "int": [
+        {"min": 1}, {"min": 2, "max": 1}, {"min": 1, "max": 1}, {"min": 0, "max": 10**11}, {"min": False, "max": 1}
+    ],
     "decimal": [
         *({"min": 0, "max": 1, "scale": scale} for scale in (None, -1, 0, 6, 7, 2.0, 10**10)),
-        *({"min": 0.004, "max": 0.001}, {"min": "0", "max": 1}, {"min": 0, "max": 1e11}, {"min": -1e300, "max": 1}),
+        {"min": 0.004, "max": 0.001}, {"min": "0", "max": 1}, {"min": 0, "max": 1e11}, {"min": -1e300, "max": 1},
     ],
     "date": [
         {"min": low, "max": "2024-03-01"}
@@ -66,7 +74,7 @@ _ODD_PARAMETERS = {
     "pattern": [{}, {"format": 1}],
     "words": [
         *({"vocabulary": words, "min": 1, "max": 1} for words in ([], [""], ["a b"], [1], ["a"])),
-        *({"vocabulary": ["a"], "min": 0, "max": 1}, {"vocabulary": ["a"], "min": 2, "max": 1}),
+        {"vocabulary": ["a"], "min": 0, "max": 1}, {"vocabulary": ["a"], "min": 2, "max": 1},
     ],
     "lookup": [{"pool": "places"}, {"pool": "Places", "column": "town"}, {"pool": "retired", "column": "label"}],
     "expr": [{}, {"sql": 1}, {"sql": ""}],
@@ -85,7 +93,9 @@ def _spec_bodies() -> dict[str, str | None]:
         name = f"{file_format} {ending}"
         bodies[f"all/{name}.json"] = spec(name, 400, *EVERY_TYPE, file_format=file_format, line_ending=ending)
         bodies[f"all/none/{name}.json"] = spec(name, 0, *EVERY_TYPE, file_format=file_format, line_ending=ending)
-    for path in ("top.json", "/rooted.json", "all/_u.json", "all/.h.json", "all/B.JSON", "all/[x] 1%.json", "all//d.json"):
+    for path in (
+        "top.json", "/rooted.json", "all/_u.json", "all/.h.json", "all/B.JSON", "all/[x] 1%.json", "all//d.json"
+    ):
         bodies[path] = spec("twin" if path.startswith("all/") else "single", 3, ID)
     bodies["only/deep/er/notes.txt"] = "not a spec"
     links = {
@@ -100,7 +110,8 @@ def _spec_bodies() -> dict[str, str | None]:
     return bodies
 
 
-def _spec_edits(paths: list[str], chance: random.Random) -> list[tuple]:
+def _spec_edits(paths: list[str], chance: random.Random) -> tuple[list[tuple], dict[str, str]]:
+    """Return the edits, and the original bodies of some further files that they change."""
     base = [column("a", "int", min=1, max=100), column("b", "uuid"), column("c", "decimal", min=0.00001, max=1)]
     variants = [
         spec("e", 2, *base),
@@ -108,7 +119,7 @@ def _spec_edits(paths: list[str], chance: random.Random) -> list[tuple]:
         spec("e", 4, 7, {"name": "a"}, base[1] | {"null_pct": 0}, column("d", "uuid"), column("d", "int")),
         spec("e", 5, ID, column("bad", "expr", sql="1 / (id - 3)")),
         spec("e", 6, ID, column("good", "expr", sql="id + 1"), file_format="parquet"),
-        *(None, "{"),
+        None, "{",
     ]
     edited = [*chance.sample(paths, 12), "graph/c3.json", "graph/x1.json", "new/1.json", "new/2.json", "all/new.json"]
     rows = []
@@ -124,31 +135,49 @@ def _spec_edits(paths: list[str], chance: random.Random) -> list[tuple]:
 def _run_log(chance: random.Random) -> list[tuple]:
     url = "http://h/a.b?count=1&x/m.{f}?count={n}&line_ending=unix"
     messages = [
-        *("Run ID: r", "Run ID: ", "Schema Count: {n}", "Schema Count: " + "9" * 19, "Concurrency: 5", "", "Schema Count: ٣"),
-        *("Completed: 1 successful, 0 failed", "Progress: 1/2 datasets downloaded", "Concurrency: 5\n"),
-        *["[{d}] Calling POST " + url, "[{d}] POST " + url + " - HTTP 200 (O) - (K) - {n}.50s", "[{d}] Saved to p: q\r"] * 3,
-        *("Failed to process schema a b:c: d: e", "Failed to process schema : a: b", "Failed to process schema a: "),
-        *("[] Saved to p", "[a]] Saved to p", "[{d}] Calling POST a b.csv?count=1&line_ending=unix"),
+        "Run ID: r", "Run ID: ", "Schema Count: {n}", "Schema Count: " + "9" * 19, "Concurrency: 5", "",
+        "Schema Count: ٣",
+        "Completed: 1 successful, 0 failed", "Progress: 1/2 datasets downloaded", "Concurrency: 5\n",
+        *[
+            "[{d}] Calling POST " + url,
+            "[{d}] POST " + url + " - HTTP 200 (O) - (K) - {n}.50s",
+            "[{d}] Saved to p: q\r",
+        ] * 3,
+        "Failed to process schema a b:c: d: e", "Failed to process schema : a: b", "Failed to process schema a: ",
+        "[] Saved to p", "[a]] Saved to p", "[{d}] Calling POST a b.csv?count=1&line_ending=unix",
     ]
     rows = []
     for line_id in chance.sample(range(-50, 10**12, 10**9), 700):
         stamp = (START + timedelta(minutes=chance.randrange(0, 200, 5))).isoformat()
-        prefix = chance.choice([f"[{stamp}Z] [INFO] "] * 15 + ["[2025-02-30T00:00:00Z] [INFO] ", f"[{stamp}Z] [info] ", ""])
-        message = chance.choice(messages).format(d=chance.choice("aA[é"), f=chance.choice(["csv", "J"]), n=chance.randint(0, 9))
+        prefix = chance.choice(
+            [f"[{stamp}Z] [INFO] "] * 15 + ["[2025-02-30T00:00:00Z] [INFO] ", f"[{stamp}Z] [info] ", ""]
+        )
+        message = chance.choice(messages).format(
+            d=chance.choice("aA[é"), f=chance.choice(["csv", "J"]), n=chance.randint(0, 9)
+        )
         rows.append((line_id, chance.choice(["hot"] * 6 + ["r1", "R1", "r2"]), prefix + message))
     return rows + rows[:40]
 
 
-def _run_outcomes(paths: list[str], chance: random.Random) -> list[tuple]:
+def _run_outcomes(paths: list[str], chance: random.Random) -> list[dict]:
     pick, specs = chance.choice, [*chance.sample(paths, 15), *["top.json"] * 8, "unknown.json"]
+    durations = [None, NAN, INF, -1.0, 0.0, 0.0009, 0.001, 0.0015, 1.0005, 1.0, 2.0, 2.0, 3.5, 1e9, 2e9]
     rows = [
-        (
-            *(outcome_id, pick(["hot", "hot", "r1", "R1"]), pick("abcB"), pick(specs), pick(["d", None])),
-            *(pick(["csv", "CSV", None]), pick([None, -1, 0, 1000]), pick([None, 0, 7, 10**12]), pick(["p", "P", "q", None])),
-            *(pick(["ok", "ok", "failed", "OK"]), pick([None, "e1", "e2", "E"]), None),
-            pick([None, NAN, INF, -1.0, 0.0, 0.0009, 0.001, 0.0015, 1.0005, 1.0, 2.0, 2.0, 3.5, 1e9, 2e9]),
-            START + timedelta(days=pick([-7, 0, 0, 1, 40]), seconds=chance.randint(0, 6), microseconds=pick([0, 0, 499])),
-        )
+        {
+            "outcome_id": outcome_id,
+            "run_id": pick(["hot", "hot", "r1", "R1"]),
+            "attempt_id": pick("abcB"),
+            "spec_path": pick(specs),
+            "dataset_name": pick(["d", None]),
+            "file_format": pick(["csv", "CSV", None]),
+            "rows_requested": pick([None, -1, 0, 1000]),
+            "rows_written": pick([None, 0, 7, 10**12]),
+            "output_path": pick(["p", "P", "q", None]),
+            "status": pick(["ok", "ok", "failed", "OK"]),
+            "error_code": pick([None, "e1", "e2", "E"]),
+            "duration_s": pick(durations),
+            "finished_at": START + timedelta(pick([-7, 0, 0, 1, 40]), pick([*range(7), 3600, 7200]), pick([0, 0, 499])),
+        }
         for outcome_id in chance.sample(range(-5, 1000), 500)
     ]
     return rows + rows[:30]
@@ -156,11 +185,22 @@ def _run_outcomes(paths: list[str], chance: random.Random) -> list[tuple]:
 
 def _dataset_files(chance: random.Random) -> list[tuple]:
     good = {
-        "id": "10", "n": "-02.00", "price": "0.130", "wide": "5", "due date": "1970-01-01", "a.b": "2025-03-30 02:00:00",
-        "tier": "a,b", "flag": "true", "code": "Q😀\\1-2", "token": "00000000-0000-4000-b000-000000000000", "note": "é b",
+        "id": "10",
+        "n": "-02.00",
+        "price": "0.130",
+        "wide": "5",
+        "due date": "1970-01-01",
+        "a.b": "2025-03-30 02:00:00",
+        "tier": "a,b",
+        "flag": "true",
+        "code": "Q😀\\1-2",
+        "token": "00000000-0000-4000-b000-000000000000",
+        "note": "é b",
         "town": " pad ", "blank": "", "stray": "x",
     }
-    others = [None, None, "", "7", "1e0", "+1", ".5", "0.125", "never", "True", "b  b", "q😀\\1-2", "1970-1-1", 'q"', "9" * 50]
+    others = [
+        None, None, "", "7", "1e0", "+1", ".5", "0.125", "never", "True", "b  b", "q😀\\1-2", "1970-1-1", 'q"', "9" * 50
+    ]
 
     def cell(value: str | None) -> str | None:
         return value if chance.random() < 0.6 else chance.choice(others)
@@ -175,26 +215,40 @@ def _dataset_files(chance: random.Random) -> list[tuple]:
         bodies += [("csv", chance.choice(["\n", "\r\n"]).join(lines)), ("json", "\n".join(map(json.dumps, records)))]
     files = [(f"values/{i}.{ending}", "r", "all/csv unix.json", body) for i, (ending, body) in enumerate(bodies)]
 
-    fixed = [None, "", "\n", "\ufeff", "id\n1\n2\n3", "\ufeffid\r\n1\r\n\r\n2\r\n3\r\n", "x\n1\n2\n3\n", "id,id\n", 'id,""\n']
-    fixed += ['{"id":1}\n{"id":2,"id":2.50}\r\n\n{"i\\u0064":-0}', "{}\n{}\n{}", '{"id":[1]}', '{"id":1} \n \n', '{"a":"{\\n\\""}']
+    fixed = [
+        None, "", "\n", "\ufeff", "id\n1\n2\n3", "\ufeffid\r\n1\r\n\r\n2\r\n3\r\n", "x\n1\n2\n3\n", "id,id\n", 'id,""\n'
+    ]
+    fixed += [
+        '{"id":1}\n{"id":2,"id":2.50}\r\n\n{"i\\u0064":-0}', "{}\n{}\n{}", '{"id":[1]}', '{"id":1} \n \n',
+        '{"a":"{\\n\\""}',
+    ]
     fixed += ["a\n" + '"' + 'x""\n' * 20_000 + '"', ",".join(f"c{i}" for i in range(3000)) + "\n" + "," * 2999]
     files += [(f"fixed/{i}.{e}", "r", "top.json", body) for i, body in enumerate(fixed) for e in ("csv", "json", "CSV")]
     pieces = {
         "csv": ["a", "b", ",", ",", '"', '""', '"a\n,"', "\n", "\n", "\r\n", "\r", " "],
-        "json": ['{"a":1}', '{"a":null,"b":"null"}', "\n", "\n", "\r\n", "\r", " ", '{"b":1E+2,', '"a":true}', "{", "}", "01"],
+        "json": [
+            '{"a":1}', '{"a":null,"b":"null"}', "\n", "\n", "\r\n", "\r", " ", '{"b":1E+2,', '"a":true}', "{", "}", "01"
+        ],
     }
     for i in range(400):
         ending = chance.choice(list(pieces))
         body = "".join(chance.choices(pieces[ending], k=chance.randint(1, 7)))
         files.append((f"fuzz/{i}.{ending}", "r", chance.choice([None, "top.json", "odd/0.json"]), body))
 
-    keyed = [("r1", "c0", "id\n1\n1\n2\n"), ("r1", "c0", "id,x\n3,\n,\n"), ("r1", "c1", "id,to_c0\n1,1\n2,9\n3,9\n4,\n5,01")]
-    keyed += [("r2", "c1", "to_c0\n1\n"), ("r2", "c0", '"'), ("r1", "c2", "id,to_c1\n1,\n"), ("r1", "own", "id,to_own\n1,1\n2,3")]
+    keyed = [
+        ("r1", "c0", "id\n1\n1\n2\n"), ("r1", "c0", "id,x\n3,\n,\n"), ("r1", "c1", "id,to_c0\n1,1\n2,9\n3,9\n4,\n5,01")
+    ]
+    keyed += [
+        ("r2", "c1", "to_c0\n1\n"),
+        ("r2", "c0", '"'),
+        ("r1", "c2", "id,to_c1\n1,\n"),
+        ("r1", "own", "id,to_own\n1,1\n2,3"),
+    ]
     files += [(f"keys/{i}.csv", run, f"graph/{name}.json", body) for i, (run, name, body) in enumerate(keyed)]
     return [(*file, START) for file in files]
 
 
-def _dictionary_entries(chance: random.Random) -> list[tuple]:
+def _dictionary_entries(chance: random.Random) -> list[dict]:
     bounds = {
         "INT": [("1", "9"), ("9", "1"), ("1.0", "9"), ("x", "9"), (None, "9"), ("-5", "-5")],
         "bigint": [("-9223372036854775808", "9223372036854775807"), ("7000000000000000000", "7000000000000000003")],
@@ -212,87 +266,147 @@ def _dictionary_entries(chance: random.Random) -> list[tuple]:
         data_type = pick(list(bounds))
         row_count = pick([None, -2000, 0, 499, 500, 20_000, 300_000])
         counted = [{"value": pick(TEXTS), "n": pick([None, 0, 1, 5])} for _ in range(chance.randint(0, 4))]
+        low, high = pick(bounds[data_type])
         rows.append(
-            (
-                *(entry_id, pick(["hot"] * 20 + [f"t/{i}" for i in range(70)]), pick(["a", "A", "b.c", "`", "é"])),
-                *(pick([1, 2]), data_type, pick([None, "The amount"]), row_count, pick([None, -1, 0, 0, 100, row_count])),
-                *(pick([None, 3, row_count]), *pick(bounds[data_type]), pick([None, 0, 3, 99])),
-                pick([None, counted, [*counted, None]]) if data_type == "string" else None,
-                *(pick([None, "money", "code"]), START + timedelta(pick([0, 20, 40])), START + timedelta(pick(range(9)))),
-            )
+            {
+                "entry_id": entry_id,
+                "table_name": pick(["hot"] * 20 + [f"t/{i}" for i in range(70)]),
+                "column_name": pick(["a", "A", "b.c", "`", "é"]),
+                "ordinal": pick([1, 2]),
+                "data_type": data_type,
+                "description": pick([None, "The amount"]),
+                "row_count": row_count,
+                "null_count": pick([None, -1, 0, 0, 100, row_count]),
+                "distinct_count": pick([None, 3, row_count]),
+                "min_value": low,
+                "max_value": high,
+                "max_length": pick([None, 0, 3, 99]),
+                "categories": pick([None, counted, [*counted, None]]) if data_type == "string" else None,
+                "content_label": pick([None, "money", "code"]),
+                "profiled_at": START + timedelta(days=pick([0, 20, 40])),
+                "received_at": START + timedelta(days=pick(range(9))),
+            }
         )
     return rows + rows[:20]
 
 
 def _dictionary_docs() -> list[tuple]:
     columns = [
-        *({"name": "a", "type": " INT ", "required": True, "description": "d"}, {"name": "A", "required": "true"}),
-        *({"name": "", "type": ["x"], "description": 1}, {"type": "int"}, {"name": 1}, None, "a", {"name": "a"}),
+        {"name": "a", "type": " INT ", "required": True, "description": "d"}, {"name": "A", "required": "true"},
+        {"name": "", "type": ["x"], "description": 1}, {"type": "int"}, {"name": 1}, None, "a", {"name": "a"},
+    ]
+    tables = [
+        {"name": "t", "columns": columns}, {"name": "t", "columns": columns[:1]}, {"columns": columns}, {"name": "u"}, 1
     ]
-    tables = [{"name": "t", "columns": columns}, {"name": "t", "columns": columns[:1]}, {"columns": columns}, {"name": "u"}, 1]
     properties = {"a": {"type": "Text"}, "1": 5, "b.c": None}
-    definitions = {"t": {"properties": properties, "required": ["a", 1]}, "u": {"properties": properties, "required": "a"}}
+    definitions = {
+        "t": {"properties": properties, "required": ["a", 1]}, "u": {"properties": properties, "required": "a"}
+    }
     documents = [
-        *({"tables": tables, "definitions": definitions}, {"tables": [], "definitions": definitions}),
-        *({"tables": {}, "definitions": definitions | {"v": [], "w": {"properties": []}}}, {"definitions": []}),
+        {"tables": tables, "definitions": definitions}, {"tables": [], "definitions": definitions},
+        {"tables": {}, "definitions": definitions | {"v": [], "w": {"properties": []}}}, {"definitions": []},
     ]
     repeated = '{"definitions": {"t": {"properties": {"a": {}}}, "t": {"properties": {"b": {"type": 1, "type": "x"}}}}}'
     bodies = [*map(json.dumps, documents), repeated, *_ODD_DOCUMENTS[:16]]
     return [(f"docs/{i}", body, START) for i, body in enumerate(bodies)]
 
 
-def _roster(chance: random.Random) -> dict[str, list[tuple]]:
+def _orgs(chance: random.Random) -> list[tuple]:
     pick = chance.choice
     parents = {i: i - 1 for i in range(1, 20)} | {i: pick([0, 0, 3]) for i in range(20, 60)}
     parents |= {0: None, -1: None, 60: 60, 61: 62, 62: 63, 63: 61, 64: 63, 65: 999, 66: 65}
-    orgs = [(i, parent, pick(TEXTS), pick(["unit", "Unit", None]), date(1900 + i, 1, 1)) for i, parent in parents.items()]
-    people = [
-        (
-            *(person_id, pick([None, 0, 0, 5, 64, 999]), pick(["student", None]), pick(TEXTS), pick(TEXTS), pick(TEXTS)),
-            *(pick(["12-AB", "34-CD", None]), f"B{person_id}", pick([None, date(1900, 1, 1), date(2020, 2, 29)]), None),
-            *(pick([None, True, False]), pick([None, Decimal("-0.05"), Decimal("0.00"), Decimal("9999999999.99")])),
-            *(pick([*TEXTS, "x" * 40_000]), None, pick([None, [], [None], ["en", "\r"]])),
-            pick([None, {"town": None, "postcode": None}, {"town": "", "postcode": "1"}]),
-            pick([None, START + timedelta(hours=1, microseconds=120), datetime(1969, 12, 31, 23, 59, 59, 999_999)]),
-        )
-        for person_id in chance.sample(range(-20, 300), 90)
+    return [(i, up, pick(TEXTS), pick(["unit", "Unit", None]), date(1900 + i, 1, 1)) for i, up in parents.items()]
+
+
+def _people(ids: list[int], chance: random.Random) -> list[dict]:
+    pick = chance.choice
+    times = [None, START + timedelta(hours=1, microseconds=120), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
+    return [
+        {
+            "person_id": person_id,
+            "org_id": pick([None, 0, 0, 5, 64, 999]),
+            "person_role": pick(["student", None]),
+            "given_name": pick(TEXTS),
+            "family_name": pick(TEXTS),
+            "email": pick(TEXTS),
+            "phone": pick(["12-AB", "34-CD", None]),
+            "badge_code": f"B{person_id}",
+            "birth_date": pick([None, date(1900, 1, 1), date(2020, 2, 29)]),
+            "is_active": pick([None, True, False]),
+            "balance": pick([None, Decimal("-0.05"), Decimal("0.00"), Decimal("9999999999.99")]),
+            "remarks": pick([*TEXTS, "x" * 40_000]),
+            "languages": pick([None, [], [None], ["en", "\r"]]),
+            "home": pick([None, {"town": None, "postcode": None}, {"town": "", "postcode": "1"}]),
+            "updated_at": pick(times),
+        }
+        for person_id in ids
     ]
-    enrollments = [
-        (
-            *(chance.randint(-3, 400), pick([None, 7777, *[people[0][0]] * 15, *(p[0] for p in people[:30])]), 0),
-            *(pick(TEXTS), f"s{chance.randrange(21)}", f"e{chance.randrange(20)}", 3, date(1969, 12, 1) + timedelta(i % 50)),
-            *(None, pick([None, NAN, INF, -INF, -0.0, 0.0, 0.00005, -0.00004, 0.123456]), 0.00495 + i * i / 7),
-            *(pick([NAN, None, float(i % 40)]), Decimal(i % 90 - 5) / 4, START + timedelta(seconds=37 * i, microseconds=i)),
-        )
+
+
+def _enrollments(person_ids: list[int], chance: random.Random) -> list[dict]:
+    pick = chance.choice
+    rows = [
+        {
+            "enrollment_id": chance.randint(-3, 400),
+            "person_id": pick([None, 7777, *person_ids[:1] * 15, *person_ids[:30]]),
+            "org_id": 0,
+            "course_code": pick(TEXTS),
+            "subject": f"s{i % 21}",
+            "enroll_state": f"e{i % 20}",
+            "credits": 3,
+            "start_date": date(1969, 12, 1) + timedelta(days=i % 50),
+            "attendance": pick([None, NAN, INF, -INF, -0.0, 0.0, 0.00005, -0.00004, 0.123456]),
+            "study_hours": 0.00495 + i * i / 7,
+            "score": pick([NAN, None, float(i % 40)]),
+            "fee": Decimal(i % 90 - 5) / 4,
+            "recorded_at": START + timedelta(seconds=37 * i, microseconds=i),
+        }
         for i in range(300)
     ]
-    return {"orgs": orgs, "people": people, "enrollments": enrollments + enrollments[:20]}
+    return rows + rows[:20]
 
 
-def tables() -> dict[str, list[tuple]]:
+def _run_requests(chance: random.Random) -> list[dict]:
+    arguments = [None, "", "/", "all", "all//", "all/", "ALL", "al", "only", "only/deep/er", "top.json", "top.json/"]
+    arguments += ["a*", "all/.h.json", "odd/0.json", "odd", "all/[x] 1%.json"]
+    run_ids = [None, None, "", "r 1", "../x", " a"]
+    return [
+        {
+            "request_id": i << 32,
+            "spec_arg": chance.choice(arguments),
+            "output_arg": chance.choice([None, "", "out"]),
+            "run_id_arg": chance.choice(run_ids),
+            "run_id_env": chance.choice(run_ids),
+            "concurrency_arg": chance.choice([None, "007", "0", "-1", "1" * 10, " 2", "٣", "2\n"]),
+            "requested_at": START + timedelta(hours=i % 2),
+        }
+        for i in range(200)
+    ]
+
+
+def _value_pools(chance: random.Random) -> list[tuple]:
+    towns = [("places", "town", text, chance.choice([None, -1, 0, 1, 9])) for text in TEXTS * 2]
+    names = [("persons", "given_name", "Ann", 2**31 - 1)] * 3 + [("persons", "family_name", "Lee", 0)]
+    return [*towns, *names, ("retired", "label", None, 1)]
+
+
+def tables() -> dict[str, list]:
     chance = random.Random(7)
     bodies = _spec_bodies()
-    paths = list(bodies)
-    edits, edited_bodies = _spec_edits(paths, chance)
-    arguments = [None, "", "/", "all", "all//", "all/", "ALL", "al", "only", "only/deep/er", "top.json", "top.json/", "a*"]
-    arguments += ["all/.h.json", "odd/0.json", "odd", "all/[x] 1%.json"]
-    ids, numbers = [None, None, "", "r 1", "../x", " a"], [None, "007", "0", "-1", "1" * 10, " 2", "٣", "2\n"]
-    pick = chance.choice
-    pools = [("places", "town", text, pick([None, -1, 0, 1, 9])) for text in TEXTS * 2] + [("retired", "label", None, 1)]
-    pools += [("persons", "given_name", "Ann", 2**31 - 1)] * 3 + [("persons", "family_name", "Lee", 0)]
+    edits, edited_bodies = _spec_edits(list(bodies), chance)
+    person_ids = chance.sample(range(-20, 300), 90)
     return {
         "spec_files": [(path, body, START) for path, body in (bodies | edited_bodies).items()],
         "spec_edits": edits,
-        "value_pools": pools,
-        "run_requests": [
-            (i << 32, pick(arguments), pick([None, "", "out"]), pick(ids), pick(ids), pick(numbers), START + timedelta(hours=i % 2))
-            for i in range(200)
-        ],
+        "value_pools": _value_pools(chance),
+        "run_requests": _run_requests(chance),
         "run_log": _run_log(chance),
-        "run_outcomes": _run_outcomes(paths, chance),
+        "run_outcomes": _run_outcomes(list(bodies), chance),
         "dataset_files": _dataset_files(chance),
         "dictionary_entries": _dictionary_entries(chance),
         "dictionary_docs": _dictionary_docs(),
+        "orgs": _orgs(chance),
+        "people": _people(person_ids, chance),
+        "enrollments": _enrollments(person_ids, chance),
         "nation": [(0, "b", 0), (1, "a", 0), (2, "a", 0), (3, "É", 0)],
-        **_roster(chance),
     }

@@ -90,7 +90,8 @@ class Column:
                 return fitting and min(weights) >= 0 and sum(weights) > 0
             case "words":
                 words = self.get("vocabulary")
-                return all_of(words, str) and all(w and " " not in w for w in words) and whole(low, high) and 1 <= low <= high
+                single_words = all_of(words, str) and all(word and " " not in word for word in words)
+                return single_words and whole(low, high) and 1 <= low <= high
         needed = {"pattern": ["format"], "lookup": ["pool", "column"], "expr": ["sql"], "uuid": []}[self.type]
         return all(isinstance(self.get(key), str) for key in needed)
 
@@ -161,7 +162,9 @@ def parse(body: str | None, pools: dict[tuple, set]) -> Spec:
     document = strict_json(body)
     if not isinstance(document, dict):
         return Spec("invalid_json" if document is INVALID else "not_object")
-    name, rows, file_format, ending, elements = (d if document.get(k) is None else document[k] for k, d in DEFAULTS.items())
+    name, rows, file_format, ending, elements = (
+        d if document.get(k) is None else document[k] for k, d in DEFAULTS.items()
+    )
     requirements = {
         "invalid_name": is_name(name),
         "invalid_num_rows": type(rows) is int and 0 <= rows < 2**63,

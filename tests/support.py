@@ -30,12 +30,12 @@ def columns_of(data_dir: str, name: str) -> dict[str, list]:
     return {column_name: [v for v in values if not is_missing(v)] for column_name, values in columns.items()}
 
 
-def write_tables(folder: Path, like: str, tables: Mapping[str, list[tuple]]) -> str:
-    """Write rows as Parquet tables with the schemas of those in the folder `like`."""
+def write_tables(folder: Path, like: str, tables: Mapping[str, list]) -> str:
+    """Write tuples or dicts as Parquet tables with the schemas of those in the folder `like`."""
     for name, rows in tables.items():
         schema = pq.read_schema(f"{like}/{name}.parquet").remove_metadata()
-        content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        pq.write_table(content, folder / f"{name}.parquet")
+        records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
 
 

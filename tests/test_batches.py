@@ -40,12 +40,11 @@ def run(spark, bodies, options, pools=None):
 
 
 def test_each_spec_of_each_folder_gets_its_outcome(spark, data_dir):
-    specs = specs_in(data_dir)
-    expected = [
-        (path, folder(path), s.name, s.file_format, s.num_rows, None if error else s.num_rows, "failed" if error else "ok", error)
-        for path, error in batch_errors(specs).items()
-        for s in [specs[path]]
-    ]
+    expected = []
+    for path, error in batch_errors(specs_in(data_dir)).items():
+        s = specs_in(data_dir)[path]
+        outcome = (None, "failed", error) if error else (s.num_rows, "ok", None)
+        expected.append((path, folder(path), s.name, s.file_format, s.num_rows, *outcome))
     assert_same(batches.generate_batch(spark, data_dir), expected)
 
 
@@ -127,8 +126,8 @@ def test_lookups_on_parents_cover_the_buildable_specs(spark, data_dir):
         return next(c for c in specs[parents[path][name]].columns if c.name == wanted)
 
     def is_buildable(path):
-        s = specs[path]
-        if build_level(parents, path) is None or {c.problem for c in s.columns} - {None, "empty_pool"} or s.has_failing_sql:
+        problems = {c.problem for c in specs[path].columns} - {None, "empty_pool"}
+        if build_level(parents, path) is None or problems or specs[path].has_failing_sql:
             return False
         return all(is_buildable(p) and specs[p].num_rows for p in parents[path].values())
 
@@ -152,22 +151,35 @@ def test_saved_children_hold_only_values_of_their_saved_parents(spark, tmp_path)
     day = column("day", "date", min="2020-01-01", max="2029-12-31")
     bodies = {
         "top": spec("top", 80, ID, skewed, day, column("none", "uuid", null_pct=100)),
-        "mid": spec("mid", 30, link("top_id", "top", "id"), link("day", "top", "day"), column("next", "expr", sql="day + 1")),
-        "low": spec("low", 2000, link("top_id", "mid", "top_id"), link("next", "mid", "next"), link("kind", "top", "kind")),
+        "mid": spec(
+            "mid", 30, link("top_id", "top", "id"), link("day", "top", "day"), column("next", "expr", sql="day + 1")
+        ),
+        "low": spec(
+            "low", 2000, link("top_id", "mid", "top_id"), link("next", "mid", "next"), link("kind", "top", "kind")
+        ),
         "of_nulls": spec("of_nulls", 1, link("x", "top", "none")),
         "failing": spec("failing", 5, ID, FAILING),
         "of_failing": spec("of_failing", 1, link("x", "failing", "id")),
         "loop": spec("loop", 1, link("x", "loop", "x")),
     }
-    outcomes = run(spark, {f"{name}.json": body for name, body in bodies.items()}, BatchOptions(str(tmp_path), related=True))
+    outcomes = run(
+        spark, {f"{name}.json": body for name, body in bodies.items()}, BatchOptions(str(tmp_path), related=True)
+    )
     errors = {name: row.error_code for name, row in outcomes.items() if row.error_code}
-    assert errors == dict.fromkeys(["of_nulls", "failing"], "generation_failed") | dict.fromkeys(["of_failing", "loop"], "parent_failed")
+    assert errors == {
+        "of_nulls": "generation_failed",
+        "failing": "generation_failed",
+        "of_failing": "parent_failed",
+        "loop": "parent_failed",
+    }
 
     def values(name, column_name):
         return [row[column_name] for row in stored_rows(outcomes[name].output_path)]
 
-    assert set(values("mid", "top_id")) <= set(values("top", "id")) and set(values("mid", "day")) <= set(values("top", "day"))
-    assert set(values("low", "top_id")) == set(values("mid", "top_id")) and set(values("low", "next")) == set(values("mid", "next"))
+    assert set(values("mid", "top_id")) <= set(values("top", "id"))
+    assert set(values("mid", "day")) <= set(values("top", "day"))
+    assert set(values("low", "top_id")) == set(values("mid", "top_id"))
+    assert set(values("low", "next")) == set(values("mid", "next"))
     assert_near(values("low", "kind").count("b"), 1000)
 
 

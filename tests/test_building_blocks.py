@@ -29,7 +29,9 @@ def largest_share(df) -> float:
 
 
 def test_running_aggregates_equal_a_plain_window(spark, as_if_large):
-    df = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN id % 40 END AS key", "hash(id) AS place", "nullif(id % 7, 0) AS v")
+    df = spark.range(3000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN id % 40 END AS key", "hash(id) AS place", "nullif(id % 7, 0) AS v"
+    )
     earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.select("*", F.coalesce(F.sum("v").over(earlier), F.lit(0)), F.max("place").over(earlier))
     found = with_preceding(df, ["key"], ["place"], sums={"total": F.col("v")}, greatest={"last": F.col("place")})
@@ -95,8 +97,8 @@ def test_graph_steps_agree_with_a_search_from_every_node(spark):
 
 
 def test_long_chains_and_cycles_take_few_steps(spark, monkeypatch):
-    steps, pin_step = [], graphs.pin_step
-    monkeypatch.setattr(graphs, "pin_step", lambda df, **measures: steps.append(1) or pin_step(df, **measures))
+    steps, pin_table = [], graphs.pin_table
+    monkeypatch.setattr(graphs, "pin_table", lambda df, **measures: steps.append(1) or pin_table(df, **measures))
     chain = spark.range(2000).selectExpr("id AS child", "nullif(id - 1, -1) AS parent")
     assert_same(graphs.levels(chain), [(n, n) for n in range(2000)])
     assert_same(graphs.descendants(chain.dropna(), spark.range(1).toDF("origin")), [(0, n, n) for n in range(2000)])

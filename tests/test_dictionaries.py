@@ -20,15 +20,32 @@ from tests.support import assert_near, assert_same, rounded, rows_of, run_sql, t
 
 # Made-up documents that all describe the same table.
 LAYOUTS = {
-    "list.md": "# Notes\n\n## orders\r\n- id (bigint): The key\r\n- **email** (varchar(80)): \r\n- `total` (decimal(9,2))\r\n",
-    "table.md": "### orders\n| Column | Type | Notes |\n|---|---|---|\n| id | int | |\n| email | text | |\n| total | number | x |",
-    "rows.csv": 'table,column,type,description\norders,id,int,\norders,email,text,To write to\norders,total,"decimal(9,2)",\n',
-    "ddl.sql": "CREATE TABLE orders (\n  id INT NOT NULL, email VARCHAR(80),\n  total DECIMAL(9, 2),\n  PRIMARY KEY (id)\n);",
+    "list.md": """# Notes
+## orders\r
+- id (bigint): The key\r
+- **email** (varchar(80)): \r
+- `total` (decimal(9,2))""",
+    "table.md": """### orders
+| Column | Type | Notes |
+|---|---|---|
+| id | int | |
+| email | text | |
+| total | number | x |""",
+    "rows.csv": """table,column,type,description
+orders,id,int,
+orders,email,text,To write to
+orders,total,"decimal(9,2)",""",
+    "ddl.sql": """CREATE TABLE orders (
+  id INT NOT NULL, email VARCHAR(80),
+  total DECIMAL(9, 2),
+  PRIMARY KEY (id)
+);""",
     "keys.yaml": "orders:\n  id: int\n  email: text\n  total: double # in euros\n",
     "prose.txt": "We sell things. The orders table has an id (int), an email and a total. Nothing else matters.",
-    "cut.json": '{"tables": [{"name": "orders", "columns": [{"name": "id", "type": "int"}, {"type": "text", "name": "email"},'
-    ' {"name": "total", "type": "number", "descr',
-    "orders.json": '{"properties": {"id": {"type": "integer"}, "email": {"type": "string"}, "total": {"type": "number"}}}',
+    "cut.json": """{"tables": [{"name": "orders", "columns": [{"name": "id", "type": "int"},
+        {"type": "text", "name": "email"}, {"name": "total", "type": "number", "descr""",
+    "orders.json": """{"properties": {"id": {"type": "integer"}, "email": {"type": "string"},
+        "total": {"type": "number"}}}""",
 }
 
 
@@ -101,7 +118,8 @@ def test_free_form_dictionaries_become_sound_specs(spark, sample_dir):
     for row in table(sample_dir, "dictionary_docs"):
         assert bool(found[row.doc_path]) == bool(re.search(r'^- |"type"', row.body or "", re.MULTILINE)), row.doc_path
     specs = meanings.assemble_specs(columns.where("problem IS NULL").selectExpr("*", "0 AS position"), 5)
-    assert Blueprints.from_files(specs, numbered_pools(spark, sample_dir)).specs.where("error_code IS NOT NULL").isEmpty()
+    prepared = Blueprints.from_files(specs, numbered_pools(spark, sample_dir))
+    assert prepared.specs.where("error_code IS NOT NULL").isEmpty()
 
 
 def test_rows_follow_the_rules_derived_from_the_dictionary(spark, data_dir):
@@ -143,8 +161,13 @@ def test_rows_follow_the_rules_derived_from_the_dictionary(spark, data_dir):
 @pytest.mark.parametrize("scale", [0.5, 2000])
 def test_tables_are_saved_with_their_declared_types(spark, tmp_path, scale):
     real = spark.range(100).selectExpr(
-        *("tinyint(id % 50) AS small", "float(id / 8) AS part", "cast(id / 4 AS decimal(12, 2)) AS price", "id % 2 = 0 AS even"),
-        *("date_from_unix_date(int(id)) AS day", "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-03-29') AS at", "binary(NULL) AS none"),
+        "tinyint(id % 50) AS small",
+        "float(id / 8) AS part",
+        "cast(id / 4 AS decimal(12, 2)) AS price",
+        "id % 2 = 0 AS even",
+        "date_from_unix_date(int(id)) AS day",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-03-29') AS at",
+        "binary(NULL) AS none",
     )
     dictionary = profile({"good": real, "nested/table": spark.range(3).selectExpr("array(id) AS ids")})
     generate_from_dictionary(dictionary, "r", BatchOptions(str(tmp_path)), scale)

@@ -47,7 +47,9 @@ def test_every_usable_spec_gets_all_its_rows_and_all_jobs_agree(spark, data_dir)
     specs = specs_in(data_dir)
     rows = {(path, row_no): cells for path, row_no, _, cells in rows_of(generators.generate_table(spark, data_dir))}
     assert rows.keys() == {(path, n) for path, s in specs.items() if s.is_usable for n in range(s.num_rows)}
-    whole = {(path, c.name, n): cell for (path, n), cells in rows.items() for c, cell in zip(specs[path].columns, cells)}
+    whole = {
+        (path, c.name, n): cell for (path, n), cells in rows.items() for c, cell in zip(specs[path].columns, cells)
+    }
 
     jobs = {
         generators.gen_sequence: (["sequence"], lambda c: ()),
@@ -130,9 +132,13 @@ def test_draws_are_uniform_and_independent(spark, awkward_dir, pools):
 @pytest.mark.parametrize("seed", [Seed(), Seed(7, portable=True)], ids=["fast", "portable"])
 def test_a_typed_table_has_the_values_of_the_shared_plan(spark, pools, seed):
     many = column("many", "choice", values=[str(i) for i in range(100)], weights=list(range(100)))
-    blueprints = Blueprints.from_files(spec_files(spark, {"s": spec("s", 300, *EVERY_TYPE, many, *EXPRESSIONS)}), pools, seed)
+    blueprints = Blueprints.from_files(
+        spec_files(spark, {"s": spec("s", 300, *EVERY_TYPE, many, *EXPRESSIONS)}), pools, seed
+    )
     typed = TypedTable.only(blueprints).rows()
-    assert_same((tuple(map(text_form, row)) for row in rows_of(typed)), (tuple(r[2]) for r in rows_of(text_rows(blueprints))))
+    assert_same(
+        (tuple(map(text_form, row)) for row in rows_of(typed)), (tuple(r[2]) for r in rows_of(text_rows(blueprints)))
+    )
     types = dict(typed.dtypes)
     assert [types[name] for name in ("id", "price", "due date", "a.b", "flag", "large", "third", "parts")] == [
         *("bigint", "decimal(18,2)", "date", "timestamp_ntz", "boolean", "boolean", "double", "string")
@@ -152,7 +158,10 @@ def test_portable_draws_can_be_reproduced_with_md5(spark):
         return int(hashlib.md5(f"42|users|code|{salt}|{row_no}".encode()).hexdigest()[:13], 16)
 
     body = spec("users", 40, ID, column("code", "pattern", format="?-#", null_pct=20))
-    expected = [(i + 1, f"{chr(65 + draw('p0', i) % 26)}-{draw('p2', i) % 10}" if draw("n", i) % 100 >= 20 else None) for i in range(40)]
+    expected = [
+        (i + 1, f"{chr(65 + draw('p0', i) % 26)}-{draw('p2', i) % 10}" if draw("n", i) % 100 >= 20 else None)
+        for i in range(40)
+    ]
     assert_same(table_of(spark, body, seed=Seed(portable=True)).rows(), expected)
 
 
@@ -175,7 +184,9 @@ def test_expressions_follow_sql_over_typed_inputs(spark, pools):
 
 
 def test_an_expression_that_cannot_be_evaluated_stops_only_its_own_spec(spark):
-    bad = ["", "id +", "id) + (id", "later", "row_no", "spec_path", "x", "*", "sum(id)", "row_number() OVER (ORDER BY id)"]
+    bad = [
+        "", "id +", "id) + (id", "later", "row_no", "spec_path", "x", "*", "sum(id)", "row_number() OVER (ORDER BY id)"
+    ]
     bad += ["explode(array(1))", "(SELECT 1)", "id + 1 / 0", "raise_error('no')", "1 / (id - 59999)", "'a' RLIKE '('"]
     good = ["id * 2", "try_divide(id, 0)", "'it''s ) --'"]
     bodies = {sql: spec("s", 60_000, ID, column("x", "expr", sql=sql), column("later", "uuid")) for sql in bad + good}
@@ -195,7 +206,9 @@ def test_every_lifelike_type_is_filled_alike_in_both_plans(spark, sample_dir):
     rows = [tuple(row[2]) for row in rows_of(text_rows(blueprints))]
     assert_same((tuple(map(text_form, row)) for row in rows_of(typed)), rows)
     assert typed.columns == [c["name"] for c in columns]
-    forms = defaultdict(lambda: ".*", {"email": r"\S+\.\S+\d@example\.\w+", "address": r"\d+.*, \d{5} .+", "few": "[12]"})
+    forms = defaultdict(
+        lambda: ".*", {"email": r"\S+\.\S+\d@example\.\w+", "address": r"\d+.*, \d{5} .+", "few": "[12]"}
+    )
     forms |= {"job_title": r"\w+ \w+( \w+)?", "ip_address": r"10(\.\d+){3}", "hex_colour": "#[0-9a-f]{6}"}
     for row in (dict(zip(typed.columns, row)) for row in rows):
         assert row.pop('an "odd" name') is None and row["loud"] == row["full_name"].upper()
@@ -209,7 +222,12 @@ def test_specs_that_ask_for_lifelike_types_are_filled_in_full(spark, sample_dir)
         if {c.problem for c in s.columns} - {None} == {"unknown_type"} and not s.has_failing_sql
     }
     cells = rows_of(generators.gen_realistic_types(spark, sample_dir))
-    expected = [(p, c.name, n, c.type, bool(c.problem)) for p, s in lifelike.items() for c in s.columns for n in range(s.num_rows)]
+    expected = [
+        (p, c.name, n, c.type, bool(c.problem))
+        for p, s in lifelike.items()
+        for c in s.columns
+        for n in range(s.num_rows)
+    ]
     assert_same((row[:5] for row in cells), expected)
     assert all(cell for *_, is_lifelike, cell in cells if is_lifelike)
 

@@ -43,8 +43,12 @@ def test_weighted_lookups_follow_the_summed_positive_weights(spark, data_dir):
 
 def test_a_heavy_value_and_many_light_ones_get_their_shares(spark, as_if_large):
     weights = {"heavy": 3000, "mid": 700, **{f"light {i}": 1 + i % 3 for i in range(200)}}
-    entries = small_table(spark, [("l", *pair) for pair in weights.items()], "list_name string, value string, weight int")
-    drawn = WeightedLists.of(entries, ["l"]).draw(spark.range(400_000), "l", "value", Seed().draws("t", "v", F.col("id")))
+    entries = small_table(
+        spark, [("l", *pair) for pair in weights.items()], "list_name string, value string, weight int"
+    )
+    drawn = WeightedLists.of(entries, ["l"]).draw(
+        spark.range(400_000), "l", "value", Seed().draws("t", "v", F.col("id"))
+    )
     counts = dict(rows_of(drawn.groupBy("value").count()))
     assert sum(counts.values()) == 400_000
     for value, weight in weights.items():

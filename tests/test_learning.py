@@ -37,7 +37,9 @@ def assert_alike(real: pd.DataFrame, fake: pd.DataFrame):
 
 def test_column_content_is_predicted_for_held_out_profilings(spark, data_dir):
     rows = rows_of(learning.learn_column_content(spark, data_dir))
-    assert_same((row[:2] for row in rows), (row[:2] for row in run_sql(data_dir, equivalent_sql("dictionary_merge"))[1]))
+    assert_same(
+        (row[:2] for row in rows), (row[:2] for row in run_sql(data_dir, equivalent_sql("dictionary_merge"))[1])
+    )
     train, test = ([row[3:] for row in rows if row[2] == split] for split in ("train", "test"))
     assert {row[4] for row in rows} <= ({label for label, _ in train} or {None})
     if len(train) >= 100 and len(test) >= 50:
@@ -57,9 +59,13 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, data_dir):
 
 
 def test_a_saved_duration_model_takes_null_and_unseen_values(spark, tmp_path):
-    builds = spark.range(1, 400).selectExpr("id * id AS rows_requested", "'csv' AS file_format", "1 + id * id / 1e3 AS duration_s")
+    builds = spark.range(1, 400).selectExpr(
+        "id * id AS rows_requested", "'csv' AS file_format", "1 + id * id / 1e3 AS duration_s"
+    )
     fit_duration_model(builds).save(str(tmp_path / "model"))
-    planned = small_table(spark, [(100_000, "csv"), (None, None), (5, "new")], "rows_requested long, file_format string")
+    planned = small_table(
+        spark, [(100_000, "csv"), (None, None), (5, "new")], "rows_requested long, file_format string"
+    )
     large, *others = (row[2] for row in rows_of(predict_duration(PipelineModel.load(str(tmp_path / "model")), planned)))
     assert large == pytest.approx(101, rel=0.1) and all(0.5 < seconds < 2 for seconds in others)
 
@@ -70,7 +76,9 @@ def test_new_rows_keep_shapes_and_correlations(spark, data_dir):
 
 
 def test_correlations_survive_heavy_ties_and_any_partitioning(spark, request):
-    real = spark.range(20_000).selectExpr("int(id > 10000) AS a", "int(id > 12000) AS b", "-sqrt(id) - hash(id) % 9 AS c")
+    real = spark.range(20_000).selectExpr(
+        "int(id > 10000) AS a", "int(id > 12000) AS b", "-sqrt(id) - hash(id) % 9 AS c"
+    )
     model = JointModel.fit(real, real.columns)
     assert_alike(as_numbers(real), as_numbers(model.sample(spark, 20_000, Seed()).drop("row_no")))
     request.getfixturevalue("as_if_large")
@@ -109,7 +117,8 @@ def test_the_detector_tells_fake_rows_from_real_ones(spark, data_dir):
     source = read_table(spark, data_dir, "enrollments").select(*ENROLLMENT_MEASURES)
     assert_same(scored.where("origin = 'real'").select(*ENROLLMENT_MEASURES), rows_of(source))
     rows = scored.toArrow().to_pandas()
-    assert rows.groupby("origin")["fold"].mean().between(0.4, 0.6).all() and rows["fake_probability"].between(0, 1).all()
+    assert rows.groupby("origin")["fold"].mean().between(0.4, 0.6).all()
+    assert rows["fake_probability"].between(0, 1).all()
     ranks = rows["fake_probability"].rank()[rows["origin"] == "fake"]
     assert len(ranks) == source.count()
     if len(ranks) >= 1000:

@@ -22,8 +22,8 @@ def test_the_dictionary_has_exact_figures(spark, data_dir):
     found = profiles.profile_dictionary(spark, data_dir)
     assert_same(found.drop("data_type"), expected)
     assert {name for (name,) in rows_of(found.select("data_type"))} == {
-        *("bigint", "int", "double", "decimal(10,2)", "decimal(12,2)", "string", "boolean", "date", "timestamp"),
-        *("array", "struct"),
+        "bigint", "int", "double", "decimal(10,2)", "decimal(12,2)", "string", "boolean", "date", "timestamp",
+        "array", "struct",
     }
 
 

@@ -105,7 +105,10 @@ def test_real_folders_follow_the_same_rules(spark, tmp_path):
     (folder / "folder.json").mkdir()
     arguments = [f"{folder}//", *(f"{folder}/{name}" for name in (".h.json", "sub", "a.json/", "nothing")), ""]
     expected = [
-        *((arguments[0], f"{folder}/{name}", None if b"\xff" in body else body.decode(), None) for name, body in contents.items()),
+        *(
+            (arguments[0], f"{folder}/{name}", None if b"\xff" in body else body.decode(), None)
+            for name, body in contents.items()
+        ),
         (arguments[1], arguments[1], "3", None),
         (arguments[2], None, None, "no_specs"),
         *((argument, None, None, "missing_path") for argument in arguments[3:]),

@@ -75,7 +75,8 @@ def test_publishing_without_folder_renames_can_be_repeated_from_any_point(tmp_pa
         except OSError:
             assert way is unreliable_move
     found = {str(path.relative_to(tmp_path / "run")) for path in tmp_path.rglob("*") if path.is_file()}
-    assert found == {"t/new-1", "t/new-2", "t/_SUCCESS", "t/_attempt-a1", "_replaced/a1/t/old-1", "_replaced/a1/t/_SUCCESS"}
+    retired = {"_replaced/a1/t/old-1", "_replaced/a1/t/_SUCCESS"}
+    assert found == {"t/new-1", "t/new-2", "t/_SUCCESS", "t/_attempt-a1", *retired}
 
 
 @pytest.mark.parametrize("in_parallel", [True, False])
@@ -94,7 +95,8 @@ def test_a_single_file_has_one_header_and_ordered_lines(spark, tmp_path, monkeyp
 def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_path):
     stored, expected = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], snapshot_every=3), {}
     assert stored.read().isEmpty()
-    for version, changes in enumerate([{1: 1, 2: 2, 9: None}, {1: None}, {3: 3}, {2: None, 3: 4}, {1: 5}, {}, {3: None}]):
+    history = [{1: 1, 2: 2, 9: None}, {1: None}, {3: 3}, {2: None, 3: 4}, {1: 5}, {}, {3: None}]
+    for version, changes in enumerate(history):
         for rows in (changes, {7: 7}):
             stored.upsert(small_table(spark, rows.items(), "k int, v int"), deleted="v IS NULL", version=version)
         expected = {k: v for k, v in (expected | changes).items() if v is not None}

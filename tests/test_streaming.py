@@ -108,7 +108,9 @@ def test_the_live_profile_equals_that_of_the_whole_table(awkward_dir, deliver):
         longest = max((len(value) for value in values if isinstance(value, str)), default=None)
         few = len(set(values)) if len(set(values)) <= 20 else None
         expected.append((name, len(rows), len(rows) - len(values), *bounds, longest, few))
-    assert_same(deliver("enrollments", schemas.ENROLLMENTS, lambda *place: LiveProfile(*place, schemas.ENROLLMENTS)), expected)
+    assert_same(
+        deliver("enrollments", schemas.ENROLLMENTS, lambda *place: LiveProfile(*place, schemas.ENROLLMENTS)), expected
+    )
 
 
 def test_the_inbox_keeps_the_dataset_of_each_last_usable_put(spark, awkward_dir, tmp_path, deliver):
@@ -116,5 +118,7 @@ def test_the_inbox_keeps_the_dataset_of_each_last_usable_put(spark, awkward_dir,
     paths = deliver("spec_edits", schemas.SPEC_EDITS, lambda *place: SpecInbox(*place, pools))
     built = paths.where("output_path IS NOT NULL")
     counted = paths.join(count_stored_rows(built), "output_path", "left")
-    assert_same(counted.select("spec_path", "latest_edit_id", "built_edit_id", "row_count", "state"), inbox_states(awkward_dir))
+    assert_same(
+        counted.select("spec_path", "latest_edit_id", "built_edit_id", "row_count", "state"), inbox_states(awkward_dir)
+    )
     assert len(list((tmp_path / "job" / "datasets").glob("[!_]*"))) == built.count()
