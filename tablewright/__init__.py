@@ -8,7 +8,7 @@ from tablewright.functions.draws import Seed
 from tablewright.operators.generation.pools import Pools, tables_as_pools
 from tablewright.plans.batch import BatchFailed, BatchOptions
 from tablewright.plans.manifest import Manifest
-from tablewright.plans.runs import SaveFailed, generate, generate_runs, save_to_run, table_of
+from tablewright.plans.runs import SaveFailed, export_files, generate, generate_runs, save_to_run, table_of
 from tablewright.plans.twins import twin_database, twin_table
 from tablewright.session import build_session
 
@@ -20,6 +20,7 @@ __all__ = [
     "SaveFailed",
     "Seed",
     "build_session",
+    "export_files",
     "generate",
     "generate_runs",
     "save_to_run",

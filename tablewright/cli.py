@@ -13,7 +13,7 @@ from tablewright.operators.runs.outcomes import summarize_attempts
 from tablewright.operators.runs.requests import DEFAULT_CONCURRENCY, DEFAULT_OUTPUT
 from tablewright.plans.batch import BatchFailed, BatchOptions
 from tablewright.plans.manifest import Manifest
-from tablewright.plans.runs import SaveFailed, generate, new_run_id
+from tablewright.plans.runs import SaveFailed, export_files, generate, new_run_id
 from tablewright.plans.twins import twin_table
 from tablewright.session import build_session
 
@@ -45,7 +45,10 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
         resume=options.resume,
         strict=options.strict,
     )
-    _report(generate(spark, options.specs, options.run_id, _pools(spark, options), batch))
+    outcomes = generate(spark, options.specs, options.run_id, _pools(spark, options), batch)
+    if options.export:
+        export_files(outcomes, options.export)
+    _report(outcomes)
 
 
 def _twin(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--related", action="store_true", help="let lookups draw from other datasets of the folder")
     run.add_argument("--resume", action="store_true", help="skip the datasets that the run already holds")
     run.add_argument("--strict", action="store_true", help="exit with status 1 if any spec fails")
+    run.add_argument("--export", metavar="FOLDER", help="also deliver each CSV or JSON dataset there as one file")
     run.set_defaults(command=_generate)
 
     twin = commands.add_parser("twin", parents=[place, draws], help="save a stand-in for a Parquet table")

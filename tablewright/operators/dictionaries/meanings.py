@@ -104,7 +104,10 @@ def with_meanings(columns: DataFrame, value_pools: DataFrame) -> DataFrame:
     plain = constant(PLAIN_MEANINGS, "map<string, string>")[F.col("family")]
     meant = described.withColumn("meaning", F.coalesce(suggested, plain, F.lit("code")))
 
-    own_keys = F.to_json(F.expr(f"struct(column_name AS name, if(is_required, 0, {OPTIONAL_NULL_PCT}) AS null_pct)"))
+    null_pct = f"if(is_required OR meaning IN ('serial_number', 'identifier'), NULL, {OPTIONAL_NULL_PCT})"
+    scale = r"if(meaning = 'money', try_cast(regexp_extract(data_type, r', ?([0-6])\)', 1) AS int), NULL)"
+    own = F.expr(f"struct(column_name AS name, {null_pct} AS null_pct, {scale} AS scale)")
+    own_keys = F.to_json(own, {"ignoreNullFields": "true"})
     rule_keys = constant(_rule_texts(value_pools), "map<string, string>")[F.col("meaning")]
     column_json = F.concat(F.left(own_keys, F.length(own_keys) - 1), F.lit(","), F.substr(rule_keys, F.lit(2)))
     return meant.select(*columns.columns, "meaning", column_json.alias("column_json"))

@@ -17,7 +17,7 @@ from tablewright.operators.generation.formulas import Formulas, result_cell
 from tablewright.operators.spans import split_into_ranges
 from tablewright.session import broadcast_limit, tasks_for
 
-SMALLEST_BLOCK_BYTES = 256 << 10
+SMALLEST_BLOCK_BYTES = 512 << 10
 LARGEST_BLOCK_BYTES = 8 << 20
 
 
@@ -67,11 +67,12 @@ def text_rows(blueprints: Blueprints) -> DataFrame:
 
 
 def text_cells(blueprints: Blueprints) -> DataFrame:
-    """Like `text_rows`, but with a row of `spec_path`, `column_name`, `row_no` and `cell` for each cell."""
+    """Like `text_rows`, but with a row for each `cell`, which also names its column's lifelike type, if any."""
     blocks = without_hidden(_complete_blocks(blueprints))
     columns = blocks.selectExpr("spec_path", "first_row", "inline(arrays_zip(rules, columns))")
-    cells = columns.selectExpr("spec_path", "rules.column_name", "first_row", "posexplode(columns) AS (place, cell)")
-    return cells.selectExpr("spec_path", "column_name", "first_row + place AS row_no", "cell")
+    return columns.selectExpr("*", "posexplode(columns) AS (place, cell)").selectExpr(
+        "spec_path", "rules.column_name", "first_row + place AS row_no", "rules.lifelike_type", "cell"
+    )
 
 
 def expression_cells(blueprints: Blueprints) -> DataFrame:

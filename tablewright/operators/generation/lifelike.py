@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import json_values as js
-from tablewright.functions.columns import constant
+from tablewright.functions.columns import constant, let_sql
 from tablewright.functions.text import json_string
 from tablewright.operators.generation.formulas import ARGUMENT_PREFIX
-from tablewright.operators.specs.parsing import COLUMN_TYPES
+from tablewright.operators.specs.parsing import COLUMN_TYPES, normalize
 
 
 def _one_of(words: str) -> dict:
@@ -118,6 +118,13 @@ def basic_definition(type_name: str) -> dict:
     return next(definition for names, definition in LIFELIKE_TYPES.items() if type_name in names)
 
 
+def asking_for_more_types(files: DataFrame) -> DataFrame:
+    """Keep the spec files that have a column whose type is not a basic one."""
+    is_other = f"{js.as_string(js.member('c', 'type'))} NOT IN {tuple(COLUMN_TYPES)}"
+    specs = normalize(files.withColumn("text", F.col("body"))).where(f"exists(columns, c -> {is_other})")
+    return specs.withColumnRenamed("text", "body").select(files.columns)
+
+
 def with_lifelike_types(specs: DataFrame) -> DataFrame:
     """Rewrite the lifelike columns of normalized specs into the extended spec language.
 
@@ -130,7 +137,7 @@ def with_lifelike_types(specs: DataFrame) -> DataFrame:
     own_keys = "substr(to_json(c), 2, length(to_json(c)) - 2)"
     rewritten = js.as_array(f"parse_json(concat({before}, {own_keys}, {after}))")
     columns = f"""flatten(transform(columns, c -> coalesce(
-        if({type_name} IN {tuple(COLUMN_TYPES)}, NULL, transform(array({template}), template -> {rewritten})[0]),
+        if({type_name} IN {tuple(COLUMN_TYPES)}, NULL, {let_sql("template", template, rewritten)}),
         array(c))))"""
     templates = constant(_templates(), "map<string, struct<before: string, after: string>>")
     return specs.withColumn("_templates", templates).withColumn("columns", F.expr(columns)).drop("_templates")
@@ -148,7 +155,7 @@ def _templates() -> dict[str, dict[str, str]]:
             defaults["arguments"] = [helper["name"] for helper in helpers]
         template = {
             "before": json.dumps([*helpers, defaults]).removesuffix("}]") + ",",
-            "after": f',"type":"{definition["type"]}"}}]',
+            "after": f',"type":"{definition["type"]}","lifelike_type":"{names[0]}"}}]',
         }
         templates |= {name.replace("_", ""): template for name in names}
     return templates

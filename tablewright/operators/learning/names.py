@@ -5,6 +5,7 @@ names have the lengths, beginnings, endings and neighbouring letters of real one
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.draws import Seed
 from tablewright.operators.generation.sampling import numbered_rows
-from tablewright.operators.joins import sized
-from tablewright.operators.lineage import pin_measured
+from tablewright.operators.joins import attach, sized
+from tablewright.operators.lineage import pin, pin_measured, pin_table
 from tablewright.operators.ordering import number_rows
 
-# The model keeps the commonest moves up to this number, which bounds what is sent to each executor.
-MOST_MOVES = 500_000
+# A chain with up to this many distinct moves is sent to every executor. A larger one is walked by joins.
+BROADCAST_MOVES = 500_000
 
 # With fewer names than this, two letters of context would mostly spell the real names again.
 _NAMES_FOR_TWO_LETTERS = 5000
@@ -42,10 +43,12 @@ def invent_names(table: DataFrame, column: str, rows: int, seed: Seed) -> DataFr
         return nothing_new
     name_bytes = found["text_bytes"] // found["names"] + _ROW_BYTES
 
-    moves = _count_moves(real, context=2 if found["names"] >= _NAMES_FOR_TWO_LETTERS else 1)
+    moves = _moves(real, context=2 if found["names"] >= _NAMES_FOR_TWO_LETTERS else 1)
+    counted, chain = pin_measured(moves.groupBy(moves.columns).count(), moves=F.count("*"))
     trials = numbered_rows(spark, rows * _CANDIDATES_PER_ROW + _SPARE_CANDIDATES, "trial")
     keyed = trials.withColumn("key", seed.draws("names", column, F.col("trial")).below(1 << 52))
-    new = _spell(keyed, moves).dropna().join(sized(real, found["names"] * name_bytes), "name", "left_anti")
+    spelled = _walk_in_tasks(keyed, counted) if chain["moves"] <= BROADCAST_MOVES else _walk_by_joins(keyed, moves)
+    new = spelled.join(sized(real, found["names"] * name_bytes), "name", "left_anti")
     accepted, count = number_rows(new, ["trial"], "pick")
     if not count:
         return nothing_new
@@ -53,25 +56,23 @@ def invent_names(table: DataFrame, column: str, rows: int, seed: Seed) -> DataFr
     return picked.selectExpr("row_no", "name AS invented_name")
 
 
-def _count_moves(real: DataFrame, context: int) -> pd.DataFrame:
-    """Count each move from a `state` by a `letter` to the `next` state. The start is `^` and the end is `$`."""
+def _moves(real: DataFrame, context: int) -> DataFrame:
+    """List each move of each name, from a `state` by a `letter` to the `next`. The start is `^` and the end is null."""
 
     def state(spelled: str) -> str:
         recent = ", ".join(f"get(letters, {spelled} - {back})" for back in range(context, 0, -1))
-        return f"""CASE {spelled} WHEN 0 THEN '^' WHEN size(letters) THEN '$'
+        return f"""CASE {spelled} WHEN 0 THEN '^' WHEN size(letters) THEN NULL
             ELSE concat_ws(' ', size(letters) - {spelled}, {recent}) END"""
 
-    moves = f"transform(letters, (letter, i) -> struct({state('i')} AS state, letter, {state('(i + 1)')} AS next))"
-    counts = real.selectExpr("split(name, '') AS letters").selectExpr(f"inline({moves}) AS (state, letter, next)")
-    ranked = counts.groupBy("state", "letter", "next").count().orderBy(F.desc("count"), "state", "letter", "next")
-    return ranked.limit(MOST_MOVES).toArrow().to_pandas().sort_values(["state", "letter", "next"])
+    moves = f"transform(letters, (letter, i) -> struct({state('i')}, letter, {state('(i + 1)')}))"
+    return real.selectExpr("split(name, '') AS letters").selectExpr(f"inline({moves}) AS (state, letter, next)")
 
 
-def _spell(keyed: DataFrame, moves: pd.DataFrame) -> DataFrame:
-    """Walk the chain once for each `trial`, with all walks of a batch in step. A dead end gives a null `name`."""
+def _walk_in_tasks(keyed: DataFrame, counted: DataFrame) -> DataFrame:
+    """Spell a `name` for each `trial`, with all walks of a batch in step."""
+    moves = counted.toArrow().to_pandas().sort_values(["state", "letter", "next"])
     sources, states = pd.factorize(moves["state"])
     totals = np.bincount(sources, moves["count"]).astype(np.int64)
-    finished, dead_end = -2, -1
     chain = keyed.sparkSession.sparkContext.broadcast(
         (
             states.get_loc("^"),
@@ -79,7 +80,7 @@ def _spell(keyed: DataFrame, moves: pd.DataFrame) -> DataFrame:
             totals,
             np.cumsum(moves["count"].to_numpy()),
             moves["letter"].to_numpy(),
-            np.where(moves["next"] == "$", finished, states.get_indexer(moves["next"])),
+            states.get_indexer(moves["next"]),
         )
     )
 
@@ -94,9 +95,25 @@ def _spell(keyed: DataFrame, moves: pd.DataFrame) -> DataFrame:
                 ticket = first_ticket[current] + (keys >> np.uint64(1)).astype(np.int64) % tickets[current]
                 move = np.searchsorted(ticket_ends, ticket, side="right")
                 names[walking] += letters[move]
-                names[walking[targets[move] == dead_end]] = None
                 goes_on = targets[move] >= 0
                 walking, current, keys = walking[goes_on], targets[move][goes_on], keys[goes_on]
             yield pa.record_batch([batch["trial"], pa.array(names, pa.string())], names=["trial", "name"])
 
     return keyed.mapInArrow(walk, "trial bigint, name string")
+
+
+def _walk_by_joins(keyed: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add one letter to all unfinished names per join. Moves are not counted here, so a uniform pick is weighted."""
+    numbered, _ = number_rows(moves, moves.columns, "pick")
+    ranges = numbered.groupBy(F.col("state").alias("next")).agg(F.min("pick").alias("first"), F.count("*").alias("n"))
+    chain = pin(attach(numbered, ranges, "next", "left").select("pick", "letter", "first", "n")).hint("merge")
+    start = ranges.where("next = '^'").first()
+    walks, finished = keyed.selectExpr("*", "'' AS name", f"{start.first} AS first", f"{start.n} AS n"), []
+    while True:
+        picks = walks.selectExpr("trial", "xxhash64(key) AS key", "name", "first + pmod(key, n) AS pick")
+        longer = picks.join(chain, "pick").selectExpr("trial", "key", "name || letter AS name", "first", "n")
+        stepped, found = pin_table(longer, unfinished=F.count("n"))
+        finished.append(stepped.where("n IS NULL").select("trial", "name"))
+        if not found["unfinished"]:
+            return reduce(DataFrame.union, finished)
+        walks = stepped.where("n IS NOT NULL")

@@ -1,6 +1,7 @@
-"""Discovering which integer columns refer to which keys."""
+"""Discovering which integer columns refer to which keys, and measuring the links that are known."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +57,28 @@ def foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         f"try_divide({matched}, values) AS containment",
         f"{matched} / key_rows AS coverage",
     )
+
+
+def link_shapes(tables: Mapping[str, DataFrame], links: Iterable[tuple[str, str, str, str]]) -> DataFrame:
+    """Measure how sound and how uneven each link from (table, column) to (table, key) is.
+
+    `top_share` is the share of the rows that go to the busiest key; `unused_share` that of the keys without rows.
+    """
+
+    def shape(child: str, column: str, parent: str, key: str) -> DataFrame:
+        uses = tables[child].select(F.col(column).alias("key"), F.lit(1).alias("rows"))
+        per_key = (
+            uses.union(tables[parent].select(key, F.lit(0)))
+            .groupBy("key")
+            .agg(F.sum("rows").alias("n"), F.expr("bool_or(rows = 0) AS known"))
+        )
+        return per_key.selectExpr(
+            "sum(n) AS child_rows",
+            "sum(if(key IS NULL, n, 0)) AS null_rows",
+            "sum(if(key IS NULL OR known, 0, n)) AS orphan_rows",
+            "count_if(known) AS parent_keys",
+            "try_divide(max(if(known, n, 0)), sum(n)) AS top_share",
+            "try_divide(count_if(known AND n = 0), count_if(known)) AS unused_share",
+        ).select(F.lit(f"{child}.{column}").alias("child_column"), F.lit(f"{parent}.{key}").alias("parent_column"), "*")
+
+    return reduce(DataFrame.union, (shape(*link) for link in links))

@@ -31,13 +31,13 @@ COLUMN_TYPES = {
 RULE_FIELDS = (
     "ordinal", "column_name", "column_type", "problem", "data_type", "null_pct", "low", "high", "step", "scale",
     "values", "weights", "format", "pool", "pool_column", "sql", "arguments", "hidden",
-    "entry_bytes", "parent_path",
+    "lifelike_type", "entry_bytes", "parent_path",
 )
 
 _SPEC_KEYS = ("name", "num_rows", "file_format", "line_ending", "columns")
 _COLUMN_KEYS = (
     "type", "null_pct", "start", "step", "min", "max", "scale", "values", "weights", "format", "vocabulary",
-    "pool", "column", "sql", "data_type", "arguments", "hidden",
+    "pool", "column", "sql", "data_type", "arguments", "hidden", "lifelike_type",
 )
 _NUMBER_LIMIT = 10**11
 
@@ -137,6 +137,7 @@ def _parameters(extended: bool) -> dict[str, str]:
         "sql": only("expr", js.as_string("given.sql")),
         "arguments": js.array_of(js.as_string, "given.arguments") if extended else "cast(NULL AS array<string>)",
         "hidden": f"{js.as_boolean('given.hidden')} IS TRUE" if extended else "false",
+        "lifelike_type": js.as_string("given.lifelike_type") if extended else "string(NULL)",
         "entry_bytes": "0D",
         "parent_path": "string(NULL)",
     }

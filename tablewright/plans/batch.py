@@ -108,7 +108,9 @@ def save_in_steps(blueprints: Blueprints, options: BatchOptions) -> Iterator[Dat
     if steps > 1:
         numbered, count = number_rows(specs, ["error_code", "has_sql", "spec_id"], "turn")
         steps = max(min(steps, count), 1)
-        parts = (numbered.where(F.col("turn") % steps == step) for step in range(steps))
+        # Specs are dealt to the steps in turn, so that each step gets its share of the usable ones.
+        dealt = numbered.withColumn("step", F.pmod("turn", steps))
+        parts = (dealt.where(F.col("step") == step) for step in range(steps))
     else:
         parts = [specs]
     for part in parts:

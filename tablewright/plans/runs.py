@@ -20,6 +20,7 @@ from tablewright.plans.manifest import Manifest
 from tablewright.sources.bulk import utc_now
 from tablewright.sources.datasets import new_attempt_id, save_dataset
 from tablewright.sources.files import qualified
+from tablewright.sources.single_file import join_parts
 from tablewright.sources.spec_paths import scan_spec_paths
 from tablewright.sources.tables import small_table
 
@@ -101,6 +102,15 @@ def save_to_run(
     return target
 
 
+def export_files(outcomes: DataFrame, folder: str) -> DataFrame:
+    """Deliver each saved CSV or JSON dataset of some manifest rows as the one file `<folder>/<run_id>/<its name>`."""
+    folder = qualified(outcomes.sparkSession, folder)
+    file_path = F.concat_ws("/", F.lit(folder), F.substring_index("output_path", "/", -2)).alias("file_path")
+    saved = outcomes.where("status = 'ok' AND file_format IN ('csv', 'json')")
+    datasets = saved.select("output_path", "file_format", file_path).distinct()
+    return datasets.join(join_parts(datasets, folder), "file_path").select("output_path", "file_path", "size_bytes")
+
+
 def dataset_path(spark: SparkSession, output: str, run_id: str, name: str, file_format: str) -> str:
     file_name = require_safe_name(f"{name}.{file_format}", "dataset name")
     return f"{qualified(spark, output)}/{require_safe_name(run_id, 'run id')}/{file_name}"

@@ -18,6 +18,7 @@ from tablewright.plans.batch import (
     save_batch,
     save_in_steps,
 )
+from tablewright.plans.runs import export_files
 from tablewright.queries.inputs import numbered_pools, spec_texts
 from tablewright.session import work_path
 from tablewright.sources.datasets import count_stored_rows
@@ -84,5 +85,16 @@ def generate_related_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return parent_key_cells(blueprints)
 
 
+def export_single_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every folder's datasets, deliver each CSV or JSON one as a single file, and count the rows in that file."""
+    options = BatchOptions(work_path(spark, "output"))
+    outcomes = run_batch(folders_as_runs(spec_texts(spark, data_dir)), numbered_pools(spark, data_dir), options)
+    exported = outcomes.join(export_files(outcomes, work_path(spark, "export")), "output_path")
+    delivered = exported.withColumn("output_path", F.col("file_path"))
+    return delivered.join(count_stored_rows(delivered), "output_path").select(
+        "spec_path", "dataset_name", "file_format", "row_count", "size_bytes"
+    )
+
+
 def _numbered(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.withColumn("attempt", F.lit(1)).union(second.withColumn("attempt", F.lit(2)))

@@ -6,7 +6,7 @@ Except for `gen_nulls`, they show each value before nulls are drawn.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import generators
@@ -15,10 +15,10 @@ from tablewright.operators.generation import shapes
 from tablewright.operators.generation.blocks import expression_cells, text_cells, text_rows
 from tablewright.operators.generation.blueprints import Blueprints, bound_rules
 from tablewright.operators.generation.cells import cell_draws, cell_positions, draw_cells, pack_rules
+from tablewright.operators.generation.lifelike import asking_for_more_types
 from tablewright.operators.generation.pools import Pools
 from tablewright.operators.generation.sampling import draw_parent_keys, draw_weighted_entries, weighted_pools
-from tablewright.operators.lineage import pin
-from tablewright.operators.specs.parsing import column_rules, normalize, sound_rules
+from tablewright.operators.specs.parsing import sound_rules
 from tablewright.queries.inputs import checked_rules, numbered_pools, spec_texts
 from tablewright.sources.tables import read_table
 
@@ -112,15 +112,8 @@ def gen_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gen_realistic_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the specs that ask for lifelike types beyond the basic ones, with a row for each of their cells."""
-    files, pools = spec_texts(spark, data_dir), numbered_pools(spark, data_dir)
-    asked = column_rules(normalize(files)).selectExpr(
-        "spec_path", "column_name", "column_type", "problem <=> 'unknown_type' AS is_lifelike"
-    )
-    asked = asked.withColumn("wanted", F.max("is_lifelike").over(Window.partitionBy("spec_path"))).where("wanted")
-    asked = pin(asked.drop("wanted"))
-    blueprints = Blueprints.from_files(files.join(asked, "spec_path", "left_semi"), pools, extended=True)
-    cells = text_cells(blueprints).join(asked, ["spec_path", "column_name"], "left")
-    return cells.select("spec_path", "column_name", "row_no", "column_type", "is_lifelike", "cell")
+    files = asking_for_more_types(spec_texts(spark, data_dir))
+    return text_cells(Blueprints.from_files(files, numbered_pools(spark, data_dir), extended=True))
 
 
 def gen_lookup_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.generation.database import TableLayout
 from tablewright.operators.profiling.fidelity import column_distances, disclosure
+from tablewright.operators.profiling.keys import link_shapes
 from tablewright.plans.runs import new_run_id
 from tablewright.plans.twins import twin_database, twin_table
 from tablewright.queries.inputs import roster
@@ -73,12 +74,24 @@ def database_to_synthetic_twin(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result has all rows of the three fake tables, told apart by `table_name`.
     """
-    pools = read_table(spark, data_dir, "value_pools")
-    fakes = twin_database(roster(spark, data_dir), ROSTER_LAYOUT, pools, work_path(spark, "output"), new_run_id())
+    fakes = _fake_roster(spark, data_dir, scale=1)
     named = (fake.select(F.lit(name).alias("table_name"), "*") for name, fake in fakes.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
+def database_twin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a fake roster of half the size, and compare the orphans and skew of its links with the real ones."""
+    keys = {layout.name: layout.key for layout in ROSTER_LAYOUT}
+    links = [
+        (layout.name, column, target, keys[target])
+        for layout in ROSTER_LAYOUT
+        for column, target in filter(None, [layout.owner, *layout.links.items()])
+    ]
+    sides = {"real": roster(spark, data_dir), "fake": _fake_roster(spark, data_dir, scale=0.5)}
+    real, fake = (link_shapes(tables, links).select(F.lit(side).alias("origin"), "*") for side, tables in sides.items())
+    return real.union(fake)
+
+
 def twin_fidelity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, column by column, how far the values of the enrollments' twin are from the real ones."""
     return column_distances(read_table(spark, data_dir, "enrollments"), table_to_synthetic_twin(spark, data_dir))
@@ -88,3 +101,8 @@ def twin_disclosure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the enrollments' twin that repeat a real combination of values, before it is shared."""
     enrollments = read_table(spark, data_dir, "enrollments")
     return disclosure(enrollments, table_to_synthetic_twin(spark, data_dir), TELLING_COLUMNS)
+
+
+def _fake_roster(spark: SparkSession, data_dir: str, scale: float) -> dict[str, DataFrame]:
+    pools, output = read_table(spark, data_dir, "value_pools"), work_path(spark, "output")
+    return twin_database(roster(spark, data_dir), ROSTER_LAYOUT, pools, output, new_run_id(), scale)

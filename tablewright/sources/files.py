@@ -58,11 +58,9 @@ def data_files(path: str) -> dict[str, int]:
     single = info(path)
     if single.is_file:
         return {path: single.size}
-    return {
-        f"{path}/{name}": entry.size
-        for name, entry in list_folder(path, recursive=True).items()
-        if entry.is_file and not re.search(r"(^|/)[_.]", name)
-    }
+    sizes = {name: entry.size for name, entry in list_folder(path).items() if entry.is_file and name[0] not in "_."}
+    # A longer name is a later file: part numbers outgrow their padding, and added batches have a prefix.
+    return {f"{path}/{name}": sizes[name] for name in sorted(sizes, key=len)}
 
 
 def open_file(path: str) -> pa.NativeFile:

@@ -1,46 +1,60 @@
-"""Delivering a dataset as exactly one ordered text file, and reading a file's lines with their numbers."""
+"""Delivering text datasets as exactly one file each, for readers that cannot take a folder.
+
+Rows are sorted and encoded in parallel, as for any dataset. What remains is to join the bytes of the parts.
+"""
 
-import csv
 import io
 import shutil
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.operators.lineage import pin, pin_measured
 from tablewright.operators.ordering import number_rows
 from tablewright.sources import files
 from tablewright.sources.datasets import new_attempt_id, retire
-from tablewright.sources.formats import LINE_ENDINGS, write_csv, write_json_lines
+from tablewright.sources.formats import write_dataset
 from tablewright.sources.tables import small_table
 from tablewright.sources.tasks import map_rows
 
+# Up to this size, the task that lists a dataset's parts also copies them.
+SMALL_DATASET_BYTES = 64 << 20
+
 _COPY_BYTES = 8 << 20
+_PLACED_PART = "part string, skip bigint, draft string, start bigint"
 
 
 def save_single_file(
     df: DataFrame, target: str, order: Sequence[str], file_format: str = "csv", line_ending: str = "unix"
 ) -> None:
-    """Save CSV or JSON Lines as one file, which appears at `target` only when it is complete.
-
-    Sorting and encoding run in parallel and yield ordered parts. What remains is to join their bytes.
-    """
+    """Save CSV or JSON Lines as one ordered file, which appears at `target` only when it is complete."""
     if file_format not in ("csv", "json"):
         raise ValueError("Only CSV and JSON Lines can be joined into one file")
     target = files.qualified(df.sparkSession, target)
-    header = io.StringIO()
     with files.staging_folder(target.rpartition("/")[0]) as staging:
-        if file_format == "csv":
-            write_csv(df.orderBy(*order), f"{staging}/parts", line_ending, header=False)
-            csv.writer(header, lineterminator=LINE_ENDINGS[line_ending]).writerow(df.columns)
-        else:
-            write_json_lines(df.orderBy(*order), f"{staging}/parts", line_ending)
-        parts = files.data_files(f"{staging}/parts")
-        # Part numbers outgrow their padding, and then a longer name is a later part.
-        in_order = {part: parts[part] for part in sorted(parts, key=len)}
-        _join_parts(df.sparkSession, header.getvalue().encode(), in_order, f"{staging}/joined")
-        retire(target, new_attempt_id())
-        files.move(f"{staging}/joined", target)
+        write_dataset(df.orderBy(*order), f"{staging}/parts", file_format, line_ending)
+        layout = "output_path string, file_format string, file_path string"
+        join_parts(small_table(df.sparkSession, [(f"{staging}/parts", file_format, target)], layout), staging)
+
+
+def join_parts(datasets: DataFrame, folder: str) -> DataFrame:
+    """Copy each dataset at `output_path` into one file at `file_path`, and give that file's `size_bytes`.
+
+    `file_format` must be csv or json; a CSV header is kept once. Unfinished files lie under `folder`. On a mounted
+    file system, many tasks write the parts of a large dataset to their offsets at once. HDFS and object stores allow
+    only one writer per file, so there one task passes a dataset's parts through a fixed buffer.
+    """
+    with files.staging_folder(folder) as staging:
+        draft = F.concat(F.lit(f"{staging}/"), F.sha2("file_path", 256)).alias("draft")
+        begun = map_rows(datasets.select("output_path", "file_format", draft), _begin, _PLACED_PART)
+        remaining, found = pin_measured(begun, parts=F.count("*"))
+        if found["parts"]:
+            map_rows(remaining, _copy_into, "part string").count()
+        finish = partial(_finish, new_attempt_id())
+        return pin(map_rows(datasets.select(draft, "file_path"), finish, "file_path string, size_bytes bigint"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,25 +66,46 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("line_no + 1 AS line_no", "line_text")
 
 
-def _join_parts(spark: SparkSession, header: bytes, parts: Mapping[str, int], joined: str) -> None:
-    """On a mounted file system, tasks copy the parts to their offsets at the same time.
-
-    HDFS and object stores allow one writer per file, so there the parts pass through a fixed buffer in turn.
-    """
-    system, place = files.locate(joined)
-    in_parallel = files.allows_shared_writes(system)
-    with files.create_file(joined) as sink:
+def _begin(output_path: str, file_format: str, draft: str) -> Iterator[tuple]:
+    """Start the draft with the header. Then copy the parts, or yield them with their offsets for other tasks."""
+    sizes = files.data_files(output_path)
+    header = _csv_header(next(iter(sizes))) if file_format == "csv" else b""
+    is_shared = sum(sizes.values()) > SMALL_DATASET_BYTES and files.allows_shared_writes(files.locate(draft)[0])
+    start = len(header)
+    with files.create_file(draft) as sink:
         sink.write(header)
-        for part in () if in_parallel else parts:
-            with files.open_file(part) as source:
-                shutil.copyfileobj(source, sink, _COPY_BYTES)
-
-    def copy(part: str, start: int) -> Iterator[tuple]:
-        with files.open_file(part) as source, open(place, "r+b") as shared:
-            shared.seek(start)
-            shutil.copyfileobj(source, shared, _COPY_BYTES)
-        yield (part,)
-
-    if in_parallel:
-        starts = accumulate(parts.values(), initial=len(header))
-        map_rows(small_table(spark, zip(parts, starts), "part string, start bigint"), copy, "part string").collect()
+        for part, size in sizes.items():
+            if is_shared:
+                yield part, len(header), draft, start
+                start += size - len(header)
+            else:
+                _copy(part, len(header), sink)
+
+
+def _csv_header(part: str) -> bytes:
+    """Read up to the first line feed that is outside quotes."""
+    with io.BufferedReader(files.open_file(part)) as source:
+        header = source.readline()
+        while header.count(b'"') % 2 and (more := source.readline()):
+            header += more
+    return header
+
+
+def _copy_into(part: str, skip: int, draft: str, start: int) -> Iterator[tuple]:
+    with open(files.locate(draft)[1], "r+b") as sink:
+        sink.seek(start)
+        _copy(part, skip, sink)
+    yield (part,)
+
+
+def _copy(part: str, skip: int, sink: BinaryIO) -> None:
+    with files.open_file(part) as source:
+        source.seek(skip)
+        shutil.copyfileobj(source, sink, _COPY_BYTES)
+
+
+def _finish(attempt_id: str, draft: str, file_path: str) -> Iterator[tuple]:
+    if files.exists(draft):
+        retire(file_path, attempt_id)
+        files.move(draft, file_path)
+    yield file_path, files.info(file_path).size

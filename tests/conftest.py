@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving shows up any value that depends on the session's zone.
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -76,6 +76,13 @@ def test_saved_files_hold_exactly_the_drawn_rows(spark, awkward_dir, tmp_path, m
     assert len(list(Path(options.output, failure.run_id).iterdir())) == len(layouts)
 
 
+def test_text_datasets_are_delivered_as_single_files(spark, awkward_dir):
+    specs = specs_in(awkward_dir)
+    saved = [path for path, error in batch_errors(specs).items() if not error and specs[path].file_format != "parquet"]
+    expected = [(path, specs[path].name, specs[path].file_format, specs[path].num_rows) for path in saved]
+    assert_same(batches.export_single_files(spark, awkward_dir).drop("size_bytes"), expected)
+
+
 def test_a_rerun_replaces_only_what_succeeds(spark, tmp_path):
     options = BatchOptions(str(tmp_path))
     bodies = {f"{name}.json": spec(name, 5, ID) for name in "abc"} | {"long.json": spec("x" * 300, 1, ID)}
@@ -199,7 +206,9 @@ def test_the_command_line_builds_the_example_shop(spark, tmp_path, monkeypatch,
     monkeypatch.setenv(cli.RUN_ID_VARIABLE, "shop")
     place = ["--output", str(tmp_path), "--log-level", "off"]
     examples = Path(__file__).parents[1] / "examples"
-    assert cli.main(["generate", str(examples / "shop"), "--related", "--strict", *place], spark) == 0
+    shop = ["generate", str(examples / "shop"), "--related", "--strict", "--export", f"{tmp_path}/export"]
+    assert cli.main([*shop, *place], spark) == 0
+    assert (tmp_path / "export" / "shop" / "products.json").read_text().count("\n") == 80
     customers = {row["customer_id"] for row in stored_rows(f"{tmp_path}/shop/customers.csv")}
     assert {row["customer_id"] for row in stored_rows(f"{tmp_path}/shop/orders.parquet")} <= customers
     assert cli.main(["generate", str(examples / "users.json"), "--strict", *place], spark) == 1

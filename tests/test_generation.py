@@ -223,13 +223,13 @@ def test_specs_that_ask_for_lifelike_types_are_filled_in_full(spark, sample_dir)
     }
     cells = rows_of(generators.gen_realistic_types(spark, sample_dir))
     expected = [
-        (p, c.name, n, c.type, bool(c.problem))
-        for p, s in lifelike.items()
+        (path, c.name, row_no, c.problem and c.type.lower().replace(" ", "_"))
+        for path, s in lifelike.items()
         for c in s.columns
-        for n in range(s.num_rows)
+        for row_no in range(s.num_rows)
     ]
-    assert_same((row[:5] for row in cells), expected)
-    assert all(cell for *_, is_lifelike, cell in cells if is_lifelike)
+    assert_same((row[:4] for row in cells), expected)
+    assert all(cell for *_, lifelike_type, cell in cells if lifelike_type)
 
 
 def test_a_lookup_without_a_pool_is_refused(spark):

@@ -101,7 +101,10 @@ def test_invented_names_are_new_but_spelled_like_real_ones(spark, sample_dir):
     assert Counter(names).most_common(1)[0][1] <= 0.05 * len(names)
 
 
-def test_names_are_repeatable_and_never_real(spark, request):
+@pytest.mark.parametrize("broadcast_moves", [1000, 0], ids=["in tasks", "by joins"])
+def test_names_are_repeatable_and_never_real(spark, request, monkeypatch, broadcast_moves):
+    monkeypatch.setattr("tablewright.operators.learning.names.BROADCAST_MOVES", broadcast_moves)
+
     def invent(*names):
         return rows_of(invent_names(small_table(spark, [(name,) for name in names], "n string"), "n", 20, Seed()))
 

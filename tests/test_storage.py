@@ -79,9 +79,9 @@ def test_publishing_without_folder_renames_can_be_repeated_from_any_point(tmp_pa
     assert found == {"t/new-1", "t/new-2", "t/_SUCCESS", "t/_attempt-a1", *retired}
 
 
-@pytest.mark.parametrize("in_parallel", [True, False])
-def test_a_single_file_has_one_header_and_ordered_lines(spark, tmp_path, monkeypatch, as_if_large, in_parallel):
-    monkeypatch.setattr(files, "allows_shared_writes", lambda system: in_parallel)
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["many writers", "one writer"])
+def test_a_single_file_has_one_header_and_ordered_lines(spark, tmp_path, monkeypatch, as_if_large, small_bytes):
+    monkeypatch.setattr("tablewright.sources.single_file.SMALL_DATASET_BYTES", small_bytes)
     target = tmp_path / "t.csv"
     save_single_file(spark.range(0), str(target), ["id"])
     assert target.read_bytes() == b"id\n"
@@ -90,6 +90,8 @@ def test_a_single_file_has_one_header_and_ordered_lines(spark, tmp_path, monkeyp
     assert target.read_text() == "\n".join(lines) + "\n"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         assert_same(read_numbered_lines(spark, str(target)), enumerate(lines, 1))
+    save_single_file(spark.range(9).selectExpr("id", "0 AS `two\nlines`"), str(target), ["id"])
+    assert target.read_text() == 'id,"two\nlines"\n' + "".join(f"{n},0\n" for n in range(9))
 
 
 def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_path):

@@ -54,6 +54,20 @@ def test_disclosure_counts_fake_rows_that_repeat_real_combinations(spark):
     assert_same(disclosure(real, fake, [["x"], ["x", "y"]]), [("x", 4, 2, 5, 4, 3), ("x,y", 3, 3, 4, 1, 1)])
 
 
+def test_the_reports_cover_every_column_and_column_set(spark, awkward_dir):
+    report = twins.twin_fidelity_report(spark, awkward_dir).select("column_name", "source_values")
+    assert_same(report, [(name, len(values)) for name, values in columns_of(awkward_dir, "enrollments").items()])
+    assert twins.twin_disclosure_report(spark, awkward_dir).count() == len(twins.TELLING_COLUMNS)
+
+
+def test_the_link_report_finds_orphans_only_in_the_real_roster(spark, awkward_dir):
+    report = {row[:2]: row[3:] for row in rows_of(twins.database_twin_report(spark, awkward_dir))}
+    uses = Counter(person.org_id for person in table(awkward_dir, "people"))
+    busiest = max(uses[org_id] for org_id in (0, 5, 64))
+    assert report["real", "people.org_id"] == (90, uses[None], uses[999], 68, busiest / 90, 65 / 68)
+    assert [figures[2] for (origin, _), figures in report.items() if origin == "fake"] == [0] * 4
+
+
 def check_keys(orgs, people, enrollments):
     parents = {org["org_id"]: org["parent_id"] for org in orgs}
     homes = {person["person_id"]: person["org_id"] for person in people}
