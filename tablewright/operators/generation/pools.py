@@ -1,7 +1,7 @@
 """Value pools: the lists that lookup columns draw from."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,11 @@ class Pools:
             self.size_bytes + more.size_bytes,
         )
 
+    def between(self, first: int, count: int, entry_bytes: float) -> "Pools":
+        """Keep one range of numbers. So a short list is still broadcast when another one is huge."""
+        entries = self.entries.where(F.col("entry_no").between(first, first + count - 1))
+        return replace(self, entries=entries, size_bytes=int(count * (entry_bytes + _ROW_OVERHEAD)))
+
     def bind(self, rules: DataFrame) -> DataFrame:
         """Give each open lookup that a list serves the range of that list's numbers, and clear its problem."""
         served = "problem = 'empty_pool' AND first_entry IS NOT NULL"

@@ -71,7 +71,8 @@ class TypedTable:
         for column in (column for column in made if column.rule.generator == "lookup"):
             picks = frame.withColumn("entry_no", generators.uniform(column, column.draws))
             entry = column.with_nulls(F.col("entry").cast(column.rule.data_type))
-            frame = self.blueprints.pools.fetch(picks).withColumn(column.name, entry).drop("entry")
+            pool = self.blueprints.pools.between(column.rule.first, column.rule.span, column.rule.entry_bytes)
+            frame = pool.fetch(picks).withColumn(column.name, entry).drop("entry")
         drawn = [column for column in made if column.rule.generator in generators.GENERATORS]
         frame = frame.withColumns({column.name: column.with_nulls(column.drawn()) for column in drawn})
         for column in (column for column in made if column.rule.generator == "expr"):

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import constant
@@ -16,6 +16,7 @@ from tablewright.functions.text import INTEGERS
 from tablewright.operators.generation.sampling import numbered_rows
 from tablewright.operators.profiling.ranks import Ranks
 from tablewright.sources import files
+from tablewright.sources.datasets import save_text
 
 _STEPS = 1000
 _DRAW_RANGE = 1 << 40
@@ -66,8 +67,7 @@ class JointModel:
         return cls(rows, margins, _square_root(latent).round(9).tolist())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        with files.create_file(files.qualified(spark, path)) as sink:
-            sink.write(json.dumps(asdict(self)).encode())
+        save_text(spark, json.dumps(asdict(self)), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "JointModel":
@@ -78,7 +78,7 @@ class JointModel:
     def sample(self, spark: SparkSession, rows: int, seed: Seed) -> DataFrame:
         """Make new rows, numbered in `row_no`, in a single projection."""
 
-        def share(name: str, salt: str):
+        def share(name: str, salt: str) -> Column:
             return (seed.draws("joint", name, F.col("row_no")).below(_DRAW_RANGE, salt) + 0.5) / _DRAW_RANGE
 
         normals = [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.draws import DEFAULT_SEED, Seed
+from tablewright.functions.paths import require_safe_name
 from tablewright.functions.text import to_exact_text, to_text
 from tablewright.operators.dictionaries.to_specs import FLOAT_PLACES, assemble_specs, derive_columns
 from tablewright.operators.generation.blueprints import Blueprints, refuse
@@ -16,9 +17,8 @@ from tablewright.operators.generation.database import TableLayout, imitate_table
 from tablewright.operators.lineage import pin
 from tablewright.operators.profiling.dictionary import profile
 from tablewright.plans.batch import BatchOptions, prepare_batch, save_batch
-from tablewright.plans.runs import save_to_run, table_of
-from tablewright.sources import files
-from tablewright.sources.datasets import new_attempt_id, retire, save_dataset
+from tablewright.plans.runs import dataset_path, save_to_run, table_of
+from tablewright.sources.datasets import save_dataset, save_text
 from tablewright.sources.formats import read_dataset
 from tablewright.sources.spec_paths import save_spec_files
 
@@ -32,7 +32,7 @@ def generate_from_dictionary(
     In the returned blueprints, `spec_path` is the table's name.
     """
     specs = pin(assemble_specs(derive_columns(dictionary, scale)))
-    save_spec_files(specs, f"{options.output}/{run_id}/specs")
+    save_spec_files(specs, f"{options.output}/{require_safe_name(run_id, 'run id')}/specs")
     named = specs.select(F.col("table_name").alias("spec_path"), "body", "refusal", F.lit(run_id).alias("run_id"))
     prepared = prepare_batch(named, None, replace(options, extended=True))
     blueprints = prepared.with_specs(
@@ -50,16 +50,13 @@ def twin_table(
     The run also gets the table's dictionary and the derived spec, from which the stand-in can be made again.
     """
     spark = table.sparkSession
-    run = files.qualified(spark, f"{output}/{run_id}")
-    profiled, path = _profile_for_twin(table, name), f"{run}/{name}.dictionary.parquet"
+    path, profiled = dataset_path(spark, output, run_id, name, "dictionary.parquet"), _profile_for_twin(table, name)
     save_dataset(profiled, path, "parquet")
     dictionary = read_dataset(spark, path, "parquet", profiled.schema)
     spec = assemble_specs(derive_columns(dictionary, scale)).first()
     if spec.refusal:
         raise ValueError(f"No spec can be derived for {name}: {spec.refusal}")
-    retire(f"{run}/{name}.spec.json", new_attempt_id())
-    with files.create_file(f"{run}/{name}.spec.json") as sink:
-        sink.write(spec.body.encode())
+    save_text(spark, spec.body, dataset_path(spark, output, run_id, name, "spec.json"))
     return _saved(table_of(spark, spec.body, seed=seed).rows().to(table.schema.toNullable()), output, run_id, name)
 
 

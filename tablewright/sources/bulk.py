@@ -73,15 +73,19 @@ def write_parts(blocks: DataFrame, staging: str, arrow_types: Mapping[str, pa.Da
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = time.perf_counter()
         for batch in batches:
             failures, seconds = [], []
+            # The wait for a batch is the time it took to draw, which is shared among its blocks by rows.
+            per_row = (time.perf_counter() - asked) / max(sum(batch["rows"].to_pylist()), 1)
             for position, block in enumerate(batch.drop_columns(["text", "columns"]).to_pylist()):
                 started = time.perf_counter()
                 failures.append(block["failure"] or _write_part(block, batch.slice(position, 1), arrow_types))
-                seconds.append(time.perf_counter() - started)
+                seconds.append(block["rows"] * per_row + time.perf_counter() - started)
             report = batch.select(["spec_id", "output_path", "staged", "rows"])
             report = report.append_column("failure", pa.array(failures, pa.string()))
             yield report.append_column("seconds", pa.array(seconds, pa.float64()))
+            asked = time.perf_counter()
 
     return rendered.mapInArrow(write, _PART_SCHEMA)
 

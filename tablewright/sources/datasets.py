@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources import files
@@ -33,6 +33,16 @@ def save_dataset(df: DataFrame, target: str, file_format: str, line_ending: str
     return rows
 
 
+def save_text(spark: SparkSession, text: str, target: str) -> None:
+    """Save one small file, such as a spec or a model, under the same rules as a dataset."""
+    target = files.qualified(spark, target)
+    with files.staging_folder(target.rpartition("/")[0]) as staging:
+        with files.create_file(f"{staging}/text") as sink:
+            sink.write(text.encode())
+        retire(target, new_attempt_id())
+        files.move(f"{staging}/text", target)
+
+
 def write_counted(df: DataFrame, path: str, file_format: str, line_ending: str) -> int:
     """Write a new dataset and count its rows on their way out."""
     written = Observation()

@@ -8,7 +8,7 @@ from tablewright.plans.stores import DatasetRegistry, DictionaryStore, SpecCatal
 from tablewright.queries import equivalent_sql
 from tablewright.sources import files
 from tablewright.sources.datasets import count_stored_rows, publish, save_dataset
-from tablewright.sources.formats import read_dataset
+from tablewright.sources.formats import LINE_ENDINGS, read_dataset
 from tablewright.sources.single_file import read_numbered_lines, save_single_file
 from tablewright.sources.stored import KeyedTable, Ledger
 from tablewright.sources.tables import read_table, small_table
@@ -23,17 +23,20 @@ def content(folder: Path) -> bytes:
 
 def test_text_formats_write_the_expected_bytes(spark, tmp_path):
     df = small_table(spark, enumerate(VALUES, 1), "id int, v string").coalesce(1)
-    save_dataset(df, f"{tmp_path}/t.csv", "csv", "windows")
-    lines = ["id,v", '1,"a,b"', '2,"say ""hi"""', '3,""', "4,", "5, pad ", '6,"l1\r\nl2"', "7,Zoë", ""]
-    assert content(tmp_path / "t.csv") == "\r\n".join(lines).encode()
+    lines = ["id,v", '1,"a,b"', '2,"say ""hi"""', '3,""', "4,", "5, pad ", '6,"l1', 'l2"', "7,Zoë", ""]
+    for line_ending, separator in LINE_ENDINGS.items():
+        save_single_file(df, f"{tmp_path}/t.csv", ["id"], "csv", line_ending)
+        assert (tmp_path / "t.csv").read_bytes() == separator.join(lines).encode()
     save_dataset(df.where("id IN (4, 6)"), f"{tmp_path}/t.json", "json", "windows")
     assert content(tmp_path / "t.json") == b'{"id":4,"v":null}\r\n{"id":6,"v":"l1\\nl2"}\r\n'
 
 
-def test_csv_keeps_the_null_rows_of_a_single_column(spark, tmp_path):
-    df, path = small_table(spark, [(1,), (None,)], "n int"), f"{tmp_path}/t.csv"
-    save_dataset(df, path, "csv")
-    assert_same(read_dataset(spark, path, "csv", df.schema), [(1,), (None,)])
+@pytest.mark.parametrize("line_ending", LINE_ENDINGS)
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_csv_keeps_the_null_rows_of_a_single_column(spark, tmp_path, line_ending, partitions):
+    df, path = small_table(spark, [(1,), (None,)], "`a.n` int").repartition(partitions), f"{tmp_path}/t.csv"
+    save_dataset(df, path, "csv", line_ending)
+    assert_same(read_dataset(spark, path, "csv", df.schema, line_ending), [(1,), (None,)])
     datasets = small_table(spark, [(path, "csv")], "output_path string, file_format string")
     assert_same(count_stored_rows(datasets), [(path, 2)])
 
