@@ -48,13 +48,17 @@ def without_hidden(blocks: DataFrame) -> DataFrame:
 
 
 def failing_specs(blueprints: Blueprints) -> DataFrame:
-    """List `spec_id` and `failure` for the usable specs in which an expression raises an error on some row."""
+    """List `spec_id` and `failure` for the usable specs in which an expression raises an error on some row.
+
+    Only the columns that expressions use are drawn for this.
+    """
 
     def only_if_used(rule: Column) -> Column:
-        is_used = F.array_contains(F.expr("flatten(array_compact(rules.inputs)).ordinal"), rule["ordinal"])
+        is_used = F.array_contains("used", rule["ordinal"])
         return rule.withField("generator", F.when(is_used, rule["generator"]).otherwise("expr"))
 
-    reduced = blueprints.specs.where("has_sql").withColumn("rules", F.transform("rules", only_if_used))
+    specs = blueprints.specs.where("has_sql").withColumn("used", F.expr("flatten(array_compact(rules.inputs)).ordinal"))
+    reduced = specs.withColumn("rules", F.transform("rules", only_if_used)).drop("used")
     blocks = draw_blocks(blueprints.with_specs(reduced))
     return blocks.where("failure IS NOT NULL").groupBy("spec_id").agg(F.min("failure").alias("failure"))
 
@@ -81,10 +85,10 @@ def expression_cells(blueprints: Blueprints) -> DataFrame:
     per_rule = blocks.selectExpr(
         "spec_path", "first_row", "columns", "explode(filter(rules, rule -> rule.sql IS NOT NULL)) AS rule"
     )
-    cells = f"""transform({blueprints.formulas.results("rule", "columns")}, (result, i) -> struct(
-        first_row + i AS row_no,
-        transform(slice(columns, 1, rule.ordinal - 1), c -> c[i]) AS inputs,
-        {result_cell("result")} AS cell))"""
+    results = blueprints.formulas.results("rule", "columns[{} - 1]".format)
+    rows = f"""transform({results}, (result, i) -> struct(
+        first_row + i AS row_no, transform(earlier, cells -> cells[i]) AS inputs, {result_cell("result")} AS cell))"""
+    cells = let_sql("earlier", "slice(columns, 1, rule.ordinal - 1)", rows)
     return per_rule.selectExpr("spec_path", "rule.column_name", "rule.sql AS sql_text", f"inline({cells})")
 
 
@@ -166,14 +170,25 @@ def _drawn_columns(seed: Seed) -> Column:
 
 
 def _with_expressions(formulas: Formulas) -> str:
-    """Fill in the expression columns of `drawn` from left to right, so that each sees those before it."""
-    start = "struct(drawn AS columns, string(NULL) AS failure)"
+    """Fill in the expression columns of `drawn` from left to right, so that each sees those before it.
+
+    Spark copies an accumulator at every step, so it holds only the expressions' columns and not the whole block.
+    """
     if not formulas.usable:
-        return start
-    filled = f"zip_with(cells, results, (mark, result) -> if(mark IS NULL, NULL, {result_cell('result')}))"
+        return "struct(drawn AS columns, string(NULL) AS failure)"
+
+    def cells_at(ordinal: str) -> str:
+        return f"coalesce(done.columns[{ordinal}], block[{ordinal} - 1])"
+
+    filled = f"""zip_with(block[rule.ordinal - 1], results,
+        (mark, result) -> if(mark IS NULL, NULL, {result_cell("result")}))"""
     updated = f"""struct(
-        transform(block.columns, (cells, i) -> if(i + 1 = rule.ordinal, {filled}, cells)) AS columns,
-        coalesce(block.failure, if(exists(results, result -> result IS NULL),
+        map_concat(done.columns, map(rule.ordinal, {filled})) AS columns,
+        coalesce(done.failure, if(exists(results, result -> result IS NULL),
             concat('column ', rule.column_name, ': the expression raises an error'), NULL)) AS failure)"""
-    step = let_sql("results", formulas.results("rule", "block.columns"), updated)
-    return f"aggregate(filter(rules, rule -> rule.sql IS NOT NULL), {start}, (block, rule) -> {step})"
+    folded = f"""aggregate(
+        filter(rules, rule -> rule.sql IS NOT NULL),
+        struct(cast(map() AS map<int, array<string>>) AS columns, string(NULL) AS failure),
+        (done, rule) -> {let_sql("results", formulas.results("rule", cells_at), updated)},
+        done -> struct(transform(rules.ordinal, no -> {cells_at("no")}) AS columns, done.failure AS failure))"""
+    return let_sql("block", "drawn", folded)

@@ -20,7 +20,8 @@ from tablewright.functions.draws import Draws, Seed
 from tablewright.functions.generators import fill_pattern, pattern_pieces
 from tablewright.operators.generation.sampling import WeightedLists, weighted_pools
 from tablewright.operators.generation.shapes import depths
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import sized
+from tablewright.operators.lineage import pin_measured
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.profiling.dictionary import pattern_of
 from tablewright.operators.spans import expand_rows
@@ -92,7 +93,9 @@ def imitate_tables(
 
 def _number(table: DataFrame, layout: TableLayout, seed: Seed) -> tuple[DataFrame, int]:
     """Number the real rows in `_no`: parents before children, kinds together, and otherwise at random."""
-    shuffled = table.withColumn("_shuffle", F.xxhash64(F.lit(seed.value), *table.columns))
+    # The second part only orders copies of one row, which lets very many of them spread over several tasks.
+    shuffle = F.struct(F.xxhash64(F.lit(seed.value), *table.columns), F.monotonically_increasing_id())
+    shuffled = table.withColumn("_shuffle", shuffle)
     if layout.parent:
         shuffled = shuffled.join(depths(table, layout.key, layout.parent).toDF(layout.key, "_depth"), layout.key)
     group = F.struct("_depth", layout.kind) if layout.parent else F.struct(layout.kind)
@@ -136,9 +139,10 @@ def _linked_rows(
 
 
 def _with_donors(rows: DataFrame, real: DataFrame, layout: TableLayout, seed: Seed) -> DataFrame:
-    groups = real.groupBy("_group").agg(F.min("_no").alias("_from"), F.count("*").alias("_size"))
+    ranges = real.groupBy("_group").agg(F.min("_no").alias("_from"), F.count("*").alias("_size"))
+    groups, found = pin_measured(ranges, size=F.sum(F.octet_length(F.to_json("_group")) + _ROW_BYTES))
     donor = F.col("_from") + seed.draws(layout.name, "donor", F.col(layout.key)).below(F.col("_size"))
-    drawn = attach(rows.hint("merge"), groups, "_group").withColumn("_no", donor)
+    drawn = rows.join(sized(groups, found["size"] or 0), "_group").withColumn("_no", donor)
     return drawn.join(real.drop(*rows.columns).hint("merge"), "_no")
 
 

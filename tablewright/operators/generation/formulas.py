@@ -5,7 +5,7 @@ formulas are collected; specs and rows are not. Specs that use the same formula
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -22,26 +22,35 @@ ARGUMENT_PREFIX = "_arg"
 
 _QUOTED_OR_COMMENT = re.compile(r"""`(?:[^`]|``)*`|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
-_MENTIONS = r"""(
-    array_contains(regexp_extract_all(lower(rule.sql), r'[\p{L}\p{N}_]+', 0), lower(other.column_name))
-    OR contains(lower(rule.sql), concat('`', replace(lower(other.column_name), '`', '``'), '`')))"""
+_MENTIONED = let_sql(
+    "words",
+    r"regexp_extract_all(lower(rule.sql), r'[\p{L}\p{N}_]+', 0)",
+    """filter(slice(_names, 1, rule.ordinal - 1),
+        other -> array_contains(words, other.bare) OR contains(lower(rule.sql), other.in_backticks))""",
+)
+
+_NAMES = """transform(rules, rule -> struct(
+    struct(rule.column_name AS name, rule.ordinal AS ordinal) AS input,
+    lower(rule.column_name) AS bare,
+    concat('`', replace(lower(rule.column_name), '`', '``'), '`') AS in_backticks))"""
 
 _INPUTS = f"""CASE
     WHEN rule.sql IS NULL THEN NULL
-    WHEN rule.arguments IS NULL THEN sort_array(transform(
-        filter(rules, other -> other.ordinal < rule.ordinal AND {_MENTIONS}),
-        other -> struct(other.column_name AS name, other.ordinal AS ordinal)))
+    WHEN rule.arguments IS NULL THEN sort_array({_MENTIONED}.input)
     ELSE filter(
         transform(rule.arguments, (argument, i) -> struct(
             concat('{ARGUMENT_PREFIX}', i + 1) AS name, int(array_position(rules.column_name, argument)) AS ordinal)),
         input -> input.ordinal BETWEEN 1 AND rule.ordinal - 1) END"""
 
 # The signature of a drawn column is its type. That of an expression is a digest of all that decides its type.
-_SIGNATURES = """aggregate(rules, cast(array() AS array<string>), (known, rule) -> array_append(known,
-    if(rule.sql IS NULL, rule.data_type, sha2(to_json(struct(
+_SIGNATURES = """aggregate(
+    filter(rules, rule -> rule.sql IS NOT NULL),
+    cast(map() AS map<int, string>),
+    (digests, rule) -> map_concat(digests, map(rule.ordinal, sha2(to_json(struct(
         rule.sql AS sql,
         rule.inputs.name AS names,
-        transform(rule.inputs, input -> known[input.ordinal - 1]) AS signatures)), 256))))"""
+        transform(rule.inputs.ordinal, no -> coalesce(digests[no], rules[no - 1].data_type)) AS signatures)), 256))),
+    digests -> transform(rules, rule -> if(rule.sql IS NULL, rule.data_type, digests[rule.ordinal])))"""
 
 
 @dataclass(frozen=True)
@@ -95,13 +104,13 @@ class Formulas:
     def refusal(self, signature: Column) -> Column:
         return F.try_element_at(constant(self.refused, "map<string, string>"), signature)
 
-    def results(self, rule: str, columns: str) -> str:
-        """Write the SQL that evaluates one rule over a block of cells, which is an array of columns.
+    def results(self, rule: str, cells_at: Callable[[str], str]) -> str:
+        """Write the SQL that evaluates one rule over a block. `cells_at` writes that for the column at an ordinal.
 
         Each result is null if the evaluation failed; otherwise `result_cell` gives its value.
         """
-        rows = f"transform({columns}[{rule}.ordinal - 1], (unused, i) -> transform(sources, cells -> cells[i]))"
-        inputs = let_sql("sources", f"transform({rule}.inputs, input -> {columns}[input.ordinal - 1])", rows)
+        rows = f"transform({cells_at(f'{rule}.ordinal')}, (unused, i) -> transform(sources, cells -> cells[i]))"
+        inputs = let_sql("sources", f"transform({rule}.inputs, input -> {cells_at('input.ordinal')})", rows)
         branches = " ".join(f"WHEN '{key}' THEN transform(input_rows, {f.program})" for key, f in self.usable.items())
         return let_sql("input_rows", inputs, f"CASE {rule}.signature WHEN '' THEN array('') {branches} END")
 
@@ -113,11 +122,10 @@ def result_cell(result: str) -> str:
 
 def link_inputs(specs: DataFrame) -> DataFrame:
     """Add `inputs` and `signature` to each rule. The inputs are the earlier columns that its SQL mentions."""
-    linked = specs.withColumn("_inputs", F.expr(f"transform(rules, rule -> {_INPUTS})")).withColumn(
-        "rules", F.zip_with("rules", "_inputs", lambda rule, inputs: rule.withField("inputs", inputs))
-    )
+    inputs = F.expr(let_sql("_names", f"if(has_sql, {_NAMES}, NULL)", f"transform(rules, rule -> {_INPUTS})"))
+    linked = specs.withColumn("rules", F.zip_with("rules", inputs, lambda rule, own: rule.withField("inputs", own)))
     signed = F.zip_with("rules", F.expr(_SIGNATURES), lambda rule, signature: rule.withField("signature", signature))
-    return linked.withColumn("rules", signed).drop("_inputs")
+    return linked.withColumn("rules", signed)
 
 
 def _analyse(spark: SparkSession, sql: str, names: Sequence[str], types: Sequence[T.DataType]) -> Formula:

@@ -11,6 +11,7 @@ from tablewright.functions.draws import Draws, Seed
 from tablewright.operators.joins import sized
 from tablewright.operators.lineage import pin_measured
 from tablewright.operators.ordering import number_rows, with_preceding
+from tablewright.operators.spans import expand_rows
 from tablewright.session import tasks_for
 
 _ROW_BYTES = 64
@@ -70,8 +71,10 @@ class WeightedLists:
         ranges = with_preceding(weights, ["list_name"], ["value"], sums={"first_ticket": F.col("weight")})
         ranges = ranges.withColumn("last_ticket", F.expr("first_ticket + weight - 1"))
         width = constant(widths, "map<string, bigint>")[F.col("list_name")]
-        buckets = F.sequence(div(F.col("first_ticket"), width), div(F.col("last_ticket"), width))
-        return cls(ranges.withColumn("bucket", F.explode(buckets)), totals, widths, sizes)
+        first, last = div(F.col("first_ticket"), width), div(F.col("last_ticket"), width)
+        spans = ranges.withColumn("buckets", last - first + 1)
+        listings = expand_rows(spans, ["first_ticket"], "buckets", "place", 2 * sum(sizes.values()))
+        return cls(listings.withColumn("bucket", first + F.col("place")), totals, widths, sizes)
 
     def draw(self, rows: DataFrame, list_name: str, column: str, draws: Draws) -> DataFrame:
         """Add a column of values drawn from one list. It is null if the list has no weight."""

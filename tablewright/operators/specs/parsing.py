@@ -15,11 +15,10 @@ from tablewright.sources.formats import FILE_FORMATS, LINE_ENDINGS
 COLUMN_TYPES = {
     "sequence": "low IS NOT NULL AND step IS NOT NULL",
     "int": "low <= high",
-    "decimal": "scale IS NOT NULL AND in_order AND coalesce(low <= high, true)",
+    "decimal": "in_order AND coalesce(low <= high, true)",
     "date": "low <= high",
     "timestamp": "low <= high",
-    "choice": "size(values) > 0 AND size(values) = size(weights) AND array_min(weights) >= 0 "
-    "AND array_max(weights) > 0",
+    "choice": "size(values) = size(weights) AND array_min(weights) >= 0 AND array_max(weights) > 0",
     "pattern": "format IS NOT NULL",
     "uuid": "true",
     "words": "low BETWEEN 1 AND high AND size(values) > 0 AND forall(values, w -> w != '' AND NOT contains(w, ' '))",
@@ -27,7 +26,8 @@ COLUMN_TYPES = {
     "expr": "sql IS NOT NULL",
 }
 
-# `low` and `high` are whole numbers: steps of 10^-scale, days, seconds, word counts or a sequence's start.
+# `low` and `high` are whole numbers: steps of 10^-scale, days, seconds, word counts or a sequence's start. `values`
+# holds a choice's values, a vocabulary, or a decimal's bounds as written. The last two are set when a lookup is bound.
 RULE_FIELDS = (
     "ordinal", "column_name", "column_type", "problem", "data_type", "null_pct", "low", "high", "step", "scale",
     "values", "weights", "format", "pool", "pool_column", "sql", "arguments", "hidden",
@@ -87,13 +87,14 @@ def column_rules(specs: DataFrame, extended: bool = False) -> DataFrame:
     kept = [name for name in specs.columns if name != "columns"]
     compared = "names" if extended else "transform(names, name -> lower(name))"
     named = specs.withColumn("names", F.expr(f"transform(columns, c -> {js.as_string(js.member('c', 'name'))})"))
-    elements = named.withColumn("compared", F.expr(compared)).selectExpr(
+    has_repeats = F.expr("size(array_distinct(compared)) < size(compared)")
+    elements = named.withColumn("compared", F.expr(compared)).withColumn("has_repeats", has_repeats).selectExpr(
         *kept,
         f"""inline_outer(transform(columns, (c, i) -> struct(
             i + 1 AS ordinal,
             names[i] AS column_name,
             {js.as_string(js.member("c", "type"))} AS column_type,
-            array_position(compared, compared[i]) <= i AS repeated,
+            has_repeats AND array_position(compared, compared[i]) <= i AS repeated,
             {js.members("c", _COLUMN_KEYS)} AS given)))""",
     )
     with_parameters = elements.selectExpr("*", *(f"{sql} AS `{name}`" for name, sql in _parameters(extended).items()))

@@ -26,6 +26,8 @@ SAVE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 _OWN_JOB_SHARE = 1 / 64
 _OWN_JOB_BYTES = 1 << 30
+# A typed plan with more columns than this takes too long to compile.
+_OWN_JOB_COLUMNS = 1000
 
 
 def build_datasets(blueprints: Blueprints, output: str, attempt_id: str, concurrency: int) -> DataFrame:
@@ -66,6 +68,7 @@ def _deserves_own_job(blueprints: Blueprints) -> Column:
     least_bytes = min(max(blueprints.size_bytes * _OWN_JOB_SHARE, LARGEST_BLOCK_BYTES), _OWN_JOB_BYTES)
     return F.expr(
         f"""num_rows * row_bytes >= {least_bytes}
+        AND size(rules) <= {_OWN_JOB_COLUMNS}
         AND NOT (file_format = 'csv' AND line_ending = 'windows')
         AND size(array_distinct(transform(rules, rule -> lower(rule.column_name)))) = size(rules)"""
     )

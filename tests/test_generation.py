@@ -196,6 +196,13 @@ def test_an_expression_that_cannot_be_evaluated_stops_only_its_own_spec(spark):
     assert_same(rows.groupBy("spec_path").count(), [(sql, 60_000) for sql in good])
 
 
+def test_a_very_wide_spec_with_many_expressions(spark):
+    columns = [column(f"c{i}", "sequence", start=i) for i in range(3000)]
+    columns += [column(f"e{i}", "expr", sql=f"c{i * 50} * 2") for i in range(60)]
+    expected = [[*range(n, 3000 + n), *(2 * (i * 50 + n) for i in range(60))] for n in range(30)]
+    assert [list(map(int, cells)) for cells in made(spark, spec("wide", 30, *columns))] == expected
+
+
 def test_every_lifelike_type_is_filled_alike_in_both_plans(spark, sample_dir):
     columns = [column(names[0], names[-1].replace("_", " ").title()) for names in LIFELIKE_TYPES]
     columns += [column('an "odd" name', "email", null_pct=100), column("few", "INT", min=1, max=2)]
