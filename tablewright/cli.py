@@ -1,6 +1,7 @@
 """The command line: `python -m tablewright <command>`."""
 
 import argparse
+import logging
 import os
 import sys
 from collections.abc import Sequence
@@ -25,6 +26,8 @@ _SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 1 if data could not be saved, 2 if the request is invalid."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()
     spark.sparkContext.setLogLevel(options.log_level)
     try:

@@ -1,5 +1,6 @@
 """From a table of spec files to saved datasets and manifest rows."""
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from tablewright.plans.manifest import Manifest
 from tablewright.sources.datasets import complete_datasets, new_attempt_id
 from tablewright.sources.files import qualified
 
+log = logging.getLogger(__name__)
+
 # By default, progress is recorded in the manifest after about this much data.
 _STEP_BYTES = 1 << 40
 
@@ -104,7 +107,7 @@ def save_in_steps(blueprints: Blueprints, options: BatchOptions) -> Iterator[Dat
     if options.resume:
         specs = _without_finished(specs, manifest)
 
-    steps = options.steps or math.ceil(blueprints.size_bytes / _STEP_BYTES)
+    steps = options.steps or math.ceil(blueprints.size_bytes / _STEP_BYTES) or 1
     if steps > 1:
         numbered, count = number_rows(specs, ["error_code", "has_sql", "spec_id"], "turn")
         steps = max(min(steps, count), 1)
@@ -113,8 +116,9 @@ def save_in_steps(blueprints: Blueprints, options: BatchOptions) -> Iterator[Dat
         parts = (dealt.where(F.col("step") == step) for step in range(steps))
     else:
         parts = [specs]
-    for part in parts:
+    for step, part in enumerate(parts, 1):
         share = blueprints.narrowed_to(part)
+        log.info("Attempt %s, step %d of %d: saving about %.3g bytes", attempt_id, step, steps, share.size_bytes)
         results = build_datasets(share, output, attempt_id, options.concurrency)
         yield manifest.append(_outcomes(share.specs, results, attempt_id, options.seed))
 

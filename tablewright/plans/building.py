@@ -4,6 +4,7 @@ A large dataset gets a job of its own, with typed columns and Spark's own writer
 a job for each of many thousand small datasets would be nearly all overhead. Both ways save the same values.
 """
 
+import logging
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ from tablewright.sources import bulk, files
 from tablewright.sources.datasets import publish, write_counted
 from tablewright.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 SAVE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 _OWN_JOB_SHARE = 1 / 64
@@ -86,5 +89,7 @@ def _build_alone(spec: Row, blueprints: Blueprints, staging: str, attempt_id: st
         rows = write_counted(TypedTable(spec, blueprints).rows(), staged, spec.file_format, spec.line_ending)
         publish(staged, spec.output_path, attempt_id)
     except SAVE_ERRORS as error:
+        log.warning("Could not save %s: %s", spec.output_path, describe_error(error))
         return spec.spec_id, None, describe_error(error), time.perf_counter() - started, bulk.utc_now()
+    log.info("Saved %d rows to %s", rows, spec.output_path)
     return spec.spec_id, rows, None, time.perf_counter() - started, bulk.utc_now()

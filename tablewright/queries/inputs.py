@@ -1,8 +1,12 @@
 """Inputs that several jobs share."""
 
+import json
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.generation.pools import Pools, check_lookups
+from tablewright.functions.draws import Seed
+from tablewright.operators.generation.pools import Pools, check_lookups, tables_as_pools
 from tablewright.operators.specs.parsing import column_rules, normalize
 from tablewright.sources.tables import read_table, read_tables, spread
 
@@ -12,6 +16,9 @@ ENROLLMENT_MEASURES = ("credits", "attendance", "study_hours", "score", "fee")
 # A backlog is merged into a stored table in this many batches.
 BACKLOG_BATCHES = 2
 
+# Fake users are drawn so that their consumers can reproduce them without Spark.
+PORTABLE_SEED = Seed(portable=True)
+
 
 def roster(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, ROSTER_TABLES)
@@ -25,6 +32,15 @@ def numbered_pools(spark: SparkSession, data_dir: str) -> Pools:
     return Pools.of(read_table(spark, data_dir, "value_pools"))
 
 
+def users_spec() -> dict:
+    """Return the spec of the fake users, whose lookup needs `nation_pool`."""
+    return json.loads((files(__package__) / "users.json").read_text(encoding="utf-8"))
+
+
+def nation_pool(spark: SparkSession, data_dir: str) -> Pools:
+    return Pools.of(tables_as_pools(spark, {"nation": read_table(spark, data_dir, "nation").select("n_name")}))
+
+
 def checked_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the column rules of all spec files, with lookups checked against the value pools."""
     rules = column_rules(normalize(spec_texts(spark, data_dir)))

@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,3 +54,19 @@ class StreamJob(ABC):
     def catch_up(self, source: DataFrame) -> None:
         """Work off everything that has arrived so far, and stop."""
         self.start(source, availableNow=True).awaitTermination()
+
+
+JobFactory = Callable[[SparkSession, str], StreamJob]
+
+
+def replay(deliveries: Sequence[DataFrame], schema: str, job: JobFactory, folder: str) -> DataFrame:
+    """Backfill a job from past rows, and return its result.
+
+    Each delivery is put into `<folder>/inbox`. The job is started to work it off and then stops, so the next
+    delivery meets it as it would after any restart. Live files can follow in the same inbox.
+    """
+    spark = deliveries[0].sparkSession
+    for delivery in deliveries:
+        delivery.write.mode("append").parquet(f"{folder}/inbox")
+        job(spark, folder).catch_up(follow_folder(spark, f"{folder}/inbox", schema))
+    return job(spark, folder).read()

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tablewright import cli
 from tablewright.functions.draws import Seed
@@ -15,6 +16,7 @@ from tablewright.plans.manifest import Manifest
 from tablewright.plans.runs import generate, save_to_run, table_of
 from tablewright.queries import batches
 from tablewright.queries.inputs import numbered_pools
+from tablewright.sources import files
 from tests.awkward import EVERY_TYPE, ID
 from tests.models.files import read_file
 from tests.models.specs import batch_errors, build_level, edited_specs, folder, parents_in, specs_in
@@ -95,6 +97,24 @@ def test_a_rerun_replaces_only_what_succeeds(spark, tmp_path):
     assert Manifest(spark, options.output).read(first["a"].run_id).count() == 6
 
 
+def test_tasks_that_die_after_moving_files_are_retried_without_harm(spark, tmp_path, monkeypatch):
+    options, move = BatchOptions(str(tmp_path / "out")), files.move
+    run(spark, {"a.json": spec("a", 5, ID)}, options)
+
+    def move_and_die_once(source, target):
+        move(source, target)
+        if TaskContext.get() and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / f"died in stage {TaskContext.get().stageId()}").touch()
+            raise RuntimeError("lost")
+
+    monkeypatch.setattr(files, "move", move_and_die_once)
+    outcomes = run(spark, {f"{name}.json": spec(name, 100_000, ID) for name in "ab"}, options)
+    assert len(list(tmp_path.glob("died in stage *"))) == 2
+    for outcome in outcomes.values():
+        assert [int(row["id"]) for row in stored_rows(outcome.output_path)] == list(range(1, 100_001))
+        assert outcome.rows_written == 100_000
+
+
 def test_edited_specs_are_rerun_into_the_same_runs(spark, sample_dir):
     stored = {}
     for attempt, specs in enumerate([specs_in(sample_dir), edited_specs(sample_dir)], 1):
@@ -211,7 +231,7 @@ def test_the_command_line_builds_the_example_shop(spark, tmp_path, monkeypatch,
     assert (tmp_path / "export" / "shop" / "products.json").read_text().count("\n") == 80
     customers = {row["customer_id"] for row in stored_rows(f"{tmp_path}/shop/customers.csv")}
     assert {row["customer_id"] for row in stored_rows(f"{tmp_path}/shop/orders.parquet")} <= customers
-    assert cli.main(["generate", str(examples / "users.json"), "--strict", *place], spark) == 1
+    assert cli.main(["generate", str(examples / "shop" / "orders.json"), "--strict", *place], spark) == 1
     assert cli.main(["generate", str(examples / "nothing.json"), *place], spark) == 2
     assert cli.main(["summary", *place], spark) == 0
     assert "empty_pool" in capsys.readouterr().out

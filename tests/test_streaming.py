@@ -1,11 +1,12 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablewright.plans.runs import table_of
-from tablewright.queries import equivalent_sql
+from tablewright.queries import equivalent_sql, streams
 from tablewright.queries.inputs import numbered_pools
 from tablewright.sources import schemas
 from tablewright.sources.datasets import count_stored_rows
@@ -19,7 +20,7 @@ from tablewright.streaming.run_progress import RunProgress
 from tablewright.streaming.spec_inbox import SpecInbox
 from tests.awkward import EVERY_TYPE
 from tests.models.specs import inbox_states
-from tests.support import assert_same, is_missing, rows_of, run_sql, spec, table, text_form
+from tests.support import assert_matches_sql, assert_same, columns_of, rows_of, run_sql, spec, table, text_form
 
 
 @pytest.fixture
@@ -100,17 +101,19 @@ def test_progress_follows_the_last_outcome_of_each_spec(awkward_dir, deliver):
     assert_same(deliver("run_outcomes", schemas.RUN_OUTCOMES, RunProgress), expected)
 
 
-def test_the_live_profile_equals_that_of_the_whole_table(awkward_dir, deliver):
-    rows, expected = [vars(row) for row in table(awkward_dir, "enrollments")], []
-    for name in rows[0]:
-        values = [row[name] for row in rows if not is_missing(row[name])]
+def whole_profile(data_dir):
+    count, expected = len(table(data_dir, "enrollments")), []
+    for name, values in columns_of(data_dir, "enrollments").items():
         bounds = (text_form(min(values, default=None)), text_form(max(values, default=None)))
         longest = max((len(value) for value in values if isinstance(value, str)), default=None)
         few = len(set(values)) if len(set(values)) <= 20 else None
-        expected.append((name, len(rows), len(rows) - len(values), *bounds, longest, few))
-    assert_same(
-        deliver("enrollments", schemas.ENROLLMENTS, lambda *place: LiveProfile(*place, schemas.ENROLLMENTS)), expected
-    )
+        expected.append((name, count, count - len(values), *bounds, longest, few))
+    return expected
+
+
+def test_the_live_profile_equals_that_of_the_whole_table(awkward_dir, deliver):
+    job = partial(LiveProfile, schema=schemas.ENROLLMENTS)
+    assert_same(deliver("enrollments", schemas.ENROLLMENTS, job), whole_profile(awkward_dir))
 
 
 def test_the_inbox_keeps_the_dataset_of_each_last_usable_put(spark, awkward_dir, tmp_path, deliver):
@@ -122,3 +125,21 @@ def test_the_inbox_keeps_the_dataset_of_each_last_usable_put(spark, awkward_dir,
         counted.select("spec_path", "latest_edit_id", "built_edit_id", "row_count", "state"), inbox_states(awkward_dir)
     )
     assert len(list((tmp_path / "job" / "datasets").glob("[!_]*"))) == built.count()
+
+
+@pytest.mark.parametrize(
+    ("job", "model"),
+    [
+        (streams.stream_fake_feed, None),
+        (streams.stream_run_progress, None),
+        (streams.stream_log_failure_rate, None),
+        (streams.stream_unsaved_datasets, None),
+        (streams.stream_profile, whole_profile),
+        (streams.stream_spec_inbox, inbox_states),
+    ],
+)
+def test_a_replayed_history_gives_the_result_of_its_sql_or_model(spark, sample_dir, job, model):
+    if model:
+        assert_same(job(spark, sample_dir), model(sample_dir))
+    else:
+        assert_matches_sql(job(spark, sample_dir), sample_dir, equivalent_sql(job.__name__))
