@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.lineage import pin_table
 
+_SHORT_LIST = 16
+
 
 def levels(links: DataFrame) -> DataFrame:
     """Give each `node` its `level`: 0 for a root, else one more than the greatest level of its parents.
@@ -17,7 +19,8 @@ def levels(links: DataFrame) -> DataFrame:
     parent that is not itself listed as a child.
 
     Each node holds the greatest level proven so far and the ancestors it still waits for. A finished ancestor
-    is struck off, and one that waits for a single node is replaced by that node. So a list never grows.
+    is struck off, and an unfinished one is replaced by those it waits for itself. Only a short list may grow that
+    way, so the state stays proportional to the links.
     """
     finished = F.count_if(F.size("waiting") == 0)
     measures = {"finished": finished, "nodes": F.count("*")}
@@ -33,14 +36,21 @@ def levels(links: DataFrame) -> DataFrame:
 
 
 def _shorten_waits(state: DataFrame, nodes: int) -> DataFrame:
-    parents = state.selectExpr("node AS parent", "level AS base", "size(waiting) AS open", "get(waiting, 0) AS next")
-    waits = state.selectExpr("node", "level", "inline(waiting)").join(parents, "parent", "left")
+    is_short = f"size(waiting) <= {_SHORT_LIST}"
+    parents = state.selectExpr("node AS parent", "level AS base", f"if({is_short}, waiting, NULL) AS further")
+    waits = state.selectExpr("node", "level", f"{is_short} AS may_grow", "inline(waiting)")
+    replacements = """if(array_size(further) <= 1 OR (may_grow AND further IS NOT NULL),
+        further, array(struct(parent, 0L AS hops)))"""
     # No path is longer than the number of nodes. Only a walk around a cycle is, and would overflow in the end.
-    shortened = waits.selectExpr(
-        "node",
-        f"least(greatest(level, hops + base), {nodes}) AS level",
-        "CASE open WHEN 0 THEN NULL WHEN 1 THEN next.parent ELSE parent END AS parent",
-        f"least(if(open = 1, hops + next.hops, hops), {nodes}) AS hops",
+    shortened = (
+        waits.join(parents, "parent", "left")
+        .withColumn("next", F.explode_outer(F.expr(replacements)))
+        .selectExpr(
+            "node",
+            f"least(greatest(level, hops + base), {nodes}) AS level",
+            "next.parent",
+            f"least(hops + next.hops, {nodes}) AS hops",
+        )
     )
     regrouped = shortened.groupBy("node").agg(
         F.max("level").alias("level"),

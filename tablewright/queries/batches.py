@@ -56,10 +56,10 @@ def rerun_same_run_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a batch after the first of two steps, resume it, and tell which attempt saved each spec's dataset."""
-    options = BatchOptions(work_path(spark, "output"))
-    blueprints = prepare_batch(folders_as_runs(spec_texts(spark, data_dir)), numbered_pools(spark, data_dir), options)
-    before_stop = next(save_in_steps(blueprints, replace(options, steps=2)))
-    after_restart = save_batch(blueprints, replace(options, resume=True))
+    options, pools = BatchOptions(work_path(spark, "output")), numbered_pools(spark, data_dir)
+    files = folders_as_runs(spec_texts(spark, data_dir))
+    before_stop = next(save_in_steps(prepare_batch(files, pools, options), replace(options, steps=2)))
+    after_restart = run_batch(files, pools, replace(options, resume=True))
     specs = (
         _numbered(before_stop, after_restart)
         .groupBy("spec_path")

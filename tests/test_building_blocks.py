@@ -104,3 +104,8 @@ def test_long_chains_and_cycles_take_few_steps(spark, monkeypatch):
     assert_same(graphs.descendants(chain.dropna(), spark.range(1).toDF("origin")), [(0, n, n) for n in range(2000)])
     assert_same(graphs.cycle_members(chain.fillna(999)), [(n,) for n in range(1000)])
     assert len(steps) < 80
+
+    steps.clear()
+    ladder = spark.range(300).selectExpr("id AS child", "explode(array(id - 1, id - 2)) AS parent")
+    assert_same(graphs.levels(ladder.replace([-1, -2], None)), [(n, n) for n in range(300)])
+    assert len(steps) < 30
