@@ -7,6 +7,8 @@ and nested values are JSON. No form depends on the session's time zone.
 These helpers take and return SQL text, so that they also compose with the SQL that specs contain.
 """
 
+import json
+
 from pyspark.sql import types as T
 
 FLOATS = (T.FloatType, T.DoubleType)
@@ -24,6 +26,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def type_sql(data_type: T.DataType) -> str:
+    """Spell a type. Unlike `simpleString`, this quotes the names of struct fields."""
+    if not isinstance(data_type, NESTED):
+        return data_type.simpleString()
+    return T.StructType([T.StructField("x", data_type)]).toNullable().toDDL().removeprefix("x ")
+
+
 def to_text(value: str, data_type: T.DataType) -> str:
     """Write a value in text form."""
     if isinstance(data_type, FLOATS):
@@ -46,7 +55,7 @@ def to_exact_text(value: str, data_type: T.DataType) -> str:
 def from_text(text: str, data_type: T.DataType) -> str:
     """Read a value of the given type from its text form."""
     if isinstance(data_type, NESTED):
-        return f"from_json({text}, '{data_type.simpleString()}')"
+        return f"from_json({text}, {json.dumps(type_sql(data_type), ensure_ascii=False)})"
     if isinstance(data_type, T.BinaryType):
         return f"unhex({text})"
     return f"cast({text} AS {data_type.simpleString()})"

@@ -49,7 +49,7 @@ class Blueprints:
     """A set of specs with everything that is needed to draw their rows.
 
     `specs` has a row per spec: its settings, `rules`, `row_bytes`, and `error_code` and `error_detail` if it is
-    refused. `size_bytes` estimates the size of all rows together.
+    refused. `size_bytes` estimates the size of all rows together, and `count` is the number of specs.
     """
 
     specs: DataFrame
@@ -57,6 +57,7 @@ class Blueprints:
     formulas: Formulas
     seed: Seed
     size_bytes: float
+    count: int
 
     @classmethod
     def from_files(
@@ -71,13 +72,14 @@ class Blueprints:
         specs, found = pin_measured(
             link_inputs(_gather(pack_rules(rules, seed))),
             size=F.expr(_SIZE),
+            count=F.count("*"),
             with_sql=F.expr("count_if(error_code IS NULL AND has_sql)"),
         )
         formulas = Formulas({}, {})
         if found["with_sql"]:
             formulas = Formulas.of(specs.where("error_code IS NULL AND has_sql"))
             specs = _with_verdicts(specs, formulas)
-        return cls(specs, pools, formulas, seed, found["size"] or 0.0)
+        return cls(specs, pools, formulas, seed, found["size"] or 0.0, found["count"])
 
     @property
     def usable(self) -> DataFrame:
@@ -92,8 +94,8 @@ class Blueprints:
 
     def narrowed_to(self, specs: DataFrame) -> "Blueprints":
         """Like `with_specs`, but pin the specs and measure their size anew."""
-        pinned, found = pin_measured(specs, size=F.expr(_SIZE))
-        return replace(self, specs=pinned, size_bytes=found["size"] or 0.0)
+        pinned, found = pin_measured(specs, size=F.expr(_SIZE), count=F.count("*"))
+        return replace(self, specs=pinned, size_bytes=found["size"] or 0.0, count=found["count"])
 
 
 def bound_rules(files: DataFrame, pools: Pools | None, extended: bool) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import constant, let_sql
-from tablewright.functions.text import FLOATS, INTEGERS, NESTED, TIMESTAMPS, from_text, quoted, to_text
+from tablewright.functions.text import FLOATS, INTEGERS, NESTED, TIMESTAMPS, from_text, quoted, to_text, type_sql
 
 # An expression with `arguments` sees the listed columns under this name, numbered from 1.
 ARGUMENT_PREFIX = "_arg"
 
 _QUOTED_OR_COMMENT = re.compile(r"""`(?:[^`]|``)*`|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
+# The earlier columns whose names occur in a rule's SQL. One too many, such as a word in a string, does no harm.
 _MENTIONED = let_sql(
     "words",
     r"regexp_extract_all(lower(rule.sql), r'[\p{L}\p{N}_]+', 0)",
@@ -112,6 +113,7 @@ class Formulas:
         rows = f"transform({cells_at(f'{rule}.ordinal')}, (unused, i) -> transform(sources, cells -> cells[i]))"
         inputs = let_sql("sources", f"transform({rule}.inputs, input -> {cells_at('input.ordinal')})", rows)
         branches = " ".join(f"WHEN '{key}' THEN transform(input_rows, {f.program})" for key, f in self.usable.items())
+        # The first branch never matches. It keeps the statement valid where there are no formulas.
         return let_sql("input_rows", inputs, f"CASE {rule}.signature WHEN '' THEN array('') {branches} END")
 
 
@@ -130,7 +132,7 @@ def link_inputs(specs: DataFrame) -> DataFrame:
 
 def _analyse(spark: SparkSession, sql: str, names: Sequence[str], types: Sequence[T.DataType]) -> Formula:
     cells = "_" * max(map(len, names), default=1) + "cells"
-    nulls = [f"cast(NULL AS {data_type.simpleString()}) AS {quoted(name)}" for name, data_type in zip(names, types)]
+    nulls = [f"cast(NULL AS {type_sql(data_type)}) AS {quoted(name)}" for name, data_type in zip(names, types)]
     # Parsing the text on its own first means that it cannot close the brackets that are put around it below.
     fields = spark.range(0).selectExpr(*nulls, f"NULL AS {cells}").selectExpr(sql).schema.fields
     if len(fields) != 1 or cells in fields[0].name:

@@ -24,8 +24,9 @@ from tablewright.sources.files import qualified
 
 log = logging.getLogger(__name__)
 
-# By default, progress is recorded in the manifest after about this much data.
+# By default, progress is recorded in the manifest after about this much data, or this many specs.
 _STEP_BYTES = 1 << 40
+_STEP_SPECS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def save_in_steps(blueprints: Blueprints, options: BatchOptions) -> Iterator[Dat
     if options.resume:
         specs = _without_finished(specs, manifest)
 
-    steps = options.steps or math.ceil(blueprints.size_bytes / _STEP_BYTES) or 1
+    steps = options.steps or math.ceil(max(blueprints.size_bytes / _STEP_BYTES, blueprints.count / _STEP_SPECS, 1))
     if steps > 1:
         numbered, count = number_rows(specs, ["error_code", "has_sql", "spec_id"], "turn")
         steps = max(min(steps, count), 1)

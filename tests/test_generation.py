@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tablewright.functions.draws import Seed
+from tablewright.functions.text import to_text
 from tablewright.operators.generation.blocks import expression_cells, text_rows
 from tablewright.operators.generation.blueprints import Blueprints
 from tablewright.operators.generation.lifelike import LIFELIKE_TYPES
@@ -196,6 +197,29 @@ def test_an_expression_that_cannot_be_evaluated_stops_only_its_own_spec(spark):
     assert_same(rows.groupBy("spec_path").count(), [(sql, 60_000) for sql in good])
 
 
+def test_assorted_sql_gives_what_spark_gives_directly(spark):
+    inputs = [c for c in EVERY_TYPE if c["type"] != "lookup"]
+    texts = [
+        "id + 1 BETWEEN n AND 9",
+        "nullif(n + 1, 2)",
+        "price / 3",
+        "sqrt(abs(id))",
+        "`due date` - DATE '1970-01-01'",
+        "concat('`a.b`', hour(`A.b`))",
+        "named_struct('a', id, 'it''s \"b\"', tier)",
+        "aggregate(array(1, 2), 0L, (total, x) -> total + x + id)",
+        "encode(note, 'utf-8')",
+        "CASE WHEN n > 0 THEN 10 / n END",
+    ]
+    derived = [column(f"x{i}", "expr", sql=sql) for i, sql in enumerate(texts)]
+    copies = [column(f"y{i}", "expr", sql=f"x{i}") for i in range(len(texts))]
+    direct = TypedTable.only(Blueprints.from_files(spec_files(spark, {"s.json": spec("s", 20, *inputs)}))).rows()
+    direct = direct.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(texts)))
+    expected = rows_of(direct.selectExpr(*(f"{to_text(f.name, f.dataType)} AS {f.name}" for f in direct.schema)))
+    rows = made(spark, spec("s", 20, *inputs, *derived, *copies))
+    assert [tuple(cells[len(inputs) :]) for cells in rows] == [row * 2 for row in expected]
+
+
 def test_a_very_wide_spec_with_many_expressions(spark):
     columns = [column(f"c{i}", "sequence", start=i) for i in range(3000)]
     columns += [column(f"e{i}", "expr", sql=f"c{i * 50} * 2") for i in range(60)]
