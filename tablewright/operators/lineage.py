@@ -20,6 +20,11 @@ def pin_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
     return pin(observed), observation.get
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like `pin`, but as a Parquet table, which is smaller and can be read column by column."""
+    return write_table(df, work_path(df.sparkSession, "table"))
+
+
 def pin_table(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `pin_measured`, but as a Parquet table. Use it for the state of a loop, and for what is scanned often.
 
@@ -27,7 +32,7 @@ def pin_table(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, A
     has a true size, so the next step's joins are planned well however long the loop runs.
     """
     observed, observation = observe(df, **measures)
-    return write_table(observed, work_path(df.sparkSession, "table")), observation.get
+    return store(observed), observation.get
 
 
 def observe(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
