@@ -62,4 +62,4 @@ def _propose_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _moved(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     targets = moves.select(F.col("node").alias(column), F.col("root").alias("target"))
-    return df.join(targets, column, "left").withColumn(column, F.coalesce("target", column)).drop("target")
+    return df.join(targets, column, "left").withColumn(column, F.coalesce("target", column)).select(df.columns)

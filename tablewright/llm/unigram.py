@@ -21,8 +21,6 @@ from tablewright.operators.lineage import pin_table, store
 BROADCAST_WORDS = 200_000
 
 _LONGEST_BROADCAST_WORD = 64
-# Logarithms are summed as whole multiples of this, so that a sum does not depend on the order of its terms.
-_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -73,7 +71,7 @@ def score(
     """Add `n_tokens`, the `n_known` of them that occur in training, and the text's log10 probability `base_score`.
 
     A token counted c times has the probability (c + 0.5) / (tokens + 0.5 * (distinct tokens + 1)). A null text is
-    empty. The result does not depend on `broadcast_words`.
+    empty. Rounding aside, the result does not depend on `broadcast_words`.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(model.counts, broadcast_words))
 
@@ -81,14 +79,14 @@ def score(
         words, owners = _words(texts)
         counts = frequent.value["n"].take(pc.index_in(words, frequent.value["word"])).fill_null(0).to_numpy()
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        gains = np.rint(np.log10(2 * counts + 1) / _UNIT).astype(np.int64)
+        gains = np.bincount(owners, np.log10(2 * counts + 1), len(texts)).astype(np.float64)
         rare = pa.ListArray.from_arrays(bounds_of(counts == 0)[bounds], words.filter(counts == 0))
-        fields = {"words": np.diff(bounds), "gain": np.diff(bounds_of(gains)[bounds]), "rare": rare}
+        fields = {"words": np.diff(bounds), "gain": gains, "rare": rare}
         return [pa.record_batch(fields).to_struct_array()]
 
     row = F.struct(*map(named, carried(docs, keep, ["n_tokens", "n_known", "base_score"]))).alias("row")
     source = docs.select(row, named(text).alias("text"))
-    results = "found struct<words: long, gain: long, rare: array<string>>"
+    results = "found struct<words: long, gain: double, rare: array<string>>"
     looked_up = with_results(source, [F.col("text")], look_up, results, ["row"]).select("row", "found.*")
     # Row numbers are arbitrary, but fixed once stored.
     partial = store(looked_up.withColumn("row_no", F.monotonically_increasing_id()))
@@ -96,12 +94,12 @@ def score(
         partial.select("row_no", F.explode("rare").alias("word"))
         .join(model.counts, "word")
         .groupBy("row_no")
-        .agg(F.count("*").alias("rare_known"), F.expr(f"sum(bigint(rint(log10(2 * n + 1) / {_UNIT}D))) AS rare_gain"))
+        .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(2 * n + 1)) AS rare_gain"))
     )
 
     # Every token costs what an unknown one does, less the gain of having been counted.
     unknown = math.log10(0.5 / (model.tokens + 0.5 * (model.distinct_tokens + 1)))
-    gain = F.expr("gain + coalesce(rare_gain, 0)") * _UNIT + math.log10(2 * model.texts + 1)
+    gain = F.expr("gain + coalesce(rare_gain, 0)") + math.log10(2 * model.texts + 1)
     return (
         partial.withColumn("rare", F.size("rare"))
         .join(rest, "row_no", "left")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import with_results
+from tablewright.llm.batches import per_worker, with_results
 from tablewright.llm.columns import carried, named
 from tablewright.operators.lineage import pin
 from tablewright.sources.tables import small_table
