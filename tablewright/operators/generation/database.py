@@ -4,6 +4,9 @@ Each fake row has two real ancestors. Its template gives its place in the web of
 fan-outs and hot keys. Its donor, a random row of the same kind, gives its other values together, which keeps the
 rules across columns. Names, codes, dates and amounts are then redrawn or blurred. Broken links are not copied.
 
+Where a key has several copies, as many of its references as an average key has are spread over all of them. The excess
+stays with the first copy. So ordinary keys keep their fan-out, and the hotter a key is, the better it keeps its share.
+
 The result is test data that resembles the source closely. It is no guarantee of anonymity.
 """
 
@@ -11,11 +14,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import finite
+from tablewright.functions.columns import finite, first_match
 from tablewright.functions.draws import Draws, Seed
 from tablewright.functions.generators import fill_pattern, pattern_pieces
 from tablewright.operators.generation.sampling import WeightedLists, weighted_pools
@@ -26,12 +30,11 @@ from tablewright.operators.ordering import number_rows
 from tablewright.operators.profiling.dictionary import pattern_of
 from tablewright.operators.spans import expand_rows
 
-# A key with at least this share of a table's rows keeps its share at a larger scale, instead of being multiplied.
-HOT_SHARE = 0.05
 MOST_DAYS_SHIFTED = 30
 MOST_BLUR = 0.05
 
 _ROW_BYTES = 200
+_MOST_PLACES = 12
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class TableLayout:
         owner: A column and the table it refers to. Each fake owner gets as many rows as its template has.
         references: Other columns that refer to a table. That table must not have an owner.
         shifted: Dates and timestamps, which all move by the same random number of days.
-        blurred: Numbers, which change by a few percent but stay within the source's range.
+        blurred: Numbers, which change by a few percent but keep the source's range and decimal places.
         masked: Codes, whose digits and capitals are redrawn.
         pooled: Columns drawn by weight from `pool.column`. New names make helpers for `derived`.
         derived: SQL over the fake row, evaluated last.
@@ -83,9 +86,8 @@ def imitate_tables(
         table = tables[layout.name]
         real, count = _number(table, layout, seed)
         templates = _with_copies(real, layout, ratio, images)
-        is_hot = F.col(layout.key).isin(_hot_keys(tables, layouts, layout.name) if scale > 1 else [])
-        image = F.struct("_first", "_copies", F.when(is_hot, 1).otherwise(F.col("_copies")).alias("_targets"))
-        images[layout.name] = templates.select(F.col(layout.key).alias("key"), image.alias("image"))
+        keys = _with_excess(templates.selectExpr(f"{layout.key} AS key", "_first", "_copies"), tables, layouts, layout)
+        images[layout.name] = keys.select("key", F.struct("_first", "_copies", "_excess").alias("image"))
         rows = _linked_rows(templates, layout, images, seed, count * scale * _ROW_BYTES)
         fakes[layout.name] = _disguised(_with_donors(rows, real, layout, seed), table, layout, lists, seed)
     return fakes
@@ -133,7 +135,9 @@ def _linked_rows(
     drawer = F.coalesce(*reversed(keys.values()))
     for column, target in layout.links.items():
         image = F.col(f"_to_{column}")
-        copy = F.when(image["_copies"] > 0, seed.draws(target, "copy", drawer).below(image["_targets"])).otherwise(-1)
+        draws = seed.draws(target, "copy", drawer)
+        stays = draws.below(1 << 30, "excess") < image["_excess"] * (1 << 30)
+        copy = F.when(image["_copies"] == 0, -1).when(stays, 0).otherwise(draws.below(image["_copies"]))
         keys[column] = image["_first"] + copy + 1
     return rows.select("_group", *(value.alias(name) for name, value in keys.items()))
 
@@ -160,9 +164,9 @@ def _disguised(
         pieces = F.regexp_extract_all(pattern_of(F.col(name)), F.lit(pattern_pieces(seed)), 0)
         changes[name] = fill_pattern(pieces, draws(name))
     if layout.blurred:
-        ranges = table.select(*(F.array(F.min(finite(name)), F.max(finite(name))) for name in layout.blurred)).first()
-        for name, (least, greatest) in zip(layout.blurred, ranges):
-            blurred = F.round(finite(name) * (1 + MOST_BLUR * (draws(name).below(2001) / 1000 - 1)), 4)
+        ranges = table.select(*(_range_and_places(finite(name)) for name in layout.blurred)).first()
+        for name, (least, greatest, places) in zip(layout.blurred, ranges):
+            blurred = F.round(finite(name) * (1 + MOST_BLUR * (draws(name).below(2001) / 1000 - 1)), places or 0)
             changes[name] = F.when(blurred.isNotNull(), F.least(F.greatest(blurred, F.lit(least)), F.lit(greatest)))
     rows = rows.withColumns(changes)
     for name, list_name in layout.pooled.items():
@@ -172,12 +176,24 @@ def _disguised(
     return rows.select(*(F.col(column.name).cast(column.dataType.simpleString()) for column in table.schema))
 
 
-def _hot_keys(tables: Mapping[str, DataFrame], layouts: Sequence[TableLayout], target: str) -> list[int]:
-    """List the hot keys of a table. Each column that refers to it can have at most 1 / `HOT_SHARE` of them."""
-    keys = []
-    for layout in layouts:
-        table = tables[layout.name]
-        for column in (column for column, name in layout.references.items() if name == target):
-            counts = table.groupBy(column).count().dropna()
-            keys += [key for key, _ in counts.where(F.col("count") >= HOT_SHARE * table.count()).collect()]
-    return keys
+def _range_and_places(value: Column) -> Column:
+    """Aggregate a number's least and greatest value, and the decimal places that all its values get by with."""
+    needed = first_match((F.round(value, places).eqNullSafe(value), places) for places in range(_MOST_PLACES))
+    return F.struct(F.min(value), F.max(value), F.max(needed.otherwise(_MOST_PLACES)))
+
+
+def _with_excess(
+    keys: DataFrame, tables: Mapping[str, DataFrame], layouts: Sequence[TableLayout], target: TableLayout
+) -> DataFrame:
+    """Add `_excess`: the share of the references to each `key` by which it is above the mean of the keys in use."""
+    references = [
+        tables[layout.name].select(F.col(column).alias("key"))
+        for layout in layouts
+        for column, name in layout.references.items()
+        if name == target.name
+    ]
+    if not references:
+        return keys.withColumn("_excess", F.lit(0.0))
+    uses, found = pin_measured(reduce(DataFrame.union, references).dropna().groupBy("key").count(), mean=F.avg("count"))
+    excess = F.greatest(1 - F.lit(found["mean"] or 0.0) / F.col("count"), F.lit(0.0))
+    return keys.join(uses, "key", "left").withColumn("_excess", excess)

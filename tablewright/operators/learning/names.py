@@ -22,17 +22,18 @@ from tablewright.operators.ordering import number_rows
 # A chain with up to this many distinct moves is sent to every executor. A larger one is walked by joins.
 BROADCAST_MOVES = 500_000
 
-# With fewer names than this, two letters of context would mostly spell the real names again.
-_NAMES_FOR_TWO_LETTERS = 5000
+# Both walks advance a name's key by these shifts (Marsaglia's xorshift64), and so spell the same names.
+_SHIFTS = (13, -7, 17)
 _CANDIDATES_PER_ROW = 2
 _SPARE_CANDIDATES = 2000
 _ROW_BYTES = 64
 
 
-def invent_names(table: DataFrame, column: str, rows: int, seed: Seed) -> DataFrame:
+def invent_names(table: DataFrame, column: str, rows: int, seed: Seed, context: int = 1) -> DataFrame:
     """Make `rows` rows of `row_no` and `invented_name`. No name is a real one; names may repeat.
 
-    If the real names are too few to be recombined into anything new, `invented_name` is null.
+    Each letter depends on the `context` letters before it. Two give more lifelike names, but need some thousand real
+    ones. If the real names are too few to be recombined into anything new, `invented_name` is null.
     """
     spark = table.sparkSession
     distinct = table.select(F.col(column).alias("name")).where("name != ''").distinct()
@@ -43,7 +44,7 @@ def invent_names(table: DataFrame, column: str, rows: int, seed: Seed) -> DataFr
         return nothing_new
     name_bytes = found["text_bytes"] // found["names"] + _ROW_BYTES
 
-    moves = _moves(real, context=2 if found["names"] >= _NAMES_FOR_TWO_LETTERS else 1)
+    moves = _moves(real, context)
     counted, chain = pin_measured(moves.groupBy(moves.columns).count(), moves=F.count("*"))
     trials = numbered_rows(spark, rows * _CANDIDATES_PER_ROW + _SPARE_CANDIDATES, "trial")
     keyed = trials.withColumn("key", seed.draws("names", column, F.col("trial")).below(1 << 52))
@@ -70,7 +71,7 @@ def _moves(real: DataFrame, context: int) -> DataFrame:
 
 def _walk_in_tasks(keyed: DataFrame, counted: DataFrame) -> DataFrame:
     """Spell a `name` for each `trial`, with all walks of a batch in step."""
-    moves = counted.toArrow().to_pandas().sort_values(["state", "letter", "next"])
+    moves = counted.orderBy("state", "letter", "next").toArrow().to_pandas()
     sources, states = pd.factorize(moves["state"])
     totals = np.bincount(sources, moves["count"]).astype(np.int64)
     chain = keyed.sparkSession.sparkContext.broadcast(
@@ -91,7 +92,8 @@ def _walk_in_tasks(keyed: DataFrame, counted: DataFrame) -> DataFrame:
             names = np.full(len(keys), "", dtype=object)
             walking, current = np.arange(len(keys)), np.full(len(keys), start)
             while len(walking):
-                keys = pd.util.hash_array(keys + np.uint64(1))
+                for shift in _SHIFTS:
+                    keys ^= keys << np.uint64(shift) if shift > 0 else keys >> np.uint64(-shift)
                 ticket = first_ticket[current] + (keys >> np.uint64(1)).astype(np.int64) % tickets[current]
                 move = np.searchsorted(ticket_ends, ticket, side="right")
                 names[walking] += letters[move]
@@ -110,7 +112,10 @@ def _walk_by_joins(keyed: DataFrame, moves: DataFrame) -> DataFrame:
     start = ranges.where("next = '^'").first()
     walks, finished = keyed.selectExpr("*", "'' AS name", f"{start.first} AS first", f"{start.n} AS n"), []
     while True:
-        picks = walks.selectExpr("trial", "xxhash64(key) AS key", "name", "first + pmod(key, n) AS pick")
+        for shift in _SHIFTS:
+            shifted = F.shiftleft("key", shift) if shift > 0 else F.shiftrightunsigned("key", -shift)
+            walks = walks.withColumn("key", F.col("key").bitwiseXOR(shifted))
+        picks = walks.selectExpr("trial", "key", "name", "first + shiftrightunsigned(key, 1) % n AS pick")
         longer = picks.join(chain, "pick").selectExpr("trial", "key", "name || letter AS name", "first", "n")
         stepped, found = pin_table(longer, unfinished=F.count("n"))
         finished.append(stepped.where("n IS NULL").select("trial", "name"))

@@ -115,6 +115,16 @@ def test_names_are_repeatable_and_never_real(spark, request, monkeypatch, broadc
     assert_same(invent("xb ", "ab😀"), first)
 
 
+@pytest.mark.parametrize("context", [1, 2])
+def test_one_seed_gives_the_same_names_by_either_walk(spark, monkeypatch, context):
+    real = [(a + b + c,) for a, b, c in zip("BbÉM" * 9, ["an", "on", "ar", "😀n", "n"] * 7, ["a", "e", "ｚ"] * 12)]
+    people = small_table(spark, real, "n string")
+    in_tasks = rows_of(invent_names(people, "n", 100, Seed(), context))
+    monkeypatch.setattr("tablewright.operators.learning.names.BROADCAST_MOVES", 0)
+    assert_same(invent_names(people, "n", 100, Seed(), context), in_tasks)
+    assert len({name for _, name in in_tasks}) > 10
+
+
 def test_the_detector_tells_fake_rows_from_real_ones(spark, data_dir):
     scored = learning.learn_twin_detector(spark, data_dir)
     source = read_table(spark, data_dir, "enrollments").select(*ENROLLMENT_MEASURES)
