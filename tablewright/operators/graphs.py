@@ -4,10 +4,12 @@ Every step is a join and an aggregation. Steps take shortcuts over what earlier
 length n needs about log n of them.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.lineage import pin_table
+from tablewright.operators.lineage import pin_table, store
 
 _SHORT_LIST = 16
 
@@ -116,27 +118,50 @@ def _least_above_and_below(links: DataFrame) -> DataFrame:
 
 
 def descendants(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Pair each `origin` with itself and with every `node` below it, at the least `distance` in links.
+    """Pair each `origin` with itself and with every `node` below it, at the least `distance` in links."""
+    return _walk_down(links, origins.selectExpr("origin", "origin AS node"))
+
+
+def reachable(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """List once each `node` that is among the given ones or below any of them."""
+    return _walk_down(links, nodes.selectExpr("if(false, node, NULL) AS origin", "node")).select("node")
+
+
+def _walk_down(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Extend pairs of `origin` and `node` downwards until none is new or shorter.
 
-    Next to the pairs found so far, the state holds the strides: walks of exactly 1, then 2, then 4 links.
-    Extending everything by one stride doubles both the reach of the pairs and the length of the strides.
+    Each step follows all links from the pairs that the last one found. Links to nodes with a single parent also serve
+    as strides, whose length doubles for as long as they find something, and then starts again at one. A node has at
+    most one stride, so the state is never larger than the links and the answer together.
     """
-    pairs = origins.selectExpr("false AS is_stride", "origin", "origin AS node", "0L AS distance")
-    strides = links.selectExpr("true AS is_stride", "parent AS origin", "child AS node", "1L AS distance")
-    walks, pairs_before = pairs.unionByName(strides), 0
+    links = store(links.selectExpr("parent AS origin", "child AS node", "1L AS distance").distinct())
+    only_parents = links.groupBy("node").agg(F.min("origin").alias("origin"), F.count("*").alias("distance"))
+    first_strides = only_parents.where("distance = 1").select(links.columns)
+
+    def extended(walks: DataFrame, further: DataFrame) -> DataFrame:
+        joined = walks.join(further.toDF("node", "reached", "length"), "node")
+        return joined.selectExpr("origin", "reached AS node", "distance + length AS distance")
+
+    # Of equally short ways to a pair, the one listed first counts.
+    ways = {"link": starts.withColumn("distance", F.lit(0).cast("long")), "next stride": first_strides}
     while True:
-        shortest = walks.groupBy("is_stride", "origin", "node").agg(F.min("distance").alias("distance"))
+        marked = (
+            walks.selectExpr("origin", "node", f"struct(distance, {order} AS order, '{way}' AS way) AS best")
+            for order, (way, walks) in enumerate(ways.items())
+        )
+        merged = reduce(DataFrame.union, marked).groupBy(F.col("best.way") == "next stride", "origin", "node")
         state, found = pin_table(
-            shortest.where("NOT is_stride OR origin != node"),
-            pairs=F.count_if(~F.col("is_stride")),
-            strides=F.count_if("is_stride"),
+            merged.agg(F.min("best").alias("best")).select("origin", "node", "best.distance", "best.way"),
+            fresh=F.expr("count_if(way IN ('stride', 'link'))"),
+            by_stride=F.expr("count_if(way = 'stride')"),
         )
-        pairs = state.where("NOT is_stride")
-        if found["pairs"] == pairs_before or not found["strides"]:
+        pairs = state.where("way != 'next stride'")
+        if not found["fresh"]:
             return pairs.selectExpr("origin", "node", "int(distance) AS distance")
-        pairs_before = found["pairs"]
-        strides = state.where("is_stride").selectExpr("origin AS node", "node AS reached", "distance AS length")
-        extended = state.join(strides, "node")
-        walks = pairs.unionByName(
-            extended.selectExpr("is_stride", "origin", "reached AS node", "distance + length AS distance")
-        )
+        strides = state.where("way = 'next stride'").drop("way")
+        ways = {
+            "known": pairs,
+            "stride": extended(pairs, strides),
+            "link": extended(pairs.where("way != 'known'"), links),
+            "next stride": extended(strides, strides) if found["by_stride"] else first_strides,
+        }

@@ -109,3 +109,12 @@ def test_long_chains_and_cycles_take_few_steps(spark, monkeypatch):
     ladder = spark.range(300).selectExpr("id AS child", "explode(array(id - 1, id - 2)) AS parent")
     assert_same(graphs.levels(ladder.replace([-1, -2], None)), [(n, n) for n in range(300)])
     assert len(steps) < 30
+
+
+def test_the_state_of_a_walk_past_a_hub_stays_near_the_links_and_the_answer(spark, monkeypatch):
+    sizes, pin_table = [], graphs.pin_table
+    monkeypatch.setattr(graphs, "pin_table", lambda df, **measures: sizes.append(df.count()) or pin_table(df, **measures))
+    links = spark.range(1, 1001).selectExpr("stack(2, 0L, -id, id, 0L) AS (child, parent)")
+    assert rows_of(graphs.descendants(links, spark.range(7, 8).toDF("origin"))) == [(7, 7, 0)]
+    assert graphs.reachable(links, spark.range(-1000, 0).toDF("node")).count() == 2001
+    assert max(sizes) <= 3001
