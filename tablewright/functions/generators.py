@@ -86,10 +86,15 @@ def after_epoch(seconds: Column) -> Column:
 
 
 def choice(rule: Rule, draws: Draws) -> Column:
-    """Draw a ticket, and take the first value whose highest ticket is not below it."""
-    ticket = draws.below(rule["span"])
-    position = F.array_position(F.sort_array(F.array_append(rule["top_tickets"], ticket)), ticket)
-    return F.element_at(rule["values"], position.cast("int"))
+    """Draw a ticket, and find by binary search the first value whose highest ticket is not below it."""
+
+    def values_before(ticket: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(rule["top_tickets"], passed + stride - 1) < ticket, passed + stride).otherwise(passed)
+
+        return F.aggregate(rule["strides"], F.lit(0), advance)
+
+    return F.get(rule["values"], let(draws.below(rule["span"]), values_before))
 
 
 def pattern_pieces(seed: Seed) -> str:

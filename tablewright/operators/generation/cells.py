@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import generators
@@ -10,12 +10,19 @@ from tablewright.functions.columns import first_match
 from tablewright.functions.draws import Draws, Seed
 from tablewright.operators.generation.pools import Pools
 from tablewright.operators.lineage import pin_measured
-from tablewright.operators.spans import expand_rows
+from tablewright.operators.spans import expand_rows, split_into_ranges
 from tablewright.operators.specs.parsing import RULE_FIELDS
+from tablewright.session import tasks_for
 
 # Up to this many values, the remainder of one hash is uniform for all practical purposes.
 _NARROW_SPAN = 1 << 40
 
+# The powers of two below the number of a choice's values, from the greatest down.
+_STRIDES = "transform(sequence(length(bin(greatest(size(weights) - 1, 0))) - 1, 0), bit -> shiftleft(1, bit))"
+
+_RANGE_BYTES = 128 << 10
+_SHORT_FIELDS = ("column_name", "column_type", "parent_path", "generator", "null_pct", "first", "span", "stream")
+
 # What generators read besides the rule itself. A uniform draw is one of `span` numbers from `first`; a choice draws
 # one of `span` tickets, and `top_tickets` holds the highest ticket of each value.
 _DRAWING_FIELDS = {
@@ -28,9 +35,11 @@ _DRAWING_FIELDS = {
     "first": "try_cast(low AS bigint)",
     "span": """if(column_type = 'choice', aggregate(weights, 0L, (total, weight) -> try_add(total, weight)),
         try_add(try_cast(try_subtract(high, low) AS bigint), 1))""",
-    "top_tickets": """aggregate(weights, array(-1L),
-        (tops, weight) -> array_append(tops, try_add(element_at(tops, -1), weight)),
-        tops -> slice(tops, 2, size(tops)))""",
+    "strides": _STRIDES,
+    # Adding to each sum the one that lies a stride before it, for every stride, gives the running sums.
+    "top_tickets": f"""aggregate({_STRIDES}, weights,
+        (sums, stride) -> transform(sums, (sum, i) -> if(i < stride, sum, try_add(sum, sums[i - stride]))),
+        sums -> transform(sums, sum -> sum - 1))""",
     "unit": "try_cast(pow(10, scale) AS bigint)",
     "width": """12 + CASE column_type
         WHEN 'uuid' THEN 36D
@@ -56,9 +65,8 @@ def pack_rules(rules: DataFrame, seed: Seed) -> DataFrame:
 
 def cell_positions(packed: DataFrame) -> DataFrame:
     """Give a row with `spec_path`, `rule` and `row_no` for every cell of the given packed rules."""
-    size = F.expr("sum(num_rows * rule.width)")
-    columns, found = pin_measured(packed.select("spec_path", "num_rows", "rule"), size=size)
-    return expand_rows(columns, ["spec_path", "rule.ordinal"], "num_rows", "row_no", found["size"] or 0)
+    columns, size_bytes = _measured(packed)
+    return expand_rows(columns, ["spec_path", "rule.ordinal"], "num_rows", "row_no", size_bytes)
 
 
 def cell_draws(seed: Seed) -> Draws:
@@ -66,18 +74,37 @@ def cell_draws(seed: Seed) -> Draws:
     return Draws(seed, F.col("rule.stream"), F.col("row_no"))
 
 
-def draw_cells(positions: DataFrame, seed: Seed, kinds: Iterable[str], pools: Pools | None = None) -> DataFrame:
-    """Add `full_cell`, the drawn value in text form, and `cell`, which is null as often as `null_pct` says.
+def draw_cells(packed: DataFrame, seed: Seed, kinds: Iterable[str], pools: Pools | None = None) -> DataFrame:
+    """Like `cell_positions`, with `full_cell`, the drawn value in text form, and `cell`, which is null by `null_pct`.
 
-    `kinds` names the generators that can occur, which keeps the plan small. Lookups need `pools`.
+    `kinds` names the generators that can occur, which keeps the plan small. Lookups need `pools`. Values are drawn a
+    range of rows at a time, and a rule's lists are left behind then, so that they are not copied for every cell.
     """
     rule, draws = F.col("rule"), cell_draws(seed)
-    cases = [(rule["generator"] == kind, generators.GENERATORS[kind](rule, draws).cast("string")) for kind in kinds]
+
+    def value(row_no: Column) -> Column:
+        own = Draws(seed, rule["stream"], row_no)
+        cases = [(rule["generator"] == kind, generators.GENERATORS[kind](rule, own).cast("string")) for kind in kinds]
+        return first_match(cases) if cases else F.lit(None).cast("string")
+
+    columns, size_bytes = _measured(packed.where("num_rows > 0"))
+    range_rows, tasks = F.ceil(_RANGE_BYTES / rule["width"]), tasks_for(packed.sparkSession, size_bytes)
+    ranges = split_into_ranges(columns, ["spec_path", "rule.ordinal"], "num_rows", range_rows, tasks)
+    values = F.transform(F.sequence("first_row", "last_row"), value).alias("drawn")
+    cells = (
+        ranges.select("spec_path", "first_row", values, *(rule[name].alias(name) for name in _SHORT_FIELDS))
+        .selectExpr("*", "posexplode_outer(drawn) AS (place, full_cell)")
+        .select("spec_path", F.struct(*_SHORT_FIELDS).alias("rule"), F.expr("first_row + place AS row_no"), "full_cell")
+    )
     if pools:
-        is_lookup = rule["generator"] == "lookup"
         # Other cells get scattered numbers that match nothing. As nulls they would all meet in one task.
-        entry_no = F.when(is_lookup, generators.uniform(rule, draws)).otherwise(-1 - draws.below(1 << 30))
-        positions = pools.fetch(positions.withColumn("entry_no", entry_no))
-        cases.append((is_lookup, F.col("entry")))
-    drawn = positions.withColumn("full_cell", first_match(cases)).drop("entry")
-    return drawn.withColumn("cell", F.when(generators.is_filled(rule, draws), F.col("full_cell")))
+        drawn = F.when(rule["generator"] == "lookup", generators.uniform(rule, draws))
+        cells = pools.fetch(cells.withColumn("entry_no", drawn.otherwise(-1 - draws.below(1 << 30))))
+        cells = cells.withColumn("full_cell", F.coalesce("entry", "full_cell")).drop("entry")
+    return cells.withColumn("cell", F.when(generators.is_filled(rule, draws), F.col("full_cell")))
+
+
+def _measured(packed: DataFrame) -> tuple[DataFrame, float]:
+    size = F.expr("sum(num_rows * rule.width)")
+    columns, found = pin_measured(packed.select("spec_path", "num_rows", "rule"), size=size)
+    return columns, found["size"] or 0

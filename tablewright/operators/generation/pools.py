@@ -41,6 +41,7 @@ class Pools:
             F.min("entry_no").alias("first_entry"),
             F.max("entry_no").alias("last_entry"),
             F.sum(F.octet_length("entry")).alias("text_bytes"),
+            F.bit_xor(F.xxhash64("entry_type", "entry")).alias("digest"),
         )
         lists, found = pin_measured(ranges, text_bytes=F.sum("text_bytes"))
         size_bytes = (found["text_bytes"] or 0) + count * _ROW_OVERHEAD
@@ -69,10 +70,11 @@ class Pools:
             "high": f"if({served}, last_entry, high)",
             "data_type": f"if({served}, coalesce(data_type, entry_type), data_type)",
             "entry_bytes": f"if({served}, text_bytes / (last_entry - first_entry + 1), entry_bytes)",
+            "entries_digest": f"if({served}, digest, entries_digest)",
         }
         joined = rules.join(self.lists, POOL_KEYS, "left")
         bound = joined.withColumns({name: F.expr(value) for name, value in changes.items()})
-        return bound.drop("entry_type", "first_entry", "last_entry", "text_bytes")
+        return bound.drop("entry_type", "first_entry", "last_entry", "text_bytes", "digest")
 
     def fetch(self, picks: DataFrame) -> DataFrame:
         """Replace the `entry_no` of each row by its `entry`."""

@@ -7,7 +7,7 @@ from tablewright.functions.draws import Seed
 from tablewright.operators import graphs
 from tablewright.operators.generation.blocks import draw_blocks, failing_specs, without_hidden
 from tablewright.operators.generation.blueprints import Blueprints, refuse
-from tablewright.operators.generation.cells import cell_positions, draw_cells
+from tablewright.operators.generation.cells import draw_cells
 from tablewright.operators.generation.pools import Pools
 from tablewright.operators.lineage import pin, pin_measured, pin_table
 from tablewright.operators.specs.dependencies import with_parents
@@ -34,7 +34,7 @@ def related_blueprints(rules: DataFrame, pools: Pools | None, seed: Seed) -> Blu
 def parent_key_cells(blueprints: Blueprints) -> DataFrame:
     """Give the cells of all lookups on parents in the usable specs."""
     lookups = blueprints.usable.withColumn("rule", F.expr("explode(filter(rules, r -> r.parent_path IS NOT NULL))"))
-    cells = draw_cells(cell_positions(lookups), blueprints.seed, ["sequence_member"], blueprints.pools)
+    cells = draw_cells(lookups, blueprints.seed, ["sequence_member"], blueprints.pools)
     return cells.select("spec_path", "rule.column_name", "row_no", "rule.parent_path", "cell")
 
 
@@ -45,6 +45,7 @@ def _bind_sequences(rules: DataFrame) -> DataFrame:
     changes = {name: f"coalesce(parent_keys.{name}, {name})" for name in ("low", "high", "step", "data_type")}
     changes["column_type"] = "if(parent_keys IS NULL, column_type, 'sequence_member')"
     changes["problem"] = "if(parent_keys IS NULL, problem, NULL)"
+    changes["entries_digest"] = "if(parent_keys IS NULL, entries_digest, xxhash64(parent_keys))"
     changes["pool"] = "coalesce(parent_path, pool)"
     bound = with_parents(rules, parent_keys=keys).withColumns({name: F.expr(sql) for name, sql in changes.items()})
     return bound.drop("parent_keys")

@@ -27,11 +27,12 @@ COLUMN_TYPES = {
 }
 
 # `low` and `high` are whole numbers: steps of 10^-scale, days, seconds, word counts or a sequence's start. `values`
-# holds a choice's values, a vocabulary, or a decimal's bounds as written. The last two are set when a lookup is bound.
+# holds a choice's values, a vocabulary, or a decimal's bounds as written. The last three are set when a lookup
+# is bound.
 RULE_FIELDS = (
     "ordinal", "column_name", "column_type", "problem", "data_type", "null_pct", "low", "high", "step", "scale",
     "values", "weights", "format", "pool", "pool_column", "sql", "arguments", "hidden",
-    "lifelike_type", "entry_bytes", "parent_path",
+    "lifelike_type", "entry_bytes", "entries_digest", "parent_path",
 )
 
 _SPEC_KEYS = ("name", "num_rows", "file_format", "line_ending", "columns")
@@ -140,6 +141,7 @@ def _parameters(extended: bool) -> dict[str, str]:
         "hidden": f"{js.as_boolean('given.hidden')} IS TRUE" if extended else "false",
         "lifelike_type": js.as_string("given.lifelike_type") if extended else "string(NULL)",
         "entry_bytes": "0D",
+        "entries_digest": "bigint(NULL)",
         "parent_path": "string(NULL)",
     }
 

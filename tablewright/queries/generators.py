@@ -17,6 +17,7 @@ from tablewright.operators.generation.blueprints import Blueprints, bound_rules
 from tablewright.operators.generation.cells import cell_draws, cell_positions, draw_cells, pack_rules
 from tablewright.operators.generation.lifelike import asking_for_more_types
 from tablewright.operators.generation.pools import Pools
+from tablewright.operators.generation.related import related_blueprints
 from tablewright.operators.generation.sampling import draw_parent_keys, draw_weighted_entries, weighted_pools
 from tablewright.operators.specs.parsing import sound_rules
 from tablewright.queries.inputs import checked_rules, numbered_pools, spec_texts
@@ -61,8 +62,8 @@ def gen_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gen_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make categories and booleans by weight."""
-    cells = _positions(spark, data_dir, "column_type = 'choice'")
-    return cells.select(*_CELL_KEYS, F.col("rule.span").alias("total_weight"), _cell(generators.choice))
+    cells = draw_cells(_rules(spark, data_dir, "column_type = 'choice'"), DEFAULT_SEED, ["choice"])
+    return cells.selectExpr(*_CELL_KEYS, "rule.span AS total_weight", "full_cell AS cell")
 
 
 def gen_string_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +86,14 @@ def gen_string_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def gen_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the cells of all three kinds of drawn text together: codes, identifiers and filler."""
     kinds = ("pattern", "uuid", "words")
-    cells = draw_cells(_positions(spark, data_dir, f"column_type IN {kinds}"), DEFAULT_SEED, kinds)
+    cells = draw_cells(_rules(spark, data_dir, f"column_type IN {kinds}"), DEFAULT_SEED, kinds)
     return cells.selectExpr(*_CELL_KEYS, "rule.column_type", "full_cell AS cell")
 
 
 def gen_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill columns with entries of the value pools, each distinct entry being equally likely."""
     pools = numbered_pools(spark, data_dir)
-    cells = draw_cells(_positions(spark, data_dir, "column_type = 'lookup'", pools), DEFAULT_SEED, (), pools)
+    cells = draw_cells(_rules(spark, data_dir, "column_type = 'lookup'", pools), DEFAULT_SEED, (), pools)
     return cells.selectExpr(*_CELL_KEYS, "rule.span AS pool_size", "full_cell AS cell")
 
 
@@ -105,8 +106,8 @@ def gen_expr(spark: SparkSession, data_dir: str) -> DataFrame:
 def gen_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cells of drawn columns before and after their share of nulls is blanked."""
     pools = numbered_pools(spark, data_dir)
-    positions = _positions(spark, data_dir, "null_pct > 0 AND column_type != 'expr'", pools)
-    cells = draw_cells(positions, DEFAULT_SEED, generators.GENERATORS, pools)
+    rules = _rules(spark, data_dir, "null_pct > 0 AND column_type != 'expr'", pools)
+    cells = draw_cells(rules, DEFAULT_SEED, generators.GENERATORS, pools)
     return cells.select(*_CELL_KEYS, "rule.null_pct", "full_cell", "cell")
 
 
@@ -116,6 +117,12 @@ def gen_realistic_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_cells(Blueprints.from_files(files, numbered_pools(spark, data_dir), extended=True))
 
 
+def gen_lifelike_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the whole tree of lifelike specs, lookups on other datasets included, with a row for each cell."""
+    files, pools = spec_texts(spark, data_dir, "lifelike_specs"), numbered_pools(spark, data_dir)
+    return text_cells(related_blueprints(bound_rules(files, pools, extended=True), pools, DEFAULT_SEED))
+
+
 def gen_lookup_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make as many rows as there are enrollments, each with the keys of a uniformly drawn person."""
     people = read_table(spark, data_dir, "people").select("person_id", "org_id")
@@ -148,9 +155,13 @@ def gen_hierarchy_twin(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.forest_like(shapes.depths(read_table(spark, data_dir, "orgs"), "org_id", "parent_id"), DEFAULT_SEED)
 
 
-def _positions(spark: SparkSession, data_dir: str, condition: str, pools: Pools | None = None) -> DataFrame:
+def _rules(spark: SparkSession, data_dir: str, condition: str, pools: Pools | None = None) -> DataFrame:
     rules = bound_rules(spec_texts(spark, data_dir), pools, False) if pools else checked_rules(spark, data_dir)
-    return cell_positions(pack_rules(sound_rules(rules).where(condition), DEFAULT_SEED))
+    return pack_rules(sound_rules(rules).where(condition), DEFAULT_SEED)
+
+
+def _positions(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
+    return cell_positions(_rules(spark, data_dir, condition))
 
 
 def _cell(generate: generators.Generator) -> Column:

@@ -24,8 +24,8 @@ def roster(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, ROSTER_TABLES)
 
 
-def spec_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "spec_files").select("spec_path", "body"))
+def spec_texts(spark: SparkSession, data_dir: str, tree: str = "spec_files") -> DataFrame:
+    return spread(read_table(spark, data_dir, tree).select("spec_path", "body"))
 
 
 def numbered_pools(spark: SparkSession, data_dir: str) -> Pools:
