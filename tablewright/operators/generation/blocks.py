@@ -26,6 +26,10 @@ def draw_blocks(blueprints: Blueprints) -> DataFrame:
 
     `failure` is null unless an expression raised an error in the block. A spec without rows has one empty block.
     """
+    return blueprints.in_bounded_plans(_draw_in_one_plan)
+
+
+def _draw_in_one_plan(blueprints: Blueprints) -> DataFrame:
     tasks = tasks_for(blueprints.specs.sparkSession, blueprints.size_bytes)
     blocks = split_into_ranges(blueprints.usable, ["spec_id"], "num_rows", _block_rows(blueprints), tasks)
     if blueprints.pools:
@@ -65,7 +69,12 @@ def failing_specs(blueprints: Blueprints) -> DataFrame:
 
 def text_rows(blueprints: Blueprints) -> DataFrame:
     """Give `spec_path`, `row_no` and `cells` for each row of each spec that can be made in full."""
-    blocks = without_hidden(_complete_blocks(blueprints)).withColumn("rows", F.expr(for_each_row("columns", "{}")))
+    return rows_in(without_hidden(_complete_blocks(blueprints)))
+
+
+def rows_in(blocks: DataFrame) -> DataFrame:
+    """Turn blocks into rows of `spec_path`, `row_no` and `cells`."""
+    blocks = blocks.withColumn("rows", F.expr(for_each_row("columns", "{}")))
     rows = blocks.selectExpr("spec_path", "first_row", "posexplode_outer(rows) AS (place, cells)")
     return rows.dropna(subset="place").selectExpr("spec_path", "first_row + place AS row_no", "cells")
 
@@ -81,7 +90,11 @@ def text_cells(blueprints: Blueprints) -> DataFrame:
 
 def expression_cells(blueprints: Blueprints) -> DataFrame:
     """Show each expression's value, before its own nulls are drawn, next to the cells that precede it."""
-    blocks = _complete_blocks(blueprints.where("has_sql"))
+    return _without_late_failures(blueprints.where("has_sql")).in_bounded_plans(_expression_cells_in_one_plan)
+
+
+def _expression_cells_in_one_plan(blueprints: Blueprints) -> DataFrame:
+    blocks = _draw_in_one_plan(blueprints).where("failure IS NULL")
     per_rule = blocks.selectExpr(
         "spec_path", "first_row", "columns", "explode(filter(rules, rule -> rule.sql IS NOT NULL)) AS rule"
     )
@@ -93,11 +106,16 @@ def expression_cells(blueprints: Blueprints) -> DataFrame:
 
 
 def _complete_blocks(blueprints: Blueprints) -> DataFrame:
-    """Draw the blocks of the specs in which no row fails. Only a spec of several blocks needs a trial first."""
-    if blueprints.formulas.usable:
-        failing = failing_specs(blueprints.where(F.col("num_rows") > _block_rows(blueprints)))
-        blueprints = blueprints.with_specs(blueprints.specs.join(failing, "spec_id", "left_anti"))
-    return draw_blocks(blueprints).where("failure IS NULL")
+    """Draw the blocks of the specs in which no row fails."""
+    return draw_blocks(_without_late_failures(blueprints)).where("failure IS NULL")
+
+
+def _without_late_failures(blueprints: Blueprints) -> Blueprints:
+    """Drop the specs of several blocks in which a row fails. Only those need a trial first."""
+    if not blueprints.formulas.usable:
+        return blueprints
+    failing = failing_specs(blueprints.where(F.col("num_rows") > _block_rows(blueprints)))
+    return blueprints.with_specs(blueprints.specs.join(failing, "spec_id", "left_anti"))
 
 
 def _block_rows(blueprints: Blueprints) -> Column:

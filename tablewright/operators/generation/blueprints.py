@@ -1,5 +1,6 @@
 """Specs made ready for drawing: checked, bound to their pools, with their expressions analysed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,7 @@ class Blueprints:
         )
         formulas = Formulas({}, {})
         if found["with_sql"]:
-            formulas = Formulas.of(specs.where("error_code IS NULL AND has_sql"))
+            specs, formulas = Formulas.of(specs)
             specs = _with_verdicts(specs, formulas)
         return cls(specs, pools, formulas, seed, found["size"] or 0.0, found["count"])
 
@@ -92,6 +93,12 @@ class Blueprints:
     def where(self, condition: Column | str) -> "Blueprints":
         return self.with_specs(self.specs.where(condition))
 
+    def in_bounded_plans(self, work: Callable[["Blueprints"], DataFrame]) -> DataFrame:
+        """Apply `work`, whose plan has a branch per formula, to groups of specs that have few enough of them."""
+        return self.formulas.in_bounded_plans(
+            self.usable, lambda specs, formulas: work(replace(self, specs=specs, formulas=formulas))
+        )
+
     def narrowed_to(self, specs: DataFrame) -> "Blueprints":
         """Like `with_specs`, but pin the specs and measure their size anew."""
         pinned, found = pin_measured(specs, size=F.expr(_SIZE), count=F.count("*"))
@@ -132,12 +139,17 @@ def _gather(packed: DataFrame) -> DataFrame:
 def _with_verdicts(specs: DataFrame, formulas: Formulas) -> DataFrame:
     """Give expressions their types, and refuse the specs that have one that cannot be evaluated."""
 
+    def verdict(rule: Column) -> Column:
+        return F.col("_verdicts")[rule["signature"]]
+
     def typed(rule: Column) -> Column:
-        return rule.withField("data_type", F.coalesce(rule["data_type"], formulas.stored_type(rule["signature"])))
+        return rule.withField("data_type", F.coalesce(rule["data_type"], verdict(rule)["stored_type"]))
 
     def fault(rule: Column) -> Column:
-        return F.concat(F.lit("column "), rule["column_name"], F.lit(": "), formulas.refusal(rule["signature"]))
+        return F.concat(F.lit("column "), rule["column_name"], F.lit(": "), verdict(rule)["refusal"])
 
     first_fault = F.get(F.array_compact(F.transform("rules", fault)), 0)
-    refused = refuse(specs, F.col("error_code").isNull() & first_fault.isNotNull(), "generation_failed", first_fault)
-    return refused.withColumn("rules", F.when(F.col("has_sql"), F.transform("rules", typed)).otherwise(F.col("rules")))
+    is_refused = F.col("error_code").isNull() & first_fault.isNotNull()
+    judged = refuse(formulas.with_verdicts(specs), is_refused, "generation_failed", first_fault)
+    rules = F.when(F.col("has_sql"), F.transform("rules", typed)).otherwise(F.col("rules"))
+    return judged.withColumn("rules", rules).drop("_verdicts")

@@ -1,27 +1,49 @@
-"""Evaluating the SQL of `expr` columns for many specs in one plan.
+"""Evaluating the SQL of `expr` columns for many specs in few plans.
 
 A formula is a SQL text with the names and types of its inputs. Spark has to analyse each one, so the distinct
-formulas are collected; specs and rows are not. Specs that use the same formula share one branch of the plan.
+formulas are collected; specs and rows are not. Specs that use the same formula share one branch of a plan.
+
+Where there are more formulas than a plan should hold, their literals are first lifted into data, so that texts which
+differ only in those become one formula. If there are still too many, the specs are dealt to several plans.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import count
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import constant, let_sql
 from tablewright.functions.text import FLOATS, INTEGERS, NESTED, TIMESTAMPS, from_text, quoted, to_text, type_sql
+from tablewright.operators.lineage import pin
+from tablewright.session import work_path
+from tablewright.sources.files import without_wildcards
+from tablewright.sources.tables import small_table, write_table
+
+FORMULAS_PER_PLAN = 200
+
+_THREADS = 8
+_VERDICT = "struct<stored_type: string, refusal: string>"
 
 # An expression with `arguments` sees the listed columns under this name, numbered from 1.
 ARGUMENT_PREFIX = "_arg"
 
 _QUOTED_OR_COMMENT = re.compile(r"""`(?:[^`]|``)*`|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
+# A text is cut into quoted names, strings, comments, runs of word characters and dots, and single other characters.
+# Short whole numbers and strings without escapes can be lifted. A character that SQL has no use for marks their places.
+_TOKEN = r"""(?s)`[^`]*+`|(?:'(?:[^'\\]|\\.)*+')++|"(?:[^"\\]|\\.)*+"|--[^\n]*+|/\*.*?\*/|[\p{L}\p{N}_.]++|."""
+_LIFTABLE = r"\A(?:[0-9]{1,9}|'[^'\\]*+')\z"
+_NUMBER_MARK, _STRING_MARK = "\ue000", "\ue001"
+
 # The earlier columns whose names occur in a rule's SQL. One too many, such as a word in a string, does no harm.
 _MENTIONED = let_sql(
     "words",
@@ -48,15 +70,18 @@ _SIGNATURES = """aggregate(
     filter(rules, rule -> rule.sql IS NOT NULL),
     cast(map() AS map<int, string>),
     (digests, rule) -> map_concat(digests, map(rule.ordinal, sha2(to_json(struct(
-        rule.sql AS sql,
+        rule.template AS template,
+        array_size(rule.literals) AS literals,
         rule.inputs.name AS names,
         transform(rule.inputs.ordinal, no -> coalesce(digests[no], rules[no - 1].data_type)) AS signatures)), 256))),
     digests -> transform(rules, rule -> if(rule.sql IS NULL, rule.data_type, digests[rule.ordinal])))"""
 
+_OWN_SIGNATURES = "array_distinct(filter(rules, rule -> rule.sql IS NOT NULL).signature)"
+
 
 @dataclass(frozen=True)
 class Formula:
-    """An analysed expression. `program` is a SQL lambda from the row's input cells to the marked result."""
+    """An analysed expression. `program` is a SQL lambda from a row's input cells and literals to the marked result."""
 
     value_type: T.DataType
     program: str
@@ -74,43 +99,89 @@ class Formulas:
     refused: dict[str, str]
 
     @classmethod
-    def of(cls, specs: DataFrame) -> "Formulas":
-        """Analyse the distinct formulas of specs that went through `link_inputs`."""
-        uses = specs.selectExpr(
-            """inline(transform(filter(rules, rule -> rule.sql IS NOT NULL), rule -> struct(
-                rule.signature AS signature, rule.sql AS sql, rule.inputs.name AS names, rule.ordinal AS ordinal,
-                transform(rule.inputs, input -> rules[input.ordinal - 1].signature) AS sources)))"""
-        )
-        distinct = uses.groupBy("signature", "sql", "names", "sources").agg(F.min("ordinal").alias("ordinal"))
+    def of(cls, specs: DataFrame) -> tuple[DataFrame, "Formulas"]:
+        """Analyse the formulas of pinned specs that went through `link_inputs`. The specs may come back lifted."""
         formulas = cls({}, {})
-        # A formula's inputs stand before it in every spec, so this order has their types ready.
-        for use in sorted(distinct.collect(), key=lambda use: (use.ordinal, use.signature)):
-            formulas._add(specs.sparkSession, use.signature, use.sql, use.names, use.sources)
-        return formulas
-
-    def _add(self, spark: SparkSession, signature: str, sql: str, names: list[str], sources: list[str]) -> None:
-        if any(source in self.refused for source in sources):
-            self.refused[signature] = "it uses an expression that cannot be evaluated"
+        uses = _distinct_uses(specs).limit(FORMULAS_PER_PLAN + 1).collect()
+        if len(uses) > FORMULAS_PER_PLAN:
+            lifted = pin(_signed(specs.withColumn("_exact", F.col("rules")), lift=True))
+            formulas._add_all(specs.sparkSession, _distinct_uses(lifted).collect())
+            # Some literals must stay literal, as in `round(x, 2)`. A spec with one of those keeps its exact texts.
+            rules = "if(exists(map_values(_verdicts), verdict -> verdict.refusal IS NOT NULL), _exact, rules)"
+            specs = pin(formulas.with_verdicts(lifted).withColumn("rules", F.expr(rules)).select(specs.columns))
+            uses = _distinct_uses(specs).collect()
+        formulas._add_all(specs.sparkSession, uses)
+        return specs, formulas._only([use.signature for use in uses])
+
+    def with_verdicts(self, specs: DataFrame) -> DataFrame:
+        """Add `_verdicts`, which maps the signature of each of a spec's formulas to its `stored_type` or `refusal`."""
+        verdicts = {key: {"stored_type": formula.stored_type} for key, formula in self.usable.items()}
+        verdicts |= {key: {"refusal": reason} for key, reason in self.refused.items()}
+        if len(verdicts) <= FORMULAS_PER_PLAN:
+            known = constant(verdicts, f"map<string, {_VERDICT}>")
+            own = F.transform(F.expr(_OWN_SIGNATURES), lambda signature: F.struct(signature, known[signature]))
+            return specs.withColumn("_verdicts", F.map_from_entries(own))
+        table = small_table(specs.sparkSession, verdicts.items(), f"signature string, verdict {_VERDICT}")
+        used = specs.selectExpr("spec_id", f"explode({_OWN_SIGNATURES}) AS signature").join(table, "signature")
+        gathered = F.map_from_entries(F.collect_set(F.struct("signature", "verdict"))).alias("_verdicts")
+        return specs.join(used.groupBy("spec_id").agg(gathered), "spec_id", "left")
+
+    def in_bounded_plans(self, specs: DataFrame, work: Callable[[DataFrame, "Formulas"], DataFrame]) -> DataFrame:
+        """Apply `work` to specs and their formulas. If those are too many, do so group by group and store the results.
+
+        Groups go by a hash of a spec's set of formulas, and have half a plan's worth on average.
+        """
+        if len(self.usable) <= FORMULAS_PER_PLAN:
+            return work(specs, self)
+        spark, folder = specs.sparkSession, work_path(specs.sparkSession, "plans")
+        own = F.sort_array(F.expr(_OWN_SIGNATURES))
+        total = specs.select(own.alias("own")).distinct().agg(F.sum(F.size("own"))).first()[0] or 1
+        group = F.pmod(F.xxhash64(own), F.lit(math.ceil(2 * total / FORMULAS_PER_PLAN)))
+        dealt = write_table(specs.withColumn("plan", group).hint("rebalance", "plan"), f"{folder}/specs", "plan")
+        groups = dealt.select("plan", F.explode_outer(own).alias("key")).groupBy("plan").agg(F.collect_set("key"))
+
+        def run(group: Row) -> None:
+            plan, signatures = group
+            result = work(dealt.where(F.col("plan") == plan).drop("plan"), self._only(signatures))
+            result.write.parquet(f"{folder}/results/{plan}")
+
+        nothing = work(dealt.drop("plan").limit(0), self._only([]))
+        nothing.limit(0).write.parquet(f"{folder}/results/none")
+        with ThreadPoolExecutor(_THREADS) as pool:
+            list(pool.map(inheritable_thread_target(spark)(run), groups.collect()))
+        reader = spark.read.schema(nothing.schema).option("recursiveFileLookup", True)
+        return reader.parquet(without_wildcards(f"{folder}/results"))
+
+    def _only(self, signatures: Sequence[str]) -> "Formulas":
+        usable = {key: self.usable[key] for key in sorted(signatures) if key in self.usable}
+        return Formulas(usable, {key: self.refused[key] for key in signatures if key in self.refused})
+
+    def _add_all(self, spark: SparkSession, uses: list[Row]) -> None:
+        """Analyse new formulas side by side, in waves that have the types of their inputs ready."""
+        waiting = {u.signature: u for u in uses if u.signature not in self.usable and u.signature not in self.refused}
+        with ThreadPoolExecutor(_THREADS) as pool:
+            while ready := [use for use in waiting.values() if not any(source in waiting for source in use.sources)]:
+                list(pool.map(inheritable_thread_target(spark)(lambda use: self._add(spark, use)), ready))
+                for use in ready:
+                    del waiting[use.signature]
+
+    def _add(self, spark: SparkSession, use: Row) -> None:
+        if any(source in self.refused for source in use.sources):
+            self.refused[use.signature] = "it uses an expression that cannot be evaluated"
             return
         try:
-            types = [self.usable[s].value_type if s in self.usable else T.DataType.fromDDL(s) for s in sources]
-            self.usable[signature] = _analyse(spark, sql, names, types)
+            types = [self.usable[s].value_type if s in self.usable else T.DataType.fromDDL(s) for s in use.sources]
+            self.usable[use.signature] = _analyse(spark, use.template, use.is_lifted, use.names, types)
         except (PySparkException, Py4JJavaError, ValueError) as error:
-            self.refused[signature] = str(error).strip().splitlines()[0]
-
-    def stored_type(self, signature: Column) -> Column:
-        types = {key: formula.stored_type for key, formula in self.usable.items()}
-        return F.try_element_at(constant(types, "map<string, string>"), signature)
-
-    def refusal(self, signature: Column) -> Column:
-        return F.try_element_at(constant(self.refused, "map<string, string>"), signature)
+            self.refused[use.signature] = str(error).strip().splitlines()[0]
 
     def results(self, rule: str, cells_at: Callable[[str], str]) -> str:
         """Write the SQL that evaluates one rule over a block. `cells_at` writes that for the column at an ordinal.
 
         Each result is null if the evaluation failed; otherwise `result_cell` gives its value.
         """
-        rows = f"transform({cells_at(f'{rule}.ordinal')}, (unused, i) -> transform(sources, cells -> cells[i]))"
+        row = f"concat(transform(sources, cells -> cells[i]), {rule}.literals)"
+        rows = f"transform({cells_at(f'{rule}.ordinal')}, (unused, i) -> {row})"
         inputs = let_sql("sources", f"transform({rule}.inputs, input -> {cells_at('input.ordinal')})", rows)
         branches = " ".join(f"WHEN '{key}' THEN transform(input_rows, {f.program})" for key, f in self.usable.items())
         # The first branch never matches. It keeps the statement valid where there are no formulas.
@@ -126,18 +197,53 @@ def link_inputs(specs: DataFrame) -> DataFrame:
     """Add `inputs` and `signature` to each rule. The inputs are the earlier columns that its SQL mentions."""
     inputs = F.expr(let_sql("_names", f"if(has_sql, {_NAMES}, NULL)", f"transform(rules, rule -> {_INPUTS})"))
     linked = specs.withColumn("rules", F.zip_with("rules", inputs, lambda rule, own: rule.withField("inputs", own)))
+    return _signed(linked, lift=False)
+
+
+def _signed(specs: DataFrame, lift: bool) -> DataFrame:
+    """Give each rule the `template` of its SQL, the `literals` lifted out of that, if any, and its `signature`."""
+
+    def marked(token: Column) -> Column:
+        mark = F.when(token.startswith("'"), _STRING_MARK).otherwise(_NUMBER_MARK)
+        return F.when(token.rlike(_LIFTABLE), mark).otherwise(token)
+
+    def templated(rule: Column) -> Column:
+        if not lift:
+            return rule.withField("template", rule["sql"]).withField("literals", F.array().cast("array<string>"))
+        has_mark = rule["sql"].rlike(f"[{_NUMBER_MARK}{_STRING_MARK}]")
+        tokens = F.when(has_mark, F.array(rule["sql"])).otherwise(F.regexp_extract_all(rule["sql"], F.lit(_TOKEN), 0))
+        literals = F.transform(F.filter(tokens, lambda t: t.rlike(_LIFTABLE)), lambda t: F.btrim(t, F.lit("'")))
+        return rule.withField("template", F.array_join(F.transform(tokens, marked), "")).withField("literals", literals)
+
     signed = F.zip_with("rules", F.expr(_SIGNATURES), lambda rule, signature: rule.withField("signature", signature))
-    return linked.withColumn("rules", signed)
+    return specs.withColumn("rules", F.transform("rules", templated)).withColumn("rules", signed)
+
+
+def _distinct_uses(specs: DataFrame) -> DataFrame:
+    uses = """inline(transform(filter(rules, rule -> rule.sql IS NOT NULL), rule -> struct(
+        rule.signature AS signature, rule.template AS template, size(rule.literals) > 0 AS is_lifted,
+        rule.inputs.name AS names, transform(rule.inputs, input -> rules[input.ordinal - 1].signature) AS sources)))"""
+    return specs.where("error_code IS NULL AND has_sql").selectExpr(uses).distinct()
 
 
-def _analyse(spark: SparkSession, sql: str, names: Sequence[str], types: Sequence[T.DataType]) -> Formula:
+def _analyse(
+    spark: SparkSession, sql: str, is_lifted: bool, names: Sequence[str], types: Sequence[T.DataType]
+) -> Formula:
     cells = "_" * max(map(len, names), default=1) + "cells"
+    if cells in sql:
+        raise ValueError(f"an expression cannot use the name {cells}")
+    if is_lifted:
+        places, kinds = count(len(names)), {_NUMBER_MARK: "int", _STRING_MARK: "string"}
+        sql = re.sub("|".join(kinds), lambda mark: f" cast({cells}[{next(places)}] AS {kinds[mark[0]]}) ", sql)
     nulls = [f"cast(NULL AS {type_sql(data_type)}) AS {quoted(name)}" for name, data_type in zip(names, types)]
+    scope = spark.range(0).selectExpr(*nulls, f"array('') AS {cells}", f"NULL AS {cells}_unnamed")
     # Parsing the text on its own first means that it cannot close the brackets that are put around it below.
-    fields = spark.range(0).selectExpr(*nulls, f"NULL AS {cells}").selectExpr(sql).schema.fields
-    if len(fields) != 1 or cells in fields[0].name:
+    alone = scope.selectExpr(sql)
+    if len(alone.columns) != 1 or f"{cells}_unnamed" in alone.columns[0]:
         raise ValueError("an expression must name its inputs, and cannot use *")
-    result_type = fields[0].dataType
+    if is_lifted and "decimal" in alone._jdf.queryExecution().analyzed().toString():
+        raise ValueError("among decimals, a literal has another precision than a value of its type")
+    result_type = alone.schema[0].dataType
 
     # The inputs become lambda variables. Spark cannot resolve one whose name has a dot, so those are renamed.
     renamed = {quoted(name).lower(): f"{cells}_{i}" for i, name in enumerate(names) if "." in name}
