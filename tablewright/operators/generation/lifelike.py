@@ -1,9 +1,9 @@
 """Lifelike column types, such as addresses and job titles, defined in terms of the basic ones.
 
 A column of such a type is rewritten into basic columns before the spec is checked. Composed types become hidden
-helper columns and an expression over them. Type names ignore case, spaces and punctuation, so `Job Title` is
-`job_title` and `INT` is `int`. Mail domains, phone numbers and IP addresses come from ranges reserved for examples
-or private use.
+helper columns and an expression over them. Their names ignore ASCII case, spaces, `-` and `_`, so `Job Title`
+is `job_title`. None needs a pool. Mail domains, phone numbers and IP addresses come from ranges reserved for examples
+or private use, and card numbers start with 9999, which the international card networks do not use.
 """
 
 import json
@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from tablewright.functions import json_values as js
 from tablewright.functions.columns import constant, let_sql
 from tablewright.functions.text import json_string
+from tablewright.operators.generation import word_lists
 from tablewright.operators.generation.formulas import ARGUMENT_PREFIX
 from tablewright.operators.specs.parsing import COLUMN_TYPES, normalize
 
 
-def _one_of(words: str) -> dict:
-    return {"type": "choice", "values": words.split()}
-
-
-def _entry(pool: str, column: str) -> dict:
-    return {"type": "lookup", "pool": pool, "column": column}
+def _one_of(words: str | list[str]) -> dict:
+    return {"type": "choice", "values": words.split() if isinstance(words, str) else words}
 
 
 def _whole(low: int, high: int) -> dict:
@@ -39,14 +36,19 @@ def _composed(sql: str, *parts: dict) -> dict:
     return {"type": "expr", "sql": sql.format(*arguments), "parts": parts}
 
 
-_GIVEN_NAME = _entry("persons", "given_name")
-_FAMILY_NAME = _entry("persons", "family_name")
-_STREET = _entry("places", "street")
-_TOWN = _entry("places", "town")
+_GIVEN_NAME = _one_of(word_lists.GIVEN_NAMES)
+_FAMILY_NAME = _one_of(word_lists.FAMILY_NAMES)
+_STREET = _one_of(word_lists.STREETS)
+_TOWN = _one_of(word_lists.TOWNS)
 _POSTCODE = _code("#####")
 _DOMAIN = _one_of("example.com example.org example.net")
 _DEPARTMENT = _one_of("Accounts Design Engineering Facilities Legal Logistics Marketing Payroll Research Sales Support")
 
+# Of 15 digits, the first and every other one count doubled, by their digit sum. The last brings the total to a ten.
+_WITH_LUHN_DIGIT = """concat({0}, pmod(-aggregate(
+    transform(split({0}, ''), (digit, i) -> int(if(i % 2 = 0, translate(digit, '0123456789', '0246813579'), digit))),
+    0, (total, digit) -> total + digit), 10))"""
+
 # Each lifelike type under all its names.
 LIFELIKE_TYPES: dict[tuple[str, ...], dict] = {
     ("row_number", "serial"): {"type": "sequence"},
@@ -57,25 +59,31 @@ LIFELIKE_TYPES: dict[tuple[str, ...], dict] = {
     ("boolean", "bool"): {"type": "choice", "values": [True, False]},
     ("given_name", "first_name"): _GIVEN_NAME,
     ("family_name", "last_name", "surname"): _FAMILY_NAME,
-    ("full_name", "person_name"): _composed("concat_ws(' ', trim({}), trim({}))", _GIVEN_NAME, _FAMILY_NAME),
-    ("username", "login"): _composed("lower(concat(replace({}, ' '), {}))", _GIVEN_NAME, _whole(1, 9999)),
+    ("full_name", "person_name"): _composed("concat_ws(' ', {}, {})", _GIVEN_NAME, _FAMILY_NAME),
+    ("username", "login"): _composed("lower(concat({}, {}))", _GIVEN_NAME, _whole(1, 9999)),
     ("email", "email_address"): _composed(
-        "lower(replace(concat({}, '.', {}, {}, '@', {}), ' '))", _GIVEN_NAME, _FAMILY_NAME, _whole(1, 99), _DOMAIN
+        "lower(concat({}, '.', {}, {}, '@', {}))", _GIVEN_NAME, _FAMILY_NAME, _whole(1, 99), _DOMAIN
     ),
-    ("phone", "phone_number"): _code("(###) 555-01##"),
+    ("phone", "phone_number"): _composed("concat('(', {}, ') ', {})", _whole(200, 999), _code("555-01##")),
+    ("gender",): {**_one_of("Female Male Non-binary"), "weights": [12, 12, 1]},
+    ("card_number", "credit_card"): _composed(_WITH_LUHN_DIGIT, _code("9999###########")),
     ("age",): _whole(18, 90),
     ("birth_date", "date_of_birth"): {"type": "date", "min": "1940-01-01", "max": "2010-12-31"},
     ("street", "street_name"): _STREET,
     ("town", "city"): _TOWN,
-    ("province", "state", "region"): _entry("places", "province"),
+    ("province", "state", "region"): _one_of(word_lists.PROVINCES),
+    ("country",): _one_of(word_lists.COUNTRIES),
     ("postcode", "postal_code", "zip_code"): _POSTCODE,
-    ("street_address",): _composed("trim(concat({}, ' ', trim({})))", _whole(1, 400), _STREET),
-    ("address", "full_address"): _composed(
-        "concat(trim(concat({}, ' ', trim({}))), ', ', {}, ' ', trim({}))", _whole(1, 400), _STREET, _POSTCODE, _TOWN
-    ),
+    ("address", "street_address"): _composed("concat_ws(' ', {}, {})", _whole(1, 1999), _STREET),
+    ("full_address",): _composed("concat({}, ' ', {}, ', ', {}, ' ', {})", _whole(1, 1999), _STREET, _POSTCODE, _TOWN),
     ("latitude",): {"type": "decimal", "min": -90, "max": 90, "scale": 5},
     ("longitude",): {"type": "decimal", "min": -180, "max": 180, "scale": 5},
-    ("company", "company_name", "firm_name"): _entry("firms", "firm_name"),
+    ("company", "company_name", "firm_name"): _composed(
+        "concat_ws(' ', {}, {}, {})",
+        _FAMILY_NAME,
+        _one_of("Analytics Builders Foods Freight Instruments Media Textiles Trading"),
+        _one_of("Co. Group Inc. Ltd."),
+    ),
     ("department",): _DEPARTMENT,
     ("job_title", "occupation"): _composed(
         "concat_ws(' ', {}, {}, {})",
@@ -90,23 +98,15 @@ LIFELIKE_TYPES: dict[tuple[str, ...], dict] = {
         _one_of("Basket Bench Bottle Bowl Chair Clock Lamp Mat Planter Shelf Stool Tray"),
     ),
     ("price", "money", "amount"): {"type": "decimal", "min": 0.5, "max": 999.99},
-    ("currency",): _entry("money", "currency"),
+    ("currency",): _one_of("AUD BRL CAD CHF CNY EUR GBP INR JPY MXN SEK USD"),
     ("percentage", "percent"): {"type": "decimal", "min": 0, "max": 100, "scale": 1},
-    ("colour", "color"): _entry("palette", "colour"),
+    ("colour", "color"): _one_of("black blue brown green grey orange pink purple red teal white yellow"),
     ("hex_colour", "hex_color"): _composed("concat('#', lower(lpad(hex({}), 6, '0')))", _whole(0, 0xFFFFFF)),
     ("ip_address", "ipv4"): _composed("concat_ws('.', 10, {}, {}, {})", _whole(0, 255), _whole(0, 255), _whole(1, 254)),
     ("url", "website"): _composed("concat('https://www.', {}, '/', lower({}))", _DOMAIN, _code("????????")),
-    ("pet_name",): _one_of(
-        "Biscuit Button Clover Comet Fig Ginger Hazel Juniper Maple Mochi Noodle Olive Pebble Pepper Pickle Rusty "
-        "Shadow Sprout Toffee Waffle Willow Ziggy"
-    ),
-    ("sentence", "text"): {
-        "type": "words",
-        "min": 4,
-        "max": 14,
-        "vocabulary": "account again agreed before call changed checked copy delivery follow form later letter needs "
-        "new note order paid pending please received reply review sent soon the to today update waiting".split(),
-    },
+    ("school_name", "school"): _composed("concat_ws(' ', {}, {})", _TOWN, _one_of("Academy College Institute School")),
+    ("pet_name",): _one_of(word_lists.PET_NAMES),
+    ("sentence", "text"): {"type": "words", "min": 4, "max": 14, "vocabulary": word_lists.FILLER},
 }
 
 # In a template, this stands for the column's name as a JSON string that is not closed yet.
@@ -131,7 +131,7 @@ def with_lifelike_types(specs: DataFrame) -> DataFrame:
     Parameters that a column gives, such as `min` or `null_pct`, override those of its type.
     """
     name, type_name = (js.as_string(js.member("c", key)) for key in ("name", "type"))
-    template = f"try_element_at(_templates, regexp_replace(lower({type_name}), '[^a-z0-9]', ''))"
+    template = f"_templates[lower(regexp_replace(translate({type_name}, ' _-', ''), '[^!-~]', '?'))]"
     open_name = f"left({json_string(name)}, length({json_string(name)}) - 1)"
     before, after = (f"replace(template.{side}, '{_OPEN_NAME}', {open_name})" for side in ("before", "after"))
     own_keys = "substr(to_json(c), 2, length(to_json(c)) - 2)"
@@ -145,9 +145,8 @@ def with_lifelike_types(specs: DataFrame) -> DataFrame:
 
 def _templates() -> dict[str, dict[str, str]]:
     """Write the JSON that goes before and after a column's own keys. Of a repeated key, the last one wins."""
-    definitions = {(name,): {"type": name} for name in COLUMN_TYPES} | LIFELIKE_TYPES
     templates = {}
-    for names, definition in definitions.items():
+    for names, definition in LIFELIKE_TYPES.items():
         parts = definition.get("parts", ())
         helpers = [{**part, "name": f"<name>/part {no}", "hidden": True} for no, part in enumerate(parts, 1)]
         defaults = {key: value for key, value in definition.items() if key != "parts"}

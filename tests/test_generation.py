@@ -1,17 +1,21 @@
 import hashlib
 import json
 import re
+import time
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 
 from tablewright.functions.draws import Seed
 from tablewright.functions.text import to_text
+from tablewright.operators.generation import formulas
 from tablewright.operators.generation.blocks import expression_cells, text_rows
-from tablewright.operators.generation.blueprints import Blueprints
+from tablewright.operators.generation.blueprints import Blueprints, bound_rules
+from tablewright.operators.generation.cells import draw_cells, pack_rules
 from tablewright.operators.generation.lifelike import LIFELIKE_TYPES
 from tablewright.operators.generation.pools import Pools
 from tablewright.operators.generation.typed import TypedTable
@@ -19,8 +23,9 @@ from tablewright.plans.runs import table_of
 from tablewright.queries import generators
 from tablewright.queries.inputs import numbered_pools
 from tests.awkward import EVERY_TYPE, ID
+from tests.models.lifelike import LIFELIKE_FORMS, is_usable_when_extended, lifelike_type
 from tests.models.specs import parse, pools_in, specs_in
-from tests.support import assert_near, assert_same, column, rows_of, spec, spec_files, text_form
+from tests.support import assert_near, assert_same, column, rows_of, spec, spec_files, table, text_form
 
 EXPRESSIONS = (
     column("total", "expr", sql="n * price", null_pct=30),
@@ -227,40 +232,96 @@ def test_a_very_wide_spec_with_many_expressions(spark):
     assert [list(map(int, cells)) for cells in made(spark, spec("wide", 30, *columns))] == expected
 
 
-def test_every_lifelike_type_is_filled_alike_in_both_plans(spark, sample_dir):
+def test_every_lifelike_type_has_its_form_in_both_plans_without_pools(spark):
     columns = [column(names[0], names[-1].replace("_", " ").title()) for names in LIFELIKE_TYPES]
-    columns += [column('an "odd" name', "email", null_pct=100), column("few", "INT", min=1, max=2)]
+    columns += [column('an "odd" name', "E-MAIL", null_pct=100), column("few", "Integer", min=1, max=2)]
     columns += [column("loud", "expr", sql="upper(full_name)")]
-    files = spec_files(spark, {"s": spec("s", 60, *columns)})
-    blueprints = Blueprints.from_files(files, numbered_pools(spark, sample_dir), extended=True)
+    blueprints = Blueprints.from_files(spec_files(spark, {"s": spec("s", 2000, *columns)}), extended=True)
     typed = TypedTable.only(blueprints).rows()
     rows = [tuple(row[2]) for row in rows_of(text_rows(blueprints))]
     assert_same((tuple(map(text_form, row)) for row in rows_of(typed)), rows)
     assert typed.columns == [c["name"] for c in columns]
-    forms = defaultdict(
-        lambda: ".*", {"email": r"\S+\.\S+\d@example\.\w+", "address": r"\d+.*, \d{5} .+", "few": "[12]"}
-    )
-    forms |= {"job_title": r"\w+ \w+( \w+)?", "ip_address": r"10(\.\d+){3}", "hex_colour": "#[0-9a-f]{6}"}
-    for row in (dict(zip(typed.columns, row)) for row in rows):
-        assert row.pop('an "odd" name') is None and row["loud"] == row["full_name"].upper()
-        assert all(re.fullmatch(forms[name], cell) for name, cell in row.items())
+
+    cells = dict(zip(typed.columns, zip(*rows)))
+    assert set(cells.pop('an "odd" name')) == {None} and set(cells.pop("few")) == {"1", "2"}
+    assert cells.pop("loud") == tuple(name.upper() for name in cells["full_name"])
+    assert cells.keys() == LIFELIKE_FORMS.keys()
+    for name, (form, variety) in LIFELIKE_FORMS.items():
+        assert all(re.fullmatch(form, cell) for cell in cells[name]), name
+        at_most = len(rows) / variety
+        assert Counter(cells[name]).most_common(1)[0][1] <= at_most + 6 * at_most**0.5 + 3, name
+    for number in cells["card_number"]:
+        assert sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(number)) % 10 == 0
 
 
 def test_specs_that_ask_for_lifelike_types_are_filled_in_full(spark, sample_dir):
-    lifelike = {
-        path: s
-        for path, s in specs_in(sample_dir).items()
-        if {c.problem for c in s.columns} - {None} == {"unknown_type"} and not s.has_failing_sql
-    }
     cells = rows_of(generators.gen_realistic_types(spark, sample_dir))
     expected = [
-        (path, c.name, row_no, c.problem and c.type.lower().replace(" ", "_"))
-        for path, s in lifelike.items()
+        (path, c.name, row_no, lifelike_type(c))
+        for path, s in specs_in(sample_dir).items()
+        if is_usable_when_extended(s) and not s.is_sound
         for c in s.columns
         for row_no in range(s.num_rows)
     ]
     assert_same((row[:4] for row in cells), expected)
-    assert all(cell for *_, lifelike_type, cell in cells if lifelike_type)
+    assert all(cell for *_, kind, cell in cells if kind)
+
+
+def test_the_tree_of_lifelike_specs_is_filled(spark, sample_dir):
+    cells = rows_of(generators.gen_lifelike_specs(spark, sample_dir))
+    counts = Counter(path for path, *_ in cells)
+    for row in table(sample_dir, "lifelike_specs"):
+        s = parse(row.body, pools_in(sample_dir))
+        if row.spec_path in counts or not {c.type for c in s.columns} & {"lookup", "expr"}:
+            is_filled = row.spec_path in counts or is_usable_when_extended(s)
+            assert counts[row.spec_path] == (s.num_rows * len(s.columns) if is_filled else 0), row.spec_path
+            assert not is_filled or all(c.problem in (None, "empty_pool") or lifelike_type(c) for c in s.columns)
+    assert all(re.fullmatch(LIFELIKE_FORMS[kind][0], cell) for *_, kind, cell in cells if kind and cell)
+
+
+def test_a_long_choice_is_searched_and_not_scanned(spark):
+    weights = [number % 7 for number in range(5000)]
+    body = spec("s", 10**6, column("c", "choice", values=[f"v{number}" for number in range(5000)], weights=weights))
+    files, seed = spec_files(spark, {"s": body}), Seed(portable=True)
+    blueprints, started = Blueprints.from_files(files, seed=seed), time.perf_counter()
+    plans = [
+        text_rows(blueprints).selectExpr("cells[0] AS c"),
+        TypedTable.only(blueprints).rows(),
+        draw_cells(pack_rules(bound_rules(files, None, False), seed), seed, ["choice"]).selectExpr("cell AS c"),
+    ]
+    counts = [dict(rows_of(plan.groupBy("c").count())) for plan in plans]
+    assert time.perf_counter() - started < 45
+    sums = list(accumulate(weights))
+    tickets = (int(hashlib.md5(f"42|s|c|v|{n}".encode()).hexdigest()[:13], 16) % sums[-1] for n in range(10**6))
+    assert counts == [Counter(f"v{bisect_right(sums, ticket)}" for ticket in tickets)] * 3
+
+
+def test_ten_thousand_texts_that_differ_in_literals_share_a_branch(spark):
+    bodies = {str(n): spec("s", 2, ID, column("x", "expr", sql=f"'n{n}:' || (id + {n}) DIV {n}")) for n in range(10_000)}
+    blueprints = Blueprints.from_files(spec_files(spark, bodies))
+    assert len(blueprints.formulas.usable) == 1
+    expected = [(str(n), i - 1, [str(i), f"n{n}:{(i + n) // n}"]) for n in range(1, 10_000) for i in (1, 2)]
+    assert_same(text_rows(blueprints), expected)
+
+
+def test_lifted_literals_and_several_plans_change_no_value(spark, monkeypatch):
+    texts = ["price / 3", "round(id / 7, 2)", "round(id / 7, 3)", "struct(1, 'a')", "DATE '2020-01-31' + int(id)"]
+    texts += ["'it''s' || '' || 1.5", "-5 % 3 + id", "`due date` > '2020-01-02'", "id + 3000000000", "nope + 1", "id / 0"]
+    texts += ["concat('a' 'b', r'\\d', \"7\") -- 8", "named_struct('k', 2)", "cast(id AS decimal(5, 1))"]
+    inputs = [c for c in EVERY_TYPE if c["name"] in ("id", "price", "due date")]
+    derived = {sql: (column("x", "expr", sql=sql), column("y", "expr", sql="array(x, NULL)[0]")) for sql in texts}
+    files = spec_files(spark, {sql: spec("s", 3, *inputs, *derived[sql]) for sql in texts} | {"plain": spec("s", 3, ID)})
+    in_one_plan = Blueprints.from_files(files)
+    expected = [rows_of(draw(in_one_plan)) for draw in (text_rows, expression_cells)]
+    assert len(expected[0]) == 3 * (len(texts) - 1)
+
+    branches, results = [], formulas.Formulas.results
+    monkeypatch.setattr(formulas, "FORMULAS_PER_PLAN", 12)
+    monkeypatch.setattr(formulas.Formulas, "results", lambda f, *more: branches.append(len(f.usable)) or results(f, *more))
+    in_several = Blueprints.from_files(files)
+    for draw, rows in zip((text_rows, expression_cells), expected):
+        assert_same(draw(in_several), rows)
+    assert max(branches) <= 12 < len(in_several.formulas.usable)
 
 
 def test_a_lookup_without_a_pool_is_refused(spark):
