@@ -8,7 +8,10 @@ These helpers take and return SQL text, so that they also compose with the SQL t
 """
 
 import json
+import re
+from functools import lru_cache
 
+from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 FLOATS = (T.FloatType, T.DoubleType)
@@ -16,8 +19,14 @@ INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
+# The names of the types whose text form is JSON already.
+BARE_IN_JSON = "^((tiny|small|big)?int$|decimal|float|double|boolean|array|map|struct)"
+
+MISFIT = "a value does not fit the type of its column"
+
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+_FLAT = (*INTEGERS, *FLOATS, *TIMESTAMPS, T.DecimalType, T.DateType, T.BooleanType, T.BinaryType)
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -52,13 +61,40 @@ def to_exact_text(value: str, data_type: T.DataType) -> str:
     return f"try_cast({value} AS string)"
 
 
-def from_text(text: str, data_type: T.DataType) -> str:
-    """Read a value of the given type from its text form."""
+def from_text(text: str, data_type: T.DataType, cast: str = "cast") -> str:
+    """Read a value of the given type from a text form. An integer type drops any fraction.
+
+    With `try_cast` as `cast`, a text that does not fit the type gives null. For a nested type it always does.
+    """
     if isinstance(data_type, NESTED):
-        return f"from_json({text}, {json.dumps(type_sql(data_type), ensure_ascii=False)})"
+        return _from_json(text, type_sql(data_type))
     if isinstance(data_type, T.BinaryType):
         return f"unhex({text})"
-    return f"cast({text} AS {data_type.simpleString()})"
+    if isinstance(data_type, INTEGERS):
+        text = f"substring_index({text}, '.', 1)"
+    return f"{cast}({text} AS {data_type.simpleString()})"
+
+
+@lru_cache(maxsize=1024)
+def storable_type(name: str) -> T.DataType | None:
+    """Parse a declared type, if it is one that has a text form and that every file format can hold."""
+
+    def is_storable(data_type: T.DataType) -> bool:
+        if isinstance(data_type, T.ArrayType):
+            return is_storable(data_type.elementType)
+        if isinstance(data_type, T.MapType):
+            parts = data_type.keyType, data_type.valueType
+            return not isinstance(data_type.keyType, NESTED) and all(map(is_storable, parts))
+        if isinstance(data_type, T.StructType):
+            distinct = len({name.lower() for name in data_type.names})
+            return 0 < len(data_type) == distinct and all(is_storable(field.dataType) for field in data_type)
+        return isinstance(data_type, _FLAT) or data_type == T.StringType()
+
+    try:
+        parsed = T.StructType.fromDDL(f"x {name}").toNullable()
+    except PySparkException:
+        return None
+    return parsed[0].dataType if len(parsed) == 1 and is_storable(parsed) else None
 
 
 def present(value: str, data_type: T.DataType) -> str:
@@ -98,3 +134,21 @@ def json_string(text: str) -> str:
 def csv_field(text: str) -> str:
     """Write text as a CSV field. The empty string is quoted, to tell it from null."""
     return rf"""if({text} RLIKE r'[",\r\n]|\A\z', concat('"', replace({text}, '"', '""'), '"'), {text})"""
+
+
+def json_field(text: str, is_bare: str) -> str:
+    """Write a text form as a JSON value. `is_bare` tells whether its type goes without quotes, see `BARE_IN_JSON`."""
+    return f"""CASE WHEN {text} IS NULL THEN 'null'
+        WHEN {is_bare} AND NOT (endswith({text}, 'NaN') OR endswith({text}, 'Infinity')) THEN {text}
+        ELSE {json_string(text)} END"""
+
+
+def _from_json(text: str, wanted: str) -> str:
+    """Parse a nested value. JSON keys are strings, so maps with other keys are cast in a second step."""
+    as_json = re.sub(r"(`[^`]*`)|(?<=MAP<)\w+(?:\(\d+,\d+\))?", lambda key: key[1] or "STRING", wanted)
+    parsed = f"from_json({text}, {json.dumps(as_json, ensure_ascii=False)})"
+    if as_json == wanted:
+        return parsed
+    # try_cast refuses map keys, but try_to_binary gives null for any error in its argument.
+    value = f"cast({parsed} AS {wanted})"
+    return f"if(try_to_binary(to_json({value}), 'utf-8') IS NULL, NULL, {value})"

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from tablewright.functions import generators
 from tablewright.functions.columns import constant, first_match
 from tablewright.functions.draws import Draws, Seed
-from tablewright.functions.text import FLOATS, TIMESTAMPS, quoted, to_text
+from tablewright.functions.text import FLOATS, INTEGERS, MISFIT, TIMESTAMPS, from_text, quoted, storable_type, to_text
 from tablewright.operators.generation.blueprints import Blueprints
-from tablewright.session import tasks_for
+from tablewright.session import broadcast_limit, tasks_for
 
 _SMALLEST_PART_BYTES = 1 << 20
 _LONGEST_UNROLLED = 64
@@ -50,12 +50,15 @@ class TypedTable:
         spark = self.blueprints.specs.sparkSession
         size = max(self.spec.num_rows - first_row, 1) * self.spec.row_bytes
         tasks = min(tasks_for(spark, size), math.ceil(size / _SMALLEST_PART_BYTES))
-        return self.rows_for(spark.range(first_row, self.spec.num_rows, 1, tasks), F.col("id"))
+        return self.rows_for(spark.range(first_row, self.spec.num_rows, 1, tasks), F.col("id"), in_order=True)
 
-    def rows_for(self, source: DataFrame, row_no: Column, known: tuple[str, ...] = ()) -> DataFrame:
+    def rows_for(
+        self, source: DataFrame, row_no: Column, known: tuple[str, ...] = (), in_order: bool = False
+    ) -> DataFrame:
         """Make the row with the given number for each row of `source`, which may be a stream.
 
-        The columns named in `known` are taken from `source` instead of being drawn.
+        The columns named in `known` are taken from `source` instead of being drawn. With `in_order`, rows that a large
+        pool has made cross a shuffle are sorted by their numbers again.
         """
         # Working names must differ from every name that an expression could use.
         prefix = f"_{uuid.uuid4().hex[:8]}_"
@@ -68,18 +71,24 @@ class TypedTable:
         made = [_Column(rule, layout, self.blueprints.seed, prefix) for rule in self.spec.rules if rule not in kept]
 
         # Lookups come first, so that rows are still narrow if large pools make them cross a shuffle.
+        shuffled = False
         for column in (column for column in made if column.rule.generator == "lookup"):
             picks = frame.withColumn("entry_no", generators.uniform(column, column.draws))
-            entry = column.with_nulls(F.col("entry").cast(column.rule.data_type))
             pool = self.blueprints.pools.between(column.rule.first, column.rule.span, column.rule.entry_bytes)
-            frame = pool.fetch(picks).withColumn(column.name, entry).drop("entry")
+            frame = pool.fetch(picks).withColumn(column.name, column.with_nulls(F.col("entry"))).drop("entry")
+            shuffled |= pool.size_bytes > broadcast_limit(source.sparkSession)
+        if shuffled and in_order:
+            frame = frame.orderBy(f"{prefix}row")
         drawn = [column for column in made if column.rule.generator in generators.GENERATORS]
         frame = frame.withColumns({column.name: column.with_nulls(column.drawn()) for column in drawn})
-        for column in (column for column in made if column.rule.generator == "expr"):
+        frame = _as_declared(frame, [column for column in made if column.rule.generator != "expr"])
+        derived = [column for column in made if column.rule.generator == "expr"]
+        for column in derived:
             frame = self._with_expression(frame, column)
+        frame = _as_declared(frame, derived)
 
         visible = [rule for rule in self.spec.rules if not rule.hidden]
-        return frame.select(*(_stored(frame.schema[f"{prefix}{rule.ordinal}"], rule) for rule in visible))
+        return frame.select(*(F.col(f"{prefix}{rule.ordinal}").alias(rule.column_name) for rule in visible))
 
     def _with_expression(self, frame: DataFrame, column: "_Column") -> DataFrame:
         """Evaluate an expression, and reduce the result to what its text form can express."""
@@ -117,7 +126,7 @@ class _Column:
             value = F.concat(F.lit(""), *(self._filled(piece, position) for position, piece in enumerate(rule.pieces)))
         else:
             value = generators.GENERATORS[rule.generator](self, draws)
-        return value.cast(rule.data_type)
+        return value
 
     def with_nulls(self, value: Column) -> Column:
         return F.when(generators.is_filled(self, self.draws), value) if self.rule.null_pct else value
@@ -128,6 +137,17 @@ class _Column:
         return generators.capital(position, self.draws) if piece == "?" else F.lit(piece)
 
 
-def _stored(field: T.StructField, rule: Row) -> Column:
-    value = to_text(field.name, field.dataType) if rule.data_type == "string" else field.name
-    return F.expr(value).cast(rule.data_type).alias(rule.column_name)
+def _as_declared(frame: DataFrame, columns: list[_Column]) -> DataFrame:
+    """Give columns their declared types by way of their text forms, unless a plain cast must come to the same."""
+    present = frame.schema
+
+    def converted(name: str, wanted: T.DataType | None) -> Column:
+        if wanted is None:
+            raise ValueError("No dataset can hold one of the declared types")
+        types = present[name].dataType, wanted
+        if types[0] == wanted or any(all(isinstance(t, kin) for t in types) for kin in (INTEGERS, T.DecimalType)):
+            return F.col(name).cast(wanted)
+        value = from_text(to_text(name, types[0]), wanted, "try_cast")
+        return F.expr(f"if({name} IS NULL, NULL, coalesce({value}, raise_error('{MISFIT}')))")
+
+    return frame.withColumns({c.name: converted(c.name, storable_type(c.rule.data_type)) for c in columns})

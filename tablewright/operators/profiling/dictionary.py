@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import constant
-from tablewright.functions.text import INTEGERS, NESTED, quoted, to_text
+from tablewright.functions.text import NESTED, quoted, to_text
 from tablewright.operators.profiling.long_form import LongForm, columns_of_type, type_name, value_of
 from tablewright.sources.tables import small_table
 
@@ -23,15 +23,13 @@ def profile(
     tables: Mapping[str, DataFrame],
     max_categories: int = MAX_CATEGORIES,
     write: Callable[[str, T.DataType], str] = to_text,
-    count_all: bool = True,
 ) -> DataFrame:
     """Describe each column by exact counts, bounds, greatest length and, if it has few values, its `categories`.
 
     NaN and infinities count as nulls. Nested columns only get their counts of rows and nulls. `write` turns bounds
     and categories into text.
 
-    Counting distinct values is the only step that shuffles. Without `count_all` it is left to the columns where it
-    can change a derived spec: those that may have few values, and integers that may be unique.
+    Counting distinct values is the only step that shuffles.
     """
     spark = next(iter(tables.values())).sparkSession
     columns = LongForm(tables).columns
@@ -41,8 +39,7 @@ def profile(
     rows, counted, narrow = [], {name: [] for name in tables}, []
     for table, ordinal, field in columns:
         *found, may_be_few = figures[table][ordinal - 1]
-        may_be_unique = isinstance(field.dataType, INTEGERS) and not figures[table][ordinal - 1].null_count
-        is_counted = not isinstance(field.dataType, NESTED) and (count_all or may_be_few or may_be_unique)
+        is_counted = not isinstance(field.dataType, NESTED)
         rows.append((table, field.name, ordinal, type_name(field.dataType), *found, is_counted))
         if is_counted:
             counted[table].append(quoted(field.name))

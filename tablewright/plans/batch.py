@@ -19,8 +19,9 @@ from tablewright.operators.ordering import number_rows
 from tablewright.operators.runs.requests import DEFAULT_CONCURRENCY, DEFAULT_OUTPUT
 from tablewright.plans.building import build_datasets
 from tablewright.plans.manifest import Manifest
-from tablewright.sources.datasets import complete_datasets, new_attempt_id
-from tablewright.sources.files import qualified
+from tablewright.sources.datasets import complete_datasets
+from tablewright.sources.files import output_root
+from tablewright.sources.publishing import new_attempt_id
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class BatchOptions:
         concurrency: The most write jobs that run at once.
         extended: Accept lifelike column types and the rest of the extended spec language.
         related: Let a lookup draw from another dataset of its folder.
-        resume: Skip the specs whose dataset this run already holds, from the same text and seed.
+        resume: Skip the specs whose dataset this run already holds, from the same text, seed and looked-up values.
         strict: Raise `BatchFailed` after all specs were tried, if any failed.
         steps: In how many parts the datasets are built and recorded. By default this follows their size.
     """
@@ -80,29 +81,35 @@ def run_batch(files: DataFrame, pools: Pools | None, options: BatchOptions) -> D
 
 
 def prepare_batch(files: DataFrame, pools: Pools | None, options: BatchOptions) -> Blueprints:
-    """Check the specs of a batch. Nothing is saved yet."""
+    """Check the specs of a batch. Nothing is saved yet.
+
+    A spec's `spec_digest` covers all that its rows depend on: the seed, its text, and the values that its lookups draw
+    from. So it changes with any edit of an ancestor that could leave the dataset with orphans.
+    """
     marks = {
         "spec_id": F.concat_ws("/", "run_id", "spec_path"),
         "spec_digest": F.sha2(F.concat(F.lit(repr(options.seed)), "body"), 256),
     }
     rules = bound_rules(files.withColumns(marks), pools, options.extended)
-    if options.related:
-        return related_blueprints(rules, pools, options.seed)
-    return Blueprints.from_rules(rules, pools, options.seed)
+    blueprints = (related_blueprints if options.related else Blueprints.from_rules)(rules, pools, options.seed)
+    digest = "aggregate(array_compact(rules.entries_digest), spec_digest, (so_far, more) -> sha2(so_far || more, 256))"
+    return blueprints.with_specs(blueprints.specs.withColumn("spec_digest", F.expr(digest)))
 
 
-def save_batch(blueprints: Blueprints, options: BatchOptions) -> DataFrame:
-    """Save all datasets of a prepared batch."""
-    outcomes = reduce(DataFrame.union, save_in_steps(blueprints, options))
+def save_batch(blueprints: Blueprints, options: BatchOptions, blocks_folder: str | None = None) -> DataFrame:
+    """Save all datasets of a prepared batch. The drawn blocks are kept under `blocks_folder`, if that is given."""
+    outcomes = reduce(DataFrame.union, save_in_steps(blueprints, options, blocks_folder))
     if options.strict and (failed := outcomes.where("status != 'ok'").count()):
         raise BatchFailed(f"{failed} specs failed; see the manifest under {options.output}")
     return outcomes
 
 
-def save_in_steps(blueprints: Blueprints, options: BatchOptions) -> Iterator[DataFrame]:
+def save_in_steps(
+    blueprints: Blueprints, options: BatchOptions, blocks_folder: str | None = None
+) -> Iterator[DataFrame]:
     """Yield each step's manifest rows once its datasets and those rows are stored. Stop iterating to stop the batch."""
     spark, attempt_id = blueprints.specs.sparkSession, new_attempt_id()
-    output = qualified(spark, options.output)
+    output = output_root(spark, options.output)
     manifest = Manifest(spark, output)
     specs = _with_targets(blueprints.specs, output, options.related)
     if options.resume:
@@ -120,13 +127,13 @@ def save_in_steps(blueprints: Blueprints, options: BatchOptions) -> Iterator[Dat
     for step, part in enumerate(parts, 1):
         share = blueprints.narrowed_to(part)
         log.info("Attempt %s, step %d of %d: saving about %.3g bytes", attempt_id, step, steps, share.size_bytes)
-        results = build_datasets(share, output, attempt_id, options.concurrency)
+        results = build_datasets(share, output, attempt_id, options.concurrency, blocks_folder)
         yield manifest.append(_outcomes(share.specs, results, attempt_id, options.seed))
 
 
 def _without_finished(specs: DataFrame, manifest: Manifest) -> DataFrame:
-    """Drop the specs whose dataset was last saved from the same text and seed, and is still there in full."""
-    saves = manifest.read().where("status = 'ok'").groupBy("output_path")
+    """Drop the specs whose dataset was last saved with the same digest, and is still there in full."""
+    saves = manifest.read_runs(specs).where("status = 'ok'").groupBy("output_path")
     last = saves.agg(F.max_by("spec_digest", "finished_at").alias("spec_digest"))
     usable = specs.where("error_code IS NULL")
     finished = complete_datasets(usable.join(last, ["output_path", "spec_digest"], "left_semi"))

@@ -1,10 +1,11 @@
 """Drawing and saving the datasets of prepared specs, each by the way that suits its size.
 
-A large dataset gets a job of its own, with typed columns and Spark's own writer. All others share one job, because
-a job for each of many thousand small datasets would be nearly all overhead. Both ways save the same values.
+A large dataset gets a job of its own, with typed columns. All others share one job, because a job for each of many
+thousand small datasets would be nearly all overhead. Both ways cast and spell values alike, see `sources.bulk`.
 """
 
 import logging
+import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -14,43 +15,64 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from tablewright.functions.columns import constant
+from tablewright.functions.text import storable_type
 from tablewright.operators.generation.blocks import LARGEST_BLOCK_BYTES, draw_blocks, without_hidden
 from tablewright.operators.generation.blueprints import Blueprints
 from tablewright.operators.generation.typed import TypedTable
 from tablewright.operators.lineage import pin
 from tablewright.sources import bulk, files
-from tablewright.sources.datasets import publish, write_counted
-from tablewright.sources.tables import small_table
+from tablewright.sources.datasets import write_counted
+from tablewright.sources.publishing import publish
+from tablewright.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
 SAVE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
+# The SQL states of data exceptions, and of errors that an expression raises on purpose.
+_DATA_FAULT = re.compile(r"SQLSTATE: (22|P0)")
+
 _OWN_JOB_SHARE = 1 / 64
 _OWN_JOB_BYTES = 1 << 30
 # A typed plan with more columns than this takes too long to compile.
 _OWN_JOB_COLUMNS = 1000
 
 
-def build_datasets(blueprints: Blueprints, output: str, attempt_id: str, concurrency: int) -> DataFrame:
+def build_datasets(
+    blueprints: Blueprints, output: str, attempt_id: str, concurrency: int, blocks_folder: str | None = None
+) -> DataFrame:
     """Save each usable spec's dataset at its `output_path`, and give a row of `bulk.RESULT_SCHEMA` for each.
 
     At most `concurrency` write jobs run at once. A dataset that fails stops no other and replaces nothing.
-    `output` is a folder on the same file system, under which unfinished files are kept.
+    `output` is a folder on the same file system, under which unfinished files are kept. With `blocks_folder`, all
+    datasets share one job, and the blocks from which they are saved are kept in a new table under that folder.
     """
     spark = blueprints.specs.sparkSession
-    own_job = _deserves_own_job(blueprints)
-    large = blueprints.usable.where(own_job).collect() if blueprints.size_bytes >= LARGEST_BLOCK_BYTES else []
+    declared = blueprints.usable.select(F.explode("rules.data_type")).distinct().collect()
+    types = {name: kind for (name,) in sorted(declared) if (kind := storable_type(name)) is not None}
+    results = small_table(spark, [], bulk.RESULT_SCHEMA)
+    if len(types) < len(declared):
+        unknown = F.array_except("rules.data_type", constant(list(types), "array<string>"))
+        failure = F.concat(F.lit("no dataset can hold the type "), unknown[0])
+        facts = F.lit(None), failure, F.lit(False), F.lit(None), F.lit(None)
+        results = results.union(blueprints.usable.where(F.size(unknown) > 0).select("spec_id", *facts))
+        blueprints = blueprints.where(F.size(unknown) == 0)
+
+    may_be_large = blueprints.size_bytes >= LARGEST_BLOCK_BYTES and not blocks_folder
+    own_job = _deserves_own_job(blueprints) if may_be_large else F.lit(False)
+    large = blueprints.usable.where(own_job).collect() if may_be_large else []
     shared = blueprints.where(~own_job)
     with files.staging_folder(output) as staging, ThreadPoolExecutor(concurrency) as pool:
 
         def submit(job, *arguments):
             return pool.submit(inheritable_thread_target(spark)(job), *arguments, staging, attempt_id)
 
-        together = None if large and shared.usable.isEmpty() else submit(_build_together, shared)
+        together = None if large and shared.usable.isEmpty() else submit(_build_together, shared, types, blocks_folder)
         alone = [submit(_build_alone, spec, blueprints) for spec in large]
-        results = small_table(spark, [job.result() for job in alone], bulk.RESULT_SCHEMA)
+        results = results.union(small_table(spark, [job.result() for job in alone], bulk.RESULT_SCHEMA))
         return together.result().union(results) if together else results
 
 
@@ -65,31 +87,35 @@ def describe_error(error: Exception) -> str:
 def _deserves_own_job(blueprints: Blueprints) -> Column:
     """Pick the specs that have a 64th of all bytes, or a gigabyte. So there are few of them for the work they are.
 
-    Spark's writers cannot take names that differ only in case, and would change line breaks inside the values of a
-    CSV file with windows line endings.
+    A typed plan cannot have names that differ only in case.
     """
     least_bytes = min(max(blueprints.size_bytes * _OWN_JOB_SHARE, LARGEST_BLOCK_BYTES), _OWN_JOB_BYTES)
     return F.expr(
         f"""num_rows * row_bytes >= {least_bytes}
         AND size(rules) <= {_OWN_JOB_COLUMNS}
-        AND NOT (file_format = 'csv' AND line_ending = 'windows')
         AND size(array_distinct(transform(rules, rule -> lower(rule.column_name)))) = size(rules)"""
     )
 
 
-def _build_together(blueprints: Blueprints, staging: str, attempt_id: str) -> DataFrame:
+def _build_together(
+    blueprints: Blueprints, types: dict[str, DataType], blocks_folder: str | None, staging: str, attempt_id: str
+) -> DataFrame:
     blocks = without_hidden(draw_blocks(blueprints))
-    parts = pin(bulk.write_parts(blocks, staging, bulk.parquet_types(blueprints.usable)))
-    return pin(bulk.publish_parts(parts, attempt_id))
+    if blocks_folder:
+        blocks = write_table(blocks, f"{blocks_folder}/{uuid.uuid4().hex}")
+    return pin(bulk.publish_parts(pin(bulk.write_parts(blocks, staging, types)), attempt_id))
 
 
 def _build_alone(spec: Row, blueprints: Blueprints, staging: str, attempt_id: str) -> tuple:
     started, staged = time.perf_counter(), f"{staging}/{uuid.uuid4().hex}"
+    write = write_counted if spec.file_format == "parquet" else bulk.write_text_rows
     try:
-        rows = write_counted(TypedTable(spec, blueprints).rows(), staged, spec.file_format, spec.line_ending)
-        publish(staged, spec.output_path, attempt_id)
+        rows = write(TypedTable(spec, blueprints).rows(), staged, spec.file_format, spec.line_ending)
+        publish(staged, spec.output_path, attempt_id, blueprints.specs.sparkSession)
     except SAVE_ERRORS as error:
         log.warning("Could not save %s: %s", spec.output_path, describe_error(error))
-        return spec.spec_id, None, describe_error(error), time.perf_counter() - started, bulk.utc_now()
-    log.info("Saved %d rows to %s", rows, spec.output_path)
-    return spec.spec_id, rows, None, time.perf_counter() - started, bulk.utc_now()
+        verdict = None, describe_error(error), not _DATA_FAULT.search(str(error))
+    else:
+        log.info("Saved %d rows to %s", rows, spec.output_path)
+        verdict = rows, None, False
+    return spec.spec_id, *verdict, time.perf_counter() - started, bulk.utc_now()

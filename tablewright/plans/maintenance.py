@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import quoted
@@ -10,7 +10,8 @@ from tablewright.operators.generation.typed import TypedTable
 from tablewright.plans.manifest import Manifest
 from tablewright.plans.runs import dataset_path, save_to_run
 from tablewright.sources import files
-from tablewright.sources.datasets import is_complete, save_dataset
+from tablewright.sources.datasets import save_dataset
+from tablewright.sources.publishing import is_complete, move_files, restore
 
 
 def top_up(table: TypedTable, output: str, run_id: str) -> int:
@@ -20,7 +21,8 @@ def top_up(table: TypedTable, output: str, run_id: str) -> int:
     """
     spark, spec = table.blueprints.specs.sparkSession, table.spec
     target = dataset_path(spark, output, run_id, spec.dataset_name, spec.file_format)
-    last_batch = _reveal_batches(target)
+    restore(target, spark)
+    last_batch = _reveal_batches(spark, target)
     stored = Manifest(spark, output).read_dataset(run_id, spec.dataset_name, spec.file_format)
     present = stored.count()
     if present >= spec.num_rows:
@@ -31,7 +33,7 @@ def top_up(table: TypedTable, output: str, run_id: str) -> int:
 
     def append(rows: DataFrame, dataset: str, file_format: str, line_ending: str) -> int:
         added = save_dataset(rows, f"{dataset}/_batch-{last_batch + 1:05d}", file_format, line_ending)
-        _reveal_batches(dataset)
+        _reveal_batches(spark, dataset)
         return added
 
     save_to_run(missing, output, run_id, spec.dataset_name, spec.file_format, spec.line_ending, save=append)
@@ -61,7 +63,7 @@ def add_columns(table: TypedTable, output: str, run_id: str) -> None:
     save_to_run(widened, output, run_id, spec.dataset_name, spec.file_format, spec.line_ending)
 
 
-def _reveal_batches(dataset: str) -> int:
+def _reveal_batches(spark: SparkSession, dataset: str) -> int:
     """Move the files of finished hidden batches into view, and return the last batch's number.
 
     This also completes a top-up that stopped between its files.
@@ -70,6 +72,7 @@ def _reveal_batches(dataset: str) -> int:
     for name in files.list_folder(dataset):
         if re.fullmatch(r"_batch-\d+", name) and is_complete(f"{dataset}/{name}"):
             last = max(last, int(name.removeprefix("_batch-")))
-            for part in files.data_files(f"{dataset}/{name}"):
-                files.move(part, f"{dataset}/{name.removeprefix('_')}-{part.rpartition('/')[2]}")
+            prefix = f"{dataset}/{name.removeprefix('_')}-"
+            parts = files.data_files(f"{dataset}/{name}")
+            move_files([(part, prefix + part.rpartition("/")[2]) for part in parts], spark)
     return last

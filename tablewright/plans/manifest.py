@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.joins import attach
 from tablewright.sources.formats import read_dataset
 from tablewright.sources.schemas import RUN_OUTCOMES
 from tablewright.sources.stored import Ledger
+from tablewright.sources.tables import small_table
 
 MANIFEST_SCHEMA = f"{RUN_OUTCOMES}, line_ending string, data_schema string, seed bigint, spec_digest string"
 
@@ -14,24 +16,32 @@ MANIFEST_SCHEMA = f"{RUN_OUTCOMES}, line_ending string, data_schema string, seed
 class Manifest:
     """An append-only table under `<output>/_manifest`.
 
-    All runs share it, which avoids a tiny file for each run. Loads are sorted by run, so that reading one run
-    skips the row groups of the others.
+    All runs share it, which avoids a tiny file for each run. Reading one run opens only its bucket, in
+    which it skips the row groups of the others. Loads are merged as they pile up.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._ledger = Ledger(spark, f"{output}/_manifest", MANIFEST_SCHEMA)
+        self._ledger = Ledger(spark, f"{output}/_manifest", MANIFEST_SCHEMA, bucket_by="run_id")
 
     def append(self, outcomes: DataFrame) -> DataFrame:
         """Add outcomes and return them as stored. Absent columns are null; an absent `outcome_id` is derived."""
         absent = {name: F.lit(None) for name in StructType.fromDDL(MANIFEST_SCHEMA).names}
         absent["outcome_id"] = F.xxhash64("attempt_id", "run_id", "spec_path")
         complete = outcomes.withColumns({name: absent[name] for name in absent.keys() - set(outcomes.columns)})
-        return self._ledger.append(complete.sortWithinPartitions("run_id"))
+        stored = self._ledger.append(complete)
+        self._ledger.compact()
+        return stored
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """Read the rows of one run or of all. Rows that were loaded twice are still there twice."""
-        outcomes = self._ledger.read()
-        return outcomes if run_id is None else outcomes.where(F.col("run_id") == run_id)
+        if run_id is None:
+            return self._ledger.read()
+        run = small_table(self._ledger.spark, [(run_id,)], "run_id string")
+        return self._ledger.read(near=run).where(F.col("run_id") == run_id)
+
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """Read the rows of each `run_id` that occurs in a table."""
+        return attach(self._ledger.read(near=runs), runs.select("run_id").distinct(), "run_id", "left_semi")
 
     def last_save(self, run_id: str, name: str, file_format: str) -> Row:
         """Return the outcome that saved a dataset last."""

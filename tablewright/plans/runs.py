@@ -18,8 +18,9 @@ from tablewright.plans.batch import BatchOptions, run_batch
 from tablewright.plans.building import SAVE_ERRORS, describe_error
 from tablewright.plans.manifest import Manifest
 from tablewright.sources.bulk import utc_now
-from tablewright.sources.datasets import new_attempt_id, save_dataset
-from tablewright.sources.files import qualified
+from tablewright.sources.datasets import save_dataset
+from tablewright.sources.files import output_root
+from tablewright.sources.publishing import new_attempt_id
 from tablewright.sources.single_file import join_parts
 from tablewright.sources.spec_paths import scan_spec_paths
 from tablewright.sources.tables import small_table
@@ -103,14 +104,22 @@ def save_to_run(
 
 
 def export_files(outcomes: DataFrame, folder: str) -> DataFrame:
-    """Deliver each saved CSV or JSON dataset of some manifest rows as the one file `<folder>/<run_id>/<its name>`."""
-    folder = qualified(outcomes.sparkSession, folder)
-    file_path = F.concat_ws("/", F.lit(folder), F.substring_index("output_path", "/", -2)).alias("file_path")
-    saved = outcomes.where("status = 'ok' AND file_format IN ('csv', 'json')")
-    datasets = saved.select("output_path", "file_format", file_path).distinct()
-    return datasets.join(join_parts(datasets, folder), "file_path").select("output_path", "file_path", "size_bytes")
+    """Deliver each saved dataset of some manifest rows as the one file `<folder>/<run_id>/<its name>`.
+
+    Every spec gets a row: with its `file_path` and `size_bytes`, or with the `problem` for which it is left out.
+    """
+    folder = output_root(outcomes.sparkSession, folder)
+    file_path = F.concat(F.lit(f"{folder}/"), F.substring_index("output_path", "/", -2))
+    saved = outcomes.where("status = 'ok'").select("run_id", "spec_path", "output_path", "file_format").distinct()
+    saved = saved.withColumn("file_path", file_path)
+    delivered = saved.join(join_parts(saved.drop("run_id", "spec_path").distinct(), folder), "file_path").selectExpr(
+        "run_id", "spec_path", "output_path", "nvl2(problem, NULL, file_path) AS file_path", "size_bytes", "problem"
+    )
+    unsaved = outcomes.join(saved, ["run_id", "spec_path"], "left_anti").groupBy("run_id", "spec_path")
+    reason = F.expr("concat_ws(': ', 'not saved', max_by(error_code, finished_at)) AS problem")
+    return delivered.unionByName(unsaved.agg(reason), allowMissingColumns=True)
 
 
 def dataset_path(spark: SparkSession, output: str, run_id: str, name: str, file_format: str) -> str:
     file_name = require_safe_name(f"{name}.{file_format}", "dataset name")
-    return f"{qualified(spark, output)}/{require_safe_name(run_id, 'run id')}/{file_name}"
+    return f"{output_root(spark, output)}/{require_safe_name(run_id, 'run id')}/{file_name}"

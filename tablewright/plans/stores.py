@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.dictionaries import profilings
 from tablewright.operators.joins import attach
+from tablewright.operators.lineage import pin
 from tablewright.operators.runs.outcomes import each_once, latest_saves
 from tablewright.operators.specs import edits
 from tablewright.sources.schemas import DICTIONARY_ENTRIES
@@ -72,16 +73,17 @@ class DatasetRegistry:
     _TOTALS = "first_saved_at timestamp_ntz, last_saved_at timestamp_ntz, times_saved bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._saves = Ledger(spark, f"{path}/saves", f"{self._FACTS}, finished_at timestamp_ntz")
+        self._saves = Ledger(spark, f"{path}/saves", f"{self._FACTS}, finished_at timestamp_ntz", "output_path")
         self._table = KeyedTable(spark, f"{path}/entries", f"{self._FACTS}, {self._TOTALS}", ["output_path"])
 
     def merge(self, outcomes: DataFrame) -> None:
-        known = self._saves.read()
         arrived = outcomes.where("status = 'ok' AND output_path IS NOT NULL")
+        paths = arrived.select("output_path").distinct()
+        known = pin(attach(self._saves.read(near=paths), paths, "output_path", "left_semi"))
         distinct = each_once(arrived, *(name for name in known.columns if name != "outcome_id"))
-        self._saves.append(distinct.join(known, "outcome_id", "left_anti"))
-        touched = attach(self._saves.read(), arrived.select("output_path").distinct(), "output_path", "left_semi")
-        self._table.upsert(latest_saves(touched))
+        added = self._saves.append(distinct.join(known, "outcome_id", "left_anti"))
+        self._table.upsert(latest_saves(known.unionByName(added)))
+        self._saves.compact()
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -18,8 +18,10 @@ from tablewright.plans.batch import (
     save_batch,
     save_in_steps,
 )
+from tablewright.plans.rebuilding import DatasetTree
 from tablewright.plans.runs import export_files
 from tablewright.queries.inputs import numbered_pools, spec_texts
+from tablewright.queries.specs import spec_catalog_merge
 from tablewright.session import work_path
 from tablewright.sources.datasets import count_stored_rows
 from tablewright.sources.tables import read_table, write_table
@@ -85,12 +87,21 @@ def generate_related_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return parent_key_cells(blueprints)
 
 
+def rebuild_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all related datasets, bring them up to the edited specs, and return the stored rows with what was done."""
+    tree = DatasetTree(spark, BatchOptions(work_path(spark, "output")), numbered_pools(spark, data_dir))
+    tree.update(spec_texts(spark, data_dir))
+    actions = tree.update(spec_catalog_merge(spark, data_dir))
+    rows = tree.rows().join(actions, "spec_path")
+    return rows.selectExpr("spec_path", "row_no", "action", "size(cells) AS column_count", "cells")
+
+
 def export_single_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every folder's datasets, deliver each CSV or JSON one as a single file, and count the rows in that file."""
+    """Save every folder's datasets, deliver each as a single file, and count the rows in that file."""
     options = BatchOptions(work_path(spark, "output"))
     outcomes = run_batch(folders_as_runs(spec_texts(spark, data_dir)), numbered_pools(spark, data_dir), options)
-    exported = outcomes.join(export_files(outcomes, work_path(spark, "export")), "output_path")
-    delivered = exported.withColumn("output_path", F.col("file_path"))
+    exported = outcomes.join(export_files(outcomes, work_path(spark, "export")), ["run_id", "spec_path", "output_path"])
+    delivered = exported.where("problem IS NULL").withColumn("output_path", F.col("file_path"))
     return delivered.join(count_stored_rows(delivered), "output_path").select(
         "spec_path", "dataset_name", "file_format", "row_count", "size_bytes"
     )

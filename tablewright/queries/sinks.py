@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.manifest import Manifest
-from tablewright.plans.runs import new_run_id, save_to_run
+from tablewright.plans.runs import SaveFailed, export_files, new_run_id, save_to_run
 from tablewright.queries.inputs import roster
 from tablewright.session import work_path
 from tablewright.sources.datasets import count_stored_rows, save_dataset
@@ -52,6 +52,19 @@ def write_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_numbered_lines(spark, path)
 
 
+def export_parquet_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save people into a run as Parquet parts, deliver them as exactly one file, and return what that file holds."""
+    output, run_id = work_path(spark, "output"), new_run_id()
+    people = read_table(spark, data_dir, "people")
+    if len(people.inputFiles()) == 1:
+        people = people.repartitionByRange(max(2, spark.sparkContext.defaultParallelism), "person_id")
+    save_to_run(people, output, run_id, "people", "parquet")
+    delivery = export_files(Manifest(spark, output).read(run_id), work_path(spark, "export")).first()
+    if delivery.problem:
+        raise SaveFailed(delivery.problem)
+    return spark.read.parquet(without_wildcards(delivery.file_path))
+
+
 def write_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the orgs in each file format, and return the rows read back from each."""
     orgs, folder = read_table(spark, data_dir, "orgs"), work_path(spark, "export")

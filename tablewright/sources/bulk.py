@@ -1,49 +1,51 @@
-"""Saving many datasets of different columns and formats in one job.
+"""Writing drawn rows as part files, from the blocks of many datasets or from the typed rows of one.
 
-Spark's writers take one schema and one format per job. Here each block becomes one part file, written by the
-task that drew it. CSV and JSON text is put together by Spark; Parquet columns are cast and encoded by Arrow.
-A part's name and content depend only on its block, so a retried task writes the same file again.
+Spark's writers take one schema and one format per job, and each has its own way of spelling values. Here Spark casts
+every value to its column's type with `from_text`, and spells CSV and JSON with `to_text`, whichever plan drew it.
+Tasks only put the result into files. A part's name and content are fixed, so a retried task writes the same file.
 """
 
+import json
+import re
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
+from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.errors import PySparkException
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
-from tablewright.functions.columns import for_each_row
-from tablewright.functions.text import csv_field, json_string
+from tablewright.functions.columns import constant, for_each_row
+from tablewright.functions.text import BARE_IN_JSON, MISFIT, csv_field, from_text, json_field, json_string, to_text
 from tablewright.sources import files
-from tablewright.sources.datasets import publish
+from tablewright.sources.formats import LINE_ENDINGS
+from tablewright.sources.publishing import publish, restore
 from tablewright.sources.tasks import map_rows
 
-RESULT_SCHEMA = "spec_id string, rows_written bigint, failure string, duration_s double, finished_at timestamp_ntz"
+# A `failure` lies either with the storage, and may pass, or with the spec, and will come again.
+RESULT_SCHEMA = """spec_id string, rows_written bigint, failure string, storage_failed boolean, duration_s double,
+    finished_at timestamp_ntz"""
 
 _PART_SCHEMA = "spec_id string, output_path string, staged string, rows bigint, failure string, seconds double"
 
 _LINE_END = r"if(line_ending = 'windows', '\r\n', '\n')"
 
-_CSV_FIELDS = f"""zip_with(rules, columns, (rule, cells) -> CASE
+_CSV_FIELDS = f"""zip_with(types, stored, (type, cells) -> CASE
     WHEN size(rules) = 1 THEN transform(cells, cell -> coalesce({csv_field("cell")}, '""'))
-    WHEN rule.data_type = 'string' THEN transform(cells, cell -> {csv_field("cell")})
+    WHEN type.name RLIKE '^(string|binary)|<' THEN transform(cells, cell -> {csv_field("cell")})
     ELSE cells END)"""
 
 _JSON_FIELDS = f"""zip_with(
-    transform(rules, rule -> struct(
-        concat({json_string("rule.column_name")}, ':') AS key,
-        rule.data_type RLIKE '^((tiny|small|big)?int$|decimal|float|double|boolean)' AS is_bare)),
-    columns,
-    (field, cells) -> transform(cells, cell -> concat(field.key, CASE
-        WHEN cell IS NULL THEN 'null'
-        WHEN field.is_bare AND NOT (endswith(cell, 'NaN') OR endswith(cell, 'Infinity')) THEN cell
-        ELSE {json_string("cell")} END)))"""
+    zip_with(rules, types, (rule, type) -> struct(
+        concat({json_string("rule.column_name")}, ':') AS key, type.name RLIKE '{BARE_IN_JSON}' AS is_bare)),
+    stored,
+    (field, cells) -> transform(cells, cell -> concat(field.key, {json_field("cell", "field.is_bare")})))"""
 
 _LINES = for_each_row("fields", "array_join({}, ',', '')")
 
@@ -55,10 +57,13 @@ _TEXT = f"""CASE
     ELSE '' END"""
 
 
-def write_parts(blocks: DataFrame, staging: str, arrow_types: Mapping[str, pa.DataType]) -> DataFrame:
-    """Write each block to its dataset's folder under `staging`, and report on it. Pin the result."""
+def write_parts(blocks: DataFrame, staging: str, types: Mapping[str, DataType]) -> DataFrame:
+    """Write each block to its dataset's folder under `staging`, and report on it. Pin the result.
+
+    `types` has the meaning of every `data_type` among the blocks' rules.
+    """
     fields = f"CASE file_format WHEN 'csv' THEN {_CSV_FIELDS} WHEN 'json' THEN {_JSON_FIELDS} END"
-    rendered = blocks.withColumn("fields", F.expr(fields)).select(
+    rendered = _with_stored_values(blocks, types).withColumn("fields", F.expr(fields)).select(
         "spec_id",
         "output_path",
         F.concat(F.lit(f"{staging}/"), F.sha2("spec_id", 256)).alias("staged"),
@@ -67,39 +72,76 @@ def write_parts(blocks: DataFrame, staging: str, arrow_types: Mapping[str, pa.Da
         "first_row",
         "file_format",
         F.expr("rules.column_name AS names"),
-        F.expr("rules.data_type AS types"),
+        F.expr("types.number AS type_numbers"),
         F.expr(_TEXT).alias("text"),
-        F.expr("if(file_format = 'parquet', columns, NULL) AS columns"),
+        "typed",
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = time.perf_counter()
         for batch in batches:
-            failures, seconds = [], []
+            seconds = []
             # The wait for a batch is the time it took to draw, which is shared among its blocks by rows.
             per_row = (time.perf_counter() - asked) / max(sum(batch["rows"].to_pylist()), 1)
-            for position, block in enumerate(batch.drop_columns(["text", "columns"]).to_pylist()):
+            for position, block in enumerate(batch.drop_columns(["text", "typed"]).to_pylist()):
                 started = time.perf_counter()
-                failures.append(block["failure"] or _write_part(block, batch.slice(position, 1), arrow_types))
+                if not block["failure"]:
+                    content = _encoded(block, batch["text"][position], batch["typed"][position])
+                    _write_part(block["staged"], block["first_row"], block["file_format"], [content])
                 seconds.append(block["rows"] * per_row + time.perf_counter() - started)
-            report = batch.select(["spec_id", "output_path", "staged", "rows"])
-            report = report.append_column("failure", pa.array(failures, pa.string()))
+            report = batch.select(["spec_id", "output_path", "staged", "rows", "failure"])
             yield report.append_column("seconds", pa.array(seconds, pa.float64()))
             asked = time.perf_counter()
 
     return rendered.mapInArrow(write, _PART_SCHEMA)
 
 
+def write_text_rows(rows: DataFrame, staged: str, file_format: str, line_ending: str) -> int:
+    """Write typed rows as the CSV or JSON lines that `write_parts` would give, a part per task, and count them."""
+    cells = [f"cell_{place}" for place in range(len(rows.columns))]
+    columns, end = list(zip(cells, rows.schema)), LINE_ENDINGS[line_ending]
+    texts = rows.toDF(*cells).selectExpr(*(f"{to_text(cell, field.dataType)} AS {cell}" for cell, field in columns))
+    if file_format == "csv":
+        names = texts.sparkSession.range(0, 1, 1, 1).select(F.lit(rows.columns).alias("names"))
+        header = ",".join(names.selectExpr(f"transform(names, name -> {csv_field('name')})").first()[0]) + end
+        null = F.lit('""' if len(cells) == 1 else "")
+        line = F.concat_ws(",", *(F.coalesce(F.expr(csv_field(cell)), null) for cell in cells))
+    else:
+        header, members = "", []
+        for cell, field in columns:
+            value = json_field(cell, str(bool(re.match(BARE_IN_JSON, field.dataType.simpleString()))))
+            members.append(F.concat(F.lit(json.dumps(field.name, ensure_ascii=False) + ":"), F.expr(value)))
+        line = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = []
+
+        def joined(batch: pa.RecordBatch) -> pa.Buffer:
+            counts.append(len(batch))
+            whole = pa.ListArray.from_arrays([0, len(batch)], batch[0])
+            return pc.binary_join(whole, pa.scalar("", batch[0].type))[0].as_buffer()
+
+        content = chain([header.encode()], map(joined, batches))
+        _write_part(staged, TaskContext.get().partitionId(), file_format, content)
+        yield pa.record_batch({"rows": [sum(counts)]})
+
+    lines = texts.select(F.concat(line, F.lit(end)).alias("line"))
+    return lines.mapInArrow(write, "rows long").agg(F.sum("rows")).first()[0]
+
+
 def publish_parts(parts: DataFrame, attempt_id: str) -> DataFrame:
     """Move each dataset whose parts all succeeded into place, and give its row of `RESULT_SCHEMA`."""
 
     def finish(spec_id: str, output_path: str, staged: str, rows: int, failure: str | None, seconds: float):
-        if failure is None:
-            try:
+        storage_failed = False
+        try:
+            if failure:
+                restore(output_path)
+            else:
                 publish(staged, output_path, attempt_id)
-            except OSError as error:
-                failure = str(error)
-        yield spec_id, None if failure else rows, failure, seconds, utc_now()
+        except OSError as error:
+            failure, storage_failed = str(error), True
+        yield spec_id, None if failure else rows, failure, storage_failed, seconds, utc_now()
 
     datasets = parts.groupBy("spec_id", "output_path", "staged").agg(
         F.sum("rows").alias("rows"), F.min("failure").alias("failure"), F.sum("seconds").alias("seconds")
@@ -107,42 +149,57 @@ def publish_parts(parts: DataFrame, attempt_id: str) -> DataFrame:
     return map_rows(datasets, finish, RESULT_SCHEMA)
 
 
-def parquet_types(specs: DataFrame) -> dict[str, pa.DataType]:
-    """Translate the distinct column types of the Parquet specs for Arrow. Invalid types are left out."""
-    names = specs.where("file_format = 'parquet'").select(F.explode("rules.data_type")).distinct()
-    types = {}
-    for (name,) in names.collect():
-        try:
-            types[name] = to_arrow_type(DataType.fromDDL(name))
-        except PySparkException:
-            continue
-    return types
-
-
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _write_part(block: dict, content: pa.RecordBatch, arrow_types: Mapping[str, pa.DataType]) -> str | None:
-    """Write one part file. Return why its values cannot be saved, or None."""
-    if block["file_format"] == "parquet":
-        cells = content["columns"][0].values
-        try:
-            columns = [_typed(cells[i].values, arrow_types[name]) for i, name in enumerate(block["types"])]
-        except (KeyError, pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
-            return f"a value does not fit its column's type: {error}"
-        encoded = pa.BufferOutputStream()
-        pq.write_table(pa.table(columns, names=block["names"]), encoded)
-        payload = encoded.getvalue()
-    else:
-        payload = content["text"][0].as_buffer()
-    # The draft lies outside the dataset's folder, so that a task that dies leaves nothing in it.
-    draft = f"{block['staged']}.{uuid.uuid4().hex}"
-    with files.create_file(draft) as sink:
-        sink.write(payload)
-    files.move(draft, f"{block['staged']}/part-{block['first_row']:015d}.{block['file_format']}")
-    return None
+def _with_stored_values(blocks: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Cast the cells of each block to their columns' `types`, and fail a block in which that loses a value.
+
+    A text block gets its columns again as `stored`. A Parquet block gets `typed`, with a list of columns per type.
+    """
+    distinct = list(dict.fromkeys([StringType(), *types.values()]))
+    described = {name: {"number": distinct.index(kind), "name": kind.simpleString()} for name, kind in types.items()}
+    lookup = constant(described, "map<string, struct<number: int, name: string>>")
+    values = [from_text("cell", kind, "try_cast") for kind in distinct]
+    respelled = " ".join(
+        f"WHEN {number} THEN transform(cells, cell -> {to_text(value, kind)})"
+        for number, (kind, value) in enumerate(zip(distinct, values))
+    )
+    typed = ", ".join(
+        f"""transform(filter(columns, (cells, i) -> file_format = 'parquet' AND types[i].number = {number}),
+            cells -> transform(cells, cell -> {value})) AS type_{number}"""
+        for number, value in enumerate(values)
+    )
+    stored = f"""if(file_format = 'parquet', array(),
+        zip_with(types, columns, (type, cells) -> CASE type.number WHEN 0 THEN cells {respelled} END))"""
+
+    def filled(columns: str) -> str:
+        return f"aggregate({columns}, 0, (total, cells) -> total + size(array_compact(cells)))"
+
+    counts = ", ".join(map(filled, ["stored", *(f"typed.type_{number}" for number in range(len(distinct)))]))
+    loses = f"aggregate(array({counts}), 0, (total, more) -> total + more) < {filled('columns')}"
+    return (
+        blocks.withColumn("types", F.transform("rules", lambda rule: lookup[rule["data_type"]]))
+        .withColumns({"stored": F.expr(stored), "typed": F.expr(f"struct({typed})")})
+        .withColumn("failure", F.coalesce("failure", F.when(F.expr(loses), MISFIT)))
+    )
+
 
+def _encoded(block: dict, text: pa.StringScalar, typed: pa.StructScalar) -> pa.Buffer:
+    if block["file_format"] != "parquet":
+        return text.as_buffer()
+    of_type = {number: iter(typed[number]) for number in set(block["type_numbers"])}
+    columns = [next(of_type[number]).values for number in block["type_numbers"]]
+    encoded = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns, names=block["names"]), encoded)
+    return encoded.getvalue()
 
-def _typed(cells: pa.Array, arrow_type: pa.DataType) -> pa.Array:
-    return pa.nulls(len(cells), arrow_type) if cells.null_count == len(cells) else cells.cast(arrow_type)
+
+def _write_part(staged: str, number: int, file_format: str, content: Iterable[pa.Buffer | bytes]) -> None:
+    # The draft lies outside the dataset's folder, so that a task that dies leaves nothing in it.
+    draft = f"{staged}.{uuid.uuid4().hex}"
+    with files.create_file(draft) as sink:
+        for piece in content:
+            sink.write(piece)
+    files.move(draft, f"{staged}/part-{number:015d}.{file_format}")

@@ -1,35 +1,34 @@
-"""Putting datasets in place, so that a reader never sees an unfinished one and a failure loses nothing.
+"""Saving single DataFrames safely, and inspecting the files of many saved datasets at once."""
 
-A dataset is written to a staging folder and renamed when it is complete. An earlier copy is not deleted: it is
-kept under `_replaced/<attempt id>/`, beside its old place.
-"""
-
-import uuid
+import io
+import json
+import math
 from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.csv as pcsv
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.sources import files
 from tablewright.sources.formats import write_dataset
+from tablewright.sources.publishing import is_complete, new_attempt_id, publish, restore
 from tablewright.sources.tasks import map_rows
 
 _READ_BYTES = 8 << 20
 
 
-def new_attempt_id() -> str:
-    return uuid.uuid4().hex[:16]
-
-
 def save_dataset(df: DataFrame, target: str, file_format: str, line_ending: str = "unix") -> int:
     """Write a DataFrame to `target`, replacing an earlier copy only on success. Return the number of rows."""
-    target = files.qualified(df.sparkSession, target)
+    target = files.output_root(df.sparkSession, target)
+    restore(target, df.sparkSession)
     with files.staging_folder(target.rpartition("/")[0]) as staging:
         rows = write_counted(df, f"{staging}/dataset", file_format, line_ending)
-        publish(f"{staging}/dataset", target, new_attempt_id())
+        publish(f"{staging}/dataset", target, new_attempt_id(), df.sparkSession)
     return rows
 
 
@@ -37,10 +36,8 @@ def save_text(spark: SparkSession, text: str, target: str) -> None:
     """Save one small file, such as a spec or a model, under the same rules as a dataset."""
     target = files.qualified(spark, target)
     with files.staging_folder(target.rpartition("/")[0]) as staging:
-        with files.create_file(f"{staging}/text") as sink:
-            sink.write(text.encode())
-        retire(target, new_attempt_id())
-        files.move(f"{staging}/text", target)
+        files.write_text(f"{staging}/text", text)
+        publish(f"{staging}/text", target, new_attempt_id())
 
 
 def write_counted(df: DataFrame, path: str, file_format: str, line_ending: str) -> int:
@@ -50,29 +47,6 @@ def write_counted(df: DataFrame, path: str, file_format: str, line_ending: str)
     return written.get["rows"]
 
 
-def publish(staged: str, target: str, attempt_id: str) -> None:
-    """Move a finished folder into place. A task that is retried may repeat this, from any point."""
-    owner = f"_attempt-{attempt_id}"
-    if not files.exists(f"{target}/{owner}"):
-        files.touch(f"{staged}/{owner}")
-        if not is_complete(staged):
-            files.touch(f"{staged}/{files.COMPLETE_MARK}")
-        retire(target, attempt_id)
-    if not is_complete(target):
-        files.move(staged, target)
-
-
-def retire(target: str, attempt_id: str) -> None:
-    """Take a dataset out of use, if there is one."""
-    if files.exists(target):
-        parent, _, name = target.rpartition("/")
-        files.move(target, f"{parent}/_replaced/{attempt_id}/{name}")
-
-
-def is_complete(path: str) -> bool:
-    return files.exists(f"{path}/{files.COMPLETE_MARK}")
-
-
 def complete_datasets(datasets: DataFrame) -> DataFrame:
     """List the `output_path` of those datasets that are stored in full."""
 
@@ -88,19 +62,35 @@ def count_stored_rows(datasets: DataFrame) -> DataFrame:
 
     Spark's readers take one schema at a time, so the files of many datasets are counted directly, in parallel.
     """
+    return _counted_parts(datasets).groupBy("output_path").agg(F.sum("records").alias("row_count"))
 
-    def list_parts(output_path: str, file_format: str) -> Iterator[tuple]:
-        return ((output_path, file_format, part) for part in files.data_files(output_path))
 
-    def count_part(output_path: str, file_format: str, part: str) -> Iterator[tuple]:
+def read_stored_rows(datasets: DataFrame) -> DataFrame:
+    """Read the files of each `output_path` and `file_format`, a part per task, as `row_no` and `cells` in text form.
+
+    This is meant for what batches save. In a CSV dataset of one column, a null comes back as the empty string.
+    """
+
+    def read_part(output_path: str, file_format: str, part: str, first_row: int) -> Iterator[tuple]:
         with files.open_file(part) as source:
-            yield output_path, _count_records(source, file_format)
+            yield from ((output_path, *row) for row in enumerate(_READERS[file_format](source), first_row))
 
-    parts = map_rows(
-        datasets.select("output_path", "file_format"), list_parts, "output_path string, file_format string, part string"
-    )
-    counts = map_rows(parts, count_part, "output_path string, records bigint")
-    return counts.groupBy("output_path").agg(F.sum("records").alias("row_count"))
+    so_far = F.sum("records").over(Window.partitionBy("output_path").orderBy("part_no"))
+    parts = _counted_parts(datasets).withColumn("first_row", so_far - F.col("records")).where("records > 0")
+    return map_rows(parts.drop("part_no", "records"), read_part, "output_path string, row_no long, cells array<string>")
+
+
+def _counted_parts(datasets: DataFrame) -> DataFrame:
+    def list_parts(output_path: str, file_format: str) -> Iterator[tuple]:
+        return ((output_path, file_format, *numbered) for numbered in enumerate(files.data_files(output_path)))
+
+    def count_part(**row) -> Iterator[tuple]:
+        with files.open_file(row["part"]) as source:
+            yield *row.values(), _count_records(source, row["file_format"])
+
+    layout = "output_path string, file_format string, part_no int, part string"
+    parts = map_rows(datasets.select("output_path", "file_format"), list_parts, layout)
+    return map_rows(parts, count_part, f"{layout}, records bigint")
 
 
 def _count_records(source: pa.NativeFile, file_format: str) -> int:
@@ -115,3 +105,56 @@ def _count_records(source: pa.NativeFile, file_format: str) -> int:
             line_ends, in_quotes = line_ends & ~enclosed, enclosed[-1]
         lines += int(line_ends.sum())
     return max(lines - 1, 0) if file_format == "csv" else lines
+
+
+def csv_header(source: pa.NativeFile) -> bytes:
+    """Read up to the first line feed that is outside quotes, and go back to the start."""
+    reader = io.BufferedReader(source)
+    header = reader.readline()
+    while header.count(b'"') % 2 and (more := reader.readline()):
+        header += more
+    reader.detach().seek(0)
+    return header
+
+
+def _csv_rows(source: pa.NativeFile) -> Iterator[tuple]:
+    # Arrow would guess the type of any column that it is not told about. Quoted commas only add names that go unused.
+    as_text = {f"f{place}": pa.string() for place in range(csv_header(source).count(b",") + 1)}
+    batches = pcsv.open_csv(
+        source,
+        pcsv.ReadOptions(autogenerate_column_names=True, block_size=8 * _READ_BYTES, use_threads=False),
+        pcsv.ParseOptions(newlines_in_values=True),
+        pcsv.ConvertOptions(
+            column_types=as_text, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
+        ),
+    )
+    return islice((row for batch in batches for row in zip(*batch.to_pydict().values())), 1, None)
+
+
+def _json_rows(source: pa.NativeFile) -> Iterator[list]:
+    parse = json.JSONDecoder(parse_float=Decimal).decode
+    return ([*map(_text_form, parse(line.decode()).values())] for line in io.BufferedReader(source))
+
+
+def _parquet_rows(source: pa.NativeFile) -> Iterator[tuple]:
+    def texts(column: pa.Array) -> list[str | None]:
+        if pa.types.is_timestamp(column.type):
+            column = column.cast(pa.timestamp("s"), safe=False)
+        if pa.types.is_temporal(column.type) or pa.types.is_integer(column.type):
+            return column.cast(pa.string()).to_pylist()
+        return [*map(_text_form, column.to_pylist())]
+
+    return (row for batch in pq.ParquetFile(source).iter_batches(8192) for row in zip(*map(texts, batch.columns)))
+
+
+def _text_form(value: object) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, float) and math.isfinite(value):
+        value = Decimal(repr(value)).quantize(Decimal("0.0001"), context=Context(400, ROUND_HALF_UP))
+    if isinstance(value, (Decimal, bytes)):
+        return f"{value:f}" if isinstance(value, Decimal) else value.hex().upper()
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=str)
+
+
+_READERS = {"csv": _csv_rows, "json": _json_rows, "parquet": _parquet_rows}

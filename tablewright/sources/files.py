@@ -7,7 +7,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +22,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 
+def output_root(spark: SparkSession, path: str) -> str:
+    """Qualify a path that tasks will write under. On a cluster, the application's own working folder will not do."""
+    root = qualified(spark, path)
+    is_relative = not path.startswith(("/", "file:"))
+    if is_relative and root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Executors cannot reach {root}; give the full path of a shared folder")
+    return root
+
+
 def without_wildcards(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -78,21 +87,22 @@ def touch(path: str) -> None:
     create_file(path).close()
 
 
-def move(source: str, target: str) -> None:
-    """Rename a file or folder to a path that is not taken.
+def read_text(path: str) -> str:
+    with open_file(path) as source:
+        return source.read().decode()
+
+
+def write_text(path: str, text: str) -> None:
+    with create_file(path) as sink:
+        sink.write(text.encode())
+
 
-    Object stores cannot rename a folder. There the files move one by one, the completion mark last, and an
-    interrupted move can be repeated.
-    """
+def move(source: str, target: str) -> None:
+    """Rename a file, or a folder where `renames_folders` holds."""
     system, old = locate(source)
     new = locate(target)[1]
     system.create_dir(new.rpartition("/")[0])
-    if renames_folders(system) or info(source).is_file:
-        system.move(old, new)
-        return
-    names = [name for name, entry in list_folder(source, recursive=True).items() if entry.is_file]
-    for name in sorted(names, key=lambda name: name == COMPLETE_MARK):
-        move(f"{source}/{name}", f"{target}/{name}")
+    system.move(old, new)
 
 
 def renames_folders(system: fs.FileSystem) -> bool:
@@ -105,10 +115,7 @@ def allows_shared_writes(system: fs.FileSystem) -> bool:
 
 @contextmanager
 def staging_folder(parent: str) -> Iterator[str]:
-    """Make a new hidden folder for unfinished output, and remove it afterwards.
-
-    This is the only thing that the library ever removes.
-    """
+    """Make a new hidden folder for unfinished output, and remove it afterwards."""
     folder = f"{parent}/_staging-{uuid.uuid4().hex}"
     system, place = locate(folder)
     system.create_dir(place)
@@ -120,3 +127,13 @@ def staging_folder(parent: str) -> Iterator[str]:
         except OSError:
             # Tasks of a failed job may still be writing here. A leftover hidden folder harms no reader.
             pass
+
+
+@contextmanager
+def note_until_done(path: str, text: str) -> Iterator[None]:
+    """Write a new note, and remove it again if the block succeeds. After a failure it tells what was going on."""
+    write_text(path, text)
+    yield
+    system, place = locate(path)
+    with suppress(OSError):
+        system.delete_file(place)

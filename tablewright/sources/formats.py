@@ -3,10 +3,12 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.text import NESTED, TIMESTAMPS, quoted
-from tablewright.sources.files import without_wildcards
+from tablewright.functions.text import NESTED, TIMESTAMPS, from_text, quoted
+from tablewright.sources.files import qualified, without_wildcards
+from tablewright.sources.publishing import readable_places
 
 FILE_FORMATS = ("csv", "json", "parquet")
 LINE_ENDINGS = {"unix": "\n", "windows": "\r\n"}
@@ -59,15 +61,19 @@ def write_json_lines(df: DataFrame, path: str, line_ending: str = "unix") -> Non
 def read_dataset(
     spark: SparkSession, path: str, file_format: str, schema: T.StructType | str, line_ending: str = "unix"
 ) -> DataFrame:
-    """Read a saved dataset with its declared types. A record that doesn't fit them is an error."""
+    """Read the last complete copy of a dataset with its declared types. A record that doesn't fit them is an error."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Text formats hold nested values as JSON, of which Spark's readers take only some, or none.
+    nested = {f.name: f.dataType for f in schema if file_format != "parquet" and isinstance(f.dataType, NESTED)}
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in nested else f for f in schema])
     reader = spark.read.format(file_format).schema(schema).option("mode", "FAILFAST")
     if file_format == "csv":
         # Under the default marker, `""` would be read as null. That is wanted only where it cannot be a string.
         has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
         reader = reader.options(header=True, escape='"', multiLine=True, lineSep=_separator(line_ending))
         reader = reader.option("nullValue", uuid.uuid4().hex if has_text else "")
-    return reader.load(without_wildcards(path))
+    rows = reader.load([without_wildcards(place) for place in readable_places(qualified(spark, path))])
+    return rows.withColumns({name: F.expr(from_text(quoted(name), kind)) for name, kind in nested.items()})
 
 
 def _plain_timestamp(field: T.StructField) -> str:

@@ -1,22 +1,28 @@
-"""Delivering text datasets as exactly one file each, for readers that cannot take a folder.
+"""Delivering datasets as exactly one file each, for readers that cannot take a folder.
 
-Rows are sorted and encoded in parallel, as for any dataset. What remains is to join the bytes of the parts.
+Rows are sorted and encoded in parallel, as for any dataset. What remains is to join the parts.
 """
 
-import io
+import json
 import shutil
+import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablewright.operators.lineage import pin, pin_measured
 from tablewright.operators.ordering import number_rows
 from tablewright.sources import files
-from tablewright.sources.datasets import new_attempt_id, retire
+from tablewright.sources.datasets import csv_header
 from tablewright.sources.formats import write_dataset
+from tablewright.sources.publishing import is_complete, new_attempt_id, publish
 from tablewright.sources.tables import small_table
 from tablewright.sources.tasks import map_rows
 
@@ -24,37 +30,41 @@ from tablewright.sources.tasks import map_rows
 SMALL_DATASET_BYTES = 64 << 20
 
 _COPY_BYTES = 8 << 20
-_PLACED_PART = "part string, skip bigint, draft string, start bigint"
+_PLACED_PART = "part string, skip bigint, draft string, start bigint, problem string"
+_SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 def save_single_file(
     df: DataFrame, target: str, order: Sequence[str], file_format: str = "csv", line_ending: str = "unix"
 ) -> None:
-    """Save CSV or JSON Lines as one ordered file, which appears at `target` only when it is complete."""
-    if file_format not in ("csv", "json"):
-        raise ValueError("Only CSV and JSON Lines can be joined into one file")
-    target = files.qualified(df.sparkSession, target)
+    """Save one ordered file, which appears at `target` only when it is complete."""
+    target = files.output_root(df.sparkSession, target)
     with files.staging_folder(target.rpartition("/")[0]) as staging:
         write_dataset(df.orderBy(*order), f"{staging}/parts", file_format, line_ending)
         layout = "output_path string, file_format string, file_path string"
-        join_parts(small_table(df.sparkSession, [(f"{staging}/parts", file_format, target)], layout), staging)
+        datasets = small_table(df.sparkSession, [(f"{staging}/parts", file_format, target)], layout)
+        if problem := join_parts(datasets, staging).first().problem:
+            raise OSError(f"{target}: {problem}")
 
 
 def join_parts(datasets: DataFrame, folder: str) -> DataFrame:
-    """Copy each dataset at `output_path` into one file at `file_path`, and give that file's `size_bytes`.
+    """Copy each dataset at `output_path` into one file at `file_path`, and give its `size_bytes` or a `problem`.
 
-    `file_format` must be csv or json; a CSV header is kept once. Unfinished files lie under `folder`. On a mounted
-    file system, many tasks write the parts of a large dataset to their offsets at once. HDFS and object stores allow
-    only one writer per file, so there one task passes a dataset's parts through a fixed buffer.
+    A dataset that cannot be delivered stops no other, and leaves an earlier file as it was. Unfinished files lie under
+    `folder`. On a mounted file system, many tasks write the parts of a large text dataset to their offsets at once.
+    HDFS and object stores allow only one writer per file, and so does Parquet. One task then passes a dataset's parts
+    through a fixed buffer, or a row group at a time.
     """
     with files.staging_folder(folder) as staging:
-        draft = F.concat(F.lit(f"{staging}/"), F.sha2("file_path", 256)).alias("draft")
-        begun = map_rows(datasets.select("output_path", "file_format", draft), _begin, _PLACED_PART)
-        remaining, found = pin_measured(begun, parts=F.count("*"))
+        drafts = datasets.withColumn("draft", F.concat(F.lit(f"{staging}/"), F.sha2("file_path", 256)))
+        begun = map_rows(drafts.select("output_path", "file_format", "draft"), _begin, _PLACED_PART)
+        remaining, found = pin_measured(begun, parts=F.count("part"))
         if found["parts"]:
-            map_rows(remaining, _copy_into, "part string").count()
+            map_rows(remaining.where("problem IS NULL").drop("problem"), _copy_into, "part string").count()
+        problems = remaining.select("draft", "problem").dropna()
+        judged = drafts.select("draft", "file_path").join(problems, "draft", "left")
         finish = partial(_finish, new_attempt_id())
-        return pin(map_rows(datasets.select(draft, "file_path"), finish, "file_path string, size_bytes bigint"))
+        return pin(map_rows(judged, finish, "file_path string, size_bytes bigint, problem string"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,28 +77,47 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _begin(output_path: str, file_format: str, draft: str) -> Iterator[tuple]:
-    """Start the draft with the header. Then copy the parts, or yield them with their offsets for other tasks."""
-    sizes = files.data_files(output_path)
-    header = _csv_header(next(iter(sizes))) if file_format == "csv" else b""
-    is_shared = sum(sizes.values()) > SMALL_DATASET_BYTES and files.allows_shared_writes(files.locate(draft)[0])
-    start = len(header)
-    with files.create_file(draft) as sink:
-        sink.write(header)
-        for part, size in sizes.items():
-            if is_shared:
-                yield part, len(header), draft, start
-                start += size - len(header)
+    """Write the draft, or its start. Each try has a file of its own, since two tries of a task may run at once."""
+    try:
+        if not is_complete(output_path) or not (sizes := files.data_files(output_path)):
+            raise FileNotFoundError("the dataset is missing or incomplete")
+        own = f"{draft}.{uuid.uuid4().hex}"
+        with files.create_file(own) as sink:
+            if file_format == "parquet":
+                _join_row_groups(list(sizes), sink)
             else:
-                _copy(part, len(header), sink)
+                yield from _join_text(sizes, file_format, draft, sink)
+        files.move(own, draft)
+    except (OSError, ValueError, pa.ArrowException) as error:
+        yield None, None, draft, None, str(error)
 
 
-def _csv_header(part: str) -> bytes:
-    """Read up to the first line feed that is outside quotes."""
-    with io.BufferedReader(files.open_file(part)) as source:
-        header = source.readline()
-        while header.count(b'"') % 2 and (more := source.readline()):
-            header += more
-    return header
+def _join_text(sizes: dict[str, int], file_format: str, draft: str, sink: BinaryIO) -> Iterator[tuple]:
+    """Start with the header. Then copy the parts, or yield them with their offsets for other tasks."""
+    with files.open_file(next(iter(sizes))) as source:
+        header = csv_header(source) if file_format == "csv" else b""
+    is_shared = sum(sizes.values()) > SMALL_DATASET_BYTES and files.allows_shared_writes(files.locate(draft)[0])
+    start = sink.write(header)
+    for part, size in sizes.items():
+        if is_shared:
+            yield part, len(header), draft, start, None
+            start += size - len(header)
+        else:
+            _copy(part, len(header), sink)
+
+
+def _join_row_groups(parts: list[str], sink: BinaryIO) -> None:
+    with files.open_file(parts[0]) as source:
+        schema = pq.read_schema(source)
+    # Only Spark's own note on the schema says that its 96-bit timestamps have a zone.
+    if noted := (schema.metadata or {}).get(_SPARK_SCHEMA_KEY):
+        schema = to_arrow_schema(StructType.fromJson(json.loads(noted)))
+    with pq.ParquetWriter(sink, schema) as writer:
+        for part in parts:
+            with files.open_file(part) as source:
+                stored = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+                for group in range(stored.num_row_groups):
+                    writer.write_table(stored.read_row_group(group).cast(schema))
 
 
 def _copy_into(part: str, skip: int, draft: str, start: int) -> Iterator[tuple]:
@@ -104,8 +133,10 @@ def _copy(part: str, skip: int, sink: BinaryIO) -> None:
         shutil.copyfileobj(source, sink, _COPY_BYTES)
 
 
-def _finish(attempt_id: str, draft: str, file_path: str) -> Iterator[tuple]:
-    if files.exists(draft):
-        retire(file_path, attempt_id)
-        files.move(draft, file_path)
-    yield file_path, files.info(file_path).size
+def _finish(attempt_id: str, draft: str, file_path: str, problem: str | None) -> Iterator[tuple]:
+    try:
+        if not problem:
+            publish(draft, file_path, attempt_id)
+    except OSError as error:
+        problem = str(error)
+    yield file_path, None if problem else files.info(file_path).size, problem

@@ -1,4 +1,4 @@
-"""Finding, reading and writing real spec files.
+"""Finding, reading and writing real spec files and other texts.
 
 Spark's own readers would skip empty files and names that start with `_`, and would take brackets in a name as
 wildcards. So folders are listed and files are read by tasks.
@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources import files
-from tablewright.sources.datasets import new_attempt_id, publish
+from tablewright.sources.publishing import new_attempt_id, publish
 from tablewright.sources.tables import small_table
 from tablewright.sources.tasks import map_rows
 
@@ -30,6 +30,43 @@ def scan_spec_paths(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return map_rows(listed, _read, "spec_arg string, spec_path string, body string, problem string")
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Give the `name` and `body` of a file, or of each file in and below a folder that is not hidden by a dot.
+
+    Names are relative to the folder. Its subfolders are listed in parallel. A missing path raises `ValueError`.
+    """
+    root = files.qualified(spark, path) if path else None
+    if not root or not files.exists(root):
+        raise ValueError(f"missing_path: {path}")
+    root, _, only = root.rpartition("/") if files.info(root).is_file else (root, "", None)
+
+    def entries(name: str | None) -> Iterator[tuple]:
+        return iter([(name,)]) if name else ((entry,) for entry in files.list_folder(root) if entry[0] != ".")
+
+    def files_below(name: str) -> Iterator[tuple]:
+        if files.info(f"{root}/{name}").is_file:
+            return iter([(name,)])
+        below = files.list_folder(f"{root}/{name}", recursive=True).items()
+        return ((f"{name}/{rest}",) for rest, entry in below if entry.is_file and "/." not in f"/{rest}")
+
+    top = map_rows(small_table(spark, [(only,)], "name string"), entries, "name string")
+    listed = map_rows(top, files_below, "name string")
+    return map_rows(listed, lambda name: [(name, _text_of(f"{root}/{name}"))], "name string, body string")
+
+
+def save_text_files(texts: DataFrame, folder: str) -> None:
+    """Write each `body` as a file with its relative `name` in a folder. A null gives an empty file."""
+    folder = files.qualified(texts.sparkSession, folder)
+
+    def write(name: str, body: str | None) -> Iterator[tuple]:
+        files.write_text(f"{folder}/{name}", body or "")
+        return iter(())
+
+    system, place = files.locate(folder)
+    system.create_dir(place)
+    map_rows(texts.select("name", "body"), write, "name string").count()
+
+
 def save_spec_files(specs: DataFrame, folder: str) -> None:
     """Write each `body` to its relative `spec_path` in a folder, which appears when all files are there.
 
@@ -40,12 +77,11 @@ def save_spec_files(specs: DataFrame, folder: str) -> None:
 
         def write(body: str | None, **row) -> Iterator[tuple]:
             if body is not None:
-                with files.create_file(f"{staging}/specs/{row['spec_path']}") as sink:
-                    sink.write(body.encode())
+                files.write_text(f"{staging}/specs/{row['spec_path']}", body)
             yield tuple(row.values())
 
         map_rows(specs, write, specs.drop("body").schema.toDDL()).write.parquet(f"{staging}/specs/index.parquet")
-        publish(f"{staging}/specs", folder, new_attempt_id())
+        publish(f"{staging}/specs", folder, new_attempt_id(), specs.sparkSession)
 
 
 def _list(spec_arg: str, location: str | None) -> Iterator[tuple]:
@@ -67,7 +103,6 @@ def _read(spec_arg: str, spec_path: str | None, location: str | None, problem: s
 
 def _text_of(location: str) -> str | None:
     try:
-        with files.open_file(location) as source:
-            return source.read().decode()
+        return files.read_text(location)
     except (PermissionError, FileNotFoundError, UnicodeDecodeError):
         return None

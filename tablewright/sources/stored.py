@@ -2,12 +2,16 @@
 
 A load is written to a folder of its own, and counts once its marker exists. Nothing is overwritten or removed,
 so a job that stops midway leaves the table as it was, and a load costs as much as its own rows.
+
+Within a load, rows lie in buckets by a hash of one column, and a reader of a few values opens only their buckets.
+A load may replace others. Their markers then move out of sight, so the number of loads in use stays small.
 """
 
+import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,65 +19,133 @@ from tablewright.operators.joins import attach
 from tablewright.sources import files
 from tablewright.sources.tables import small_table
 
-_SNAPSHOT = "-snapshot"
+BUCKETS = 16
+
+_MERGED = "merged-"
+# A merge that has held its claim for longer than this is taken to have died.
+_CLAIM_SECONDS = 24 * 3600
 
 
 class Ledger:
-    """An append-only table. Appending under a label that is already there does nothing."""
+    """An append-only table, bucketed by one column. Appending under a label that is already there does nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: str | None = None):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.schema = schema
+        self.bucket_by = bucket_by
+        self._fields = StructType.fromDDL(schema)
 
     def loads(self) -> dict[str, str]:
-        """Map the label of each finished load, in order, to its folder."""
-        return {name.partition(".")[0]: f"{self.path}/{name}" for name in files.list_folder(f"{self.path}/_loads")}
+        """Map the label of each load in use, in order, to its folder."""
+        markers = self._markers()
+        replaced = {label for _, *labels in markers.values() for label in labels}
+        return {label: f"{self.path}/{folder}" for label, (folder, *_) in markers.items() if label not in replaced}
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add a load, and return it as stored."""
+    def append(self, rows: DataFrame, label: str | None = None, replaces: Sequence[str] = ()) -> DataFrame:
+        """Add a load, in place of those with the labels in `replaces`, and return it as stored."""
         label = label or uuid.uuid4().hex
-        if label not in self.loads():
-            name = f"{label}.{uuid.uuid4().hex[:12]}"
-            fields = StructType.fromDDL(self.schema)
-            typed = rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-            typed.write.parquet(f"{self.path}/{name}")
-            files.touch(f"{self.path}/_loads/{name}")
-        return self.read([label])
-
-    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """Read all loads, or those with the given labels."""
-        loads = self.loads()
-        folders = [files.without_wildcards(loads[label]) for label in (loads if labels is None else labels)]
+        for marker in (f"{self.path}/_loads/{label}", f"{self.path}/_superseded/{label}"):
+            if files.exists(marker):
+                return self._scan([f"{self.path}/{files.read_text(marker).split()[0]}"])
+
+        folder = f"load-{uuid.uuid4().hex}"
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        if self.bucket_by:
+            placed = typed.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            ordered = placed.sortWithinPartitions("bucket", self.bucket_by)
+            ordered.write.parquet(f"{self.path}/{folder}", partitionBy="bucket")
+        else:
+            typed.write.parquet(f"{self.path}/{folder}")
+        files.write_text(f"{self.path}/{folder}/_marker", " ".join([folder, *replaces]))
+        files.move(f"{self.path}/{folder}/_marker", f"{self.path}/_loads/{label}")
+        self._set_aside(replaces)
+        return self._scan([f"{self.path}/{folder}"])
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Read all rows, or only the buckets in which the values of `near`'s bucket column would lie."""
+        folders = list(self.loads().values())
+        if near is not None and self.bucket_by and folders:
+            touched = {f"bucket={number}" for (number,) in near.select(self._bucket()).distinct().collect()}
+            if len(touched) < BUCKETS:
+                folders = [f"{load}/{name}" for load in folders for name in files.list_folder(load) if name in touched]
+        return self._scan(folders)
+
+    def compact(self, fan_in: int = 8) -> None:
+        """Merge any `fan_in` loads of one generation into one of the next. A row is thus rewritten only log n times.
+
+        Several applications may append and compact at once. Each stakes a claim, and gives way if it sees another.
+        """
+        generation = 0
+        while len(self._of_generation(generation)) >= fan_in:
+            with files.staging_folder(f"{self.path}/_claims") as claim:
+                files.touch(f"{claim}/claim")
+                claims = files.list_folder(f"{self.path}/_claims", recursive=True).values()
+                if sum(c.is_file and c.mtime.timestamp() > time.time() - _CLAIM_SECONDS for c in claims) > 1:
+                    return
+                due, generation = self._of_generation(generation), generation + 1
+                self.append(self._scan(list(due.values())), _MERGED * generation + uuid.uuid4().hex, list(due))
+
+    def _of_generation(self, generation: int) -> dict[str, str]:
+        return {label: folder for label, folder in self.loads().items() if label.count(_MERGED) == generation}
+
+    def _markers(self) -> dict[str, list[str]]:
+        """Read each marker: the load's folder, then the labels it replaces. Start over if one moves meanwhile."""
+        folder = f"{self.path}/_loads"
+        try:
+            return {name: files.read_text(f"{folder}/{name}").split() for name in files.list_folder(folder)}
+        except FileNotFoundError:
+            return self._markers()
+
+    def _set_aside(self, labels: Sequence[str]) -> None:
+        """Move the markers of replaced loads away, each after any that it has replaced itself."""
+        for label in labels:
+            if files.exists(marker := f"{self.path}/_loads/{label}"):
+                self._set_aside(files.read_text(marker).split()[1:])
+                files.move(marker, f"{self.path}/_superseded/{label}")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast(self._fields[self.bucket_by].dataType)), F.lit(BUCKETS))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self._fields).option("recursiveFileLookup", True)
+        return reader.parquet(*map(files.without_wildcards, folders))
 
 
 class KeyedTable:
     """A table with one row per key. Each version stores the rows that changed, and the latest row of a key wins.
 
-    Every `snapshot_every` versions the whole table is written, which limits how much a reader has to merge.
+    Every `snapshot_every` versions the whole table is written, which limits how much a reader has to merge. Rows are
+    bucketed by the first key, unless the table is always read whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        bucketed: bool = True,
+    ):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._ledger = Ledger(spark, path, f"{schema}, _version bigint, _deleted boolean")
+        versioned = f"{schema}, _version bigint, _deleted boolean"
+        self._ledger = Ledger(spark, path, versioned, bucket_by=keys[0] if bucketed else None)
 
     @property
     def version(self) -> int:
         """The number of the latest version, or -1 for a new table."""
-        return max((int(label.removesuffix(_SNAPSHOT)) for label in self._ledger.loads()), default=-1)
+        return max(map(int, self._ledger.loads()), default=-1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Read all rows, or those that agree with a row of `matching`, whose columns must be among the keys."""
-        labels = self._current_labels()
-        changes = self._ledger.read(labels)
+        """Read all rows, or those that agree with a row of `matching`, which has the first key and maybe others."""
+        changes = self._ledger.read(near=matching)
         if matching is not None:
             changes = attach(changes, matching, matching.columns, "left_semi")
-        latest = self._latest(changes) if len(labels) > 1 else changes
-        return latest.where("NOT _deleted").drop("_version", "_deleted")
+        return self._latest(changes).where("NOT _deleted").drop("_version", "_deleted")
 
     def upsert(self, rows: DataFrame, deleted: str = "false", version: int | None = None) -> None:
         """Insert or replace rows, and delete the keys of those for which the SQL condition `deleted` holds.
@@ -84,19 +156,15 @@ class KeyedTable:
             version = self.version + 1
         elif version <= self.version:
             return
-        label, labels = f"{version:012d}", self._current_labels()
+        labels = list(self._ledger.loads())
         changes = rows.withColumns({"_version": F.lit(version), "_deleted": F.expr(deleted)})
-        if len(labels) >= self.snapshot_every:
-            earlier = self._ledger.read(labels)
+        is_snapshot = len(labels) >= self.snapshot_every
+        if is_snapshot:
+            earlier = self._ledger.read()
             changes = self._latest(earlier.unionByName(changes.select(earlier.columns)))
-            label += _SNAPSHOT
-        if not labels or label.endswith(_SNAPSHOT):
+        if is_snapshot or not labels:
             changes = changes.where("NOT _deleted")
-        self._ledger.append(changes, label)
-
-    def _current_labels(self) -> list[str]:
-        labels = list(self._ledger.loads())
-        return labels[max((i for i, label in enumerate(labels) if label.endswith(_SNAPSHOT)), default=0) :]
+        self._ledger.append(changes, f"{version:012d}", replaces=labels if is_snapshot else ())
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))

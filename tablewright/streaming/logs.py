@@ -18,7 +18,7 @@ class FailureRate(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._windows = KeyedTable(spark, f"{self.folder}/windows", self._SCHEMA, ["window_start"])
+        self._windows = KeyedTable(spark, f"{self.folder}/windows", self._SCHEMA, ["window_start"], bucketed=False)
 
     def read(self) -> DataFrame:
         return self._windows.read()

@@ -26,7 +26,7 @@ class LiveProfile(StreamJob):
         self._value = T.StructType([T.StructField(*slot) for slot in self._form.slots.items()]).simpleString()
         stored = f"""column_name string, row_count bigint, null_count bigint, min_value string, max_value string,
             max_length int, category_count int, least {self._value}, greatest {self._value}, few array<{self._value}>"""
-        self._dictionary = KeyedTable(spark, f"{self.folder}/dictionary", stored, ["column_name"])
+        self._dictionary = KeyedTable(spark, f"{self.folder}/dictionary", stored, ["column_name"], bucketed=False)
 
     def read(self) -> DataFrame:
         return self._dictionary.read().drop("least", "greatest", "few")

@@ -1,6 +1,7 @@
 """Watching spec edits, and keeping one up-to-date dataset per spec."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +16,22 @@ from tablewright.operators.lineage import pin, pin_measured
 from tablewright.operators.runs.requests import DEFAULT_CONCURRENCY
 from tablewright.operators.specs.edits import EDIT_KINDS
 from tablewright.plans.building import build_datasets
-from tablewright.sources.datasets import new_attempt_id, retire
+from tablewright.sources.publishing import new_attempt_id, retire
 from tablewright.sources.stored import KeyedTable
 from tablewright.sources.tasks import map_rows
 from tablewright.streaming.job import StreamJob
 
 # Edits rank by this struct.
 _EDIT = "struct<edited_at: timestamp_ntz, edit_id: bigint>"
-_STATE = f"spec_path string, latest {_EDIT}, deleted {_EDIT}, built {_EDIT}, file_format string"
+_STATE = f"""spec_path string, latest {_EDIT}, deleted {_EDIT}, built {_EDIT}, file_format string,
+    fault struct<edit: {_EDIT}, detail: string>"""
 
 
 class SpecInbox(StreamJob):
     """Keeps, for each path, the dataset of its last usable put that no delete follows.
 
-    A broken edit leaves the earlier dataset in place. A delete takes it out of use.
+    A broken edit leaves the earlier dataset in place. A delete takes it out of use. Only a failure of the storage
+    stops the stream, since a retry may get past that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pools: Pools | None = None, seed: Seed = DEFAULT_SEED):
@@ -39,7 +42,10 @@ class SpecInbox(StreamJob):
         self._output_path = F.concat(F.lit(f"{self.folder}/datasets/"), safe_name_for("spec_path"))
 
     def read(self) -> DataFrame:
-        """Tell for each path which edit is built and where, and whether it is current, outdated, failed or deleted."""
+        """Tell for each path which edit is built and where, and whether it is current, outdated, failed or deleted.
+
+        If the latest edit is a sound spec whose values could not be stored, `fault` says why.
+        """
         return self._paths.read().select(
             "spec_path",
             F.col("latest.edit_id").alias("latest_edit_id"),
@@ -50,6 +56,7 @@ class SpecInbox(StreamJob):
             ),
             F.when(F.col("built").isNotNull(), self._output_path).alias("output_path"),
             "file_format",
+            F.expr("if(fault.edit = latest, fault.detail, NULL) AS fault"),
         )
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
@@ -78,13 +85,10 @@ class SpecInbox(StreamJob):
                 f"coalesce(edit, if({overtaken}, NULL, built)) AS built",
                 f"coalesce(new_format, if({overtaken}, NULL, file_format)) AS file_format",
                 f"edit IS NULL AND {overtaken} AS is_withdrawn",
-                "failure",
+                "greatest(fault, new_fault) AS fault",
             ),
             withdrawn=F.count_if("is_withdrawn"),
-            failure=F.min("failure"),
         )
-        if found["failure"]:
-            raise OSError(f"A usable spec could not be saved: {found['failure']}")
 
         def withdraw(output_path: str) -> Iterator[tuple]:
             retire(output_path, attempt_id)
@@ -96,13 +100,32 @@ class SpecInbox(StreamJob):
         self._paths.upsert(states, version=batch_no)
 
     def _build_latest_usable(self, puts: DataFrame, attempt_id: str) -> DataFrame:
+        """Save each path's latest usable put. Where its values cannot be stored, go on with the one before it."""
         files = puts.selectExpr("spec_path", "body", "edit", "string(edit.edit_id) AS spec_id")
         blueprints = Blueprints.from_files(files, self.pools, self.seed)
         usable = blueprints.usable
         if blueprints.formulas.usable:
             usable = usable.join(failing_specs(blueprints), "spec_id", "left_anti")
-        latest = usable.groupBy("spec_path").agg(F.max_by(F.struct(*usable.columns), "edit").alias("spec"))
-        winners = blueprints.narrowed_to(latest.select("spec.*").withColumn("output_path", self._output_path))
-        results = build_datasets(winners, self.folder, attempt_id, DEFAULT_CONCURRENCY)
-        built = winners.specs.join(results, "spec_id")
-        return built.selectExpr("spec_path", "edit", "file_format AS new_format", "failure")
+        tried = []
+        while True:
+            latest = usable.groupBy("spec_path").agg(F.max_by(F.struct(*usable.columns), "edit").alias("spec"))
+            winners = blueprints.narrowed_to(latest.select("spec.*").withColumn("output_path", self._output_path))
+            results, found = pin_measured(
+                winners.specs.select("spec_id", "spec_path", "edit", "file_format").join(
+                    build_datasets(winners, self.folder, attempt_id, DEFAULT_CONCURRENCY), "spec_id"
+                ),
+                outage=F.expr("min(if(storage_failed, failure, NULL))"),
+                faults=F.count("failure"),
+            )
+            if found["outage"]:
+                raise OSError(f"A usable spec could not be saved: {found['outage']}")
+            tried.append(results)
+            if not found["faults"]:
+                break
+            faulty = results.where("failure IS NOT NULL").selectExpr("spec_path", "edit AS faulty")
+            usable = pin(usable.join(faulty, "spec_path").where("edit < faulty").drop("faulty"))
+        return reduce(DataFrame.union, tried).groupBy("spec_path").agg(
+            F.expr("max(if(failure IS NULL, edit, NULL)) AS edit"),
+            F.expr("max(if(failure IS NULL, file_format, NULL)) AS new_format"),
+            F.expr("max(if(failure IS NULL, NULL, struct(edit, failure AS detail))) AS new_fault"),
+        )

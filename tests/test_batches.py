@@ -13,6 +13,7 @@ from tablewright.plans import building
 from tablewright.plans.batch import BatchFailed, BatchOptions, folders_as_runs, prepare_batch, run_batch, save_batch
 from tablewright.plans.maintenance import add_columns, top_up, with_batch_no
 from tablewright.plans.manifest import Manifest
+from tablewright.plans.rebuilding import DatasetTree
 from tablewright.plans.runs import generate, save_to_run, table_of
 from tablewright.queries import batches
 from tablewright.queries.inputs import numbered_pools
@@ -78,9 +79,50 @@ def test_saved_files_hold_exactly_the_drawn_rows(spark, awkward_dir, tmp_path, m
     assert len(list(Path(options.output, failure.run_id).iterdir())) == len(layouts)
 
 
-def test_text_datasets_are_delivered_as_single_files(spark, awkward_dir):
+def test_both_ways_of_saving_give_the_same_status_values_and_text(spark, tmp_path, monkeypatch):
+    fitting = (
+        ID,
+        column("half", "expr", sql="id * 20000000 / 2"),
+        column("cut", "decimal", min=2.6, max=2.6, data_type="int"),
+        column("twice", "expr", sql="cut * 2"),
+        column("tiny", "decimal", min=0, max=0, scale=9),
+        column("wide", "decimal", min=0.5, max=0.5, data_type="DOUBLE"),
+        column("d", "date", min="9999-12-31", max="9999-12-31"),
+        column("next", "expr", sql="date_add(d, 1)"),
+        column("#odd, é", "choice", values=['#a"\r\n', "", "\t"], null_pct=30),
+        column("pair", "expr", sql="map(id, array('a,b'))", data_type="map<int,array<string>>"),
+        column("never", "pattern", format="x", data_type="int", null_pct=100),
+    )
+    cases = {
+        "fits": fitting,
+        "overflows": (column("n", "sequence", start=126, data_type="tinyint"),),
+        "misfits": (column("n", "uuid", data_type="date"),),
+        "untyped": (column("n", "uuid", data_type="no such type"),),
+    }
+    formats = ("csv", "json", "parquet")
+    bodies = {f"{name} {f}.json": spec(name, 5, *cases[name], file_format=f) for name in cases for f in formats}
+
+    def saved(output):
+        found = {}
+        for name, outcome in run(spark, bodies, BatchOptions(output, extended=True)).items():
+            if outcome.status == "ok":
+                stored = Manifest(spark, output).read_dataset(outcome.run_id, outcome.dataset_name, outcome.file_format)
+                (part,) = Path(outcome.output_path.removeprefix("file:")).glob("part-*")
+                is_text = outcome.file_format != "parquet"
+                found[name] = part.read_bytes() if is_text else rows_of(stored.selectExpr("to_json(struct(*))"))
+        return found
+
+    together = saved(f"{tmp_path}/together")
+    monkeypatch.setattr(building, "LARGEST_BLOCK_BYTES", 1)
+    monkeypatch.setattr(building, "_OWN_JOB_SHARE", 0)
+    monkeypatch.setattr(building, "_build_together", None)
+    assert together == saved(f"{tmp_path}/alone") and together.keys() == {f"fits {f}" for f in formats}
+    assert b"\n1,10000000.0000,2,4,0.000000000,0.5000,9999-12-31,+10000-01-01," in together["fits csv"]
+
+
+def test_datasets_are_delivered_as_single_files(spark, awkward_dir):
     specs = specs_in(awkward_dir)
-    saved = [path for path, error in batch_errors(specs).items() if not error and specs[path].file_format != "parquet"]
+    saved = [path for path, error in batch_errors(specs).items() if not error]
     expected = [(path, specs[path].name, specs[path].file_format, specs[path].num_rows) for path in saved]
     assert_same(batches.export_single_files(spark, awkward_dir).drop("size_bytes"), expected)
 
@@ -145,6 +187,63 @@ def test_resuming_rebuilds_only_what_is_unfinished_or_changed(spark, tmp_path):
     assert not run(spark, bodies, options)
 
 
+def test_resuming_after_a_parent_changed_leaves_no_orphans(spark, tmp_path):
+    def family(parent_rows):
+        return {
+            "top.json": spec("top", parent_rows, ID, column("code", "uuid")),
+            "by_id.json": spec("by_id", 200, column("id", "lookup", pool="top", column="id")),
+            "by_code.json": spec("by_code", 200, column("code", "lookup", pool="top", column="code")),
+            "below.json": spec("below", 200, column("id", "lookup", pool="by_id", column="id")),
+            "apart.json": spec("apart", 5, ID),
+        }
+
+    options = BatchOptions(str(tmp_path), related=True, resume=True)
+    run(spark, family(100), options)
+    stored = {name: stored_rows(row.output_path) for name, row in run(spark, family(10), options).items()}
+    assert stored.keys() == {"top", "by_id", "by_code", "below"}
+    parents = {cell for row in stored["top"] for cell in row.items()}
+    assert all(cell in parents for rows in stored.values() for row in rows for cell in row.items())
+
+
+def test_an_update_saves_only_what_edits_reach(spark, tmp_path):
+    def child(name, parent, **settings):
+        return spec(name, 30, ID, column("up", "lookup", pool=parent, column="id"), **settings)
+
+    drawn = [c for c in EVERY_TYPE if c["type"] != "lookup"] + [column("third", "expr", sql="id / 3")]
+    before = {f"all {f}": spec("all", 20, *drawn, file_format=f) for f in ("csv", "json", "parquet")} | {
+        "top": spec("top", 50, ID),
+        "mid": child("mid", "top", file_format="json"),
+        "low": child("low", "mid", file_format="parquet"),
+        "sparse": spec("sparse", 9, column("only", "uuid", null_pct=50)),
+        "gone": spec("gone", 3, ID),
+        "of_gone": child("of_gone", "gone"),
+        "broken": spec("broken", 2, ID),
+    }
+    after = before | {"top": spec("top", 4, ID), "broken": "{", "new": child("new", "top"), "never": None}
+    del after["gone"]
+    tree = DatasetTree(spark, BatchOptions(str(tmp_path)))
+
+    def update(bodies):
+        return dict(rows_of(tree.update(spec_files(spark, bodies)).select("spec_path", "action")))
+
+    def fresh(bodies):
+        files = spec_files(spark, bodies).selectExpr("*", "'' AS run_id")
+        return rows_of(text_rows(prepare_batch(files, None, tree.options)))
+
+    def written():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("datasets/[!_]*/part-*")}
+
+    assert set(update(before).values()) == {"created"}
+    first = written()
+    expected = dict.fromkeys(before, "kept") | dict.fromkeys(["top", "mid", "low"], "rebuilt")
+    expected |= dict.fromkeys(["gone", "of_gone", "broken"], "stale") | {"new": "created", "never": "refused"}
+    assert update(after) == expected
+    second = written()
+    assert len(second.items() - first.items()) == 4
+    assert_same(tree.rows(), fresh(after) + [row for row in fresh(before) if expected[row[0]] == "stale"])
+    assert set(update(after).values()) == {"kept", "stale", "refused"} and written() == second
+
+
 def test_lookups_on_parents_cover_the_buildable_specs(spark, data_dir):
     specs, parents = specs_in(data_dir), parents_in(data_dir)
 
@@ -229,6 +328,7 @@ def test_the_command_line_builds_the_example_shop(spark, tmp_path, monkeypatch,
     shop = ["generate", str(examples / "shop"), "--related", "--strict", "--export", f"{tmp_path}/export"]
     assert cli.main([*shop, *place], spark) == 0
     assert (tmp_path / "export" / "shop" / "products.json").read_text().count("\n") == 80
+    assert pq.read_metadata(tmp_path / "export" / "shop" / "orders.parquet").num_rows > 0
     customers = {row["customer_id"] for row in stored_rows(f"{tmp_path}/shop/customers.csv")}
     assert {row["customer_id"] for row in stored_rows(f"{tmp_path}/shop/orders.parquet")} <= customers
     assert cli.main(["generate", str(examples / "shop" / "orders.json"), "--strict", *place], spark) == 1
@@ -237,6 +337,14 @@ def test_the_command_line_builds_the_example_shop(spark, tmp_path, monkeypatch,
     assert "empty_pool" in capsys.readouterr().out
 
 
+def test_the_command_line_shows_every_failure_unless_limited(spark, tmp_path, capsys):
+    failures = spark.range(70).selectExpr("'r' AS run_id", "string(id) AS spec_path", "'failed' AS status")
+    Manifest(spark, str(tmp_path)).append(failures.selectExpr("*", "'a' AS attempt_id", "'no_columns' AS error_code"))
+    for limit, shown in (([], 70), (["--limit", "3"], 3)):
+        assert cli.main(["summary", "--output", str(tmp_path), "--log-level", "off", *limit], spark) == 0
+        assert len(re.findall(r"(?m)^\d+\tno_columns", capsys.readouterr().out)) == shown
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_grown_and_widened_dataset_equals_one_made_in_one_go(spark, awkward_dir, tmp_path, file_format):
     pools, output = numbered_pools(spark, awkward_dir), str(tmp_path)

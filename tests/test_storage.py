@@ -1,18 +1,22 @@
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tablewright.plans.manifest import Manifest
-from tablewright.plans.runs import SaveFailed, save_to_run
+from tablewright.plans.runs import SaveFailed, export_files, save_to_run
 from tablewright.plans.stores import DatasetRegistry, DictionaryStore, SpecCatalog
-from tablewright.queries import equivalent_sql
+from tablewright.queries import equivalent_sql, sinks
 from tablewright.sources import files
-from tablewright.sources.datasets import count_stored_rows, publish, save_dataset
+from tablewright.sources.datasets import count_stored_rows, save_dataset, save_text
 from tablewright.sources.formats import LINE_ENDINGS, read_dataset
+from tablewright.sources.publishing import publish
 from tablewright.sources.single_file import read_numbered_lines, save_single_file
 from tablewright.sources.stored import KeyedTable, Ledger
 from tablewright.sources.tables import read_table, small_table
-from tests.support import assert_same, run_sql, settings
+from tests.support import assert_same, rows_of, run_sql, settings
 
 VALUES = ["a,b", 'say "hi"', "", None, " pad ", "l1\nl2", "Zoë"]
 
@@ -82,6 +86,122 @@ def test_publishing_without_folder_renames_can_be_repeated_from_any_point(tmp_pa
     assert found == {"t/new-1", "t/new-2", "t/_SUCCESS", "t/_attempt-a1", *retired}
 
 
+def fail_moves(monkeypatch, fails):
+    """Make each move fail for whose number, counted from 0, `fails` holds."""
+    move, numbers = files.move, count()
+
+    def unreliable_move(source, target):
+        if fails(next(numbers)):
+            raise OSError("stopped")
+        move(source, target)
+
+    monkeypatch.setattr(files, "move", unreliable_move)
+
+
+@pytest.mark.parametrize("for_good", [False, True], ids=["one failure", "crash"])
+@pytest.mark.parametrize(("renames", "stop"), [(True, 0), (True, 1), *((False, stop) for stop in range(12))])
+def test_the_old_rows_survive_a_failure_at_any_move(spark, tmp_path, monkeypatch, renames, stop, for_good):
+    target, old_rows = f"{tmp_path}/t.parquet", [(0,), (1,)]
+    save_dataset(spark.range(0, 2, 1, 2), target, "parquet")
+    spark.range(5, 7, 1, 2).write.parquet(f"{tmp_path}/staged")
+    old_files = set(Path(target).iterdir())
+    monkeypatch.setattr(files, "renames_folders", lambda system: renames)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        fail_moves(patch, lambda number: number >= stop if for_good else number == stop)
+        publish(f"{tmp_path}/staged", target, "a1")
+    assert_same(read_dataset(spark, target, "parquet", "id bigint"), old_rows)
+    if for_good:
+        with pytest.raises(ValueError):
+            save_dataset(spark.range(1), target, "no such format")
+    assert set(Path(target).iterdir()) == old_files
+
+
+def test_a_failed_replacement_leaves_the_recorded_dataset_and_small_files(spark, tmp_path, monkeypatch):
+    save_to_run(spark.range(2), str(tmp_path), "r", "t")
+    save_text(spark, "old", f"{tmp_path}/note.txt")
+    with monkeypatch.context() as patch, pytest.raises(SaveFailed):
+        fail_moves(patch, lambda number: number == 1)
+        save_to_run(spark.range(9), str(tmp_path), "r", "t")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_moves(patch, lambda number: number == 1)
+        save_text(spark, "new", f"{tmp_path}/note.txt")
+    assert_same(Manifest(spark, str(tmp_path)).read_dataset("r", "t"), [(0,), (1,)])
+    assert (tmp_path / "note.txt").read_text() == "old"
+
+
+def test_without_folder_renames_tasks_move_the_parts(spark, tmp_path, monkeypatch):
+    move = files.move
+
+    def move_parts_only_in_tasks(source, target):
+        assert "/part-" not in source or TaskContext.get()
+        move(source, target)
+
+    monkeypatch.setattr(files, "renames_folders", lambda system: False)
+    monkeypatch.setattr(files, "move", move_parts_only_in_tasks)
+    for rows in (9, 4):
+        save_dataset(spark.range(rows), f"{tmp_path}/t", "parquet")
+    assert_same(read_dataset(spark, f"{tmp_path}/t", "parquet", "id bigint"), [(n,) for n in range(4)])
+
+
+def test_a_parquet_dataset_is_delivered_as_one_file_with_all_its_types(spark, data_dir):
+    people, delivered = read_table(spark, data_dir, "people"), sinks.export_parquet_file(spark, data_dir)
+    assert delivered.dtypes == people.dtypes and [Path(f).name for f in delivered.inputFiles()] == ["people.parquet"]
+    assert_same(delivered, rows_of(people))
+
+
+def test_an_export_replaces_files_and_reports_what_it_leaves_out(spark, tmp_path):
+    output, rows = str(tmp_path / "out"), spark.range(9).selectExpr("id", "timestamp_micros(id) AS at")
+
+    def export():
+        report = export_files(Manifest(spark, output).read("r"), str(tmp_path))
+        return dict(rows_of(report.select("spec_path", "problem")))
+
+    for name in ("good", "torn"):
+        save_to_run(rows, output, "r", name, "parquet")
+    with pytest.raises(SaveFailed):
+        save_to_run(rows.selectExpr("1 div id AS id"), output, "r", "failed", "parquet")
+    assert export() == {"good.parquet": None, "torn.parquet": None, "failed.parquet": "not saved: generation_failed"}
+    # This damaged part is made up for the test.
+    Path(output, "r", "torn.parquet", "part-zzz").write_text("not Parquet")
+    assert {name for name, problem in export().items() if problem} == {"torn.parquet", "failed.parquet"}
+    for name in ("good", "torn"):
+        assert pq.read_metadata(tmp_path / "r" / f"{name}.parquet").num_rows == 9
+        assert_same(spark.read.parquet(f"{tmp_path}/r/{name}.parquet"), rows_of(rows))
+
+
+def test_a_few_keys_read_only_their_buckets(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"])
+    for step in range(2):
+        stored.upsert(spark.range(500).selectExpr("id AS k", f"id + {step} AS v"))
+    found = stored.read(matching=small_table(spark, [(7,)], "k int"))
+    assert rows_of(found) == [(7, 8)]
+    assert len(found.inputFiles()) == 2 and len(stored.read().inputFiles()) == 32
+
+
+def test_the_loads_in_use_stay_few_and_a_merged_label_still_counts(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint", bucket_by="id")
+    for number in (*range(9), 0):
+        ledger.append(spark.range(number, number + 1), f"load{number}")
+        ledger.compact(fan_in=2)
+    assert_same(ledger.read(), [(number,) for number in range(9)])
+    assert len(ledger.loads()) == len(list((tmp_path / "_loads").iterdir())) == 2
+
+
+def test_a_merge_gives_way_to_another_and_one_that_stops_doubles_nothing(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, str(tmp_path), "id bigint")
+    for number in range(2):
+        ledger.append(spark.range(number, number + 1))
+    with files.staging_folder(f"{tmp_path}/_claims") as rival:
+        files.touch(f"{rival}/claim")
+        ledger.compact(fan_in=2)
+    assert len(ledger.loads()) == 2
+    fail_moves(monkeypatch, lambda number: number == 2)
+    with pytest.raises(OSError):
+        ledger.compact(fan_in=2)
+    assert len(ledger.loads()) == 1
+    assert_same(ledger.read(), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["many writers", "one writer"])
 def test_a_single_file_has_one_header_and_ordered_lines(spark, tmp_path, monkeypatch, as_if_large, small_bytes):
     monkeypatch.setattr("tablewright.sources.single_file.SMALL_DATASET_BYTES", small_bytes)

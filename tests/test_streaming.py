@@ -1,26 +1,28 @@
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.functions.text import storable_type
+from tablewright.plans import building
 from tablewright.plans.runs import table_of
 from tablewright.queries import equivalent_sql, streams
 from tablewright.queries.inputs import numbered_pools
 from tablewright.sources import schemas
 from tablewright.sources.datasets import count_stored_rows
 from tablewright.sources.stored import KeyedTable
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, small_table
 from tablewright.streaming.fake_feed import FakeFeed
-from tablewright.streaming.job import follow_folder
+from tablewright.streaming.job import follow_folder, replay
 from tablewright.streaming.logs import FailureRate, UnsavedDatasets
 from tablewright.streaming.profile import LiveProfile
 from tablewright.streaming.run_progress import RunProgress
 from tablewright.streaming.spec_inbox import SpecInbox
-from tests.awkward import EVERY_TYPE
+from tests.awkward import EVERY_TYPE, ID
 from tests.models.specs import inbox_states
-from tests.support import assert_matches_sql, assert_same, columns_of, rows_of, run_sql, spec, table, text_form
+from tests.support import assert_matches_sql, assert_same, column, columns_of, rows_of, run_sql, spec, table, text_form
 
 
 @pytest.fixture
@@ -127,6 +129,20 @@ def test_the_inbox_keeps_the_dataset_of_each_last_usable_put(spark, awkward_dir,
     assert len(list((tmp_path / "job" / "datasets").glob("[!_]*"))) == built.count()
 
 
+def test_a_put_that_cannot_be_stored_is_recorded_and_stops_nothing(spark, tmp_path, monkeypatch):
+    # Basic specs can always be stored, so the test pretends that no file can hold a date.
+    monkeypatch.setattr(building, "storable_type", lambda name: None if name == "date" else storable_type(name))
+    dated = spec("s", 2, column("d", "date", min="2020-01-01", max="2020-01-01"))
+    puts = [("a", spec("s", 3, ID)), ("a", dated), ("b", dated), ("c", spec("s", 1, ID))]
+    edits = [(number, path, "put", body, datetime(2025, 1, 1), None) for number, (path, body) in enumerate(puts)]
+    paths = replay([small_table(spark, edits, schemas.SPEC_EDITS)], schemas.SPEC_EDITS, SpecInbox, str(tmp_path))
+    fault = "no dataset can hold the type date"
+    assert_same(
+        paths.select("spec_path", "built_edit_id", "state", "fault"),
+        [("a", 0, "outdated", fault), ("b", None, "failed", fault), ("c", 3, "current", None)],
+    )
+
+
 @pytest.mark.parametrize(
     ("job", "model"),
     [

@@ -6,6 +6,8 @@ from statistics import correlation
 
 import pytest
 
+from tablewright.functions.draws import Seed
+from tablewright.operators.generation.database import TableLayout, imitate_tables
 from tablewright.operators.profiling.fidelity import column_distances, disclosure
 from tablewright.plans.twins import twin_database, twin_table
 from tablewright.queries import twins
@@ -114,3 +116,26 @@ def test_the_fake_roster_keeps_skew_and_rules_at_any_scale(spark, sample_dir, tm
 
     assert traits(enrollments, people, homes) == pytest.approx(traits(real, real_people, real_homes), abs=0.04)
     assert not {person["email"] for person in people} & {person["email"] for person in real_people} - {None}
+
+
+@pytest.mark.parametrize("scale", [0.5, 1, 4])
+def test_busy_keys_keep_their_shares_and_blurred_numbers_their_places(spark, scale):
+    # Keys 0, 1 and 2 have 10%, 4% and 2% of the rows, and the others share the rest evenly.
+    team = "CASE WHEN id % 50 < 5 THEN 0 WHEN id % 50 < 7 THEN 1 WHEN id % 50 = 7 THEN 2 ELSE 3 + id DIV 20 END"
+    tables = {
+        "teams": spark.range(503).selectExpr("id", "0 AS kind"),
+        "members": spark.range(10_000).selectExpr("id", "0 AS kind", f"{team} AS team", "id % 900 / 10 AS score"),
+    }
+    layouts = [
+        TableLayout("teams", key="id", kind="kind"),
+        TableLayout("members", key="id", kind="kind", references={"team": "teams"}, blurred=["score"]),
+    ]
+    teams, scores = zip(*rows_of(imitate_tables(tables, layouts, None, scale, Seed())["members"].select("team", "score")))
+    assert [n / len(teams) for _, n in Counter(teams).most_common(3)] == pytest.approx([0.1, 0.04, 0.02], rel=0.25)
+    assert all(score == round(score, 1) for score in scores)
+
+
+def test_the_twins_dictionary_counts_the_values_of_every_column(spark, tmp_path):
+    twin_table(spark.range(300).selectExpr("id % 200 / 4 AS x", "string(id % 150) AS y"), "t", str(tmp_path), "r")
+    dictionary = spark.read.parquet(f"{tmp_path}/r/t.dictionary.parquet")
+    assert_same(dictionary.select("column_name", "distinct_count"), [("x", 200), ("y", 150)])
