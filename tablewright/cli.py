@@ -13,6 +13,7 @@ from tablewright.operators.generation.pools import Pools, tables_as_pools
 from tablewright.operators.runs.outcomes import summarize_attempts
 from tablewright.operators.runs.requests import DEFAULT_CONCURRENCY, DEFAULT_OUTPUT
 from tablewright.plans.batch import BatchFailed, BatchOptions
+from tablewright.plans.databases import DEFAULT_ROWS, build_database, design_from_path
 from tablewright.plans.manifest import Manifest
 from tablewright.plans.runs import SaveFailed, export_files, generate, new_run_id
 from tablewright.plans.twins import twin_table
@@ -20,8 +21,6 @@ from tablewright.session import build_session
 
 RUN_ID_VARIABLE = "TABLEWRIGHT_RUN_ID"
 
-_SHOWN_ROWS = 50
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 1 if data could not be saved, 2 if the request is invalid."""
@@ -49,27 +48,57 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
         strict=options.strict,
     )
     outcomes = generate(spark, options.specs, options.run_id, _pools(spark, options), batch)
+    _deliver(outcomes, options)
+
+
+def _dictionary(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.specs_only:
+        design = design_from_path(spark, options.path, options.rows)
+        design.save(options.output)
+    else:
+        batch = BatchOptions(options.output, Seed(options.seed, options.portable), strict=options.strict)
+        database = build_database(spark, options.path, options.rows, batch, options.run_id)
+        design = database.design
+        _deliver(database.outcomes, options)
+    _print(design.problems.orderBy(design.problems.columns), options)
+    print(f"The specs are in {options.output}/_specs")
+
+
+def _deliver(outcomes: DataFrame, options: argparse.Namespace) -> None:
+    _report(outcomes, options)
     if options.export:
-        export_files(outcomes, options.export)
-    _report(outcomes)
+        left_out = export_files(outcomes, options.export).where("problem IS NOT NULL")
+        _print(left_out.selectExpr("spec_path", "problem AS not_exported").orderBy("spec_path"), options)
+        if not left_out.where("output_path IS NOT NULL").isEmpty():
+            raise SaveFailed("Some saved datasets could not be exported")
 
 
 def _twin(spark: SparkSession, options: argparse.Namespace) -> None:
     run_id, seed = options.run_id or new_run_id(), Seed(options.seed, options.portable)
     name = options.table.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
     twin_table(spark.read.parquet(options.table), name, options.output, run_id, options.scale, seed)
-    _report(Manifest(spark, options.output).read(run_id))
+    _report(Manifest(spark, options.output).read(run_id), options)
 
 
 def _summary(spark: SparkSession, options: argparse.Namespace) -> None:
-    _report(Manifest(spark, options.output).read(options.run_id))
+    _report(Manifest(spark, options.output).read(options.run_id), options)
 
 
-def _report(outcomes: DataFrame) -> None:
+def _report(outcomes: DataFrame, options: argparse.Namespace) -> None:
     failures = outcomes.where("status != 'ok'").select("spec_path", "error_code", "error_detail")
-    if not failures.isEmpty():
-        failures.orderBy("spec_path").show(_SHOWN_ROWS, truncate=False)
-    summarize_attempts(outcomes).orderBy("finished_at", ascending=False).show(_SHOWN_ROWS, truncate=False)
+    _print(failures.orderBy("spec_path"), options)
+    _print(summarize_attempts(outcomes).orderBy("finished_at", ascending=False), options)
+
+
+def _print(report: DataFrame, options: argparse.Namespace) -> None:
+    """Print rows with tabs between their values. They are fetched a partition at a time, so there may be any number."""
+    for number, row in enumerate(report.toLocalIterator()):
+        if number == options.limit:
+            print("...")
+            break
+        if number == 0:
+            print("\n" + "\t".join(report.columns))
+        print("\t".join("" if value is None else " ".join(str(value).split()) for value in row))
 
 
 def _pools(spark: SparkSession, options: argparse.Namespace) -> Pools | None:
@@ -89,6 +118,10 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id", default=os.environ.get(RUN_ID_VARIABLE) or None, help=f"the run (default: ${RUN_ID_VARIABLE})"
     )
     place.add_argument("--log-level", default="WARN", help="Spark's log level (default: %(default)s)")
+    place.add_argument("--limit", type=int, metavar="N", help="print at most N rows of each report (default: all)")
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--strict", action="store_true", help="exit with status 1 if any dataset fails")
+    saving.add_argument("--export", metavar="FOLDER", help="also deliver each dataset there as one file")
     draws = argparse.ArgumentParser(add_help=False)
     draws.add_argument("--seed", type=int, default=DEFAULT_SEED.value, help="the same seed gives the same rows")
     draws.add_argument("--portable", action="store_true", help="draw with MD5, so that other tools can reproduce rows")
@@ -96,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tablewright", description="Build synthetic datasets with Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("generate", parents=[place, draws], help="save the datasets of a spec file or folder")
+    run = commands.add_parser("generate", parents=[place, draws, saving], help="save the datasets of specs")
     run.add_argument("specs", help="a spec file, or a folder of .json specs")
     run.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="the most write jobs at once")
     run.add_argument("--pools", metavar="PATH", help="a Parquet table of pool_name, column_name and entry")
@@ -105,10 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--related", action="store_true", help="let lookups draw from other datasets of the folder")
     run.add_argument("--resume", action="store_true", help="skip the datasets that the run already holds")
-    run.add_argument("--strict", action="store_true", help="exit with status 1 if any spec fails")
-    run.add_argument("--export", metavar="FOLDER", help="also deliver each CSV or JSON dataset there as one file")
     run.set_defaults(command=_generate)
 
+    described = commands.add_parser(
+        "dictionary", parents=[place, draws, saving], help="write specs for data dictionaries and save their tables"
+    )
+    described.add_argument("path", help="a dictionary in JSON, SQL, CSV, Markdown or prose, or a folder of them")
+    described.add_argument("--rows", type=int, default=DEFAULT_ROWS, help="rows per table (default: %(default)s)")
+    described.add_argument("--specs-only", action="store_true", help="stop after writing the specs")
+    described.set_defaults(command=_dictionary)
+
     twin = commands.add_parser("twin", parents=[place, draws], help="save a stand-in for a Parquet table")
     twin.add_argument("table", help="the Parquet file or folder to imitate")
     twin.add_argument("--scale", type=float, default=1, help="rows of the stand-in per real row")

@@ -1,99 +1,76 @@
-"""Finding the columns of a data dictionary in any layout.
+"""Finding the columns of a data dictionary in any layout, and what it says about them.
 
-The two common JSON layouts are imported exactly. Anything else, including JSON that is cut off, is first rewritten
-into an outline of `# table` and `- column (type): description` lines. That covers Markdown lists and tables, CSV,
-SQL table definitions and plain sentences.
+The two common JSON layouts are imported exactly. A document may also be SQL table definitions, CSV, or any mix of
+Markdown lists, pipe tables and prose. The readers in `layouts` give statements, which are merged here.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import json_values as js
 from tablewright.functions.columns import once
 from tablewright.operators.dictionaries.documents import listed_columns
+from tablewright.operators.dictionaries.layouts import definitions, outline, prose, tabular
+from tablewright.operators.dictionaries.layouts.statements import as_rows, statement
+from tablewright.operators.lineage import pin
 
-_NAME = r"[\p{L}\p{N}_][\p{L}\p{N}_. ]*?"
-_WORD = r"[\p{L}\p{N}_.]+"
-_TYPE = r"\w+(?:\([\d, ]*\)|<[^>\n]*>)?"
-_FLAT = r"[^{}]*?"
-_NAME_AHEAD = rf'(?={_FLAT}"(?:name|field|column)"\s*:\s*"([^"\n]+)")'
-_TYPE_AHEAD = rf'(?=(?:{_FLAT}"(?:data_?)?type"\s*:\s*\[?\s*"([^"\n]*)")?)'
-_DESCRIPTION_AHEAD = rf'(?=(?:{_FLAT}"description"\s*:\s*"([^"\n]*)")?)'
-
-# Rewrites that turn other layouts into outline lines, applied in this order. A control character marks where the
-# rewrite after it has to continue.
-_TO_OUTLINE = (
-    (r"\r\n?|\uFEFF", "\n"),
-    (r"`|\*\*", ""),
-    # JSON of other shapes, or cut off: tables, then columns as objects with a name, then columns as keys.
-    (r'"(?:name|table|title)"\s*:\s*"([^"\n]+)"(?=[^{}\[\]]*"(?:columns|fields|properties)"\s*:)', "}\n# $1\n"),
-    (r'"([^"\n]+)"\s*:\s*\{(?=[^{}]*"properties"\s*:)', "\n# $1\n"),
-    (rf"\{{{_NAME_AHEAD}{_TYPE_AHEAD}{_DESCRIPTION_AHEAD}[^{{}}]*+(?!\{{)", "\n- $1 ($2): $3\n"),
-    (
-        rf'"([^"\n]+)"\s*:\s*\{{(?={_FLAT}"type"\s*:){_TYPE_AHEAD}{_DESCRIPTION_AHEAD}[^{{}}]*+(?!\{{)',
-        "\n- $1 ($2): $3\n",
-    ),
-    # SQL: the head of a table definition, then each column that follows it.
-    (rf'(?i)create\s+table\s+(?:if\s+not\s+exists\s+)?"?({_WORD})"?\s*\(', "\n# $1\n\u0001"),
-    (
-        rf'(?i)(?:\u0001|\G(?!\A),)\s*+(?!(?:primary|foreign)\s+key|constraint\s|unique\s*\()"?({_WORD})"?\s+({_TYPE})'
-        r"(?:[^,()]|\([^()]*\))*+",
-        "- $1 ($2): \n",
-    ),
-    # Sentences such as "The orders table has an id, a price and a due date."
-    (
-        rf"(?i)\b(?:the\s+({_WORD})\s+table|table\s+({_WORD})|(?:each|every)\s+({_WORD})(?:\s+record)?)\s+"
-        r"(?:has|holds|contains|stores|lists)(?:\s+the\s+(?:following\s+)?(?:columns|fields))?:?",
-        "\n# $1$2$3\n\u0002",
-    ),
-    (
-        r"(?i)(?:\u0002|\G(?!\A)(?:,\s*and\b|,|\s+and\b))\s*(?:(?:an?|the|its)\s+)?([\p{L}\p{N}_][\p{L}\p{N}_ ]*?)"
-        r"(?:\s*\(([^()\n]*)\))?(?=[,.;\n]|\s+and\b|\z)",
-        "- $1 ($2): \n",
-    ),
-    # Headings, header rows, then rows of Markdown tables, of CSV and of "name: type" lists.
-    (rf"(?im)^\h*(?:table|entity|dataset)\h*:\h*({_NAME})\h*$", "# $1"),
-    (rf"(?m)^({_WORD}):\h*$", "# $1"),
-    (r"(?im)^\h*\|?\h*(?:table|column|field|name)[\w ]*[|,][^\n]*?(?<=[|,])\h*(?:data.)?type\h*(?:[|,].*)?$", ""),
-    (rf"(?m)^\h*\|\h*({_NAME})\h*\|\h*([^|\n]*?)\h*\|([^\n]*)$", "- $1 ($2): $3"),
-    (rf'(?m)^({_NAME}),({_NAME}),"?({_TYPE})"?(?:,(.*))?$', "# $1\n- $2 ($3): $4"),
-    (rf"(?m)^(?:\h*[-*]\h+|\h+)({_NAME})\h*:\h*({_TYPE})\h*(?:[-,;#](.*))?$", "- $1 ($2): $3"),
-)
-
-_HEADING = r"\A#+\h*(.*?)\h*\z"
-_BULLET = rf"\A\h*[-*]\h+({_NAME})\h*(?:\((.*?)\))?\h*(?:(?::|\h-)\h*(.*))?\z"
+_JSON_FIELDS = ("table_name", "column_name", "data_type", "description", "is_required")
 
 
 def read_any_layout(documents: DataFrame) -> DataFrame:
-    """Find the columns that documents describe: `table_name`, `column_name`, `position`, and what is said of each.
+    """Give a row for each column that the documents describe, and for each passage that could not be read.
 
-    A name that a table repeats, in any case, counts once. Columns under no heading take the file's name as table.
-    """
-    outline = F.col("body")
-    for layout, replacement in _TO_OUTLINE:
-        outline = F.regexp_replace(outline, layout, replacement)
-    outlined = F.transform(F.regexp_extract_all(outline, F.lit(r"(?m)^\h*+[-*#].*"), 0), _read_line)
+    A column has `doc_path`, `table_name`, `column_name`, a `position` to sort by, `data_type`, `description`,
+    `is_required`, the `unique_sets` it is in, what it `refers_to` and its `listed_values`. Of a column that is listed
+    twice, the last listing counts. Columns under no heading take the file's name as table.
 
-    parsed = js.with_json(documents, "body", "document").withColumn("listed", once(F.expr(listed_columns("document"))))
-    items = F.posexplode(F.when(F.array_size("listed") > 0, F.col("listed")).otherwise(outlined))
-    heading = F.last(F.expr("nullif(table_name, '')"), True).over(Window.partitionBy("doc_path").orderBy("position"))
+    A passage that looks as if it described a column but names none, or a rule for a column that is not listed, has a
+    null `column_name` and its text in `unread`.
+    """
     file_stem = F.expr("substring_index(substring_index(doc_path, '/', -1), '.', 1)")
-    return (
-        parsed.select("doc_path", items.alias("position", "item"))
-        .select("doc_path", "position", "item.*")
-        .withColumn("table_name", F.coalesce(heading, file_stem))
-        .where("column_name != ''")
-        .groupBy("doc_path", "table_name", F.lower("column_name"))
-        .agg(F.max(F.struct("position", "column_name", "data_type", "is_required", "description")).alias("last"))
-        .select("doc_path", "table_name", "last.*")
+    statements = _statements(documents).withColumn("table_name", F.coalesce("table_name", file_stem))
+
+    def last(name: str, condition: str) -> str:
+        return f"max_by({name}, if({condition}, position, NULL))"
+
+    passage = F.expr("if(column_name IS NULL, position, NULL) AS passage")
+    merged = statements.groupBy("doc_path", "table_name", "column_name", passage).agg(
+        F.expr(f"coalesce({last('position', 'lists')}, min(position)) AS position"),
+        F.expr(f"{last('data_type', 'lists')} AS data_type"),
+        F.expr(f"{last('description', 'lists OR description IS NOT NULL')} AS description"),
+        F.expr(f"({last('is_required', 'lists')} OR bool_or(is_required AND NOT lists)) IS TRUE AS is_required"),
+        F.expr("sort_array(collect_set(sort_array(array_distinct(unique_with)))) AS unique_sets"),
+        F.expr(f"{last('refers_to', 'refers_to IS NOT NULL')} AS refers_to"),
+        F.expr(f"array_distinct({last('listed_values', 'array_size(listed_values) > 0')}) AS listed_values"),
+        F.expr("if(bool_or(lists) AND column_name IS NOT NULL, NULL, min(unread)) AS unread"),
     )
+    return merged.withColumn("column_name", F.expr("if(unread IS NULL, column_name, NULL)")).drop("passage")
 
 
-def _read_line(line: Column) -> Column:
-    return F.struct(
-        F.regexp_extract(line, _HEADING, 1).alias("table_name"),
-        F.regexp_extract(line, _BULLET, 1).alias("column_name"),
-        F.lower(F.trim(F.regexp_extract(line, _BULLET, 2))).alias("data_type"),
-        (~line.rlike(r"(?i)\b(optional|nullable)\b")).alias("is_required"),
-        F.regexp_extract(line, _BULLET, 3).alias("description"),
+def _statements(documents: DataFrame) -> DataFrame:
+    parsed = js.with_json(documents, "body", "document").withColumn("listed", once(F.expr(listed_columns("document"))))
+    plain = parsed.withColumn("body", once(F.regexp_replace(F.btrim("body", F.lit("\ufeff\r\n")), r"\r\n?", "\n")))
+    layout = (
+        F.when(F.array_size("listed") > 0, "json")
+        .when(F.col("body").rlike(r'\A\s*+(\{|\[\s*+[{"])'), "other json")
+        .when(tabular.is_csv(), "csv")
+        .when(definitions.is_sql(), "sql")
+        .otherwise("text")
     )
+    sorted_out = pin(plain.select("doc_path", "body", "listed", layout.alias("layout")))
+    as_text = F.when(F.col("layout") == "text", F.col("body")).otherwise(outline.json_as_outline(F.col("body")))
+    texts = sorted_out.where("layout IN ('text', 'other json')").withColumn("body", as_text)
+    lines = pin(outline.classified_lines(texts))
+
+    imported = F.transform("listed", lambda one: statement(lists=True, **{name: one[name] for name in _JSON_FIELDS}))
+    rows = tabular.read_csv(sorted_out.where("layout = 'csv'")), tabular.read_pipe_tables(lines.where("kind = 'pipe'"))
+    by_layout = [
+        as_rows(sorted_out.where("layout = 'json'"), F.array(F.lit(0)), imported),
+        definitions.read_definitions(sorted_out.where("layout = 'sql'")),
+        tabular.read_rows(DataFrame.union(*rows)),
+        outline.read_entries(lines.where("kind = 'entry'")),
+        prose.read_prose(lines.where("kind = 'text'")),
+    ]
+    return reduce(DataFrame.union, by_layout)

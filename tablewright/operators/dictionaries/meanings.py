@@ -1,129 +1,130 @@
-"""Guessing what described columns hold, and writing specs whose values suit that."""
+"""Guessing what described columns hold, from their names, descriptions and declared types."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import constant, first_match
-from tablewright.functions.paths import safe_name_for
-from tablewright.operators.dictionaries.to_specs import spec_body
+from tablewright.functions.columns import constant, first_match, once
 from tablewright.operators.generation.lifelike import basic_definition
-from tablewright.operators.generation.pools import POOL_KEYS, pool_entries
-
-OPTIONAL_NULL_PCT = 10
 
 # Declared types by family. A type that matches none of these, or no type at all, puts no limit on the meaning.
 TYPE_FAMILIES = {
-    "flag": r"bool|\bbit\b|yes/no",
-    "moment": r"timestamp|date.?time",
+    "flag": r"bool(ean)?|bit|yes/no",
+    "moment": r"timestamp.*|date.?time",
     "day": r"date",
-    "whole": r"\b(tiny|small|big)?int(eger)?\d*\b|\blong\b|serial",
-    "fraction": r"decimal|numeric|number|float|double|real|money",
-    "text": r"string|text|char|uuid",
+    "whole": r"(tiny|small|big)?(int(eger)?\d*|serial)|long",
+    "fraction": r"decimal|numeric|number|float|double( precision)?|real|money",
+    "uuid": r"uuid",
+    "text": r"string|text|n?(var)?char(acter)?( varying)?",
 }
 
 
 @dataclass(frozen=True)
 class Meaning:
-    """What a column may hold: the words that suggest it, the type families that can carry it, and its values."""
+    """What a column may hold.
+
+    Attributes:
+        words: The words, or pairs of words run together, that suggest it.
+        families: The type families that can carry it. The first is the one it has by itself.
+        column: Its type and parameters in a spec.
+        longest: The most characters that a value has as text.
+        numbered: For text, SQL that makes a value of this meaning out of each row number `{n}`, a new one every time.
+    """
 
     name: str
     words: str
     families: str
     column: dict
+    longest: int
+    numbered: str | None = None
+
+
+def _lifelike(name: str, words: str, longest: int, numbered: str | None = None) -> Meaning:
+    return Meaning(name, f"{name.replace('_', '')} {words}", "text", {"type": name}, longest, numbered)
 
 
 _DAYS = {"type": "date", "min": "2020-01-01", "max": "2025-12-31"}
-_CODE = {"type": "pattern", "format": "??-#####"}
 _LEVELS = {"type": "choice", "values": ["basic", "standard", "premium"], "weights": [6, 3, 1]}
 _STATES = {"type": "choice", "values": ["new", "active", "paused", "closed"], "weights": [2, 5, 1, 2]}
+_FLAG, _PRICE = basic_definition("boolean"), basic_definition("price")
 
 # Where a word suggests several meanings, the earlier one wins.
 MEANINGS = (
-    Meaning("email", "email mail contact login", "text", {"type": "pattern", "format": "user######@example.com"}),
-    Meaning("phone", "phone phonenumber tel telephone mobile fax dial", "text", basic_definition("phone")),
-    Meaning("birth_date", "birth birthdate birthday dob born", "day text", basic_definition("birth_date")),
-    Meaning("company", "company firm employer vendor supplier", "text", basic_definition("company")),
-    Meaning("town", "town city location site place located", "text", basic_definition("town")),
-    Meaning("province", "province region county", "text", basic_definition("province")),
-    Meaning("postcode", "postcode zip postal", "text", basic_definition("postcode")),
-    Meaning("street", "street address", "text", basic_definition("street")),
-    Meaning("colour", "colour color", "text", basic_definition("colour")),
-    Meaning("currency", "currency", "text", basic_definition("currency")),
-    Meaning("given_name", "givenname firstname forename", "text", basic_definition("given_name")),
-    Meaning("family_name", "name surname owner holder author called", "text", basic_definition("family_name")),
-    Meaning("serial_number", "id uid key ref no number serial identifies unique", "whole", {"type": "sequence"}),
-    Meaning("identifier", "id uid uuid guid key token identifies unique", "text", {"type": "uuid"}),
-    Meaning("flag", "is has flag active enabled deleted open whether", "flag text", basic_definition("boolean")),
-    Meaning("money", "price amount total balance cost fee paid salary", "fraction text", basic_definition("price")),
-    Meaning("age", "age", "whole fraction", basic_definition("age")),
-    Meaning("year", "year", "whole fraction", {"type": "int", "min": 1990, "max": 2025}),
-    Meaning("quantity", "count qty quantity size", "whole fraction text", {"type": "int", "min": 0, "max": 100}),
-    Meaning("latitude", "lat latitude", "fraction", basic_definition("latitude")),
-    Meaning("longitude", "lon lng longitude", "fraction", basic_definition("longitude")),
-    Meaning("percentage", "percent percentage pct rate score", "fraction", basic_definition("percentage")),
-    Meaning("day", "date day due start end", "day text", _DAYS),
-    Meaning("moment", "at time created updated seen happened", "moment text", basic_definition("datetime")),
-    Meaning("status", "status state stage", "text", _STATES),
-    Meaning("level", "tier level kind category class type plan", "text", _LEVELS),
-    Meaning("free_text", "note notes remark summary title comment description", "text", basic_definition("text")),
-    Meaning("code", "code serial ref sku no number", "text", _CODE),
-    Meaning("whole_number", "", "whole", basic_definition("integer")),
-    Meaning("measure", "weight height length", "fraction", basic_definition("float")),
+    _lifelike("email", "mail inbox contact", 34, "concat('user', {n}, '@example.org')"),
+    _lifelike("phone", "phonenumber tel telephone mobile fax dial ring", 14),
+    _lifelike("username", "login handle nickname", 11, "concat('user', {n})"),
+    _lifelike("url", "website homepage link uri", 32, "concat('https://www.example.org/', {n})"),
+    _lifelike("ip_address", "ip ipv", 14),
+    _lifelike("card_number", "card creditcard", 16),
+    Meaning("birth_date", "birth birthdate birthday dob born", "day text", basic_definition("birth_date"), 10),
+    _lifelike("company", "firm employer vendor supplier organisation organization", 29),
+    _lifelike("school_name", "school college university", 21),
+    _lifelike("job_title", "job occupation position profession", 33),
+    _lifelike("product_name", "product itemname articlename", 27),
+    _lifelike("pet_name", "pet", 7),
+    _lifelike("country", "nation nationality", 14),
+    _lifelike("town", "city location site place located", 11),
+    _lifelike("province", "region county", 16),
+    _lifelike("postcode", "zip postal", 5),
+    _lifelike("address", "street", 21),
+    _lifelike("gender", "sex", 10),
+    _lifelike("colour", "color", 6),
+    _lifelike("currency", "", 3),
+    _lifelike("given_name", "firstname forename", 7),
+    _lifelike("family_name", "lastname surname", 11),
+    _lifelike("full_name", "name person contactname owner holder author called", 19),
+    Meaning("serial_number", "id uid key ref no number serial identifies unique", "whole", {"type": "sequence"}, 19),
+    Meaning("identifier", "id uid uuid guid key token identifies unique", "uuid text", {"type": "uuid"}, 36),
+    Meaning("flag", "is has flag active enabled deleted open opted verified whether", "flag text", _FLAG, 5),
+    Meaning("money", "price amount total balance cost fee paid salary", "fraction text", _PRICE, 6),
+    Meaning("age", "age", "whole fraction", basic_definition("age"), 2),
+    Meaning("year", "year", "whole fraction", {"type": "int", "min": 1990, "max": 2025}, 4),
+    Meaning("quantity", "count qty quantity size seats", "whole fraction text", {"type": "int", "min": 0, "max": 100}, 3),
+    Meaning("latitude", "lat latitude", "fraction", basic_definition("latitude"), 9),
+    Meaning("longitude", "lon lng longitude", "fraction", basic_definition("longitude"), 10),
+    Meaning("percentage", "percent percentage pct rate score", "fraction", basic_definition("percentage"), 5),
+    Meaning("share", "ratio share fraction", "fraction", {"type": "decimal", "min": 0, "max": 1, "scale": 3}, 5),
+    Meaning("day", "date day due start end", "day text", _DAYS, 10),
+    Meaning("moment", "at time created updated seen happened", "moment text", basic_definition("datetime"), 19),
+    Meaning("status", "status state stage", "text", _STATES, 6),
+    Meaning("level", "tier level kind category class type plan", "text", _LEVELS, 8),
+    Meaning("free_text", "note notes remark summary title comment description", "text", basic_definition("text"), 125),
+    Meaning("code", "code serial ref sku no number", "text", {"type": "pattern", "format": "??-#####"}, 8),
+    Meaning("whole_number", "", "whole", basic_definition("integer"), 4),
+    Meaning("measure", "weight height length", "fraction", basic_definition("float"), 9),
 )
 
 # The meaning of a column whose words suggest nothing, by type family.
-PLAIN_MEANINGS = {"flag": "flag", "moment": "moment", "day": "day", "whole": "whole_number", "fraction": "measure"}
+PLAIN_MEANINGS = {
+    "flag": "flag", "moment": "moment", "day": "day", "whole": "whole_number", "fraction": "measure",
+    "uuid": "identifier", "text": "code", "any": "code",
+}
 
 # At the end of a name, these say less than the word before them, as in "company name" or "mail address".
 _VAGUE_ENDINGS = "array('name', 'number', 'date', 'address', 'code')"
 
-# The clues to a column's meaning, strongest first: its name's last two words as one, the name's words from the
-# end with the vague ones last, and then the description.
+# The clues to a column's meaning, strongest first: the word before an "of" in its name, the name's last two words as
+# one, the name's words from the end with the vague ones last, and then the description.
 _CLUES = f"""concat(
+    filter(name_words, (word, i) -> get(name_words, i + 1) = 'of' AND NOT array_contains({_VAGUE_ENDINGS}, word)),
     array(concat_ws('', try_element_at(name_words, -2), try_element_at(name_words, -1))),
     array_except(reverse(name_words), {_VAGUE_ENDINGS}),
     array_intersect(reverse(name_words), {_VAGUE_ENDINGS}),
     array_except(text_words, array('is', 'has', 'at', 'no')))"""
 
 
-def with_meanings(columns: DataFrame, value_pools: DataFrame) -> DataFrame:
-    """Add each column's `meaning` and its spec as `column_json`.
-
-    The strongest clue that suggests something which the column's type can hold decides. A meaning whose pool is
-    not among `value_pools` gets plain codes.
-    """
-    family = first_match((F.col("data_type").rlike(pattern), name) for name, pattern in TYPE_FAMILIES.items())
-    described = with_words(columns).withColumn("family", family.otherwise("any"))
+def with_meanings(columns: DataFrame) -> DataFrame:
+    """Add each column's type `family` and its `meaning`: what the strongest clue suggests that the type can hold."""
+    declared = F.trim(F.substring_index("data_type", "(", 1))
+    family = first_match((declared.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in TYPE_FAMILIES.items())
+    described = with_words(columns).withColumn("family", once(family.otherwise("any")))
     suggestions = constant(_suggestions(), "map<string, map<string, string>>")[F.col("family")]
     suggested = F.aggregate(
         F.expr(_CLUES), F.lit(None).cast("string"), lambda found, clue: F.coalesce(found, suggestions[clue])
     )
     plain = constant(PLAIN_MEANINGS, "map<string, string>")[F.col("family")]
-    meant = described.withColumn("meaning", F.coalesce(suggested, plain, F.lit("code")))
-
-    null_pct = f"if(is_required OR meaning IN ('serial_number', 'identifier'), NULL, {OPTIONAL_NULL_PCT})"
-    scale = r"if(meaning = 'money', try_cast(regexp_extract(data_type, r', ?([0-6])\)', 1) AS int), NULL)"
-    own = F.expr(f"struct(column_name AS name, {null_pct} AS null_pct, {scale} AS scale)")
-    own_keys = F.to_json(own, {"ignoreNullFields": "true"})
-    rule_keys = constant(_rule_texts(value_pools), "map<string, string>")[F.col("meaning")]
-    column_json = F.concat(F.left(own_keys, F.length(own_keys) - 1), F.lit(","), F.substr(rule_keys, F.lit(2)))
-    return meant.select(*columns.columns, "meaning", column_json.alias("column_json"))
-
-
-def assemble_specs(columns: DataFrame, num_rows: int, file_format: str = "csv") -> DataFrame:
-    """Write one spec per document and table, as `spec_path` and `body`. Each document becomes a folder."""
-    tables = columns.groupBy("doc_path", "table_name").agg(
-        F.expr("sort_array(collect_list(struct(position, column_json))).column_json AS columns")
-    )
-    return tables.withColumn("num_rows", F.lit(num_rows)).select(
-        "doc_path",
-        "table_name",
-        F.format_string("%s/%s.json", safe_name_for("doc_path"), safe_name_for("table_name")).alias("spec_path"),
-        spec_body(file_format).alias("body"),
-    )
+    return described.select(*columns.columns, "family", once(F.coalesce(suggested, plain)).alias("meaning"))
 
 
 def with_words(columns: DataFrame) -> DataFrame:
@@ -138,17 +139,8 @@ def with_words(columns: DataFrame) -> DataFrame:
 
 def _suggestions() -> dict[str, dict[str, str]]:
     """Map each type family, and then each word, to a meaning."""
-    suggestions = {family: {} for family in (*TYPE_FAMILIES, "any")}
+    suggestions = {family: {} for family in PLAIN_MEANINGS}
     for meaning in reversed(MEANINGS):
         for family in (*meaning.families.split(), "any"):
             suggestions[family] |= dict.fromkeys(meaning.words.split(), meaning.name)
     return suggestions
-
-
-def _rule_texts(value_pools: DataFrame) -> dict[str, str]:
-    """Write the type and parameters of each meaning as JSON, given the pools that exist."""
-    wanted = {m.name: f"{m.column['pool']}/{m.column['column']}" for m in MEANINGS if "pool" in m.column}
-    offered = pool_entries(value_pools).select(F.concat_ws("/", *POOL_KEYS).alias("list"))
-    served = {name for (name,) in offered.where(F.col("list").isin(*wanted.values())).distinct().collect()}
-    usable = {m.name: _CODE if m.name in wanted and wanted[m.name] not in served else m.column for m in MEANINGS}
-    return {name: json.dumps(column, separators=(",", ":")) for name, column in usable.items()}

@@ -12,7 +12,7 @@ from tablewright.functions.draws import DEFAULT_SEED, Seed
 from tablewright.functions.paths import require_safe_name
 from tablewright.functions.text import to_exact_text, to_text
 from tablewright.operators.dictionaries.to_specs import FLOAT_PLACES, assemble_specs, derive_columns
-from tablewright.operators.generation.blueprints import Blueprints, refuse
+from tablewright.operators.generation.blueprints import refuse
 from tablewright.operators.generation.database import TableLayout, imitate_tables
 from tablewright.operators.lineage import pin
 from tablewright.operators.profiling.dictionary import profile
@@ -24,12 +24,16 @@ from tablewright.sources.spec_paths import save_spec_files
 
 
 def generate_from_dictionary(
-    dictionary: DataFrame, run_id: str, options: BatchOptions, scale: float | Fraction = 1
-) -> Blueprints:
-    """Derive a spec for each described table, and save its rows as Parquet with the declared types.
+    dictionary: DataFrame,
+    run_id: str,
+    options: BatchOptions,
+    scale: float | Fraction = 1,
+    blocks_folder: str | None = None,
+) -> DataFrame:
+    """Derive a spec for each described table, save its rows as Parquet with the declared types, and give the outcomes.
 
     The specs are written to `<output>/<run_id>/specs`, and refused tables are in the manifest with the reason.
-    In the returned blueprints, `spec_path` is the table's name.
+    There, `spec_path` is the table's name. The cells as drawn are kept under `blocks_folder`, if that is given.
     """
     specs = pin(assemble_specs(derive_columns(dictionary, scale)))
     save_spec_files(specs, f"{options.output}/{require_safe_name(run_id, 'run id')}/specs")
@@ -38,8 +42,7 @@ def generate_from_dictionary(
     blueprints = prepared.with_specs(
         refuse(prepared.specs, F.col("refusal").isNotNull(), "unknown_type", F.col("refusal"))
     )
-    save_batch(blueprints, options)
-    return blueprints
+    return save_batch(blueprints, options, blocks_folder)
 
 
 def twin_table(
@@ -88,5 +91,5 @@ def _profile_for_twin(table: DataFrame, name: str) -> DataFrame:
             WHEN data_type = 'timestamp' THEN substring_index({side}, '.', 1) ELSE {side} END"""
         )
 
-    exact = profile({name: table}, write=to_exact_text, count_all=False)
+    exact = profile({name: table}, write=to_exact_text)
     return exact.withColumns({side: bound(side) for side in ("min_value", "max_value")})

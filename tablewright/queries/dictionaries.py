@@ -5,24 +5,26 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.dictionaries import meanings, to_specs
+from tablewright.functions.paths import safe_name_for
+from tablewright.operators.dictionaries import to_specs
 from tablewright.operators.dictionaries.documents import import_documents
-from tablewright.operators.dictionaries.free_form import read_any_layout
 from tablewright.operators.dictionaries.profilings import current_entries, drift
-from tablewright.operators.generation.blocks import text_rows
+from tablewright.operators.generation.blocks import rows_in
 from tablewright.operators.lineage import pin
 from tablewright.plans import twins
 from tablewright.plans.batch import BatchOptions
+from tablewright.plans.databases import Design, build_database
 from tablewright.plans.runs import new_run_id
 from tablewright.plans.stores import DictionaryStore, in_batches
 from tablewright.queries.inputs import BACKLOG_BATCHES
 from tablewright.session import work_path
-from tablewright.sources.spec_paths import save_spec_files
+from tablewright.sources.files import without_wildcards
+from tablewright.sources.spec_paths import save_spec_files, save_text_files
 from tablewright.sources.tables import read_table, spread, write_table
 
 # Fake tables have this share of the rows that their dictionary describes, or this many if it describes none.
 SAMPLE_SCALE = Fraction(1, 1000)
-DEFAULT_ROWS = 100
+DATABASE_ROWS = 50
 
 
 def dictionary_docs_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,25 +38,23 @@ def dictionary_docs_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def free_form_dictionary_to_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write specs for dictionaries in any layout, and return each column's guessed meaning and its part of the spec.
 
-    A document in which no column can be found has one row with the problem `no_columns`.
+    A document without columns, a passage that could not be read and a refused table each have a row with a `problem`.
     """
-    documents = spread(read_table(spark, data_dir, "dictionary_docs"))
-    columns = pin(meanings.with_meanings(read_any_layout(documents), read_table(spark, data_dir, "value_pools")))
-    save_spec_files(meanings.assemble_specs(columns, DEFAULT_ROWS), work_path(spark, "specs"))
-    return (
-        documents.select("doc_path")
-        .join(columns, "doc_path", "left")
-        .selectExpr(
-            "doc_path",
-            "table_name",
-            "column_name",
-            "nullif(data_type, '') AS data_type",
-            "meaning",
-            "get_json_object(column_json, '$.type') AS spec_type",
-            "column_json",
-            "if(column_name IS NULL, 'no_columns', NULL) AS problem",
-        )
-    )
+    return _designed(spread(read_table(spark, data_dir, "dictionary_docs")))
+
+
+def dictionary_texts_to_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `free_form_dictionary_to_specs`, for the dictionaries in prose, SQL, CSV and Markdown tables."""
+    return _designed(spread(read_table(spark, data_dir, "dictionary_texts")))
+
+
+def dictionary_file_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the dictionary texts out as files, build the tables that each describes, and return the saved cells."""
+    folder, file_name = work_path(spark, "dictionaries"), safe_name_for("doc_path").alias("name")
+    texts = read_table(spark, data_dir, "dictionary_texts").select("doc_path", file_name, "body")
+    save_text_files(texts, folder)
+    cells = build_database(spark, folder, DATABASE_ROWS, BatchOptions(work_path(spark, "output"))).cells()
+    return cells.withColumnRenamed("doc_path", "name").join(texts, "name").select(cells.columns)
 
 
 def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,20 @@ def dictionary_to_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_from_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the dictionary to specs to saved fake tables, and return their rows in text form."""
+    """Go from the dictionary to specs to saved fake tables, and return the cells from which those were saved."""
     entries = current_entries(read_table(spark, data_dir, "dictionary_entries"))
-    options = BatchOptions(work_path(spark, "output"))
-    rows = text_rows(twins.generate_from_dictionary(entries, new_run_id(), options, SAMPLE_SCALE))
+    options, drawn = BatchOptions(work_path(spark, "output")), work_path(spark, "blocks")
+    outcomes = twins.generate_from_dictionary(entries, new_run_id(), options, SAMPLE_SCALE, blocks_folder=drawn)
+    blocks = spark.read.parquet(without_wildcards(drawn), recursiveFileLookup=True)
+    rows = rows_in(blocks.join(outcomes.where("status = 'ok'"), "spec_path", "left_semi"))
     return rows.selectExpr("spec_path AS table_name", "row_no", "size(cells) AS column_count", "cells")
+
+
+def _designed(documents: DataFrame) -> DataFrame:
+    design = Design.of(documents)
+    design.save(work_path(documents.sparkSession, "output"))
+    spec_type = "element_at(from_json(concat('[', column_json, ']'), 'array<struct<type: string>>').type, -1)"
+    columns = design.columns.selectExpr(
+        "doc_path", "table_name", "column_name", "data_type", "meaning", f"{spec_type} AS spec_type", "column_json"
+    )
+    return columns.unionByName(design.problems, allowMissingColumns=True)

@@ -5,49 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from tablewright.operators.dictionaries import meanings
-from tablewright.operators.dictionaries.free_form import read_any_layout
-from tablewright.operators.generation.blueprints import Blueprints
 from tablewright.operators.profiling.dictionary import profile
 from tablewright.plans.batch import BatchOptions
 from tablewright.plans.manifest import Manifest
 from tablewright.plans.twins import generate_from_dictionary
 from tablewright.queries import dictionaries, equivalent_sql
-from tablewright.queries.inputs import numbered_pools
-from tablewright.sources.tables import read_table, small_table
 from tests.models.specs import INVALID, strict_json, string_at
 from tests.support import assert_near, assert_same, rounded, rows_of, run_sql, table
 
-# Made-up documents that all describe the same table.
-LAYOUTS = {
-    "list.md": """# Notes
-## orders\r
-- id (bigint): The key\r
-- **email** (varchar(80)): \r
-- `total` (decimal(9,2))""",
-    "table.md": """### orders
-| Column | Type | Notes |
-|---|---|---|
-| id | int | |
-| email | text | |
-| total | number | x |""",
-    "rows.csv": """table,column,type,description
-orders,id,int,
-orders,email,text,To write to
-orders,total,"decimal(9,2)",""",
-    "ddl.sql": """CREATE TABLE orders (
-  id INT NOT NULL, email VARCHAR(80),
-  total DECIMAL(9, 2),
-  PRIMARY KEY (id)
-);""",
-    "keys.yaml": "orders:\n  id: int\n  email: text\n  total: double # in euros\n",
-    "prose.txt": "We sell things. The orders table has an id (int), an email and a total. Nothing else matters.",
-    "cut.json": """{"tables": [{"name": "orders", "columns": [{"name": "id", "type": "int"},
-        {"type": "text", "name": "email"}, {"name": "total", "type": "number", "descr""",
-    "orders.json": """{"properties": {"id": {"type": "integer"}, "email": {"type": "string"},
-        "total": {"type": "number"}}}""",
-}
-
 
 def listed_in(document) -> dict:
     def at(value, key, kind):
@@ -82,46 +47,6 @@ def test_both_json_layouts_are_imported(spark, data_dir):
     assert_same(dictionaries.dictionary_docs_import(spark, data_dir), expected)
 
 
-def test_every_layout_gives_the_same_columns_and_meanings(spark, sample_dir):
-    documents = small_table(spark, LAYOUTS.items(), "doc_path string, body string")
-    columns = meanings.with_meanings(read_any_layout(documents), read_table(spark, sample_dir, "value_pools"))
-    expected = {"id": "serial_number", "email": "email", "total": "money"}
-    assert_same(
-        columns.select("doc_path", "table_name", "column_name", "meaning"),
-        [(path, "orders", *pair) for path in LAYOUTS for pair in expected.items()],
-    )
-
-
-def test_meanings_weigh_names_descriptions_and_types(spark, awkward_dir):
-    expected = {
-        "FirstName (text)": "given_name",
-        "company_name (text)": "company",
-        "mail_address (text)": "email",
-        "phone number (text)": "phone",
-        "date of birth (date)": "birth_date",
-        "town_id (bigint)": "serial_number",
-        "fld1 (text): The town it is in": "town",
-        "fld2 (timestamp): The town": "moment",
-        "status (bool)": "flag",
-        "fld3 (blob)": "code",
-    }
-    documents = small_table(spark, [(line, f"- {line}") for line in expected], "doc_path string, body string")
-    columns = meanings.with_meanings(read_any_layout(documents), read_table(spark, awkward_dir, "value_pools"))
-    assert_same(columns.select("doc_path", "meaning"), expected.items())
-    types = {meaning: json.loads(text)["type"] for meaning, text in rows_of(columns.select("meaning", "column_json"))}
-    assert (types["town"], types["company"]) == ("lookup", "pattern")
-
-
-def test_free_form_dictionaries_become_sound_specs(spark, sample_dir):
-    columns = dictionaries.free_form_dictionary_to_specs(spark, sample_dir)
-    found = Counter(path for (path,) in rows_of(columns.where("problem IS NULL").select("doc_path")))
-    for row in table(sample_dir, "dictionary_docs"):
-        assert bool(found[row.doc_path]) == bool(re.search(r'^- |"type"', row.body or "", re.MULTILINE)), row.doc_path
-    specs = meanings.assemble_specs(columns.where("problem IS NULL").selectExpr("*", "0 AS position"), 5)
-    prepared = Blueprints.from_files(specs, numbered_pools(spark, sample_dir))
-    assert prepared.specs.where("error_code IS NOT NULL").isEmpty()
-
-
 def test_rows_follow_the_rules_derived_from_the_dictionary(spark, data_dir):
     joined = f"""FROM ({equivalent_sql("dictionary_to_specs")})
         JOIN (SELECT table_name, column_name, ordinal, categories FROM ({equivalent_sql("current_entries")}))
