@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import constant, once
+from tablewright.functions.columns import constant, first_match, once
 from tablewright.functions.paths import safe_name_for
 from tablewright.operators.dictionaries.keys import TABLE, plan_keys
 from tablewright.operators.dictionaries.meanings import MEANINGS, with_meanings
@@ -72,31 +72,35 @@ def assemble_specs(columns: DataFrame, num_rows: int, file_format: str = "csv")
 def _design(num_rows: int) -> Column:
     """Choose the `rule` by which a column is drawn or, where it has `sql`, its helper."""
 
-    def design(rule: str, sql: Column | None = None) -> Column:
-        return F.struct(F.expr(rule).alias("rule"), F.lit(sql).cast("string").alias("sql"))
+    def case(condition: str, rule: str, sql: Column | None = None) -> tuple[Column, Column]:
+        return F.expr(condition), F.struct(F.expr(rule).alias("rule"), F.lit(sql).cast("string").alias("sql"))
 
-    counted = F.expr(
-        f"""if(stride = 1 AND capacity = {num_rows}L, '{_HELPER}',
-        format_string('(({_HELPER} - 1) DIV %d %% %d + 1)', stride, greatest(capacity, 1)))"""
-    )
-    ends = F.expr(f"if(last_row IS NULL, '%s', format_string('if({_HELPER} > %d, NULL, %%s)', last_row))")
+    row_number = "to_json(struct('sequence' AS type))"
     drawn_number = "to_json(struct('int' AS type, 1 AS min, greatest(capacity, 1) AS max))"
     are_flags = "key.kind = 'flag' AND forall(key.values, value -> value IN ('true', 'false'))"
     listed = f"""to_json(struct('choice' AS type,
         transform(key.values, value -> if({are_flags}, parse_json(value), cast(value AS variant))) AS values))"""
+    is_narrow = f"most < if(meaning = 'serial_number', {num_rows}L, 10000)"
     words = f"(length + 1) DIV {max(map(len, FILLER)) + 1}"
-    return (
-        F.when(F.expr("stride > 0"), design("""'{"type": "sequence"}'""", F.printf(ends, _nth_value(counted, num_rows))))
-        .when(F.col("is_reference"), design(drawn_number, _nth_value(F.lit(_HELPER), num_rows)))
-        .when(F.expr("key.values IS NOT NULL"), design(listed))
-        .when(F.expr(f"family = 'fraction' OR most < if(meaning = 'serial_number', {num_rows}L, 10000)"), design(_range()))
-        .when(
-            F.expr(f"meaning = 'free_text' AND own.longest > length AND {words} > 0"),
-            design(f"to_json(struct('words' AS type, 1 AS min, {words} AS max, array{tuple(FILLER)} AS vocabulary))"),
-        )
-        .when(F.expr("own.longest > length"), design("own.rule", F.format_string(f"rtrim(left({_HELPER}, %d))", "length")))
-        .otherwise(design("own.rule"))
-    )
+    fewer_words = f"to_json(struct('words' AS type, 1 AS min, {words} AS max, array{tuple(FILLER)} AS vocabulary))"
+    cases = [
+        case("stride > 0", row_number, _counted_value(num_rows)),
+        case("is_reference", drawn_number, _nth_value(F.lit(_HELPER), num_rows)),
+        case("key.values IS NOT NULL", listed),
+        case(f"family = 'fraction' OR {is_narrow}", _range()),
+        case(f"meaning = 'free_text' AND own.longest > length AND {words} > 0", fewer_words),
+        case("own.longest > length", "own.rule", F.format_string(f"rtrim(left({_HELPER}, %d))", "length")),
+        case("true", "own.rule"),
+    ]
+    return first_match(cases)
+
+
+def _counted_value(num_rows: int) -> Column:
+    """Write the SQL that counts through a group's values, given the row's number from 1."""
+    number = f"""if(stride = 1 AND capacity = {num_rows}L, '{_HELPER}',
+        format_string('(({_HELPER} - 1) DIV %d %% %d + 1)', stride, greatest(capacity, 1)))"""
+    until_last_row = f"if(last_row IS NULL, '%s', format_string('if({_HELPER} > %d, NULL, %%s)', last_row))"
+    return F.printf(F.expr(until_last_row), _nth_value(F.expr(number), num_rows))
 
 
 def _range() -> str:
@@ -106,7 +110,8 @@ def _range() -> str:
     low = f"if(own.low >= {top}, 0, greatest(coalesce(own.low, 0), -{top}))"
     high = f"least(coalesce(own.high, 1000), {top})"
     return f"""to_json(struct(if(family = 'whole', 'int', 'decimal') AS type,
-        cast({low} AS variant) AS min, cast({high} AS variant) AS max, if(family = 'whole', NULL, {places}) AS scale))"""
+        cast({low} AS variant) AS min, cast({high} AS variant) AS max,
+        if(family = 'whole', NULL, {places}) AS scale))"""
 
 
 def _nth_value(number: Column, num_rows: int) -> Column:
@@ -114,7 +119,8 @@ def _nth_value(number: Column, num_rows: int) -> Column:
     digits = len(str(num_rows))
     literals = r"transform(key.values, v -> concat('\'', regexp_replace(v, r'[\\\x27]', r'\\$0'), '\''))"
     listed = F.format_string("element_at(array(%s), int(%s))", F.expr(f"array_join({literals}, ', ')"), number)
-    has_room = f"(length(regexp_replace(of_key.numbered, r'concat|[^\\w@./:]', '')) + {digits} > key.length) IS NOT TRUE"
+    fixed_text = r"array_join(regexp_extract_all(of_key.numbered, r'\x27([^\x27]*)\x27'), '')"
+    has_room = f"(length({fixed_text}) + {digits} > key.length) IS NOT TRUE"
     template = F.coalesce(
         F.expr(f"if(key.kind = 'text' AND {has_room}, of_key.numbered, NULL)"),
         constant(_NUMBERED, "map<string, string>")[F.col("key.kind")],
@@ -136,7 +142,8 @@ def _column_json() -> Column:
 
     is_key = "stride IS NOT NULL OR (NOT is_reference AND meaning IN ('serial_number', 'identifier'))"
     stored_type = "if(family = 'fraction' AND places IS NULL, 'double', NULL)"
-    own = f"column_name AS name, if(is_required OR {is_key}, NULL, {OPTIONAL_NULL_PCT}) AS null_pct, {stored_type} AS data_type"
+    null_pct = f"if(is_required OR {is_key}, NULL, {OPTIONAL_NULL_PCT})"
+    own = f"column_name AS name, {null_pct} AS null_pct, {stored_type} AS data_type"
     helper = "column_name || '/source'"
     derived = f"to_json(struct({own}, 'expr' AS type, design.sql, array({helper}) AS arguments))"
     return F.expr(

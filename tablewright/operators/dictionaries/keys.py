@@ -70,7 +70,8 @@ def _links(columns: DataFrame) -> DataFrame:
         F.struct(COLUMN).alias("parent"),
         F.expr("explode(if(column_name = table_key, array(column_name, NULL), array(column_name))) AS called"),
     )
-    named = targets.selectExpr("parent", "parent.doc_path", "struct(parent.table_name, called AS column_name) AS refers_to")
+    as_reference = "struct(parent.table_name, called AS column_name) AS refers_to"
+    named = targets.selectExpr("parent", "parent.doc_path", as_reference)
     referring = columns.select(F.struct(COLUMN).alias("child"), "doc_path", "refers_to")
     return referring.join(named, ["doc_path", "refers_to"]).where("child != parent").select("child", "parent")
 
@@ -88,17 +89,16 @@ def _with_groups(columns: DataFrame, links: DataFrame) -> DataFrame:
         .fillna(False, ["is_referenced", "is_reference"])
         .withColumn("root", F.coalesce("origin", "node"))
     )
-    firm = "if(family IN ('any', 'text'), NULL, family)"
-    over_group = {
-        "kind": f"coalesce(max({firm}) {{0}}, max(if(family = 'text', family, NULL)) {{0}}, max_by(own_kind, node = root) {{0}})",
-        "other_kind": f"min({firm}) {{0}}",
-        "meaning": "max_by(meaning, node = root) {0}",
-        "length": "min(length) {0}",
-        "places": "min(places) {0}",
-        "most": "min(most) {0}",
-        "lists": "sort_array(collect_set(listed_values) {0})",
-    }
-    shared = ", ".join(f"{sql.format('OVER (PARTITION BY root)')} AS {name}" for name, sql in over_group.items())
+    whole_group, is_root = Window.partitionBy("root"), F.col("node") == F.col("root")
+    firm = F.when(~F.col("family").isin("any", "text"), F.col("family"))
+    kinds = F.max(firm), F.max(F.when(F.col("family") == "text", "text")), F.max_by("own_kind", is_root)
+    shared = F.struct(
+        F.coalesce(*(kind.over(whole_group) for kind in kinds)).alias("kind"),
+        F.min(firm).over(whole_group).alias("other_kind"),
+        F.max_by("meaning", is_root).over(whole_group).alias("meaning"),
+        *(F.min(limit).over(whole_group).alias(limit) for limit in _LIMITS),
+        F.sort_array(F.collect_set("listed_values").over(whole_group)).alias("lists"),
+    )
     values = """filter(get(group.lists, 0),
         value -> (length(value) > group.length) IS NOT TRUE AND forall(group.lists, l -> array_contains(l, value)))"""
     key = f"""struct(group.kind, group.meaning, group.length, group.places, group.most, {values} AS values,
@@ -106,7 +106,7 @@ def _with_groups(columns: DataFrame, links: DataFrame) -> DataFrame:
     mismatch = f"""CASE WHEN is_reference AND origin IS NULL THEN 'its references lead in a circle'
         WHEN is_reference AND (group.kind != group.other_kind OR {_WIDTHS}[group.kind] > group.length)
         THEN 'its type does not agree with that of the column it refers to' END"""
-    return placed.withColumn("group", F.expr(f"struct({shared})")).selectExpr(
+    return placed.withColumn("group", shared).selectExpr(
         *columns.columns, "is_referenced", "is_reference", f"{key} AS key", f"{mismatch} AS mismatch"
     )
 

@@ -28,7 +28,8 @@ _ANGLED = reduce(lambda inner, _: rf"(?<=\w)<(?:{inner}|[\w\s:,()])*+>", range(4
 _HEAD = rf"(?i)\A(?:\s|{_COMMENT})*+create\s++(?:\w++\s++){{0,3}}?table\s++(?:if\s++not\s++exists\s++)?({_NAME})\s*+\("
 # An item ends at a comma outside brackets. A comment on the rest of that line still belongs to it.
 _ITEM = rf"\G(?:\s|{_COMMENT})*+((?:{_OPAQUE}|{_ROUND}|{_ANGLED}|[^,()])++(?:,(?:[ \t]*+{_COMMENT})?)?)"
-_CONSTRAINT = rf"(?i)\A(?:constraint {_NAME} )?(primary key|unique|foreign key|check)(?: (?:key|index)(?: {_NAME})?)? ?\("
+_KINDS = "primary key|unique|foreign key|check"
+_CONSTRAINT = rf"(?i)\A(?:constraint {_NAME} )?({_KINDS})(?: (?:key|index)(?: {_NAME})?)? ?\("
 _INDEX = rf"(?i)\A(?:key|index) {_NAME} ?\( ?[^\d\s]"
 _KEYWORD = r"(?:not|null|primary|unique|references|check|default|constraint)\b"
 _TYPE = rf"(?i)\A{_NAME} (?!{_KEYWORD})(\w++(?: precision| varying)?(?: ?\([^()]*+\)|{_ANGLED})?)"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import once
+from tablewright.functions.columns import first_match, once
 from tablewright.operators.dictionaries.layouts.statements import as_rows, bare_name, found, statement, trimmed
 
 _FLAT = r"[^{}]*?"
@@ -58,8 +58,8 @@ def classified_lines(documents: DataFrame) -> DataFrame:
 def read_entries(lines: DataFrame) -> DataFrame:
     """Read `name (type): description`, `name: type` or `name: description`, with or without a bullet."""
     entries = lines.withColumn("entry", once(F.regexp_replace("line", r"\A[-*]\h++", "")))
-    parts = F.coalesce(
-        *(F.when(F.col("entry").rlike(form), F.array(*(found("entry", form, n) for n in (1, 2, 3)))) for form in _ENTRIES)
+    parts = first_match(
+        (F.col("entry").rlike(form), F.array(*(found("entry", form, n) for n in (1, 2, 3)))) for form in _ENTRIES
     )
     said = statement(
         table_name=F.col("heading"),

@@ -40,24 +40,26 @@ _MENTIONS = (
     rf"(?<!same |this |that )(?:the )?{_TABLE} (?!{_VERB} (?!{_VERB}|is ))(?!with ){_NAME}{_AFTER_NAME}",
     rf"\A(?:each|every) (?!(?:row|record|entry) ){_NAME}(?: record)?(?= {_VERB} )",
 )
+_SAME_TABLE = f"(?:it|they|(?:this|that|the|the same) {_TABLE}|(?:each|every) (?:row|record|entry))"
 _POINTS_BACK = (
-    rf"(?i)\b(?:it|they|(?:this|that|the|the same) {_TABLE}|(?:each|every) (?:row|record|entry))(?: also| further)? {_VERB} "
+    rf"(?i)\b{_SAME_TABLE}(?: also| further)? {_VERB} "
     rf"|\bwe (?:also )?(?:added|keep|store|record) |\b(?:its|the|other|further) {_NOUN} are "
 )
 
-# Phrases by which a sentence says something about the names in its first group.
-_REMARK = r"\A(?:(?:a )?(?:note|word|remark) (?:on|about)|about|regarding|as for) ((?:{0}|[^:])++): (.*)".format(QUOTED)
 _REQUIRED = (
     r"(?:required|mandatory|(?:never|not|cannot)(?: be)? (?:empty|null|blank|missing)|always (?:set|present|filled)|"
     r"primary key)"
 )
 _UNIQUE = r"(?:unique|primary key|never repeat(?:s|ed)?)"
 _PREDICATE = r"(?= (?:is|are|must|may|can|cannot|never)\b)"
+
+# Phrases by which a sentence says something about the names in its first group.
 _RULES = {
-    "remark": _REMARK,
+    "remark": rf"\A(?:(?:a )?(?:note|word|remark) (?:on|about)|about|regarding|as for) ((?:{QUOTED}|[^:])++): (.*)",
     "refers": r"\A(.+?) (?:refers to|points (?:to|at)|links to|references|is a (?:reference|foreign key) to) (.+)",
     "values": r"\A(.+?) (?:(?:is|must be|takes) (?:always )?(?:one of|either)|(?:can|may) only be|takes only):? (.+)",
-    "together": r"\A(?:no two \w+ (?:share|have) the same|the (?:combination|pair) of) (.+?)(?: (?:is|must be) unique)?\z",
+    "together": r"\A(?:no two \w+ (?:share|have) the same|the (?:combination|pair) of) (.+?)"
+    r"(?: (?:is|must be) unique)?\z",
     "present": r"\A(?:every|each) \w+ (?:must have|needs|requires) (.+)",
     "flags": rf"\A(.+?){_PREDICATE}((?: (?:is|are|must|may|can|be|always|and|the|both|{_REQUIRED}|{_UNIQUE}),?)+)\z",
 }

@@ -36,7 +36,7 @@ def statement(**fields: Column | bool) -> Column:
 def as_rows(df: DataFrame, position: Column, statements: Column) -> DataFrame:
     """Give `doc_path`, `position` and the fields of each of an array of statements. Positions are arrays of numbers."""
     rows = df.select("doc_path", position.alias("position"), F.posexplode_outer(statements).alias("place", "said"))
-    return rows.where("said IS NOT NULL").select("doc_path", F.expr("array_append(position, place) AS position"), "said.*")
+    return rows.where("said IS NOT NULL").selectExpr("doc_path", "array_append(position, place) AS position", "said.*")
 
 
 def trimmed(text: Column) -> Column:

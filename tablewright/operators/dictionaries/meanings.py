@@ -45,6 +45,7 @@ def _lifelike(name: str, words: str, longest: int, numbered: str | None = None)
 
 
 _DAYS = {"type": "date", "min": "2020-01-01", "max": "2025-12-31"}
+_COUNTS = {"type": "int", "min": 0, "max": 100}
 _LEVELS = {"type": "choice", "values": ["basic", "standard", "premium"], "weights": [6, 3, 1]}
 _STATES = {"type": "choice", "values": ["new", "active", "paused", "closed"], "weights": [2, 5, 1, 2]}
 _FLAG, _PRICE = basic_definition("boolean"), basic_definition("price")
@@ -80,7 +81,7 @@ MEANINGS = (
     Meaning("money", "price amount total balance cost fee paid salary", "fraction text", _PRICE, 6),
     Meaning("age", "age", "whole fraction", basic_definition("age"), 2),
     Meaning("year", "year", "whole fraction", {"type": "int", "min": 1990, "max": 2025}, 4),
-    Meaning("quantity", "count qty quantity size seats", "whole fraction text", {"type": "int", "min": 0, "max": 100}, 3),
+    Meaning("quantity", "count qty quantity size seats", "whole fraction text", _COUNTS, 3),
     Meaning("latitude", "lat latitude", "fraction", basic_definition("latitude"), 9),
     Meaning("longitude", "lon lng longitude", "fraction", basic_definition("longitude"), 10),
     Meaning("percentage", "percent percentage pct rate score", "fraction", basic_definition("percentage"), 5),

@@ -41,7 +41,8 @@ class Design:
         empty = documents.join(columns, "doc_path", "left_anti").selectExpr("doc_path", "NULL", "'no_columns'", "NULL")
         unread = described.where("unread IS NOT NULL").selectExpr("doc_path", "table_name", "'unread'", "unread")
         refused = specs.where("body IS NULL").selectExpr("doc_path", "table_name", "'rules_cannot_hold'", "refusal")
-        return cls(columns, specs, unread.union(empty).union(refused).toDF("doc_path", "table_name", "problem", "detail"))
+        problems = unread.union(empty).union(refused).toDF("doc_path", "table_name", "problem", "detail")
+        return cls(columns, specs, problems)
 
     def save(self, output: str) -> None:
         """Write the specs to `<output>/_specs`, in a folder per document, with `problems.parquet` beside those."""

@@ -66,4 +66,5 @@ def lifelike_type(column: Column) -> str | None:
 
 
 def is_usable_when_extended(spec: Spec) -> bool:
-    return bool(spec.columns) and all(not c.problem or lifelike_type(c) for c in spec.columns) and not spec.has_failing_sql
+    are_known = all(not column.problem or lifelike_type(column) for column in spec.columns)
+    return bool(spec.columns) and are_known and not spec.has_failing_sql

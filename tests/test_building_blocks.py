@@ -113,7 +113,7 @@ def test_long_chains_and_cycles_take_few_steps(spark, monkeypatch):
 
 def test_the_state_of_a_walk_past_a_hub_stays_near_the_links_and_the_answer(spark, monkeypatch):
     sizes, pin_table = [], graphs.pin_table
-    monkeypatch.setattr(graphs, "pin_table", lambda df, **measures: sizes.append(df.count()) or pin_table(df, **measures))
+    monkeypatch.setattr(graphs, "pin_table", lambda df, **more: sizes.append(df.count()) or pin_table(df, **more))
     links = spark.range(1, 1001).selectExpr("stack(2, 0L, -id, id, 0L) AS (child, parent)")
     assert rows_of(graphs.descendants(links, spark.range(7, 8).toDF("origin"))) == [(7, 7, 0)]
     assert graphs.reachable(links, spark.range(-1000, 0).toDF("node")).count() == 2001

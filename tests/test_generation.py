@@ -3,7 +3,7 @@ import json
 import re
 import time
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from itertools import accumulate, combinations
@@ -297,7 +297,8 @@ def test_a_long_choice_is_searched_and_not_scanned(spark):
 
 
 def test_ten_thousand_texts_that_differ_in_literals_share_a_branch(spark):
-    bodies = {str(n): spec("s", 2, ID, column("x", "expr", sql=f"'n{n}:' || (id + {n}) DIV {n}")) for n in range(10_000)}
+    texts = [f"'n{n}:' || (id + {n}) DIV {n}" for n in range(10_000)]
+    bodies = {str(n): spec("s", 2, ID, column("x", "expr", sql=sql)) for n, sql in enumerate(texts)}
     blueprints = Blueprints.from_files(spec_files(spark, bodies))
     assert len(blueprints.formulas.usable) == 1
     expected = [(str(n), i - 1, [str(i), f"n{n}:{(i + n) // n}"]) for n in range(1, 10_000) for i in (1, 2)]
@@ -306,18 +307,21 @@ def test_ten_thousand_texts_that_differ_in_literals_share_a_branch(spark):
 
 def test_lifted_literals_and_several_plans_change_no_value(spark, monkeypatch):
     texts = ["price / 3", "round(id / 7, 2)", "round(id / 7, 3)", "struct(1, 'a')", "DATE '2020-01-31' + int(id)"]
-    texts += ["'it''s' || '' || 1.5", "-5 % 3 + id", "`due date` > '2020-01-02'", "id + 3000000000", "nope + 1", "id / 0"]
-    texts += ["concat('a' 'b', r'\\d', \"7\") -- 8", "named_struct('k', 2)", "cast(id AS decimal(5, 1))"]
+    texts += ["'it''s' || '' || 1.5", "-5 % 3 + id", "`due date` > '2020-01-02'", "id + 3000000000"]
+    texts += ["concat('a' 'b', r'\\d', \"7\") -- 8", "named_struct('k', 2)", "cast(id AS decimal(5, 1))", "nope + 1", "id / 0"]
     inputs = [c for c in EVERY_TYPE if c["name"] in ("id", "price", "due date")]
     derived = {sql: (column("x", "expr", sql=sql), column("y", "expr", sql="array(x, NULL)[0]")) for sql in texts}
-    files = spec_files(spark, {sql: spec("s", 3, *inputs, *derived[sql]) for sql in texts} | {"plain": spec("s", 3, ID)})
+    bodies = {sql: spec("s", 3, *inputs, *derived[sql]) for sql in texts}
+    files = spec_files(spark, bodies | {"plain": spec("s", 3, ID)})
     in_one_plan = Blueprints.from_files(files)
     expected = [rows_of(draw(in_one_plan)) for draw in (text_rows, expression_cells)]
     assert len(expected[0]) == 3 * (len(texts) - 1)
 
     branches, results = [], formulas.Formulas.results
     monkeypatch.setattr(formulas, "FORMULAS_PER_PLAN", 12)
-    monkeypatch.setattr(formulas.Formulas, "results", lambda f, *more: branches.append(len(f.usable)) or results(f, *more))
+    monkeypatch.setattr(
+        formulas.Formulas, "results", lambda known, *more: branches.append(len(known.usable)) or results(known, *more)
+    )
     in_several = Blueprints.from_files(files)
     for draw, rows in zip((text_rows, expression_cells), expected):
         assert_same(draw(in_several), rows)

@@ -130,7 +130,8 @@ def test_busy_keys_keep_their_shares_and_blurred_numbers_their_places(spark, sca
         TableLayout("teams", key="id", kind="kind"),
         TableLayout("members", key="id", kind="kind", references={"team": "teams"}, blurred=["score"]),
     ]
-    teams, scores = zip(*rows_of(imitate_tables(tables, layouts, None, scale, Seed())["members"].select("team", "score")))
+    members = imitate_tables(tables, layouts, None, scale, Seed())["members"]
+    teams, scores = zip(*rows_of(members.select("team", "score")))
     assert [n / len(teams) for _, n in Counter(teams).most_common(3)] == pytest.approx([0.1, 0.04, 0.02], rel=0.25)
     assert all(score == round(score, 1) for score in scores)
 

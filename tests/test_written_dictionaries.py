@@ -136,7 +136,8 @@ def described(spark):
     """The rows of each of the documents above, in order."""
     bodies = LAYOUTS | RULED | ODD | {line: f"- {line}" for line in MEANINGS} | {text: text for text in SENTENCES}
     rows = with_meanings(read_any_layout(small_table(spark, bodies.items(), "doc_path string, body string"))).collect()
-    return {path: sorted((row for row in rows if row.doc_path == path), key=lambda row: row.position) for path in bodies}
+    rows.sort(key=lambda row: row.position)
+    return {path: [row for row in rows if row.doc_path == path] for path in bodies}
 
 
 def columns_in(cells):
@@ -252,7 +253,7 @@ def test_the_sample_dictionaries_in_csv_become_tables_that_keep_their_rules(spar
         for record in csv.DictReader(io.StringIO(body), delimiter=start[1]):
 
             def fact(*headers):
-                return next((value.strip() for header, value in record.items() if header.lower().strip() in headers), "")
+                return next((value.strip() for key, value in record.items() if key.lower().strip() in headers), "")
 
             values = cells[doc.doc_path, fact("table", "entity"), fact("column", "field", "name")]
             present, rules = [value for value in values if value is not None], fact("rules", "constraints")
