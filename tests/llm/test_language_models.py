@@ -93,7 +93,8 @@ def test_training_does_not_depend_on_partitioning(spark, model, training_texts,
 
 
 def test_empty_tables(spark, no_docs):
-    counts, untrained, one = unigram.train(no_docs), context_mixing.train(no_docs, table_bits=8), texts_table(spark, ["a"])
+    counts, untrained = unigram.train(no_docs), context_mixing.train(no_docs, table_bits=8)
+    one = texts_table(spark, ["a"])
     assert rows_of(unigram.score(no_docs, counts)) == rows_of(context_mixing.score(no_docs, untrained)) == []
     assert_same(unigram.score(one, counts), [(0, 2, 0, 0.0)])
     assert context_mixing.score(one, untrained).first().bits_per_byte == pytest.approx(8)
@@ -105,6 +106,9 @@ def test_the_scores_of_the_sample(spark, sample_dir, sample_docs):
     total = sum(len(words(text)) + 1 for text in training)
     figures = unigram_scores(training, (doc.text for doc in sample_docs))
     rows = rows_of(queries.language_model_scores(spark, sample_dir))
-    expected = [(doc.doc_id, out, n, known, total, base) for doc, out, (n, known, base) in zip(sample_docs, held_out, figures)]
+    expected = [
+        (doc.doc_id, is_out, tokens, known, total, base)
+        for doc, is_out, (tokens, known, base) in zip(sample_docs, held_out, figures)
+    ]
     assert_same((row[:6] for row in rows), expected)
     assert all(row[6] < 0 for row in rows) and np.median([row[7] for row in rows if row[1]]) < 2.4

@@ -49,7 +49,8 @@ def test_the_flow_is_the_largest_and_cheapest_of_all():
 def test_overlapping_sources_meet_their_targets_with_few_repeats(spark, as_if_large):
     memberships = [["web"]] * 300 + [["web", "code"], ["code", "web", "code"]] * 100 + [["code"]] * 100
     rows = [(number, sources, 10) for number, sources in enumerate([*memberships, [], None, ["unlisted"]])]
-    docs = small_table(spark, rows + [(-1, ["web"], None), (-2, ["web"], -4)], "doc_id long, source array<string>, n int")
+    rows += [(-1, ["web"], None), (-2, ["web"], -4)]
+    docs = small_table(spark, rows, "doc_id long, source array<string>, n int")
     recipe = mixing.Recipe({"web": 1, "code": 3}, budget=6000 / 6030, max_repeats=3)
     allotted = mixing.allot(docs, recipe, F.col("n")).where("size > 0").collect()
     taken, copies = Counter(), defaultdict(set)

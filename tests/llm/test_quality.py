@@ -25,7 +25,8 @@ def measure(text):
 
 
 def test_odd_rows_are_measured(odd_docs, odd_rows):
-    entries = quality.ledger(with_clashes(odd_docs, "words", "n_words", "failures"), keep=["doc_id", "words", "n_words"])
+    docs = with_clashes(odd_docs, "words", "n_words", "failures")
+    entries = quality.ledger(docs, keep=["doc_id", "words", "n_words"])
     assert_same(entries.select("doc_id", "words", *MEASURED), [(row[0], "extra", *measure(row[1])) for row in odd_rows])
 
 
@@ -95,6 +96,6 @@ def test_the_verdicts_on_the_sample(spark, sample_dir, sample_docs):
     assert result.where("base_failed AND kept").isEmpty()
 
     kept = dict(rows_of(result.where("NOT base_failed").select("doc_id", "kept")))
-    verdicts = Counter((label.quality, kept[label.doc_id]) for label in table(sample_dir, "labels") if label.doc_id in kept)
+    verdicts = Counter((label.quality, kept.get(label.doc_id)) for label in table(sample_dir, "labels"))
     assert verdicts[1, False] <= 0.02 * verdicts[1, True]
     assert verdicts[0, True] <= 0.25 * verdicts[0, False]

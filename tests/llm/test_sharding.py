@@ -31,9 +31,8 @@ def test_only_oversized_buckets_of_odd_rows_split(odd_docs, odd_rows, limit):
 def test_growth_only_extends_prefixes(spark):
     rng = random.Random(7)
     docs = texts_table(spark, ["x" * rng.randint(0, 100) for _ in range(1000)])
-    before, after = (
-        dict(rows_of(assign(part, Sharding(3000)).select("doc_id", "shard"))) for part in (docs.where("doc_id < 900"), docs)
-    )
+    stages = docs.where("doc_id < 900"), docs
+    before, after = (dict(rows_of(assign(rows, Sharding(3000)).select("doc_id", "shard"))) for rows in stages)
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
     assert set(before.values()) & set(after.values()) and set(before.values()) != set(after.values())
 
@@ -43,7 +42,8 @@ def test_identical_rows_fill_overflow_shards(spark, as_if_large):
     placed = rows_of(assign(small_table(spark, rows, "doc_id long, text string"), Sharding(100)))
     sizes = Counter((doc_id, shard) for doc_id, _, shard in placed)
     assert len({shard for _, shard in sizes}) == len(sizes)
-    assert_same([(doc_id, count) for (doc_id, _), count in sizes.items()], [(1, 10), (1, 10), (1, 5), (2, 1), (2, 1), (3, 40)])
+    expected = [(1, 10), (1, 10), (1, 5), (2, 1), (2, 1), (3, 40)]
+    assert_same([(doc_id, count) for (doc_id, _), count in sizes.items()], expected)
 
 
 def test_each_shard_is_one_file_and_no_row_is_lost(odd_docs, odd_rows, tmp_path):

@@ -34,7 +34,8 @@ def brute_force(rows, length=3, radius=2):
     prints = [fingerprint(text, length) for _, text, *_ in rows]
     close = ((i, j) for i, j in combinations(range(len(rows)), 2) if (prints[i] ^ prints[j]).bit_count() <= radius)
     groups = groups_of(range(len(rows)), close)
-    return [(row[0], prints[i], min({rows[j][0] for j in groups[i]} - {None}, default=None)) for i, row in enumerate(rows)]
+    ids = [row[0] for row in rows]
+    return [(ids[i], prints[i], min({ids[j] for j in group} - {None}, default=None)) for i, group in groups.items()]
 
 
 def unsigned(df):
@@ -70,7 +71,8 @@ def test_tiles_whose_population_counts_are_too_far_apart_never_meet(spark):
 
 def test_components_that_span_many_tasks(spark):
     nodes = random.Random(5).sample(range(-(2**62), 2**62 - 1), 400)
-    links = [*pairwise(nodes[:150]), *((nodes[150], leaf) for leaf in nodes[151:300]), *zip(nodes[300::2], nodes[301::2])]
+    star = [(nodes[150], leaf) for leaf in nodes[151:300]]
+    links = [*pairwise(nodes[:150]), *star, *zip(nodes[300::2], nodes[301::2])]
     roots = rows_of(connected_components(small_table(spark, links + links[:9], "a long, b long"), links_per_task=60))
     groups = groups_of(nodes, links)
     assert len(roots) == len(nodes) and all(root in groups[node] for node, root in roots)

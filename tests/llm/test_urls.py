@@ -24,7 +24,7 @@ def brute_force(url, allow, block):
 
 def test_odd_urls(spark):
     listed = [None, "", "example.org/es/", "://", "http://example.org", "http://example.org?x=/es/", "http://ORG/"]
-    listed += ["HTTP://WWW.Example.ORG/es/", "http://example.org/ES/", "http://example.org/es", "http://badexample.org/es/"]
+    listed += ["HTTP://WWW.Example.ORG/es/", "http://example.org/ES/", "x://example.org/es", "x://badexample.org/es/"]
     listed += ["x://example.org/en/1", "x://example.org/en/19/a#b", "x://example.org/en/2", "x://example.org:80/es/"]
     listed += ["a://b://example.org/es/", "x://É.com/de/\n", "x://.com//de/", "x://a.com/fr/" + "a/" * 50_000, None]
     rules = urls.rule_table(spark, [*queries.ALLOWED_URLS, None], queries.BLOCKED_URLS)
