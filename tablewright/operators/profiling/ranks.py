@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import constant, finite
 from tablewright.functions.text import quoted
-from tablewright.operators.joins import sized
-from tablewright.operators.lineage import pin_measured
+from tablewright.operators.lineage import pin, pin_measured
 from tablewright.operators.ordering import with_preceding
+from tablewright.session import broadcast_limit
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,10 @@ class Ranks:
         numbers = range(len(self.names))
         # A row of nulls counts nowhere, but keeps all pairs in the result of an empty table.
         rows = self.rows.union(self.rows.sparkSession.range(0, 1, 1, 1).selectExpr(*("double(NULL)" for _ in numbers)))
-        for i in numbers:
-            ranks = self.values.where(f"column_no = {i}").selectExpr(
-                f"value AS x_{i}", *(f"rank_{j} AS rank_{i}_{j}" for j in numbers if j != i)
-            )
-            rows = rows.join(sized(ranks, self.distinct[i] * 8 * (len(numbers) + 2)), f"x_{i}", "left")
+        rows = self._with_ranks(rows)
         pairs = ", ".join(
             f"struct({i} AS a, {j} AS b, nvl2(x_{j}, x_{i}, NULL) AS x, nvl2(x_{i}, x_{j}, NULL) AS y, "
-            f"nvl2(x_{j}, rank_{i}_{j}, NULL) AS rank_x, nvl2(x_{i}, rank_{j}_{i}, NULL) AS rank_y)"
+            f"nvl2(x_{j}, ranks_{i}[{j}], NULL) AS rank_x, nvl2(x_{i}, ranks_{j}[{i}], NULL) AS rank_y)"
             for i, j in combinations(sorted(numbers, key=self.names.__getitem__), 2)
         )
 
@@ -97,3 +93,19 @@ class Ranks:
         return reached.where("first_step <= last_step").selectExpr(
             "column_no", "explode(sequence(first_step, last_step)) AS step", "value"
         )
+
+    def _with_ranks(self, rows: DataFrame) -> DataFrame:
+        """Add to each `x_i` the array `ranks_i`. Beyond a broadcast, that takes one join of cells and one regroup."""
+        numbers = range(len(self.names))
+        ranks = self.values.select("column_no", "value", F.array(*(f"rank_{j}" for j in numbers)).alias("ranks"))
+        if max(self.distinct) * 8 * (len(numbers) + 5) <= broadcast_limit(rows.sparkSession):
+            for i in numbers:
+                own = ranks.where(f"column_no = {i}").selectExpr(f"value AS x_{i}", f"ranks AS ranks_{i}")
+                rows = rows.join(F.broadcast(own), f"x_{i}", "left")
+            return rows
+        numbered = pin(rows.selectExpr("monotonically_increasing_id() AS row", "array(*) AS values"))
+        cells = numbered.selectExpr("row", "posexplode(values) AS (column_no, x)")
+        # A missing value is looked up under a number of its own, whose ranks go unused. As nulls, all would meet.
+        ranked = cells.withColumn("value", F.coalesce("x", "row")).join(ranks, ["column_no", "value"], "left")
+        wide = (f"max(if(column_no = {i}, {name}, NULL)) AS {name}_{i}" for i in numbers for name in ("x", "ranks"))
+        return ranked.groupBy("row").agg(*map(F.expr, wide))

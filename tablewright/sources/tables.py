@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from tablewright.session import prepare
 from tablewright.sources.files import without_wildcards
 
+_SPLIT_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the file or folder `<folder>/<name>.parquet`."""
@@ -21,12 +23,16 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Share a table of few files among all cores, ahead of costly work per row. Others are left as they are.
+    """Share a small table of few files among all cores, ahead of costly work per row. Others are left as they are.
 
     The table's first column must be its id.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if len(table.inputFiles()) < cores else table
+    if len(table.inputFiles()) >= cores:
+        return table
+    # Large files need no shuffle, since Spark splits them by itself.
+    size_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return table.repartition(cores, table.columns[0]) if size_bytes < cores * _SPLIT_BYTES else table
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

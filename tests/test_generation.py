@@ -308,7 +308,8 @@ def test_ten_thousand_texts_that_differ_in_literals_share_a_branch(spark):
 def test_lifted_literals_and_several_plans_change_no_value(spark, monkeypatch):
     texts = ["price / 3", "round(id / 7, 2)", "round(id / 7, 3)", "struct(1, 'a')", "DATE '2020-01-31' + int(id)"]
     texts += ["'it''s' || '' || 1.5", "-5 % 3 + id", "`due date` > '2020-01-02'", "id + 3000000000"]
-    texts += ["concat('a' 'b', r'\\d', \"7\") -- 8", "named_struct('k', 2)", "cast(id AS decimal(5, 1))", "nope + 1", "id / 0"]
+    texts += ["concat('a' 'b', r'\\d', \"7\") -- 8", "named_struct('k', 2)", "cast(id AS decimal(5, 1))"]
+    texts += ["nope + 1", "id / 0"]
     inputs = [c for c in EVERY_TYPE if c["name"] in ("id", "price", "due date")]
     derived = {sql: (column("x", "expr", sql=sql), column("y", "expr", sql="array(x, NULL)[0]")) for sql in texts}
     bodies = {sql: spec("s", 3, *inputs, *derived[sql]) for sql in texts}
