@@ -3,6 +3,8 @@
 Three patterns find secrets by their shape: `assign`, `access` and `hex`. On top of that, a text's assignments are
 lexed, constants are propagated from name to name, and each value is scored by how sensitive its target's name is.
 That finds a `literal` assigned to such a name, and a `constant` that reaches one through other names.
+
+Bytes that are not valid UTF-8 count as U+FFFD.
 """
 
 import re
@@ -13,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.llm.assignments import Term, assignments
 from tablewright.llm.batches import with_results
@@ -79,7 +82,8 @@ def scan(
     `value_start`. Findings of different kinds may overlap. A null or empty text has none.
     """
     results = "secrets array<struct<kind: string, start: long, end: long, value_start: long, score: double>>"
-    return with_results(docs, [named(text)], lambda texts: [_find_in_all(texts, min_score)], results, keep)
+    source = F.make_valid_utf8(named(text))
+    return with_results(docs, [source], lambda texts: [_find_in_all(texts, min_score)], results, keep)
 
 
 def redact(
@@ -94,7 +98,7 @@ def redact(
     def mask_all(texts: pa.Array) -> list:
         return list(zip(*map(_masked, texts.to_pylist(), _find_in_all(texts, min_score), repeat(mask))))
 
-    return with_results(docs, [named(text)], mask_all, "redacted string, n_masks long", keep)
+    return with_results(docs, [F.make_valid_utf8(named(text))], mask_all, "redacted string, n_masks long", keep)
 
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
