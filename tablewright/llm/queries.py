@@ -63,10 +63,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text", in_fold("doc_id", 5, 1).alias("held_out"))
     training = docs.where("NOT held_out")
     words = unigram.train(training)
-    by_words = unigram.score(docs, words, keep=["doc_id", "held_out"])
-    by_bytes = context_mixing.score(docs, context_mixing.train(training), keep=["doc_id"])
-    return by_words.join(by_bytes, "doc_id").select(
-        "doc_id",
+    # This key also pairs up the two scores where an id is null or comes twice.
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("content")))
+    by_words = unigram.score(keyed, words, keep=["key", "held_out"])
+    by_bytes = context_mixing.score(keyed, context_mixing.train(training), keep=["key"]).dropDuplicates(["key"])
+    return attach(by_words, by_bytes, "key").select(
+        "key.doc_id",
         "held_out",
         "n_tokens",
         "n_known",

@@ -8,7 +8,7 @@ import pytest
 
 from tablewright.llm import bit_mixer, context_mixing, queries, unigram
 from tests.llm.corpus import ascii_lower, texts_table, with_clashes, words
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, rows_of, write_tables
 
 
 def unigram_scores(training, texts):
@@ -100,6 +100,11 @@ def test_empty_tables(spark, no_docs):
     assert context_mixing.score(one, untrained).first().bits_per_byte == pytest.approx(8)
 
 
+def test_the_job_gives_one_row_for_each_odd_row(spark, sample_dir, odd_rows, tmp_path):
+    scored = queries.language_model_scores(spark, write_tables(tmp_path, sample_dir, {"documents": odd_rows}))
+    assert_same(scored.select("doc_id", "n_tokens"), [(row[0], len(words(row[1])) + 1) for row in odd_rows])
+
+
 def test_the_scores_of_the_sample(spark, sample_dir, sample_docs):
     held_out = [zlib.crc32(str(doc.doc_id).encode()) % 5 == 1 for doc in sample_docs]
     training = [doc.text for doc, is_out in zip(sample_docs, held_out) if not is_out]
