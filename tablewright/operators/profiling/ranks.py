@@ -105,7 +105,8 @@ class Ranks:
             return rows
         numbered = pin(rows.selectExpr("monotonically_increasing_id() AS row", "array(*) AS values"))
         cells = numbered.selectExpr("row", "posexplode(values) AS (column_no, x)")
-        # A missing value is looked up under a number of its own, whose ranks go unused. As nulls, all would meet.
-        ranked = cells.withColumn("value", F.coalesce("x", "row")).join(ranks, ["column_no", "value"], "left")
+        # A missing value is looked up under a number of its own, since as nulls they would all meet in one task.
+        joined = cells.withColumn("value", F.coalesce("x", "row")).join(ranks, ["column_no", "value"], "left")
+        ranked = joined.withColumn("ranks", F.expr("nvl2(x, ranks, NULL)"))
         wide = (f"max(if(column_no = {i}, {name}, NULL)) AS {name}_{i}" for i in numbers for name in ("x", "ranks"))
         return ranked.groupBy("row").agg(*map(F.expr, wide))
