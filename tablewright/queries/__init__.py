@@ -2,6 +2,7 @@
 
 The README lists the tables. Whatever a job saves goes to a new place in the shared folder, see `session.work_path`.
 The `.sql` files here state the results of many jobs a second time, for DuckDB, and the tests compare the two.
+They are part of the source tree only, and are not installed.
 """
 
 import re
