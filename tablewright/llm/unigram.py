@@ -4,14 +4,13 @@ Tokens are the words of a text, with A-Z lower-cased, and one end token. The voc
 most frequent words, which are also the hot join keys, are broadcast. All other words are looked up by a join.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import bounded, bounds_of, summed_counts, with_results
@@ -74,19 +73,25 @@ def score(
     empty. Rounding aside, the result does not depend on `broadcast_words`.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(model.counts, broadcast_words))
+    mass = model.tokens + 0.5 * (model.distinct_tokens + 1)
 
     def look_up(texts: pa.Array) -> list:
         words, owners = _words(texts)
         counts = frequent.value["n"].take(pc.index_in(words, frequent.value["word"])).fill_null(0).to_numpy()
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        gains = np.bincount(owners, np.log10(2 * counts + 1), len(texts)).astype(np.float64)
-        rare = pa.ListArray.from_arrays(bounds_of(counts == 0)[bounds], words.filter(counts == 0))
-        fields = {"words": np.diff(bounds), "gain": gains, "rare": rare}
+        bounds, is_rare = np.searchsorted(owners, np.arange(len(texts) + 1)), counts == 0
+        fields = {
+            "words": np.diff(bounds),
+            "subtotal": np.bincount(owners, np.log10((counts + 0.5) / mass) * ~is_rare, len(texts)).astype(np.float64),
+            "rare": pa.ListArray.from_arrays(bounds_of(is_rare)[bounds], words.filter(is_rare)),
+        }
         return [pa.record_batch(fields).to_struct_array()]
 
+    def log_probability(count: Column | int) -> Column:
+        return F.log10((F.lit(count) + 0.5) / mass)
+
     row = F.struct(*map(named, carried(docs, keep, ["n_tokens", "n_known", "base_score"]))).alias("row")
     source = docs.select(row, named(text).alias("text"))
-    results = "found struct<words: long, gain: double, rare: array<string>>"
+    results = "found struct<words: long, subtotal: double, rare: array<string>>"
     looked_up = with_results(source, [F.col("text")], look_up, results, ["row"]).select("row", "found.*")
     # Row numbers are arbitrary, but fixed once stored.
     partial = store(looked_up.withColumn("row_no", F.monotonically_increasing_id()))
@@ -94,20 +99,18 @@ def score(
         partial.select("row_no", F.explode("rare").alias("word"))
         .join(model.counts, "word")
         .groupBy("row_no")
-        .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(2 * n + 1)) AS rare_gain"))
+        .agg(F.count("*").alias("rare_known"), F.sum(log_probability(F.col("n"))).alias("rare_subtotal"))
     )
-
-    # Every token costs what an unknown one does, less the gain of having been counted.
-    unknown = math.log10(0.5 / (model.tokens + 0.5 * (model.distinct_tokens + 1)))
-    gain = F.expr("gain + coalesce(rare_gain, 0)") + math.log10(2 * model.texts + 1)
+    unknown = F.expr("rare - coalesce(rare_known, 0)")
+    of_words = F.expr("subtotal + coalesce(rare_subtotal, 0)") + unknown * log_probability(0)
     return (
         partial.withColumn("rare", F.size("rare"))
         .join(rest, "row_no", "left")
         .select(
             "row.*",
             F.expr("words + 1 AS n_tokens"),
-            F.expr(f"words - rare + coalesce(rare_known, 0) + {int(model.texts > 0)} AS n_known"),
-            (F.expr("words + 1") * unknown + gain).alias("base_score"),
+            (F.col("words") - unknown + int(model.texts > 0)).alias("n_known"),
+            (of_words + log_probability(model.texts)).alias("base_score"),
         )
     )
 

@@ -52,7 +52,9 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, odd_docs, odd_row
     else:
         rows = rows_of(result)
         assert result.dtypes == docs.dtypes and len(rows) > 50
-        assert all(row[:5] in odd_rows and set(row[5:-1]) == {"extra"} for row in rows)
+        assert all(set(row[5:-1]) == {"extra"} for row in rows)
+        with_secrets = {row[0] for row in odd_rows if name == "secret_scan" and find_secrets(row[1] or "")}
+        assert {row[0] for row in rows if row[:5] not in odd_rows} == with_secrets
 
 
 def test_an_empty_table_passes_through(spark, sample_dir, tmp_path):
