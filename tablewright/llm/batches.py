@@ -88,18 +88,18 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def summed_counts(arrays: Iterable[pa.Array], name: str, most_rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """Count equal values ahead of a shuffle, as `name` and `n`. Counts are passed on when `most_rows` have gathered."""
+def summed_counts(counted: Iterable[tuple], name: str, most_rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Add up pairs of values and counts ahead of a shuffle, as `name` and `n`, whenever `most_rows` have gathered."""
 
-    def merged(parts: list[pa.StructArray]) -> pa.RecordBatch:
-        values, counts = pa.concat_arrays(parts).flatten()
+    def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        values, counts = (column.combine_chunks() for column in pa.Table.from_batches(parts).columns)
         distinct = values.dictionary_encode()
         sums = np.bincount(distinct.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
         return pa.record_batch({name: distinct.dictionary, "n": sums})
 
     gathered = []
-    for values in arrays:
-        gathered.append(values.value_counts())
+    for values, counts in counted:
+        gathered.append(pa.record_batch({name: values, "n": counts}))
         if sum(map(len, gathered)) >= most_rows:
             yield merged(gathered)
             gathered = []

@@ -9,12 +9,13 @@ refiner then corrects the sum, given the bits of the byte so far. Mixer and refi
 import numpy as np
 
 GRAM_BYTES = 6
+# The multiplier of Fibonacci hashing.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 # Each predictor's context, as distances back from the coded byte: orders 0 to 5.
 CONTEXTS = ((), (1,), (1, 2), (1, 2, 3), (1, 2, 3, 4), (1, 2, 3, 4, 5))
 
 _CONTEXT_MASKS = np.array([sum(0xFF << 8 * (GRAM_BYTES - 1 - back) for back in c) for c in CONTEXTS], np.uint64)
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SMOOTHING = np.float32(0.4)
 _EVIDENCE_LEVELS = 12
 _KNOTS, _KNOT_RANGE = 25, 12.0
@@ -43,8 +44,8 @@ def decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarra
     """
     coded = _coded_bytes(grams)
     halves = np.stack([np.ones_like(coded), 16 + (coded >> 4)], axis=1).astype(np.uint64)
-    hashed = ((grams & _CONTEXT_MASKS[:, None])[..., None] * np.uint64(32) + halves) * _SPREAD
-    hashed = (hashed ^ hashed >> np.uint64(29)) * _SPREAD
+    hashed = ((grams & _CONTEXT_MASKS[:, None])[..., None] * np.uint64(32) + halves) * SPREAD
+    hashed = (hashed ^ hashed >> np.uint64(29)) * SPREAD
     runs = (hashed >> np.uint64(68 - table_bits)).view(np.int64) * 16
     runs += (np.arange(len(CONTEXTS)) << table_bits)[:, None, None]
     return np.repeat(runs, 4, axis=2) + _HALF_PATHS[coded], _BITS[coded]

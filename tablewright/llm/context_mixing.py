@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import bit_mixer
-from tablewright.llm.batches import bounded, bounds_of, flat_bytes, summed_counts, with_results
+from tablewright.llm.batches import (
+    BATCH_BYTES,
+    bounded,
+    bounds_of,
+    flat_bytes,
+    per_worker,
+    summed_counts,
+    with_results,
+)
 from tablewright.llm.bit_mixer import CONTEXTS, GRAM_BYTES
 from tablewright.llm.columns import named
 from tablewright.operators.lineage import pin_table
@@ -27,7 +35,8 @@ from tablewright.operators.lineage import pin_table
 # Neither byte occurs in UTF-8. They fill the context before a text, and mark its end.
 _BEFORE, _END = 0xFE, 0xFF
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_POSITIONS_AT_ONCE = 3 << 20
+_POSITIONS_AT_ONCE = 1 << 20
+_CACHE_BITS = 22
 _GRAMS_AT_ONCE = 1024
 _GRAMS_PER_LEARNER = 250_000
 # Code lengths are summed as whole multiples of this, so that a sum does not depend on how texts are batched.
@@ -46,8 +55,8 @@ def train(docs: DataFrame, text: str = "text", table_bits: int = 20) -> MixingMo
         raise ValueError("table_bits must be from 8 to 24")
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (grams for batch in bounded(batches) for grams in _gram_blocks(_framed(batch[0])[0]))
-        return summed_counts(map(pa.array, blocks), "gram")
+        blocks = (grams for batch in bounded(batches) for grams in _gram_blocks(_framed(batch[0])[0], BATCH_BYTES))
+        return summed_counts((np.unique(grams, return_counts=True) for grams in blocks), "gram")
 
     partial = docs.select(named(text).alias("text")).mapInArrow(count_grams, "gram long, n long")
     coded = partial.where(F.shiftright("gram", 8 * (GRAM_BYTES - 1)) != _BEFORE)
@@ -62,14 +71,13 @@ def score(docs: DataFrame, model: MixingModel, text: str = "text", keep: Sequenc
 
     The end counts as a byte, so a null or empty text has a score too.
     """
+    cache = per_worker(docs, model.parameters, lambda parameters: _CostCache(model.counters.value, parameters))
 
     def measure(texts: pa.Array) -> list:
         stream, bounds = _framed(texts)
         units, first = np.zeros(len(bounds), np.int64), 0
-        for grams in _gram_blocks(stream):
-            distinct = pa.array(grams).dictionary_encode()
-            costs = _costs(distinct.dictionary.to_numpy().view(np.uint64), model)
-            units += bounds_of(costs.take(distinct.indices.to_numpy()))[(bounds - first).clip(0, len(grams))]
+        for grams in _gram_blocks(stream, _POSITIONS_AT_ONCE):
+            units += bounds_of(cache().costs(grams.view(np.uint64)))[(bounds - first).clip(0, len(grams))]
             first += len(grams)
         bits = np.diff(units) * _BIT_UNIT
         return [-bits * math.log10(2), bits / (np.diff(bounds) - GRAM_BYTES + 1)]
@@ -77,6 +85,31 @@ def score(docs: DataFrame, model: MixingModel, text: str = "text", keep: Sequenc
     return with_results(docs, [named(text)], measure, "score double, bits_per_byte double", keep)
 
 
+class _CostCache:
+    """The code lengths of grams met lately, in a table of fixed size. A newcomer evicts whatever has its slot."""
+
+    def __init__(self, counters: np.ndarray, parameters: bit_mixer.Parameters):
+        self._model = counters, parameters
+        # No gram has all 64 bits set.
+        self._entries = np.full((1 << _CACHE_BITS, 2), ~np.uint64(0))
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """Give each gram's code length in `_BIT_UNIT`. Filler is free."""
+        cached, costs = self._entries.take(self._slots(grams), axis=0).T
+        missed = np.flatnonzero(cached != grams)
+        new, places = np.unique(grams[missed], return_inverse=True)
+        blocks = np.array_split(new, len(new) // _GRAMS_AT_ONCE + 1)
+        bits = np.concatenate([bit_mixer.code_lengths(block, *self._model) for block in blocks])
+        computed = np.ceil(bits / _BIT_UNIT).astype(np.uint64) * (new >> np.uint64(8 * (GRAM_BYTES - 1)) != _BEFORE)
+        self._entries[self._slots(new)] = np.stack([new, computed], axis=1)
+        costs[missed] = computed[places]
+        return costs
+
+    @staticmethod
+    def _slots(grams: np.ndarray) -> np.ndarray:
+        return (grams * bit_mixer.SPREAD >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+
+
 def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Put the texts in a row, each with filler before it and an end mark, and give the bounds of each one's grams."""
     data, bounds = flat_bytes(texts)
@@ -86,22 +119,14 @@ def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return stream, bounds + GRAM_BYTES * np.arange(len(bounds))
 
 
-def _gram_blocks(stream: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield the gram that starts at each position, in blocks of bounded length."""
+def _gram_blocks(stream: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Yield the gram that starts at each position, in blocks of at `most` so many."""
     padded = np.append(stream, np.zeros(8 - GRAM_BYTES, np.uint8))
     overlapping = np.ndarray(len(stream) - GRAM_BYTES + 1, "<i8", padded, strides=1)
-    for block in np.array_split(overlapping, math.ceil(len(overlapping) / _POSITIONS_AT_ONCE)):
+    for block in np.array_split(overlapping, math.ceil(len(overlapping) / most)):
         yield block & ((1 << 8 * GRAM_BYTES) - 1)
 
 
-def _costs(grams: np.ndarray, model: MixingModel) -> np.ndarray:
-    """Give each gram's code length in `_BIT_UNIT`. Filler is free."""
-    counters = model.counters.value
-    blocks = (grams[first : first + _GRAMS_AT_ONCE] for first in range(0, len(grams), _GRAMS_AT_ONCE))
-    bits = np.concatenate([bit_mixer.code_lengths(block, counters, model.parameters) for block in blocks])
-    return np.ceil(bits / _BIT_UNIT).astype(np.int64) * (grams >> np.uint64(8 * (GRAM_BYTES - 1)) != _BEFORE)
-
-
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for first in range(0, len(batch), _GRAMS_AT_ONCE):

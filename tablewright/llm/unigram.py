@@ -46,7 +46,7 @@ def train(docs: DataFrame, text: str = "text") -> UnigramModel:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The end token is spelled as the empty word.
         tokens = (pa.concat_arrays([_words(batch[0])[0], pa.repeat("", len(batch))]) for batch in bounded(batches))
-        return summed_counts(tokens, "word")
+        return summed_counts((listed.value_counts().flatten() for listed in tokens), "word")
 
     counts, found = pin_table(
         docs.select(named(text).alias("text"))
