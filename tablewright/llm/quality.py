@@ -136,14 +136,15 @@ def _measurements() -> dict[str, Column]:
     def matching_lines(pattern: str) -> Column:
         return F.size(F.filter("lines", lambda line: line.rlike(pattern)))
 
+    word_chars = F.length(F.concat_ws("", "words"))
     return {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
+        "word_chars": word_chars,
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeated_phrases(),
         "n_lines": F.size("lines"),
-        "n_letters": F.length(F.regexp_replace("text", r"\P{L}+", "")),
+        "n_letters": word_chars - F.length(F.regexp_replace("text", r"[\p{L}\s]+", "")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_bullet_lines": matching_lines(r"^\s*+[-*•‣◦]\s"),
         "n_ellipsis_lines": F.size(F.filter("lines", lambda line: line.endswith("...") | line.endswith("…"))),
@@ -153,16 +154,17 @@ def _measurements() -> dict[str, Column]:
 def _words_in_repeated_phrases() -> Column:
     """Count the words that lie in a phrase which occurs more than once in the text.
 
-    Sorting the phrases brings equal ones together, so the cost is n log n in the text's length. Each repeated
-    phrase then adds the words that the one before it has not covered.
+    If the phrases' hashes all differ, there is none. Otherwise sorting the phrases themselves brings equal ones
+    together, at a cost of n log n. Each repeated phrase then adds the words that the one before it has not covered.
     """
-    phrases = f"""transform(sequence(1, size(words) - {_PHRASE_WORDS - 1}),
-        place -> concat_ws(' ', slice(words, place, {_PHRASE_WORDS})))"""
-    ordered = "sort_array(transform(phrases, (phrase, place) -> struct(phrase, place)))"
+    places = f"sequence(0, size(words) - {_PHRASE_WORDS})"
+    phrase = ", ".join(f"words[place + {shift}]" for shift in range(_PHRASE_WORDS))
+    hashes = f"array_distinct(transform({places}, place -> xxhash64({phrase})))"
+    ordered = f"sort_array(transform({places}, place -> struct(concat_ws(' ', {phrase}) AS phrase, place)))"
     starts = """sort_array(filter(ordered,
         (this, i) -> this.phrase = get(ordered, i - 1).phrase OR this.phrase = get(ordered, i + 1).phrase).place)"""
     covered = f"""aggregate(transform(starts, (start, i) -> least(start - get(starts, i - 1), {_PHRASE_WORDS})),
         0, (total, added) -> total + added)"""
     counted = let_sql("ordered", ordered, let_sql("starts", starts, covered))
-    if_any = let_sql("phrases", phrases, f"if(size(array_distinct(phrases)) < size(phrases), {counted}, 0)")
-    return F.expr(f"if(size(words) > {_PHRASE_WORDS}, {if_any}, 0)")
+    may_repeat = f"size(words) > {_PHRASE_WORDS} AND size({hashes}) <= size(words) - {_PHRASE_WORDS}"
+    return F.expr(f"if({may_repeat}, {counted}, 0)")
