@@ -15,13 +15,24 @@ from tablewright.plans.maintenance import add_columns, top_up, with_batch_no
 from tablewright.plans.manifest import Manifest
 from tablewright.plans.rebuilding import DatasetTree
 from tablewright.plans.runs import generate, save_to_run, table_of
-from tablewright.queries import batches
+from tablewright.queries import batches, equivalent_sql
 from tablewright.queries.inputs import numbered_pools
 from tablewright.sources import files
 from tests.awkward import EVERY_TYPE, ID
 from tests.models.files import read_file
 from tests.models.specs import batch_errors, build_level, edited_specs, folder, parents_in, specs_in
-from tests.support import assert_near, assert_same, column, rows_of, spec, spec_files, text_form
+from tests.support import (
+    assert_near,
+    assert_same,
+    column,
+    rows_of,
+    run_sql,
+    spec,
+    spec_files,
+    table,
+    text_form,
+    write_tables,
+)
 
 FAILING = column("boom", "expr", sql="1 / (id - 3)")
 
@@ -42,6 +53,18 @@ def run(spark, bodies, options, pools=None):
     return {row.spec_path.removesuffix(".json"): row for row in outcomes.collect()}
 
 
+def buildable_in(data_dir: str) -> set[str]:
+    specs, parents = specs_in(data_dir), parents_in(data_dir)
+
+    def is_buildable(path):
+        problems = {c.problem for c in specs[path].columns} - {None, "empty_pool"}
+        if build_level(parents, path) is None or problems or specs[path].has_failing_sql or not specs[path].columns:
+            return False
+        return all(is_buildable(p) and specs[p].num_rows for p in parents[path].values())
+
+    return set(filter(is_buildable, parents))
+
+
 def test_each_spec_of_each_folder_gets_its_outcome(spark, data_dir):
     expected = []
     for path, error in batch_errors(specs_in(data_dir)).items():
@@ -244,6 +267,31 @@ def test_an_update_saves_only_what_edits_reach(spark, tmp_path):
     assert set(update(after).values()) == {"kept", "stale", "refused"} and written() == second
 
 
+def test_the_edits_of_the_sample_rebuild_what_they_reach(spark, sample_dir, tmp_path):
+    merged = equivalent_sql("spec_catalog_merge")
+    _, catalog = run_sql(sample_dir, f"SELECT spec_path, body, modified_at FROM ({merged})")
+    pools = [vars(row) for row in table(sample_dir, "value_pools")]
+    edited_dir = write_tables(tmp_path, sample_dir, {"spec_files": catalog, "value_pools": pools})
+    folders = sample_dir, edited_dir
+    before, after = map(buildable_in, folders)
+    old_body, new_body = ({row.spec_path: row.body for row in table(place, "spec_files")} for place in folders)
+
+    def action(path):
+        if path not in after or path not in before:
+            return "created" if path in after else "stale"
+        old, new = (set(parents_in(place)[path].values()) for place in folders)
+        is_same = old_body[path] == new_body[path] and old == new and all(action(parent) == "kept" for parent in new)
+        return "kept" if is_same else "rebuilt"
+
+    stored = {path: specs_in(edited_dir if path in after else sample_dir)[path] for path in before | after}
+    expected = [(path, n, action(path), len(s.columns)) for path, s in stored.items() for n in range(s.num_rows)]
+    rows = rows_of(batches.rebuild_after_edits(spark, sample_dir))
+    assert_same((row[:4] for row in rows), expected)
+    for path, row_no, _, _, cells in rows:
+        drawn = [(c, cell) for c, cell in zip(stored[path].columns, cells) if c.type != "expr" and not c.problem]
+        assert all(cell is None or c.allows(cell, row_no) for c, cell in drawn), path
+
+
 def test_lookups_on_parents_cover_the_buildable_specs(spark, data_dir):
     specs, parents = specs_in(data_dir), parents_in(data_dir)
 
@@ -251,16 +299,10 @@ def test_lookups_on_parents_cover_the_buildable_specs(spark, data_dir):
         wanted = next(c for c in specs[path].columns if c.name == name).get("column")
         return next(c for c in specs[parents[path][name]].columns if c.name == wanted)
 
-    def is_buildable(path):
-        problems = {c.problem for c in specs[path].columns} - {None, "empty_pool"}
-        if build_level(parents, path) is None or problems or specs[path].has_failing_sql:
-            return False
-        return all(is_buildable(p) and specs[p].num_rows for p in parents[path].values())
-
     rows = rows_of(batches.generate_related_datasets(spark, data_dir))
     expected = [
         (path, name, row_no, parent)
-        for path in filter(is_buildable, parents)
+        for path in buildable_in(data_dir)
         for name, parent in parents[path].items()
         for row_no in range(specs[path].num_rows)
     ]

@@ -246,6 +246,9 @@ def test_the_command_line_writes_specs_that_generate_runs_to_the_same_rows(spark
 
 def test_the_sample_dictionaries_in_csv_become_tables_that_keep_their_rules(spark, sample_dir):
     cells, checked = columns_in(dictionaries.dictionary_file_to_database(spark, sample_dir)), 0
+    designed = dictionaries.dictionary_texts_to_specs(spark, sample_dir).collect()
+    refused = {row[:2] for row in designed if row.problem == "rules_cannot_hold"}
+    assert cells.keys() == {row[:3] for row in designed if not row.problem and row[:2] not in refused}
     for doc in table(sample_dir, "dictionary_texts"):
         body = (doc.body or "").lstrip("\ufeff")
         if not (start := re.match("(?i)(?:table|entity)([,;])", body)) or "unique; one of" in body or body[-1] != "\n":
