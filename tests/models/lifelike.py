@@ -66,5 +66,7 @@ def lifelike_type(column: Column) -> str | None:
 
 
 def is_usable_when_extended(spec: Spec) -> bool:
-    are_known = all(not column.problem or lifelike_type(column) for column in spec.columns)
+    # The extended language tells apart names that differ only in case.
+    harmless = {None, "repeated_name"} if len({c.name for c in spec.columns}) == len(spec.columns) else {None}
+    are_known = all(column.problem in harmless or lifelike_type(column) for column in spec.columns)
     return bool(spec.columns) and are_known and not spec.has_failing_sql
