@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over a table in batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, TypeVar
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from tablewright.llm.columns import carried, named
 
 BATCH_BYTES = 4 << 20
+# Spark ends a batch with the row that takes it past this size.
+_TRANSFER_BYTES = 2_800_000
 
 Built = TypeVar("Built")
 
@@ -36,12 +39,24 @@ def with_results(
     output = StructType(source.schema.fields[: len(passed)] + schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker may still hold what an earlier operator built in it.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
         for batch in bounded(batches, batch_bytes):
             found = compute(*batch.columns[len(passed) :])
             arrays = [pa.array(values, kind) for values, kind in zip(found, result_types, strict=True)]
             yield pa.record_batch(batch.columns[: len(passed)] + arrays, names=output.names)
 
-    return source.mapInArrow(run, output).toDF(*passed, *schema.names)
+    return map_batches(source, run, output).toDF(*passed, *schema.names)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """Like `mapInArrow`, but first limit the size of the session's Arrow batches.
+
+    By default they have 10,000 rows. Of long texts that is tens of megabytes, held several times on either side.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _TRANSFER_BYTES)
+    return df.mapInArrow(function, schema)
 
 
 def per_worker(df: DataFrame, data: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:

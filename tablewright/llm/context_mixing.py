@@ -24,6 +24,7 @@ from tablewright.llm.batches import (
     bounded,
     bounds_of,
     flat_bytes,
+    map_batches,
     per_worker,
     summed_counts,
     with_results,
@@ -58,7 +59,7 @@ def train(docs: DataFrame, text: str = "text", table_bits: int = 20) -> MixingMo
         blocks = (grams for batch in bounded(batches) for grams in _gram_blocks(_framed(batch[0])[0], BATCH_BYTES))
         return summed_counts((np.unique(grams, return_counts=True) for grams in blocks), "gram")
 
-    partial = docs.select(named(text).alias("text")).mapInArrow(count_grams, "gram long, n long")
+    partial = map_batches(docs.select(named(text).alias("text")), count_grams, "gram long, n long")
     coded = partial.where(F.shiftright("gram", 8 * (GRAM_BYTES - 1)) != _BEFORE)
     grams, found = pin_table(coded.groupBy("gram").agg(F.sum("n").alias("n")), grams=F.count("*"))
     learners = max(1, math.ceil(found["grams"] / _GRAMS_PER_LEARNER))

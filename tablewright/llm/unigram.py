@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import bounded, bounds_of, summed_counts, with_results
+from tablewright.llm.batches import bounded, bounds_of, map_batches, summed_counts, with_results
 from tablewright.llm.columns import carried, named
 from tablewright.operators.lineage import pin_table, store
 
@@ -49,8 +49,7 @@ def train(docs: DataFrame, text: str = "text") -> UnigramModel:
         return summed_counts((listed.value_counts().flatten() for listed in tokens), "word")
 
     counts, found = pin_table(
-        docs.select(named(text).alias("text"))
-        .mapInArrow(count_tokens, "word string, n long")
+        map_batches(docs.select(named(text).alias("text")), count_tokens, "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n")),
         texts=F.expr("coalesce(sum(if(word = '', n, 0)), 0)"),
