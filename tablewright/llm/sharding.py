@@ -23,6 +23,7 @@ from tablewright.sources.files import without_wildcards
 _HASH_BITS = 62
 _BITS_PER_LEVEL = 4
 _SLOT_BYTES = 100
+_MOST_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,24 @@ def assign(docs: DataFrame, sharding: Sharding) -> DataFrame:
     Rows that agree in id and text cannot be told apart by any bit. If they exceed the limit together, they fill
     overflow shards, whose names go on with `-1`, `-2` and so forth.
     """
+    return _assigned(docs, sharding, directory(docs, sharding))
+
+
+def write_shards(docs: DataFrame, path: str, sharding: Sharding) -> DataFrame:
+    """Write one Parquet file per shard of `assign`, under `<path>/shard=<name>/`, and return the rows as stored.
+
+    Rows are in hash order. An existing path is an error.
+    """
     levels = directory(docs, sharding)
+    assigned = _assigned(docs, sharding, levels)
+    # The tasks grow in number with the shards, so that each has few of them to sort.
+    tasks = min(max(1, sum(level.count for level in levels)), _MOST_TASKS)
+    ordered = assigned.repartition(tasks, "shard").sortWithinPartitions("shard", sharding.hash())
+    ordered.write.parquet(path, partitionBy="shard", compression="zstd")
+    return docs.sparkSession.read.schema(assigned.schema).parquet(without_wildcards(path))
+
+
+def _assigned(docs: DataFrame, sharding: Sharding, levels: list[Level]) -> DataFrame:
     row = F.struct(*map(named, carried(docs, None, ["shard"]))).alias("row")
     placed = docs.select(row, *sharding.keys(), F.lit(None).alias("bucket"))
     for level in levels:
@@ -104,17 +122,6 @@ def assign(docs: DataFrame, sharding: Sharding) -> DataFrame:
     return result.union(counted.selectExpr("row.*", f"concat_ws('-', 's' || bucket.prefix, {page}) AS shard"))
 
 
-def write_shards(docs: DataFrame, path: str, sharding: Sharding) -> DataFrame:
-    """Write one Parquet file per shard, under `<path>/shard=<name>/`, and return the rows as stored.
-
-    Rows are in hash order. An existing path is an error.
-    """
-    assigned = assign(docs, sharding)
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", sharding.hash())
-    ordered.write.parquet(path, partitionBy="shard", compression="zstd")
-    return docs.sparkSession.read.schema(assigned.schema).parquet(without_wildcards(path))
-
-
 def _first_bits(depth: int) -> Column:
     return F.shiftright("hash", _HASH_BITS - depth)
 
