@@ -103,8 +103,12 @@ def segment(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Seq
 
 
 def _sample_windows(labelled: DataFrame, training: Training) -> pa.Table:
-    """Pick each language's windows from as many of its documents as the bound allows."""
-    counts = labelled.groupBy("label").count().limit(MOST_LANGUAGES + 1).collect()
+    """Pick each language's windows from as many of its documents as the bound allows.
+
+    Copies of a text are drawn together, so they count as one. Otherwise they would crowd out the rest of a language.
+    """
+    distinct_texts = F.approx_count_distinct("text")
+    counts = labelled.groupBy("label").agg(distinct_texts).limit(MOST_LANGUAGES + 1).collect()
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages")
     wanted, width = training.windows_per_language, training.window

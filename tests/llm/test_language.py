@@ -84,3 +84,12 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_docs):
     assert all(found[doc.doc_id][0] == (zlib.crc32(str(doc.doc_id).encode()) % 4 == 2) for doc in sample_docs)
     held_out = [doc for doc in sample_docs if found[doc.doc_id][0] and doc.lang and doc.text]
     assert fmean(found[doc.doc_id][1] == doc.lang for doc in held_out) >= 0.98
+
+
+def test_copies_of_one_text_do_not_crowd_out_its_language(spark):
+    few = spark.range(12).selectExpr("if(id < 6, 'aa', 'oo') AS lang", "repeat(concat(lang, id, ' '), 40) AS text")
+    copies = spark.range(50_000).selectExpr("'aa' AS lang", "repeat('aa0 ', 40) AS text")
+    training = language.Training(windows_per_language=10, updates=2)
+    plain, crowded = (language.train(docs, training=training) for docs in (few, few.union(copies)))
+    assert crowded.languages == ["aa", "oo"]
+    assert all(np.array_equal(crowded.weights[name], value) for name, value in plain.weights.items())
