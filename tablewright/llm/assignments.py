@@ -1,8 +1,9 @@
 """A lexer for the assignments in source code and configuration, wherever they stand in a text.
 
-It knows `name = value` and its kin (`:`, `:=`, `=>`), quoted and subscripted keys, type annotations, XML elements and
-the password in a URL. A value is a chain of string literals, bare words and references to other names. The lexer is
-anchored on the operators, so prose costs one scan and a stray quote cannot derail what follows.
+It knows `name = value` and its kin (`:`, `:=`, `=>`), quoted and subscripted keys, type annotations, XML elements, YAML
+blocks, entries with a `name` and a `value`, calls that set a value, and the password in a URL. A value is a chain of
+string literals, bare words and references to other names. The lexer is anchored on the operators, so prose costs one
+scan and a stray quote cannot derail what follows.
 """
 
 import re
@@ -12,15 +13,21 @@ from typing import NamedTuple
 _LONGEST_TARGET = 120
 
 _NAME = r"[^\W\d][\w.-]*+"
-_OPERATOR = re.compile(r"://|:=|=>|[=:]+|>")
+_OPERATOR = re.compile(r"""://|:=|=>|[=:]+|>|\((?=["'])""")
 _TARGET = re.compile(rf"""(?<![\w.])({_NAME})["']?\]?[ \t]*+\Z""")
 _ANNOTATION = re.compile(r"[ \t]*+&?[A-Za-z][\w.\[\]<>?]{0,40}+(?: \| \w++)?[ \t]++=(?![=>])")
 _OPENING_TAG = re.compile(rf"<({_NAME})\Z")
 _ELEMENT_TEXT = re.compile(r"\s*+([^<>\s]++)\s*+</")
 _URL_PASSWORD = re.compile(r"[^\s:/@]*+:([^\s/@]++)@")
+_SETTER = re.compile(r"(?<!\w)(?:set|with)[A-Z_]\w*+\Z")
+# Functions that take a name, and then its value or default.
+_KEYED_CALL = re.compile(r"(?i)(?<!\w)(?:[gs]et(?:env|property|default)?|put|define|option|config)\Z")
+_NAME_ARGUMENT = re.compile(rf"""["']({_NAME})["'][ \t]*+,\s*+""")
+_BLOCK = re.compile(r" ++[|>][+-]? *+\r?\n(?P<indent> ++)(?P<lines>[^\r\n]++(?:[\r\n]++(?P=indent)[^\r\n]*+)*+)")
 _TERM = re.compile(
     r"""[ \t(]*+(?:
-        [bBfFrRuU]{0,2}(?P<quote>"{3}|'{3}|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+        [bBfFrRuU]{0,2}(?P<quote>(?P<triple>"{3}|'{3})|["'`])
+        (?P<string>(?:\\(?s:.)|(?!(?P=quote))(?(triple)[^\\]|[^\\\n]))*+)(?P=quote)
       | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;&<>(){}\[\]=:])++(?:={1,2}(?![^\s,;]))?)(?P<call>[(\[])?
     )""",
     re.VERBOSE,
@@ -49,8 +56,21 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """Yield the assignments of a text in order. Offsets count code points."""
-    resume = 0
+    """Yield the assignments of a text in order. Offsets count code points.
+
+    A `value` that follows a `name` or `key` is also assigned to what that one names.
+    """
+    label = None
+    for assignment in _written_assignments(text):
+        yield assignment
+        name, terms = assignment
+        if label and name.lower() == "value":
+            yield Assignment(label.text, [Term("reference", name, label.start, label.end)])
+        label = terms[0] if name.lower() in ("name", "key") and len(terms) == 1 else None
+
+
+def _written_assignments(text: str) -> Iterator[Assignment]:
+    resume = block_end = 0
     for operator in _OPERATOR.finditer(text):
         start, end = operator.span()
         before = max(0, start - _LONGEST_TARGET), start
@@ -62,7 +82,17 @@ def assignments(text: str) -> Iterator[Assignment]:
         elif operator[0] == ">":
             if (content := _ELEMENT_TEXT.match(text, end)) and (tag := _OPENING_TAG.search(text, *before)):
                 yield Assignment(tag[1], _pieces(text, *content.span(1)))
+        elif operator[0] == "(":
+            if (argument := _NAME_ARGUMENT.match(text, end)) and _KEYED_CALL.search(text, *before):
+                yield Assignment(argument[1], _value(text, argument.end()))
+            elif setter := _SETTER.search(text, *before):
+                yield Assignment(setter[0], _value(text, end))
         elif operator[0] in ("=", ":", ":=", "=>") and (target := _TARGET.search(text, *before)):
+            # A block's lines are lexed too, but start no further blocks, which keeps the scan linear.
+            if operator[0] == ":" and start >= block_end and (block := _BLOCK.match(text, end)):
+                block_end = block.end()
+                yield Assignment(target[1], _pieces(text, *block.span("lines")))
+                continue
             if operator[0] == ":" and (annotation := _ANNOTATION.match(text, end)):
                 resume = end = annotation.end()
             yield Assignment(target[1], _value(text, end))

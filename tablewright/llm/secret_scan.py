@@ -35,7 +35,7 @@ _PATTERNS = {
     "hex": (re.compile(r"(?P<value>[0-9a-f]{24,})"), 24),
 }
 # Every finding needs one of these, and Arrow looks for them much faster than Python could scan a text.
-_ANY_CLUE = "[:=>]|AKIA|[0-9a-f]{24}"
+_ANY_CLUE = r"""[:=>]|\(["']|AKIA|[0-9a-f]{24}"""
 
 # How strongly the last word or two of a name say that it holds a credential.
 _SENSITIVE_ENDINGS = {
