@@ -71,7 +71,9 @@ def near_duplicates(
     Repeated rows are each returned, and other columns are ignored.
     """
     prints = _stored_fingerprints(docs.select(named(id_column).alias("key"), named(text).alias("text")), settings)
-    labelled = attach(prints, _least_keys(prints, settings), "fingerprint")
+    rooted = _rooted(prints, settings)
+    labels = attach(rooted, _least_keys(rooted), "root").select("fingerprint", "least")
+    labelled = attach(prints, labels, "fingerprint")
     return labelled.select(F.col("key").alias(id_column), "fingerprint", F.col("least").alias("component_id"))
 
 
@@ -86,8 +88,10 @@ def drop_near_duplicates(
     identity = F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), row_hash(docs).alias("content"))
     prints = _stored_fingerprints(docs.select(identity.alias("key"), named(text).alias("text")), settings)
     key = unused_name(docs, "identity")
-    keepers = _least_keys(prints, settings).where("own = least").select(F.col("own").alias(key))
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    # Spark would cast a struct to match the stored one, and shuffle the texts anew. A string serves both steps as it is.
+    keepers = _least_keys(_rooted(prints, settings)).select(F.col("least").cast("string").alias(key))
+    distinct_rows = docs.withColumn(key, identity.cast("string")).dropDuplicates([key])
+    return distinct_rows.join(keepers, key, "left_semi").drop(key)
 
 
 def tile_pairs(distinct: DataFrame, count: int, settings: SimHash) -> DataFrame:
@@ -143,8 +147,8 @@ def _stored_fingerprints(keyed_texts: DataFrame, settings: SimHash) -> DataFrame
     return store(fingerprints(keyed_texts, settings, keep=["key"]))
 
 
-def _least_keys(prints: DataFrame, settings: SimHash) -> DataFrame:
-    """Give each distinct `fingerprint` its `own` least key, and the `least` key of its component."""
+def _rooted(prints: DataFrame, settings: SimHash) -> DataFrame:
+    """Give each distinct `fingerprint` its least `key`, and the `root` that stands for its component."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,10 +158,11 @@ def _least_keys(prints: DataFrame, settings: SimHash) -> DataFrame:
     distinct, found = pin_table(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), rows=F.count("*"))
     links = tile_pairs(distinct, found["rows"], settings).hint("rebalance").mapInArrow(compare, "a long, b long")
     roots = connected_components(links, settings.links_per_task).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    return attach(rooted, rooted.groupBy("root").agg(F.min("key").alias("least")), "root").select(
-        "fingerprint", F.col("key").alias("own"), "least"
-    )
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _least_keys(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("key").alias("least"))
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> pa.RecordBatch:

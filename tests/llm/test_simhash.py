@@ -87,6 +87,16 @@ def test_exactly_one_row_of_each_group_stays(odd_docs, odd_rows):
     assert_same(kept.select(odd_docs.columns), expected)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, as_if_large):
+    def shuffles_of_texts(node):
+        below = sum(shuffles_of_texts(node.children().apply(place)) for place in range(node.children().size()))
+        return below + (node.nodeName() == "Exchange" and "text#" in node.toString())
+
+    kept = simhash.drop_near_duplicates(texts_table(spark, ["one two three", "One two three", "another text"]))
+    assert shuffles_of_texts(kept._jdf.queryExecution().executedPlan().initialPlan()) == 1
+    assert_same(kept, [(0, "one two three"), (2, "another text")])
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert rows_of(simhash.near_duplicates(no_docs)) == rows_of(simhash.drop_near_duplicates(no_docs)) == []
 
