@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch compiles more classes than the default cache holds, and the next batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind each column operator takes more calls to the JVM than building the plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _TASK_BYTES = 128 << 20
