@@ -2,6 +2,9 @@
 
 Windows are the columns of a (time, batch) array, filled up with `PAD`. Both directions advance together along a
 leading axis of length two, and the batch is always the last axis, so that each gate is one contiguous block.
+
+Gates and candidates are squashed by the softsign, x / (1 + |x|). It has the shape of tanh, which NumPy computes several
+times more slowly on processors without AVX-512.
 """
 
 import numpy as np
@@ -30,26 +33,28 @@ def position_probabilities(weights: Weights, windows: np.ndarray, trace: list |
     """Give the (time, class, batch) probabilities. `trace` collects what backpropagation needs of each step."""
     steps, batch = windows.shape
     _, classes, hidden = weights["output"].shape
-    both_ways = np.stack([windows, windows[::-1]], axis=1)
+    embedded = weights["embedding"].take(windows, axis=1, mode="wrap")
     state = np.zeros((2, hidden, batch), weights["gates"].dtype)
     inputs = np.ones((2, weights["gates"].shape[2], batch), state.dtype)
     votes = np.empty((steps, 2, classes, batch), state.dtype)
     for step in range(steps):
         inputs[:, :hidden] = state
-        inputs[:, hidden:-1] = weights["embedding"].take(both_ways[step], axis=1).swapaxes(0, 1)
-        gates = _sigmoid(weights["gates"] @ inputs)
+        inputs[0, hidden:-1], inputs[1, hidden:-1] = embedded[:, step], embedded[:, -1 - step]
+        gates = _gate(weights["gates"] @ inputs)
         inputs[:, :hidden] *= gates[:, hidden:]
-        candidate = weights["candidate"] @ inputs
-        np.tanh(candidate, out=candidate)
+        candidate = _squash(weights["candidate"] @ inputs)
         if trace is not None:
             trace.append((state, inputs.copy(), gates, candidate))
         change = candidate - state
         change *= gates[:, :hidden]
         state = np.add(state, change, out=change)
         np.matmul(weights["output"], state, out=votes[step])
-    logits = votes[:, 0] + votes[::-1, 1] + weights["output_bias"]
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    logits = votes[:, 0] + votes[::-1, 1]
+    logits += weights["output_bias"]
+    logits -= logits.max(axis=1, keepdims=True)
+    odds = np.exp(logits, out=logits)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds
 
 
 def loss_and_gradients(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
@@ -72,11 +77,11 @@ def loss_and_gradients(weights: Weights, windows: np.ndarray, labels: np.ndarray
         change = candidate - before
         gradients["output"] += d_vote @ (before + update * change).mT
         d_state = d_state + weights["output"].mT @ d_vote
-        d_candidate = d_state * update * (1 - candidate * candidate)
+        d_candidate = d_state * update * _slope(candidate)
         gradients["candidate"] += d_candidate @ inputs.mT
         via_candidate = weights["candidate"].mT @ d_candidate
         d_gates = np.concatenate([d_state * change, via_candidate[:, :hidden] * before], axis=1)
-        d_gates *= 2 * gates * (1 - gates)
+        d_gates *= 0.5 * _slope(2 * gates - 1)
         inputs[:, :hidden] = before
         gradients["gates"] += d_gates @ inputs.mT
         via_gates = weights["gates"].mT @ d_gates
@@ -109,9 +114,22 @@ def train(
     return weights
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    """Apply the logistic function to twice the values, in place. Written with tanh, it cannot overflow."""
-    np.tanh(values, out=values)
+def _squash(values: np.ndarray) -> np.ndarray:
+    """Bring values to between -1 and 1, in place."""
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+    return values
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """Give the derivative of `_squash` from its result."""
+    return np.square(1 - np.abs(squashed))
+
+
+def _gate(values: np.ndarray) -> np.ndarray:
+    """Bring values to between 0 and 1, in place."""
+    values = _squash(values)
     values += 1
     values *= 0.5
     return values
