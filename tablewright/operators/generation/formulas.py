@@ -39,10 +39,14 @@ ARGUMENT_PREFIX = "_arg"
 _QUOTED_OR_COMMENT = re.compile(r"""`(?:[^`]|``)*`|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
 # A text is cut into quoted names, strings, comments, runs of word characters and dots, and single other characters.
-# Short whole numbers and strings without escapes can be lifted. A character that SQL has no use for marks their places.
+# Short numbers and strings without escapes can be lifted. The type of each takes its place, between two characters
+# that SQL has no use for.
 _TOKEN = r"""(?s)`[^`]*+`|(?:'(?:[^'\\]|\\.)*+')++|"(?:[^"\\]|\\.)*+"|--[^\n]*+|/\*.*?\*/|[\p{L}\p{N}_.]++|."""
-_LIFTABLE = r"\A(?:[0-9]{1,9}|'[^'\\]*+')\z"
-_NUMBER_MARK, _STRING_MARK = "\ue000", "\ue001"
+_WHOLE_NUMBER = r"\A[0-9]{1,9}\z"
+_DECIMAL = r"\A(?:0|[1-9][0-9]{0,8})\.[0-9]{1,9}\z"
+_STRING = r"\A'[^'\\]*+'\z"
+_MARK = "\ue000"
+_LIFTED = re.compile(f"{_MARK}(.*?){_MARK}")
 
 # The earlier columns whose names occur in a rule's SQL. One too many, such as a word in a string, does no harm.
 _MENTIONED = let_sql(
@@ -203,22 +207,41 @@ def link_inputs(specs: DataFrame) -> DataFrame:
 def _signed(specs: DataFrame, lift: bool) -> DataFrame:
     """Give each rule the `template` of its SQL, the `literals` lifted out of that, if any, and its `signature`."""
 
-    def marked(token: Column) -> Column:
-        mark = F.when(token.startswith("'"), _STRING_MARK).otherwise(_NUMBER_MARK)
-        return F.when(token.rlike(_LIFTABLE), mark).otherwise(token)
-
     def templated(rule: Column) -> Column:
         if not lift:
             return rule.withField("template", rule["sql"]).withField("literals", F.array().cast("array<string>"))
-        has_mark = rule["sql"].rlike(f"[{_NUMBER_MARK}{_STRING_MARK}]")
-        tokens = F.when(has_mark, F.array(rule["sql"])).otherwise(F.regexp_extract_all(rule["sql"], F.lit(_TOKEN), 0))
-        literals = F.transform(F.filter(tokens, lambda t: t.rlike(_LIFTABLE)), lambda t: F.btrim(t, F.lit("'")))
-        return rule.withField("template", F.array_join(F.transform(tokens, marked), "")).withField("literals", literals)
+        tokens = _typed_tokens(rule["sql"])
+        mark = F.lit(_MARK)
+        parts = F.transform(tokens, lambda t: F.coalesce(F.concat(mark, t["type"], mark), t["text"]))
+        literals = F.transform(F.filter(tokens, lambda t: t["type"].isNotNull()), lambda t: F.btrim(t.text, F.lit("'")))
+        return rule.withField("template", F.array_join(parts, "")).withField("literals", literals)
 
     signed = F.zip_with("rules", F.expr(_SIGNATURES), lambda rule, signature: rule.withField("signature", signature))
     return specs.withColumn("rules", F.transform("rules", templated)).withColumn("rules", signed)
 
 
+def _typed_tokens(sql: Column) -> Column:
+    """Cut SQL into tokens: the `text` of each and, for a literal that can be lifted, the `type` that Spark gives it.
+
+    Whole numbers stay where the text has a decimal, since their digits may decide the precision of the result.
+    """
+
+    def typed(token: Column) -> Column:
+        precision = F.length(token) - F.when(token.startswith("0"), 2).otherwise(1)
+        scale = F.length(F.substring_index(token, ".", -1))
+        literal_type = (
+            F.when(token.rlike(_STRING), "string")
+            .when(token.rlike(_DECIMAL), F.format_string("decimal(%d, %d)", precision, scale))
+            .when(token.rlike(_WHOLE_NUMBER), "int")
+        )
+        return F.struct(token.alias("text"), literal_type.alias("type"))
+
+    tokens = F.when(sql.contains(_MARK), F.array(F.struct(sql.alias("text"), F.lit(None).cast("string").alias("type"))))
+    tokens = tokens.otherwise(F.transform(F.regexp_extract_all(sql, F.lit(_TOKEN), 0), typed))
+    without_whole = F.transform(tokens, lambda t: t.withField("type", F.when(t["type"] != "int", t["type"])))
+    return F.when(F.exists(tokens, lambda t: t["type"].startswith("decimal")), without_whole).otherwise(tokens)
+
+
 def _distinct_uses(specs: DataFrame) -> DataFrame:
     uses = """inline(transform(filter(rules, rule -> rule.sql IS NOT NULL), rule -> struct(
         rule.signature AS signature, rule.template AS template, size(rule.literals) > 0 AS is_lifted,
@@ -232,17 +255,18 @@ def _analyse(
     cells = "_" * max(map(len, names), default=1) + "cells"
     if cells in sql:
         raise ValueError(f"an expression cannot use the name {cells}")
+    lifted_types = _LIFTED.findall(sql) if is_lifted else []
     if is_lifted:
-        places, kinds = count(len(names)), {_NUMBER_MARK: "int", _STRING_MARK: "string"}
-        sql = re.sub("|".join(kinds), lambda mark: f" cast({cells}[{next(places)}] AS {kinds[mark[0]]}) ", sql)
+        places = count(len(names))
+        sql = _LIFTED.sub(lambda lifted: f" cast({cells}[{next(places)}] AS {lifted[1]}) ", sql)
     nulls = [f"cast(NULL AS {type_sql(data_type)}) AS {quoted(name)}" for name, data_type in zip(names, types)]
     scope = spark.range(0).selectExpr(*nulls, f"array('') AS {cells}", f"NULL AS {cells}_unnamed")
     # Parsing the text on its own first means that it cannot close the brackets that are put around it below.
     alone = scope.selectExpr(sql)
     if len(alone.columns) != 1 or f"{cells}_unnamed" in alone.columns[0]:
         raise ValueError("an expression must name its inputs, and cannot use *")
-    if is_lifted and "decimal" in alone._jdf.queryExecution().analyzed().toString():
-        raise ValueError("among decimals, a literal has another precision than a value of its type")
+    if "int" in lifted_types and "decimal" in alone._jdf.queryExecution().analyzed().toString():
+        raise ValueError("among decimals, a whole literal has another precision than a value of its type")
     result_type = alone.schema[0].dataType
 
     # The inputs become lambda variables. Spark cannot resolve one whose name has a dot, so those are renamed.

@@ -305,11 +305,21 @@ def test_ten_thousand_texts_that_differ_in_literals_share_a_branch(spark):
     assert_same(text_rows(blueprints), expected)
 
 
+def test_decimal_literals_share_a_branch_for_each_precision(spark):
+    texts = {str(n): f"id * {n}.5" for n in range(10_000)} | {"unknown": "nope * 0.5", "failing": "id / 0.0"}
+    bodies = {path: spec("s", 2, ID, column("x", "expr", sql=sql)) for path, sql in texts.items()}
+    blueprints = Blueprints.from_files(spec_files(spark, bodies))
+    assert len(blueprints.formulas.usable) == 6
+    expected = [(str(n), i - 1, [str(i), f"{i * (n + 0.5):.1f}"]) for n in range(10_000) for i in (1, 2)]
+    assert_same(text_rows(blueprints), expected)
+
+
 def test_lifted_literals_and_several_plans_change_no_value(spark, monkeypatch):
     texts = ["price / 3", "round(id / 7, 2)", "round(id / 7, 3)", "struct(1, 'a')", "DATE '2020-01-31' + int(id)"]
     texts += ["'it''s' || '' || 1.5", "-5 % 3 + id", "`due date` > '2020-01-02'", "id + 3000000000"]
     texts += ["concat('a' 'b', r'\\d', \"7\") -- 8", "named_struct('k', 2)", "cast(id AS decimal(5, 1))"]
-    texts += ["nope + 1", "id / 0"]
+    texts += ["nope + 1", "id / 0", "price / 0.05", "round(price / -12.50, 3) + 1", "1.0 / 3.00", "'\ue000int\ue000'"]
+    texts += ["concat(typeof(0.0), typeof(0.007), typeof(10.10), typeof(01.5), 1.5e1, 2.5D, price)"]
     inputs = [c for c in EVERY_TYPE if c["name"] in ("id", "price", "due date")]
     derived = {sql: (column("x", "expr", sql=sql), column("y", "expr", sql="array(x, NULL)[0]")) for sql in texts}
     bodies = {sql: spec("s", 3, *inputs, *derived[sql]) for sql in texts}
