@@ -6,10 +6,13 @@ hashed context. A mixer adds up their log-odds, with weights that a gate picks b
 refiner then corrects the sum, given the bits of the byte so far. Mixer and refiner learn online, by gradient steps.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
+import pandas as pd
 
 GRAM_BYTES = 6
-# The multiplier of Fibonacci hashing.
+# The multiplier of Fibonacci hashing. It is odd, so different keys stay different.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 # Each predictor's context, as distances back from the coded byte: orders 0 to 5.
@@ -25,6 +28,8 @@ _RATE = 0.05
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 _PATHS = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
 _HALF_PATHS = (_PATHS & np.tile([0, 1, 3, 7], 2)) + np.tile([1, 2, 4, 8], 2)
+# For each value of half a byte: which of a run's 32 counts it adds to.
+_TALLIES = np.eye(32)[2 * _HALF_PATHS[:16, 4:] + _BITS[:16, 4:]].sum(axis=1)
 
 Parameters = dict[str, np.ndarray]
 
@@ -37,22 +42,35 @@ def initial_parameters() -> Parameters:
     }
 
 
-def decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give the (predictor, gram, decision) slots of the counters to consult, and the (gram, decision) bits.
+class Counters:
+    """The zeros and ones that the predictor of one order has seen, in a hash table as large as its contexts need.
 
-    The four decisions of half a byte share a run of 16 slots, so they cost one hash and lie close in memory.
+    The four decisions of half a byte share a run of 16 slots, so they cost one hash and lie close in memory. Keys are
+    compared in full: no two contexts share a run, and an unseen one has no evidence.
     """
-    coded = _coded_bytes(grams)
-    halves = np.stack([np.ones_like(coded), 16 + (coded >> 4)], axis=1).astype(np.uint64)
-    hashed = ((grams & _CONTEXT_MASKS[:, None])[..., None] * np.uint64(32) + halves) * SPREAD
-    hashed = (hashed ^ hashed >> np.uint64(29)) * SPREAD
-    runs = (hashed >> np.uint64(68 - table_bits)).view(np.int64) * 16
-    runs += (np.arange(len(CONTEXTS)) << table_bits)[:, None, None]
-    return np.repeat(runs, 4, axis=2) + _HALF_PATHS[coded], _BITS[coded]
+
+    def __init__(self, order: int, grams: np.ndarray, occurrences: np.ndarray):
+        self._mask = _CONTEXT_MASKS[order]
+        runs, keys = pd.factorize(self._keys(grams))
+        halves = np.stack(np.divmod(_coded_bytes(grams), 16), axis=1).ravel()
+        # The last run stays empty. Unseen contexts, whose run is -1, read it.
+        seen = np.bincount(16 * runs + halves, np.repeat(occurrences, 2), 16 * (len(keys) + 1))
+        self._slots = (seen.reshape(-1, 16) @ _TALLIES).astype(np.float32).reshape(-1, 2)
+        self._runs = pd.Index(keys)
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """Give the zeros and ones for each (gram, decision)."""
+        runs = self._runs.get_indexer(self._keys(grams)).reshape(-1, 2)
+        return self._slots.take(np.repeat(16 * runs, 4, axis=1) + _HALF_PATHS[_coded_bytes(grams)], axis=0)
+
+    def _keys(self, grams: np.ndarray) -> np.ndarray:
+        coded = _coded_bytes(grams)
+        halves = np.stack([np.ones_like(coded), 16 + (coded >> 4)], axis=1).astype(np.uint64)
+        return ((grams & self._mask)[:, None] * np.uint64(32) + halves).ravel() * SPREAD
 
 
-def code_lengths(grams: np.ndarray, counters: np.ndarray, parameters: Parameters) -> np.ndarray:
-    """Give the number of bits that each gram's last byte costs. `counters` holds the zeros and ones of each slot."""
+def code_lengths(grams: np.ndarray, counters: Sequence[Counters], parameters: Parameters) -> np.ndarray:
+    """Give the number of bits that each gram's last byte costs. `counters` has one entry for each order."""
     prediction = _Prediction(grams, counters, parameters, counted=False)
     against = np.where(prediction.bits, -prediction.refined, prediction.refined)
     return (np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))).sum(axis=1, dtype=np.float64) / np.log(2)
@@ -61,7 +79,7 @@ def code_lengths(grams: np.ndarray, counters: np.ndarray, parameters: Parameters
 class OnlineLearner:
     """Predicts one small batch of grams after another, and corrects mixer and refiner after each by AdaGrad."""
 
-    def __init__(self, counters: np.ndarray):
+    def __init__(self, counters: Sequence[Counters]):
         self.parameters = initial_parameters()
         self.curvature = {name: np.zeros(len(values)) for name, values in self.parameters.items()}
         self._counters = counters
@@ -85,9 +103,9 @@ class OnlineLearner:
 class _Prediction:
     """One pass from counters to refined log-odds, with the intermediate values that learning needs."""
 
-    def __init__(self, grams: np.ndarray, counters: np.ndarray, parameters: Parameters, counted: bool):
-        slots, self.bits = decisions(grams, (len(counters) // len(CONTEXTS)).bit_length() - 1)
-        found = counters.take(slots, axis=0)
+    def __init__(self, grams: np.ndarray, counters: Sequence[Counters], parameters: Parameters, counted: bool):
+        self.bits = _BITS[_coded_bytes(grams)]
+        found = np.stack([predictor.find(grams) for predictor in counters])
         # A gram that was counted is predicted without its own occurrence, as new text would be.
         zeros, ones = found[..., 0] - counted * (1 - self.bits), found[..., 1] - counted * self.bits
         self.log_odds = np.log((ones + _SMOOTHING) / (zeros + _SMOOTHING))

@@ -1,21 +1,23 @@
 """Scoring texts with a byte-level language model that mixes hashed contexts, see `bit_mixer`.
 
-Training uses every byte of every text. Spark counts the corpus's grams, and sums them into the predictors' counters.
-The grams then stream, in a seeded order and weighted by their counts, through online learners of bounded size,
-whose parameters are averaged. The model is frozen for scoring, so a text's score does not depend on what else is
-scored, and nothing is learned from held-out texts.
-
-The size of the model is set by `table_bits` alone: 48 MiB by default.
+Training uses every byte of every text. The model is the table of the corpus's grams and their counts, of any size.
+Grams are dealt into shares by the three bytes before their last, so a share holds all that is known of its contexts
+of three bytes or more, and a task counts those exactly. The counts of shorter contexts are few, and are broadcast.
+
+Each share streams, in a seeded order and weighted by its counts, through an online learner, and the learners'
+parameters are averaged. The model is frozen for scoring, so a text's score does not depend on what else is scored,
+and nothing is learned from held-out texts. The code lengths of the most frequent grams, which are also the hot join
+keys, are broadcast. All other grams, seen in training or not, are looked up by a join.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.llm import bit_mixer
@@ -29,31 +31,37 @@ from tablewright.llm.batches import (
     summed_counts,
     with_results,
 )
-from tablewright.llm.bit_mixer import CONTEXTS, GRAM_BYTES
-from tablewright.llm.columns import named
+from tablewright.llm.bit_mixer import CONTEXTS, GRAM_BYTES, SPREAD, Counters
+from tablewright.llm.columns import carried, named
+from tablewright.operators.joins import attach
 from tablewright.operators.lineage import pin_table
 
+BROADCAST_GRAMS = 1_000_000
+
 # Neither byte occurs in UTF-8. They fill the context before a text, and mark its end.
 _BEFORE, _END = 0xFE, 0xFF
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _POSITIONS_AT_ONCE = 1 << 20
-_CACHE_BITS = 22
+# Predictors of a lower order than this are broadcast. The others are counted within each share.
+_DEALT_ORDER = 3
 _GRAMS_AT_ONCE = 1024
-_GRAMS_PER_LEARNER = 250_000
+_GRAMS_PER_SHARE = 250_000
 # Code lengths are summed as whole multiples of this, so that a sum does not depend on how texts are batched.
 _BIT_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    counters: Broadcast
+    """The count `n` of each `gram`, their number, a getter for the low orders' counters, and mixer and refiner."""
+
+    counts: DataFrame
+    distinct_grams: int
+    low_orders: Callable[[], list[Counters]]
     parameters: bit_mixer.Parameters
 
 
-def train(docs: DataFrame, text: str = "text", table_bits: int = 20) -> MixingModel:
+def train(docs: DataFrame, text: str = "text") -> MixingModel:
     """Learn from all texts, with A-Z lower-cased. Null is empty. Without texts, every byte costs eight bits."""
-    if not 8 <= table_bits <= 24:
-        raise ValueError("table_bits must be from 8 to 24")
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (grams for batch in bounded(batches) for grams in _gram_blocks(_framed(batch[0])[0], BATCH_BYTES))
@@ -62,53 +70,65 @@ def train(docs: DataFrame, text: str = "text", table_bits: int = 20) -> MixingMo
     partial = map_batches(docs.select(named(text).alias("text")), count_grams, "gram long, n long")
     coded = partial.where(F.shiftright("gram", 8 * (GRAM_BYTES - 1)) != _BEFORE)
     grams, found = pin_table(coded.groupBy("gram").agg(F.sum("n").alias("n")), grams=F.count("*"))
-    learners = max(1, math.ceil(found["grams"] / _GRAMS_PER_LEARNER))
-    counters = docs.sparkSession.sparkContext.broadcast(_counters(grams, table_bits))
-    return MixingModel(counters, _learn_parameters(grams, counters, learners))
+    low_orders = _low_orders(grams)
+    return MixingModel(grams, found["grams"], low_orders, _learn_parameters(grams, found["grams"], low_orders))
 
 
-def score(docs: DataFrame, model: MixingModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+def score(
+    docs: DataFrame,
+    model: MixingModel,
+    text: str = "text",
+    keep: Sequence[str] | None = None,
+    broadcast_grams: int = BROADCAST_GRAMS,
+) -> DataFrame:
     """Add the log10 probability `score` of each whole text and its end, and the `bits_per_byte` that this comes to.
 
-    The end counts as a byte, so a null or empty text has a score too.
+    The end counts as a byte, so a null or empty text has a score too. The result does not depend on `broadcast_grams`.
     """
-    cache = per_worker(docs, model.parameters, lambda parameters: _CostCache(model.counters.value, parameters))
+    listed = _costs(model, _most_frequent(model, broadcast_grams), min(broadcast_grams, model.distinct_grams))
+    frequent = per_worker(docs, _arrays(listed.toArrow(), "cost"), lambda arrays: _CostTable(*arrays))
 
-    def measure(texts: pa.Array) -> list:
+    def look_up(texts: pa.Array) -> list:
         stream, bounds = _framed(texts)
-        units, first = np.zeros(len(bounds), np.int64), 0
+        units, rare_bounds, rare, first = np.zeros_like(bounds), np.zeros_like(bounds), [], 0
         for grams in _gram_blocks(stream, _POSITIONS_AT_ONCE):
-            units += bounds_of(cache().costs(grams.view(np.uint64)))[(bounds - first).clip(0, len(grams))]
+            costs, missed = frequent().costs(grams.view(np.uint64))
+            units += bounds_of(costs)[(bounds - first).clip(0, len(grams))]
+            rare_bounds += np.searchsorted(missed, bounds - first)
+            rare.append(grams[missed])
             first += len(grams)
-        bits = np.diff(units) * _BIT_UNIT
-        return [-bits * math.log10(2), bits / (np.diff(bounds) - GRAM_BYTES + 1)]
-
-    return with_results(docs, [named(text)], measure, "score double, bits_per_byte double", keep)
-
-
-class _CostCache:
-    """The code lengths of grams met lately, in a table of fixed size. A newcomer evicts whatever has its slot."""
-
-    def __init__(self, counters: np.ndarray, parameters: bit_mixer.Parameters):
-        self._model = counters, parameters
-        # No gram has all 64 bits set.
-        self._entries = np.full((1 << _CACHE_BITS, 2), ~np.uint64(0))
-
-    def costs(self, grams: np.ndarray) -> np.ndarray:
-        """Give each gram's code length in `_BIT_UNIT`. Filler is free."""
-        cached, costs = self._entries.take(self._slots(grams), axis=0).T
-        missed = np.flatnonzero(cached != grams)
-        new, places = np.unique(grams[missed], return_inverse=True)
-        blocks = np.array_split(new, len(new) // _GRAMS_AT_ONCE + 1)
-        bits = np.concatenate([bit_mixer.code_lengths(block, *self._model) for block in blocks])
-        computed = np.ceil(bits / _BIT_UNIT).astype(np.uint64) * (new >> np.uint64(8 * (GRAM_BYTES - 1)) != _BEFORE)
-        self._entries[self._slots(new)] = np.stack([new, computed], axis=1)
-        costs[missed] = computed[places]
-        return costs
-
-    @staticmethod
-    def _slots(grams: np.ndarray) -> np.ndarray:
-        return (grams * bit_mixer.SPREAD >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+        lengths = np.diff(bounds) - GRAM_BYTES + 1
+        return [lengths, np.diff(units), pa.ListArray.from_arrays(rare_bounds, np.concatenate(rare))]
+
+    kept = {f"kept_{place}": name for place, name in enumerate(carried(docs, keep, ["score", "bits_per_byte"]))}
+    source = docs.select(*map(named, [*kept.values(), text])).toDF(*kept, "text")
+    looked_up = with_results(source, [F.col("text")], look_up, "bytes long, units long, rare array<long>", [*kept])
+    # Row numbers are arbitrary, but fixed once stored.
+    partial, found = pin_table(
+        looked_up.withColumn("row_no", F.monotonically_increasing_id()), rare=F.expr("coalesce(sum(size(rare)), 0)")
+    )
+    rare = partial.select("row_no", F.explode("rare").alias("gram"))
+    priced = attach(rare, _costs(model, rare.select("gram").distinct(), found["rare"]), "gram")
+    rest = priced.groupBy("row_no").agg(F.sum("cost").alias("rare_units"))
+    bits = F.expr("units + coalesce(rare_units, 0)") * _BIT_UNIT
+    return partial.join(rest, "row_no", "left").select(
+        *(F.col(alias).alias(name) for alias, name in kept.items()),
+        (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("bytes")).alias("bits_per_byte"),
+    )
+
+
+class _CostTable:
+    """The code lengths of some grams, in `_BIT_UNIT`."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self._places, self._costs = pd.Index(grams * SPREAD), np.append(costs, 0)
+
+    def costs(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give each gram's code length or else zero, and the positions of those still to be priced. Filler is free."""
+        places = self._places.get_indexer(grams * SPREAD)
+        missed = np.flatnonzero(places < 0)
+        return self._costs.take(places), missed[grams[missed] >> np.uint64(8 * (GRAM_BYTES - 1)) != _BEFORE]
 
 
 def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,38 +148,67 @@ def _gram_blocks(stream: np.ndarray, most: int) -> Iterator[np.ndarray]:
         yield block & ((1 << 8 * GRAM_BYTES) - 1)
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for first in range(0, len(batch), _GRAMS_AT_ONCE):
-            block = batch[first : first + _GRAMS_AT_ONCE]
-            yield block["gram"].to_numpy().view(np.uint64), block["n"].to_numpy()
+def _in_blocks(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_GRAMS_AT_ONCE, len(values), _GRAMS_AT_ONCE))
+
+
+def _arrays(table: pa.Table, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
+    return table["gram"].to_numpy().view(np.uint64), table[value].to_numpy()
+
+
+def _low_orders(grams: DataFrame) -> Callable[[], list[Counters]]:
+    """Broadcast the counts of the grams' last three bytes. The alphabet bounds their number, for any corpus."""
+    endings = F.col("gram").bitwiseAND(-1 << 8 * (GRAM_BYTES - _DEALT_ORDER)).alias("gram")
+    counts = _arrays(grams.groupBy(endings).agg(F.sum("n").alias("n")).toArrow())
+    return per_worker(grams, counts, lambda arrays: [Counters(order, *arrays) for order in range(_DEALT_ORDER)])
+
+
+def _high_orders(grams: np.ndarray, occurrences: np.ndarray) -> list[Counters]:
+    return [Counters(order, grams, occurrences) for order in range(_DEALT_ORDER, len(CONTEXTS))]
+
+
+def _shares(grams: DataFrame, rows: int) -> GroupedData:
+    """Deal up to so many `rows` into shares, keeping together the grams that have a high order's context in common."""
+    context = F.shiftright("gram", 8 * (GRAM_BYTES - 1 - _DEALT_ORDER)) % (1 << 8 * _DEALT_ORDER)
+    shares = max(1, math.ceil(rows / _GRAMS_PER_SHARE))
+    return grams.withColumn("share", F.pmod(F.xxhash64(context), F.lit(shares))).groupBy("share")
+
+
+def _most_frequent(model: MixingModel, limit: int) -> DataFrame:
+    """Select the grams above the lowest count that lets no more than `limit` through.
+
+    N bytes have fewer than sqrt(2 N) distinct counts, so their histogram is small for any corpus.
+    """
+    if model.distinct_grams <= limit:
+        return model.counts
+    histogram = model.counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    too_many = histogram["n"].to_numpy()[histogram["count"].to_numpy().cumsum() > limit]
+    return model.counts.where(F.col("n") > int(too_many.max()))
 
 
-def _counters(grams: DataFrame, table_bits: int) -> np.ndarray:
-    """Count the zeros and ones of every slot. Tasks count locally, and Spark sums the cells that they used."""
-    cells = 2 * len(CONTEXTS) << table_bits
+def _costs(model: MixingModel, wanted: DataFrame, most: int) -> DataFrame:
+    """Give the `cost`, in `_BIT_UNIT`, of each `gram` that is wanted. They are distinct, and at `most` so many."""
+    low_orders, parameters = model.low_orders, model.parameters
 
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
-        for block, occurrences in _in_blocks(batches):
-            slots, bits = bit_mixer.decisions(block, table_bits)
-            np.add.at(counts, (2 * slots + bits).ravel(), np.broadcast_to(occurrences[:, None], slots.shape).ravel())
-        used = np.flatnonzero(counts)
-        yield from bounded([pa.record_batch({"cell": used, "n": counts[used]})])
+    def price(share: pa.Table) -> pa.Table:
+        grams, occurrences = _arrays(share)
+        is_wanted = occurrences == 0
+        counters = low_orders() + _high_orders(grams[~is_wanted], occurrences[~is_wanted])
+        bits = [bit_mixer.code_lengths(block, counters, parameters) for block in _in_blocks(grams[is_wanted])]
+        costs = np.ceil(np.concatenate(bits) / _BIT_UNIT).astype(np.int64)
+        return pa.table({"gram": grams[is_wanted].view(np.int64), "cost": costs})
 
-    summed = grams.mapInArrow(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    found = summed.selectExpr("int(cell)", "float(n)").toArrow()
-    counters = np.zeros(cells, np.float32)
-    counters[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counters.reshape(-1, 2)
+    together = model.counts.unionByName(wanted.selectExpr("gram", "0L AS n"))
+    return _shares(together, model.distinct_grams + most).applyInArrow(price, "gram long, cost long")
 
 
-def _learn_parameters(grams: DataFrame, counters: Broadcast, learners: int) -> bit_mixer.Parameters:
+def _learn_parameters(grams: DataFrame, rows: int, low_orders: Callable[[], list[Counters]]) -> bit_mixer.Parameters:
     """Deal the grams to online learners, and average each parameter over those that have met it."""
 
     def learn(share: pa.Table) -> pa.Table:
-        learner = bit_mixer.OnlineLearner(counters.value)
-        for block, occurrences in _in_blocks(share.sort_by("turn").combine_chunks().to_batches()):
+        counts = _arrays(share.sort_by("turn"))
+        learner = bit_mixer.OnlineLearner(low_orders() + _high_orders(*counts))
+        for block, occurrences in zip(*map(_in_blocks, counts)):
             learner.learn(block, occurrences)
         met = {name: np.flatnonzero(curvature) for name, curvature in learner.curvature.items()}
         return pa.concat_tables(
@@ -167,7 +216,7 @@ def _learn_parameters(grams: DataFrame, counters: Broadcast, learners: int) -> b
             for name, places in met.items()
         )
 
-    dealt = grams.withColumn("turn", F.xxhash64("gram")).groupBy(F.pmod("turn", F.lit(learners)).alias("learner"))
+    dealt = _shares(grams.withColumn("turn", F.xxhash64("gram")), rows)
     learned = dealt.applyInArrow(learn, "name string, place long, value float")
     # Decimals add up exactly, in any order.
     means = learned.groupBy("name", "place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("double"))

@@ -34,7 +34,13 @@ def training_texts(sample_docs):
 
 @pytest.fixture(scope="module")
 def model(spark, training_texts):
-    return context_mixing.train(texts_table(spark, training_texts), table_bits=18)
+    return context_mixing.train(texts_table(spark, training_texts))
+
+
+@pytest.fixture(scope="module")
+def counters(model):
+    grams, counts = (column.to_numpy() for column in model.counts.toArrow().columns)
+    return [bit_mixer.Counters(order, grams.view(np.uint64), counts) for order in range(6)]
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 50])
@@ -47,35 +53,60 @@ def test_word_scores_of_odd_rows_do_not_depend_on_what_is_broadcast(odd_docs, od
     assert_same(scored, [(row[0], "extra", *figures) for row, figures in zip(odd_rows, expected)])
 
 
-def test_the_counters_hold_every_bit_of_every_text(model, training_texts):
-    slots, bits = bit_mixer.decisions(np.concatenate([*map(grams_of, training_texts)]), 18)
-    expected = np.bincount((2 * slots + bits).ravel(), minlength=model.counters.value.size)
-    assert np.array_equal(model.counters.value.ravel(), expected)
+@pytest.mark.parametrize("order", range(6))
+def test_the_counters_hold_every_bit_of_every_text(counters, training_texts, sample_docs, order):
+    def decisions(gram):
+        context, byte = gram % (1 << 40) >> 8 * (5 - order), 256 + (gram >> 40)
+        return [(context, byte >> 8 - place, byte >> 7 - place & 1) for place in range(8)]
+
+    seen, counts = Counter(np.concatenate([*map(grams_of, training_texts)]).tolist()), Counter()
+    for gram, occurrences in seen.items():
+        for decision in decisions(gram):
+            counts[decision] += occurrences
+    grams = [*seen, *np.concatenate([grams_of(doc.text) for doc in sample_docs[150:155]]).tolist()]
+    expected = [counts[context, path, bit] for gram in grams for context, path, _ in decisions(gram) for bit in (0, 1)]
+    assert np.array_equal(counters[order].find(np.array(grams, np.uint64)).ravel(), expected)
+
+
+def test_unseen_contexts_borrow_no_counts_however_many_others_there_are(spark):
+    # All these texts are made up for the test. The scored ones differ only in contexts that training never saw.
+    draw = random.Random(5)
+    crowded = context_mixing.train(texts_table(spark, ["".join(draw.choices("abcdefghijklmnopqrst", k=300_000))]))
+    texts = [f"{unseen}abcd" for unseen in "0123456789"]
+    assert len(set(rows_of(context_mixing.score(texts_table(spark, texts), crowded, keep=[])))) == 1
+
+
+def test_scores_do_not_depend_on_what_is_broadcast_or_on_the_shares(odd_docs, model, monkeypatch, as_if_large):
+    expected = Counter(rows_of(context_mixing.score(odd_docs, model, keep=["doc_id"])))
+    monkeypatch.setattr(context_mixing, "_GRAMS_PER_SHARE", 5000)
+    for limit in (0, 2000):
+        scored = context_mixing.score(odd_docs, model, keep=["doc_id"], broadcast_grams=limit)
+        assert Counter(rows_of(scored)) == expected
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, counters):
     for context in (b" the ", b"\xfe" * 5, b"qqqqq"):
         grams = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64)
-        lengths = bit_mixer.code_lengths(grams, model.counters.value, model.parameters)
+        lengths = bit_mixer.code_lengths(grams, counters, model.parameters)
         assert (2.0**-lengths).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_mixer_and_refiner_each_shorten_unseen_text(model, sample_docs):
+def test_mixer_and_refiner_each_shorten_unseen_text(model, counters, sample_docs):
     grams = np.concatenate([grams_of(doc.text) for doc in sample_docs[150:200]])
     unlearned = bit_mixer.initial_parameters()
     stages = unlearned, unlearned | {"weights": model.parameters["weights"]}, model.parameters
-    plain, mixed, refined = (bit_mixer.code_lengths(grams, model.counters.value, stage).mean() for stage in stages)
+    plain, mixed, refined = (bit_mixer.code_lengths(grams, counters, stage).mean() for stage in stages)
     assert refined < mixed < 0.95 * plain and refined < 2.7
 
 
-def test_odd_rows_are_scored_byte_for_byte(odd_docs, odd_rows, model, monkeypatch):
+def test_odd_rows_are_scored_byte_for_byte(odd_docs, odd_rows, model, counters, monkeypatch):
     monkeypatch.setattr(context_mixing, "_POSITIONS_AT_ONCE", 5000)
     scored = context_mixing.score(with_clashes(odd_docs, "score"), model).select("text", "score", "bits_per_byte")
     rows = rows_of(scored)
     assert Counter(text for text, *_ in rows) == Counter(row[1] for row in odd_rows)
     for text, score, bits_per_byte in rows:
         grams, counts = np.unique(grams_of(text), return_counts=True)
-        bits = bit_mixer.code_lengths(grams, model.counters.value, model.parameters) @ counts
+        bits = bit_mixer.code_lengths(grams, counters, model.parameters) @ counts
         assert (score, bits_per_byte) == pytest.approx((-bits * math.log10(2), bits / counts.sum()), rel=1e-5)
 
 
@@ -88,12 +119,12 @@ def test_garbled_text_scores_worse(spark, model, sample_docs):
 
 
 def test_training_does_not_depend_on_partitioning(spark, model, training_texts, as_if_large):
-    again = context_mixing.train(texts_table(spark, training_texts[::-1]).repartition(5), table_bits=18)
+    again = context_mixing.train(texts_table(spark, training_texts[::-1]).repartition(5))
     assert all(np.array_equal(values, again.parameters[name]) for name, values in model.parameters.items())
 
 
 def test_empty_tables(spark, no_docs):
-    counts, untrained = unigram.train(no_docs), context_mixing.train(no_docs, table_bits=8)
+    counts, untrained = unigram.train(no_docs), context_mixing.train(no_docs)
     one = texts_table(spark, ["a"])
     assert rows_of(unigram.score(no_docs, counts)) == rows_of(context_mixing.score(no_docs, untrained)) == []
     assert_same(unigram.score(one, counts), [(0, 2, 0, 0.0)])
