@@ -44,6 +44,7 @@ _SENSITIVE_ENDINGS = {
     **dict.fromkeys("pass pw auth authorization bearer".split(), 0.7),
     **dict.fromkeys("key salt signature cookie sessionid".split(), 0.5),
 }
+_STRONGLY_SENSITIVE = 0.7
 # Words that may trail such an ending without changing its sense.
 _QUALIFIERS = frozenset("value string str text plain raw hex base prod production dev test old new default".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -52,6 +53,9 @@ _PLACEHOLDER = re.compile(
     r"|(.)\1*|<.*>|\[.*\]|%.*"
 )
 _CHARACTER_CLASSES = [re.compile(members) for members in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s.,-]")]
+_UNLIKE_A_WORD = re.compile(r"\w{16}|[a-z].*[A-Z]|[A-Z]{2}.*[a-z]")
+_LINE_END = re.compile(r"[ \t]*+(?:[\r\n#]|\Z)")
+_SETTING_END = re.compile(r"""[\s;&"'`]|\Z""")
 # A value is judged by this many characters, which keeps repeated concatenation from growing without bound.
 _JUDGED_LENGTH = 200
 
@@ -122,7 +126,7 @@ def _find_in_all(texts: pa.Array, min_score: float) -> list[list[Finding]]:
 def _assigned_secrets(text: str, min_score: float) -> Iterator[Finding]:
     """Report the literals behind every sensitive assignment, each once and with the best score that reaches it."""
     constants = _propagate(text)
-    scores = [(name := _name_score(constant.name)) and name * _value_score(constant) for constant in constants]
+    scores = [(name := _name_score(constant.name)) and name * _value_score(constant, text) for constant in constants]
     reported = set()
     for target in sorted(range(len(constants)), key=lambda place: -scores[place]):
         pending = [target] if scores[target] >= min_score else []
@@ -168,19 +172,34 @@ def _name_score(name: str) -> float:
     return _SENSITIVE_ENDINGS.get("".join(words[-2:])) or _SENSITIVE_ENDINGS.get(words[-1], 0.0)
 
 
-def _value_score(constant: _Constant) -> float:
+def _value_score(constant: _Constant, text: str) -> float:
     """Judge from 0 to 1 how much a value looks like a credential: long, varied, and not a stand-in or prose."""
     value = constant.value
     if len(value) < 4 or _PLACEHOLDER.fullmatch(value):
         return 0.0
     unquoted = not constant.reads and all(literal.kind == "bare" for literal in constant.literals)
-    if unquoted and not any(character.isdigit() for character in value):
+    if unquoted and not any(character.isdigit() for character in value) and not _is_setting(constant, text):
         # This is a word of a sentence, or a variable that is set elsewhere.
         return 0.3
     variety = sum(bool(members.search(value)) for members in _CHARACTER_CLASSES)
     return min(10, 4 + variety + (" " not in value) * (1 + (len(value) >= 8) + 2 * (len(value) >= 16))) / 10
 
 
+def _is_setting(constant: _Constant, text: str) -> bool:
+    """Tell whether an unquoted word is itself the value, as in configuration or on a command line.
+
+    Any word in `NAME=word` is. Otherwise it must be long or of mixed case, go to a strongly sensitive name, and end
+    its line or a `name=word` pair. A dotted path to another sensitive name is a variable.
+    """
+    name, value, literals, _ = constant
+    is_pair = text.endswith(f"{name}=", 0, literals[0].start) and _SETTING_END.match(text, literals[-1].end)
+    if is_pair and name.isupper():
+        return True
+    if _name_score(name) < _STRONGLY_SENSITIVE or ("." in value and _name_score(value)):
+        return False
+    return bool((is_pair or _LINE_END.match(text, literals[-1].end)) and _UNLIKE_A_WORD.search(value))
+
+
 def _masked(text: str | None, findings: list[Finding], mask: str) -> tuple[str | None, int]:
     if not findings:
         return text, 0
