@@ -19,12 +19,13 @@ def once(value: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once for several uses. Inside a lambda, Spark would evaluate it at each mention."""
-    return F.transform(F.array(value), body)[0]
+    # A subscript would work out the type of the whole body again for every value; `element_at` does so once.
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def let_sql(name: str, value: str, body: str) -> str:
     """Like `let`, in SQL text."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
 def for_each_row(columns: str, result: str) -> str:

@@ -22,6 +22,9 @@ TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 # The names of the types whose text form is JSON already.
 BARE_IN_JSON = "^((tiny|small|big)?int$|decimal|float|double|boolean|array|map|struct)"
 
+# The characters for which a CSV field is quoted.
+QUOTED_IN_CSV = r'[",\r\n]'
+
 MISFIT = "a value does not fit the type of its column"
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -133,7 +136,7 @@ def json_string(text: str) -> str:
 
 def csv_field(text: str) -> str:
     """Write text as a CSV field. The empty string is quoted, to tell it from null."""
-    return rf"""if({text} RLIKE r'[",\r\n]|\A\z', concat('"', replace({text}, '"', '""'), '"'), {text})"""
+    return rf"""if({text} RLIKE r'{QUOTED_IN_CSV}|\A\z', concat('"', replace({text}, '"', '""'), '"'), {text})"""
 
 
 def json_field(text: str, is_bare: str) -> str:

@@ -85,7 +85,7 @@ def _with_groups(columns: DataFrame, links: DataFrame) -> DataFrame:
         columns.withColumns({"node": F.struct(COLUMN), "own_kind": own_kinds[F.col("meaning")]})
         .join(referenced.withColumn("is_referenced", F.lit(True)), "node", "left")
         .join(referring.withColumn("is_reference", F.lit(True)), "node", "left")
-        .join(roots.drop("distance"), "node", "left")
+        .join(roots.drop("distance").hint("merge"), "node", "left")
         .fillna(False, ["is_referenced", "is_reference"])
         .withColumn("root", F.coalesce("origin", "node"))
     )

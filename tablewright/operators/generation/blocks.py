@@ -4,13 +4,14 @@ Specs differ in their columns, so their rules stay data and their values are tex
 blocks of a few megabytes at most. A block is one Spark row that holds an array of cells for each column.
 """
 
-from functools import cache
+from dataclasses import replace
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import generators
-from tablewright.functions.columns import first_match, for_each_row, let, let_sql, whole_range
+from tablewright.functions.columns import first_match, for_each_row, let, let_sql, once, whole_range
 from tablewright.functions.draws import Draws, Seed
 from tablewright.operators.generation.blueprints import Blueprints
 from tablewright.operators.generation.formulas import Formulas, result_cell
@@ -30,17 +31,29 @@ def draw_blocks(blueprints: Blueprints) -> DataFrame:
 
 
 def _draw_in_one_plan(blueprints: Blueprints) -> DataFrame:
-    tasks = tasks_for(blueprints.specs.sparkSession, blueprints.size_bytes)
-    blocks = split_into_ranges(blueprints.usable, ["spec_id"], "num_rows", _block_rows(blueprints), tasks)
-    if blueprints.pools:
-        blocks = _with_entries(blocks, blueprints, tasks)
-    else:
-        blocks = blocks.withColumn("entries", F.expr("cast(array() AS array<string>)"))
+    blocks = reduce(DataFrame.unionByName, map(_undrawn_blocks, _split_by_pools(blueprints)))
     return blocks.withColumn("drawn", _drawn_columns(blueprints.seed)).selectExpr(
         "* EXCEPT (portion, entries, drawn)", f"inline(array({_with_expressions(blueprints.formulas)}))"
     )
 
 
+def _split_by_pools(blueprints: Blueprints) -> list[Blueprints]:
+    """Set apart the specs that need pools too large for a broadcast, so that only their blocks are shuffled for it."""
+    small = blueprints.pools and blueprints.pools.leading(broadcast_limit(blueprints.specs.sparkSession))
+    if small is blueprints.pools:
+        return [blueprints]
+    is_served = F.forall(_lookups(), lambda rule: rule["high"] < (small.count if small else 0)).eqNullSafe(True)
+    return [replace(blueprints.where(is_served), pools=small), blueprints.where(~is_served)]
+
+
+def _undrawn_blocks(blueprints: Blueprints) -> DataFrame:
+    tasks = tasks_for(blueprints.specs.sparkSession, blueprints.size_bytes)
+    blocks = split_into_ranges(blueprints.usable, ["spec_id"], "num_rows", _block_rows(blueprints), tasks)
+    if blueprints.pools:
+        return _with_entries(blocks, blueprints, tasks)
+    return blocks.withColumn("entries", F.expr("cast(array() AS array<string>)"))
+
+
 def without_hidden(blocks: DataFrame) -> DataFrame:
     """Drop the helper columns that only feed expressions."""
     return blocks.withColumns(
@@ -54,14 +67,20 @@ def without_hidden(blocks: DataFrame) -> DataFrame:
 def failing_specs(blueprints: Blueprints) -> DataFrame:
     """List `spec_id` and `failure` for the usable specs in which an expression raises an error on some row.
 
-    Only the columns that expressions use are drawn for this.
+    Only the expressions that could raise one, and the columns that they depend on, are drawn for this.
     """
 
+    def add_if_used(used: Column, rule: Column) -> Column:
+        is_used = blueprints.formulas.may_fail(rule) | F.array_contains(used, rule["ordinal"])
+        return F.when(is_used, F.concat(used, F.array(rule["ordinal"]), rule["inputs"]["ordinal"])).otherwise(used)
+
     def only_if_used(rule: Column) -> Column:
-        is_used = F.array_contains("used", rule["ordinal"])
-        return rule.withField("generator", F.when(is_used, rule["generator"]).otherwise("expr"))
+        blank = rule.withField("generator", F.lit("expr")).withField("sql", F.lit(None).cast("string"))
+        return F.when(F.array_contains("used", rule["ordinal"]), rule).otherwise(blank)
 
-    specs = blueprints.specs.where("has_sql").withColumn("used", F.expr("flatten(array_compact(rules.inputs)).ordinal"))
+    from_last = F.expr("reverse(filter(rules, rule -> rule.sql IS NOT NULL))")
+    used = F.aggregate(from_last, F.array().cast("array<int>"), add_if_used)
+    specs = blueprints.usable.where("has_sql").withColumn("used", once(used)).where("size(used) > 0")
     reduced = specs.withColumn("rules", F.transform("rules", only_if_used)).drop("used")
     blocks = draw_blocks(blueprints.with_specs(reduced))
     return blocks.where("failure IS NOT NULL").groupBy("spec_id").agg(F.min("failure").alias("failure"))
@@ -112,7 +131,7 @@ def _complete_blocks(blueprints: Blueprints) -> DataFrame:
 
 def _without_late_failures(blueprints: Blueprints) -> Blueprints:
     """Drop the specs of several blocks in which a row fails. Only those need a trial first."""
-    if not blueprints.formulas.usable:
+    if blueprints.is_tried or not blueprints.formulas.usable:
         return blueprints
     failing = failing_specs(blueprints.where(F.col("num_rows") > _block_rows(blueprints)))
     return blueprints.with_specs(blueprints.specs.join(failing, "spec_id", "left_anti"))

@@ -51,6 +51,7 @@ class Blueprints:
 
     `specs` has a row per spec: its settings, `rules`, `row_bytes`, and `error_code` and `error_detail` if it is
     refused. `size_bytes` estimates the size of all rows together, and `count` is the number of specs.
+    `is_tried` tells that the specs in which an expression raises an error are refused already.
     """
 
     specs: DataFrame
@@ -59,6 +60,7 @@ class Blueprints:
     seed: Seed
     size_bytes: float
     count: int
+    is_tried: bool = False
 
     @classmethod
     def from_files(

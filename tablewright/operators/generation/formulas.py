@@ -48,6 +48,10 @@ _STRING = r"\A'[^'\\]*+'\z"
 _MARK = "\ue000"
 _LIFTED = re.compile(f"{_MARK}(.*?){_MARK}")
 
+# SQL that only joins names and literals into a text, or changes their case.
+_JOINED_PART = r"\s*+(?:(?:concat|concat_ws|lower|upper)\(\s*+)*+(?:'[^'\\]*+'|\w++)[\s)]*+"
+_ONLY_JOINS = re.compile(rf"{_JOINED_PART}(?:(?:,|\|\|){_JOINED_PART})*+", re.IGNORECASE)
+
 # The earlier columns whose names occur in a rule's SQL. One too many, such as a word in a string, does no harm.
 _MENTIONED = let_sql(
     "words",
@@ -85,10 +89,14 @@ _OWN_SIGNATURES = "array_distinct(filter(rules, rule -> rule.sql IS NOT NULL).si
 
 @dataclass(frozen=True)
 class Formula:
-    """An analysed expression. `program` is a SQL lambda from a row's input cells and literals to the marked result."""
+    """An analysed expression. `program` is a SQL lambda from a row's input cells and literals to the marked result.
+
+    One that `is_total` is known to raise no error for any values of its inputs' types.
+    """
 
     value_type: T.DataType
     program: str
+    is_total: bool
 
     @property
     def stored_type(self) -> str:
@@ -179,17 +187,30 @@ class Formulas:
         except (PySparkException, Py4JJavaError, ValueError) as error:
             self.refused[use.signature] = str(error).strip().splitlines()[0]
 
+    def may_fail(self, rule: Column) -> Column:
+        """Tell whether an expression among a spec's `rules` could raise an error, in its SQL or in reading an input."""
+
+        def fits_its_type(given: Column) -> Column:
+            source = F.get("rules", given["ordinal"] - 1)
+            is_text = source["signature"] == "string"
+            return is_text | source["generator"].isin("sequence", "sequence_member", "int", "expr")
+
+        total = constant([key for key, formula in self.usable.items() if formula.is_total], "array<string>")
+        return ~(F.array_contains(total, rule["signature"]) & F.forall(rule["inputs"], fits_its_type)).eqNullSafe(True)
+
     def results(self, rule: str, cells_at: Callable[[str], str]) -> str:
         """Write the SQL that evaluates one rule over a block. `cells_at` writes that for the column at an ordinal.
 
         Each result is null if the evaluation failed; otherwise `result_cell` gives its value.
         """
-        row = f"concat(transform(sources, cells -> cells[i]), {rule}.literals)"
-        rows = f"transform({cells_at(f'{rule}.ordinal')}, (unused, i) -> {row})"
-        inputs = let_sql("sources", f"transform({rule}.inputs, input -> {cells_at('input.ordinal')})", rows)
+        own = cells_at(f"{rule}.ordinal")
+        sources = f"""concat(transform({rule}.inputs, input -> {cells_at("input.ordinal")}),
+            transform({rule}.literals, literal -> array_repeat(literal, size({own}))))"""
+        rows = f"transform({own}, (unused, i) -> transform(sources, cells -> cells[i]))"
         branches = " ".join(f"WHEN '{key}' THEN transform(input_rows, {f.program})" for key, f in self.usable.items())
         # The first branch never matches. It keeps the statement valid where there are no formulas.
-        return let_sql("input_rows", inputs, f"CASE {rule}.signature WHEN '' THEN array('') {branches} END")
+        chosen = f"CASE {rule}.signature WHEN '' THEN array('') {branches} END"
+        return let_sql("sources", sources, let_sql("input_rows", rows, chosen))
 
 
 def result_cell(result: str) -> str:
@@ -255,6 +276,8 @@ def _analyse(
     cells = "_" * max(map(len, names), default=1) + "cells"
     if cells in sql:
         raise ValueError(f"an expression cannot use the name {cells}")
+    only_joins = _ONLY_JOINS.fullmatch(_LIFTED.sub("''", sql) if is_lifted else sql)
+    is_total = bool(only_joins) and all(data_type in (T.StringType(), T.LongType()) for data_type in types)
     lifted_types = _LIFTED.findall(sql) if is_lifted else []
     if is_lifted:
         places = count(len(names))
@@ -280,7 +303,7 @@ def _analyse(
 
     # A filter takes no aggregates, windows or generators, which are not functions of one row.
     spark.range(0).where(f"transform(array(array('')), {program}) IS NULL")
-    return Formula(_value_type(result_type), program)
+    return Formula(_value_type(result_type), program, is_total)
 
 
 def _value_type(result_type: T.DataType) -> T.DataType:

@@ -23,12 +23,14 @@ class Pools:
     """Pools with their distinct entries numbered, so that a draw is a number and a lookup is an equi-join.
 
     `entries` has `entry_no` and `entry`. `lists` has a row per pool and column, with its range of numbers.
+    `earlier` is what these pools were before more were added.
     """
 
     entries: DataFrame
     lists: DataFrame
     count: int
     size_bytes: int
+    earlier: "Pools | None" = None
 
     @classmethod
     def of(cls, value_pools: DataFrame, first_no: int = 0) -> "Pools":
@@ -54,8 +56,16 @@ class Pools:
             self.lists.unionByName(more.lists),
             self.count + more.count,
             self.size_bytes + more.size_bytes,
+            self,
         )
 
+    def leading(self, size_bytes: int) -> "Pools | None":
+        """Keep as many of the pools that were added first as fit in a size, if any do."""
+        pools = self
+        while pools and pools.size_bytes > size_bytes:
+            pools = pools.earlier
+        return pools
+
     def between(self, first: int, count: int, entry_bytes: float) -> "Pools":
         """Keep one range of numbers. So a short list is still broadcast when another one is huge."""
         entries = self.entries.where(F.col("entry_no").between(first, first + count - 1))

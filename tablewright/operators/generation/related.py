@@ -1,5 +1,7 @@
 """Binding lookups to other datasets of the same folder, so that every child key exists in its parent."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,14 @@ from tablewright.operators.generation.blocks import draw_blocks, failing_specs,
 from tablewright.operators.generation.blueprints import Blueprints, refuse
 from tablewright.operators.generation.cells import draw_cells
 from tablewright.operators.generation.pools import Pools
+from tablewright.operators.joins import sized
 from tablewright.operators.lineage import pin, pin_measured, pin_table
 from tablewright.operators.specs.dependencies import with_parents
 
 _WAITS_FOR_PARENT = "problem <=> 'empty_pool' AND parent_path IS NOT NULL"
+_WAITING = f"count_if({_WAITS_FOR_PARENT})"
+
+_PATH_BYTES = 128
 
 
 def related_blueprints(rules: DataFrame, pools: Pools | None, seed: Seed) -> Blueprints:
@@ -20,14 +26,9 @@ def related_blueprints(rules: DataFrame, pools: Pools | None, seed: Seed) -> Blu
 
     A spec is refused as `parent_failed` if it is in a cycle or an ancestor cannot be built.
     """
-    waiting = F.expr(f"count_if({_WAITS_FOR_PARENT})")
-    rules, found = pin_measured(_bind_sequences(pin(rules)), waiting=waiting)
-    while found["waiting"]:
-        waiting_before = found["waiting"]
-        rules, pools = _bind_drawable_parents(rules, pools, seed)
-        rules, found = pin_table(rules, waiting=waiting)
-        if found["waiting"] == waiting_before:
-            break
+    rules, found = pin_measured(_bind_sequences(pin(rules)), waiting=F.expr(_WAITING))
+    if found["waiting"]:
+        rules, pools = _bind_level_by_level(rules, found["waiting"], pools, seed)
     return _refuse_descendants_of_failures(Blueprints.from_rules(rules, pools, seed))
 
 
@@ -51,6 +52,19 @@ def _bind_sequences(rules: DataFrame) -> DataFrame:
     return bound.drop("parent_keys")
 
 
+def _bind_level_by_level(rules: DataFrame, waiting: int, pools: Pools | None, seed: Seed) -> tuple[DataFrame, Pools]:
+    """Bind the lookups that wait, for as long as any can be. Only they and their parents' rules take part in a pass."""
+    lookups, others = rules.where(_WAITS_FOR_PARENT), rules.where(f"NOT ({_WAITS_FOR_PARENT})")
+    parents = sized(lookups.selectExpr("parent_path AS spec_path").distinct(), waiting * _PATH_BYTES)
+    involved = pin(lookups.unionByName(others.join(parents, "spec_path", "left_semi")).hint("rebalance"))
+    while True:
+        involved, pools = _bind_drawable_parents(involved, pools, seed)
+        involved, found = pin_table(involved, waiting=F.expr(_WAITING))
+        if found["waiting"] in (0, waiting):
+            return involved.unionByName(others.join(parents, "spec_path", "left_anti")), pools
+        waiting = found["waiting"]
+
+
 def _bind_drawable_parents(rules: DataFrame, pools: Pools | None, seed: Seed) -> tuple[DataFrame, Pools]:
     """Draw the looked-up columns that wait for nothing themselves, and offer their values as pools."""
     sources = pin(_drawable_parent_columns(rules))
@@ -98,4 +112,4 @@ def _refuse_descendants_of_failures(blueprints: Blueprints) -> Blueprints:
     still_waiting = "exists(rules, rule -> rule.problem <=> 'empty_pool' AND rule.parent_path IS NOT NULL)"
     blocked = F.expr(f"(error_code IS NULL AND level IS NULL) OR {still_waiting}")
     detail = "the spec is in a cycle, or depends on one that cannot be built"
-    return blueprints.with_specs(pin(refuse(ranked, blocked, "parent_failed", detail).drop("level")))
+    return replace(blueprints, specs=pin(refuse(ranked, blocked, "parent_failed", detail).drop("level")), is_tried=True)

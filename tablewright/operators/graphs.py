@@ -139,7 +139,8 @@ def _walk_down(links: DataFrame, starts: DataFrame) -> DataFrame:
     first_strides = only_parents.where("distance = 1").select(links.columns)
 
     def extended(walks: DataFrame, further: DataFrame) -> DataFrame:
-        joined = walks.join(further.toDF("node", "reached", "length"), "node")
+        # Links are many times larger in memory than as stored, so their stored size must not decide on a broadcast.
+        joined = walks.join(further.toDF("node", "reached", "length").hint("merge"), "node")
         return joined.selectExpr("origin", "reached AS node", "distance + length AS distance")
 
     # Of equally short ways to a pair, the one listed first counts.

@@ -1,13 +1,14 @@
 """Comparing a fake table with the real one."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import constant
-from tablewright.functions.text import quoted, since_epoch
+from tablewright.functions.text import FLOATS, INTEGERS, quoted, since_epoch
 from tablewright.operators.joins import attach, sized
 from tablewright.operators.lineage import pin, pin_measured
 from tablewright.operators.ordering import with_preceding
@@ -17,6 +18,8 @@ _BUCKETS = 1024
 _BUCKET_BYTES = 128
 _BUCKET_KEYS = ["column_no", "bucket_no", "bucket_text"]
 
+_EQUAL_AS_TEXT = (*INTEGERS, T.DecimalType, T.DateType, T.TimestampNTZType, T.BooleanType)
+
 
 def column_distances(source: DataFrame, twin: DataFrame) -> DataFrame:
     """Give each column's exact Kolmogorov-Smirnov `distance`, in the order of its own type.
@@ -94,18 +97,7 @@ def disclosure(source: DataFrame, twin: DataFrame, column_sets: Sequence[Sequenc
     `singling_rows` counts those that match exactly one real row, and so point at an individual. Rows with a null
     in the set are skipped.
     """
-
-    def combination(names: Sequence[str]) -> Column:
-        complete = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
-        values = F.when(complete, F.array(*(F.col(quoted(name)).cast("string") for name in names)))
-        return F.struct(F.lit(",".join(names)).alias("column_set"), values.alias("combination"))
-
-    combinations = F.inline(F.array(*map(combination, column_sets)))
-    both = source.select(combinations, F.lit(True).alias("is_real")).union(twin.select(combinations, F.lit(False)))
-    counts = both.groupBy("column_set", "combination").agg(
-        F.expr("count_if(is_real AND combination IS NOT NULL) AS real"),
-        F.expr("count_if(NOT is_real AND combination IS NOT NULL) AS fake"),
-    )
+    counts = reduce(DataFrame.union, (_combination_counts(source, twin, names) for names in column_sets))
     return counts.groupBy("column_set").agg(
         F.sum("real").alias("source_rows"),
         F.expr("count_if(real = 1) AS source_unique"),
@@ -113,3 +105,27 @@ def disclosure(source: DataFrame, twin: DataFrame, column_sets: Sequence[Sequenc
         F.expr("sum(if(real > 0, fake, 0)) AS matching_rows"),
         F.expr("sum(if(real = 1, fake, 0)) AS singling_rows"),
     )
+
+
+def _combination_counts(source: DataFrame, twin: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Count the `real` and `fake` rows of each combination. Values are equal if their texts are.
+
+    Where a type tells values apart just as their texts do, they are grouped in that type, which is far cheaper.
+    """
+    keys = [f"value_{place}" for place in range(len(names))]
+    real, fake = (table.select(*map(quoted, names)).toDF(*keys) for table in (source, twin))
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+
+    def comparable(key: str) -> str:
+        own, other = real.schema[key].dataType, fake.schema[key].dataType
+        if own == other and isinstance(own, FLOATS):
+            # Grouping would take negative zero for zero. Null can stand for it, since rows with a null count nothing.
+            return f"if({key} = 0 AND string({key}) = '-0.0', NULL, {key})"
+        return key if own == other and isinstance(own, _EQUAL_AS_TEXT) else f"string({key})"
+
+    values = [f"if({complete}, {comparable(key)}, NULL) AS {key}" for key in keys]
+    both = real.selectExpr(*values, f"{complete} AS is_real", "false AS is_fake").union(
+        fake.selectExpr(*values, "false", complete)
+    )
+    counts = both.groupBy(keys).agg(F.count_if("is_real").alias("real"), F.count_if("is_fake").alias("fake"))
+    return counts.select(F.lit(",".join(names)).alias("column_set"), "real", "fake")

@@ -57,18 +57,23 @@ class Database:
     design: Design
     outcomes: DataFrame
 
-    def cells(self) -> DataFrame:
-        """Read the saved tables as `doc_path`, `table_name`, `column_name`, `row_no` and `cell` in text form."""
+    def cells(self, origins: DataFrame | None = None) -> DataFrame:
+        """Read the saved tables as `doc_path`, `table_name`, `column_name`, `row_no` and `cell` in text form.
+
+        `origins` may give the `doc_path` to report for each file's `name`. Only the files it lists are then read.
+        """
         names = F.expr("sort_array(collect_list(struct(position, column_name))).column_name AS names")
         tables = self.design.columns.groupBy("doc_path", "table_name").agg(names)
         saved = self.outcomes.where("status = 'ok'").select("spec_path", "output_path", "file_format")
-        labels = saved.join(self.design.specs.drop("body"), "spec_path").join(tables, ["doc_path", "table_name"])
-        rows = read_stored_rows(saved).join(labels, "output_path").selectExpr(
-            "doc_path", "table_name", "row_no", "inline(arrays_zip(names, cells)) AS (column_name, cell)", "cells"
-        )
+        # The manifest's paths compress so well that its stored size would pass for a broadcast.
+        labels = self.design.specs.join(saved.hint("merge"), "spec_path").join(tables, ["doc_path", "table_name"])
+        if origins is not None:
+            labels = labels.withColumnRenamed("doc_path", "name").join(origins.hint("merge"), "name")
+        rows = read_stored_rows(saved, labels.select("output_path", "doc_path", "table_name", "names"))
         # A CSV file of one column holds null as the empty string, which no designed column has as a value.
-        cell = "if(cells = array(''), NULL, cell) AS cell"
-        return rows.selectExpr("doc_path", "table_name", "column_name", "row_no", cell)
+        cell = "if(size(names) = 1 AND cell = '', NULL, cell) AS cell"
+        cells = rows.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (place, cell)")
+        return cells.selectExpr("doc_path", "table_name", "get(names, place) AS column_name", "row_no", cell)
 
 
 def design_from_path(spark: SparkSession, path: str, num_rows: int = DEFAULT_ROWS) -> Design:

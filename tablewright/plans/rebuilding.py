@@ -77,8 +77,14 @@ class DatasetTree:
         self.actions.compact()
         return recorded
 
-    def rows(self) -> DataFrame:
-        """Read all stored datasets as `spec_path`, `row_no` and `cells` in text form."""
+    def rows(self, facts: DataFrame | None = None) -> DataFrame:
+        """Read all stored datasets as `spec_path`, `row_no` and `cells` in text form.
+
+        With `facts`, read those whose `spec_path` it has, and add its other columns. That costs less than a later join.
+        """
         built = pin(self._built.read().drop("made_from"))
-        cells = "if(blank_is_null AND cells = array(''), array(string(NULL)), cells) AS cells"
-        return read_stored_rows(built).join(built, "output_path").selectExpr("spec_path", "row_no", cells)
+        labels = built.drop("file_format")
+        if facts is not None:
+            labels = labels.join(facts.hint("merge"), "spec_path")
+        cells = F.expr("if(blank_is_null AND cells = array(''), array(string(NULL)), cells)")
+        return read_stored_rows(built, labels).withColumn("cells", cells).drop("blank_is_null")

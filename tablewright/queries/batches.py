@@ -92,7 +92,7 @@ def rebuild_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = DatasetTree(spark, BatchOptions(work_path(spark, "output")), numbered_pools(spark, data_dir))
     tree.update(spec_texts(spark, data_dir))
     actions = tree.update(spec_catalog_merge(spark, data_dir))
-    rows = tree.rows().join(actions, "spec_path")
+    rows = tree.rows(actions.select("spec_path", "action"))
     return rows.selectExpr("spec_path", "row_no", "action", "size(cells) AS column_count", "cells")
 
 

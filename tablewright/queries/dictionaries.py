@@ -53,8 +53,8 @@ def dictionary_file_to_database(spark: SparkSession, data_dir: str) -> DataFrame
     folder, file_name = work_path(spark, "dictionaries"), safe_name_for("doc_path").alias("name")
     texts = read_table(spark, data_dir, "dictionary_texts").select("doc_path", file_name, "body")
     save_text_files(texts, folder)
-    cells = build_database(spark, folder, DATABASE_ROWS, BatchOptions(work_path(spark, "output"))).cells()
-    return cells.withColumnRenamed("doc_path", "name").join(texts, "name").select(cells.columns)
+    database = build_database(spark, folder, DATABASE_ROWS, BatchOptions(work_path(spark, "output")))
+    return database.cells(texts.select("name", "doc_path"))
 
 
 def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:

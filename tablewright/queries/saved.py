@@ -1,9 +1,8 @@
 """Jobs that load and audit the files which past runs saved unchecked."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.operators.lineage import pin
+from tablewright.operators.lineage import pin, store
 from tablewright.operators.saved import audits
 from tablewright.operators.saved.records import split_cells, split_records
 from tablewright.operators.specs.dependencies import parent_lookups
@@ -16,13 +15,13 @@ from tablewright.sources.tables import read_table, spread, write_table
 def saved_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cells of all readable files as a table, and the other files' reasons in a quarantine beside it.
 
-    Both are partitions of one write, so each file is parsed once.
+    Both are written from the stored records, so each file is parsed once. As partitions of one write, they would make
+    every task sort all its cells.
     """
-    cells = split_cells(split_records(_files(spark, data_dir)), "problem", keep_empty=True)
-    part = F.expr("if(problem IS NULL, 'cells', 'quarantine')")
-    rows = cells.where("column_name IS NOT NULL OR problem IS NOT NULL").withColumn("part", part)
-    stored = write_table(rows, work_path(spark, "loaded-files"), partition_by="part")
-    return stored.where("part = 'cells'").drop("part", "problem")
+    records = store(split_records(_files(spark, data_dir).select("output_path", "body")))
+    folder = work_path(spark, "loaded-files")
+    write_table(records.where("problem IS NOT NULL").select("output_path", "problem"), f"{folder}/quarantine")
+    return write_table(split_cells(records.where("problem IS NULL")), f"{folder}/cells")
 
 
 def saved_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:

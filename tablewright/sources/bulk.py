@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from tablewright.functions.columns import constant, for_each_row
-from tablewright.functions.text import BARE_IN_JSON, MISFIT, csv_field, from_text, json_field, json_string, to_text
+from tablewright.functions.text import (
+    BARE_IN_JSON,
+    MISFIT,
+    QUOTED_IN_CSV,
+    csv_field,
+    from_text,
+    json_field,
+    json_string,
+    to_text,
+)
 from tablewright.sources import files
 from tablewright.sources.formats import LINE_ENDINGS
 from tablewright.sources.publishing import publish, restore
@@ -36,9 +45,18 @@ _PART_SCHEMA = "spec_id string, output_path string, staged string, rows bigint,
 
 _LINE_END = r"if(line_ending = 'windows', '\r\n', '\n')"
 
+# For each column, whether it is drawn in the text form of its type, so that a cast could not change or lose a value.
+_AS_DRAWN = """transform(rules, rule -> rule.data_type = 'string' OR rule.data_type <=> CASE
+    WHEN rule.generator IN ('sequence', 'sequence_member', 'int') THEN 'bigint'
+    WHEN rule.generator = 'decimal' THEN concat('decimal(18,', rule.scale, ')')
+    WHEN rule.generator = 'date' THEN 'date'
+    WHEN rule.generator = 'timestamp' THEN 'timestamp_ntz' END)"""
+
 _CSV_FIELDS = f"""zip_with(types, stored, (type, cells) -> CASE
     WHEN size(rules) = 1 THEN transform(cells, cell -> coalesce({csv_field("cell")}, '""'))
-    WHEN type.name RLIKE '^(string|binary)|<' THEN transform(cells, cell -> {csv_field("cell")})
+    WHEN type.name RLIKE '^(string|binary)|<'
+        AND (array_contains(cells, '') OR array_join(cells, '') RLIKE r'{QUOTED_IN_CSV}')
+        THEN transform(cells, cell -> {csv_field("cell")})
     ELSE cells END)"""
 
 _JSON_FIELDS = f"""zip_with(
@@ -171,8 +189,9 @@ def _with_stored_values(blocks: DataFrame, types: Mapping[str, DataType]) -> Dat
             cells -> transform(cells, cell -> {value})) AS type_{number}"""
         for number, value in enumerate(values)
     )
-    stored = f"""if(file_format = 'parquet', array(),
-        zip_with(types, columns, (type, cells) -> CASE type.number WHEN 0 THEN cells {respelled} END))"""
+    is_ready = "file_format != 'parquet' AND array_min(as_drawn)"
+    stored = f"""CASE WHEN file_format = 'parquet' THEN array() WHEN {is_ready} THEN columns ELSE transform(columns,
+        (cells, i) -> CASE if(as_drawn[i], 0, types[i].number) WHEN 0 THEN cells {respelled} END) END"""
 
     def filled(columns: str) -> str:
         return f"aggregate({columns}, 0, (total, cells) -> total + size(array_compact(cells)))"
@@ -181,8 +200,9 @@ def _with_stored_values(blocks: DataFrame, types: Mapping[str, DataType]) -> Dat
     loses = f"aggregate(array({counts}), 0, (total, more) -> total + more) < {filled('columns')}"
     return (
         blocks.withColumn("types", F.transform("rules", lambda rule: lookup[rule["data_type"]]))
+        .withColumn("as_drawn", F.expr(_AS_DRAWN))
         .withColumns({"stored": F.expr(stored), "typed": F.expr(f"struct({typed})")})
-        .withColumn("failure", F.coalesce("failure", F.when(F.expr(loses), MISFIT)))
+        .withColumn("failure", F.coalesce("failure", F.when(F.expr(f"NOT ({is_ready}) AND {loses}"), MISFIT)))
     )
 
 

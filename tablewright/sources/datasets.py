@@ -13,13 +13,15 @@ import pyarrow.csv as pcsv
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.sources import files
 from tablewright.sources.formats import write_dataset
 from tablewright.sources.publishing import is_complete, new_attempt_id, publish, restore
-from tablewright.sources.tasks import map_rows
+from tablewright.sources.tasks import map_batches, map_rows
 
 _READ_BYTES = 8 << 20
+_CHUNK_ROWS = 2048
 
 
 def save_dataset(df: DataFrame, target: str, file_format: str, line_ending: str = "unix") -> int:
@@ -65,31 +67,52 @@ def count_stored_rows(datasets: DataFrame) -> DataFrame:
     return _counted_parts(datasets).groupBy("output_path").agg(F.sum("records").alias("row_count"))
 
 
-def read_stored_rows(datasets: DataFrame) -> DataFrame:
+def read_stored_rows(datasets: DataFrame, labels: DataFrame) -> DataFrame:
     """Read the files of each `output_path` and `file_format`, a part per task, as `row_no` and `cells` in text form.
 
+    Each row gets the other columns that `labels` has for its `output_path`. They are joined to the parts, so the rows
+    themselves, whose number Spark cannot estimate, are neither shuffled nor broadcast.
+
     This is meant for what batches save. In a CSV dataset of one column, a null comes back as the empty string.
     """
-
-    def read_part(output_path: str, file_format: str, part: str, first_row: int) -> Iterator[tuple]:
-        with files.open_file(part) as source:
-            yield from ((output_path, *row) for row in enumerate(_READERS[file_format](source), first_row))
+    carried = labels.drop("output_path").schema
+    names = carried.names
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = zip(*batch.select(["part", "file_format", "first_row"]).to_pydict().values())
+            for position, (part, file_format, first_row) in enumerate(places):
+                label = {name: batch[name].slice(position, 1) for name in names}
+                with files.open_file(part) as source:
+                    for rows in _READERS[file_format](source) if source.size() else ():
+                        chunk = pa.ListArray.from_arrays([0, len(rows)], rows)
+                        yield pa.record_batch(label | {"first_row": pa.array([first_row], pa.int64()), "rows": chunk})
+                        first_row += len(rows)
 
     so_far = F.sum("records").over(Window.partitionBy("output_path").orderBy("part_no"))
-    parts = _counted_parts(datasets).withColumn("first_row", so_far - F.col("records")).where("records > 0")
-    return map_rows(parts.drop("part_no", "records"), read_part, "output_path string, row_no long, cells array<string>")
+    parts = _counted_parts(datasets, count_last=False).withColumn("first_row", so_far - F.col("records"))
+    layout = StructType([*carried, *StructType.fromDDL("first_row long, rows array<array<string>>")])
+    chunks = map_batches(parts.join(labels.hint("merge"), "output_path"), read_parts, layout)
+    rows = chunks.select(*names, "first_row", F.posexplode("rows").alias("place", "cells"))
+    return rows.select(*names, F.expr("first_row + place AS row_no"), "cells")
+
 
+def _counted_parts(datasets: DataFrame, count_last: bool = True) -> DataFrame:
+    """List the parts with their `records`. Without `count_last`, a dataset's last part stays unread and has 0."""
 
-def _counted_parts(datasets: DataFrame) -> DataFrame:
     def list_parts(output_path: str, file_format: str) -> Iterator[tuple]:
-        return ((output_path, file_format, *numbered) for numbered in enumerate(files.data_files(output_path)))
+        parts = files.data_files(output_path)
+        return ((output_path, file_format, no, part, no == len(parts) - 1) for no, part in enumerate(parts))
 
-    def count_part(**row) -> Iterator[tuple]:
+    def count_part(is_last: bool, **row) -> Iterator[tuple]:
+        if is_last and not count_last:
+            yield *row.values(), 0
+            return
         with files.open_file(row["part"]) as source:
             yield *row.values(), _count_records(source, row["file_format"])
 
     layout = "output_path string, file_format string, part_no int, part string"
-    parts = map_rows(datasets.select("output_path", "file_format"), list_parts, layout)
+    parts = map_rows(datasets.select("output_path", "file_format"), list_parts, f"{layout}, is_last boolean")
     return map_rows(parts, count_part, f"{layout}, records bigint")
 
 
@@ -117,39 +140,53 @@ def csv_header(source: pa.NativeFile) -> bytes:
     return header
 
 
-def _csv_rows(source: pa.NativeFile) -> Iterator[tuple]:
+def _csv_rows(source: pa.NativeFile) -> Iterator[pa.ListArray]:
     # Arrow would guess the type of any column that it is not told about. Quoted commas only add names that go unused.
     as_text = {f"f{place}": pa.string() for place in range(csv_header(source).count(b",") + 1)}
+    block_size = min(source.size() + 1, 8 * _READ_BYTES)
     batches = pcsv.open_csv(
         source,
-        pcsv.ReadOptions(autogenerate_column_names=True, block_size=8 * _READ_BYTES, use_threads=False),
+        pcsv.ReadOptions(autogenerate_column_names=True, block_size=block_size, use_threads=False),
         pcsv.ParseOptions(newlines_in_values=True),
         pcsv.ConvertOptions(
             column_types=as_text, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
         ),
     )
-    return islice((row for batch in batches for row in zip(*batch.to_pydict().values())), 1, None)
+    for number, batch in enumerate(batches):
+        for start in range(0 if number else 1, len(batch), _CHUNK_ROWS):
+            yield _as_rows(batch.slice(start, _CHUNK_ROWS).columns)
 
 
-def _json_rows(source: pa.NativeFile) -> Iterator[list]:
+def _json_rows(source: pa.NativeFile) -> Iterator[pa.ListArray]:
     parse = json.JSONDecoder(parse_float=Decimal).decode
-    return ([*map(_text_form, parse(line.decode()).values())] for line in io.BufferedReader(source))
+    rows = ([*map(_text_form, parse(line.decode()).values())] for line in io.BufferedReader(source))
+    while chunk := list(islice(rows, _CHUNK_ROWS)):
+        yield pa.array(chunk, pa.list_(pa.string()))
 
 
-def _parquet_rows(source: pa.NativeFile) -> Iterator[tuple]:
-    def texts(column: pa.Array) -> list[str | None]:
+def _parquet_rows(source: pa.NativeFile) -> Iterator[pa.ListArray]:
+    def texts(column: pa.Array) -> pa.Array:
         if pa.types.is_timestamp(column.type):
             column = column.cast(pa.timestamp("s"), safe=False)
-        if pa.types.is_temporal(column.type) or pa.types.is_integer(column.type):
-            return column.cast(pa.string()).to_pylist()
-        return [*map(_text_form, column.to_pylist())]
+        if pa.types.is_temporal(column.type) or pa.types.is_integer(column.type) or pa.types.is_string(column.type):
+            return column.cast(pa.string())
+        return pa.array([*map(_text_form, column.to_pylist())], pa.string())
+
+    return (_as_rows([*map(texts, batch.columns)]) for batch in pq.ParquetFile(source).iter_batches(_CHUNK_ROWS))
+
 
-    return (row for batch in pq.ParquetFile(source).iter_batches(8192) for row in zip(*map(texts, batch.columns)))
+def _as_rows(columns: list[pa.Array]) -> pa.ListArray:
+    """Turn columns of one type into a list of cells for each row."""
+    cells, width = pa.concat_arrays(columns), len(columns)
+    row_by_row = np.arange(len(cells)).reshape(width, len(columns[0])).T.ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, width, np.int32), cells.take(row_by_row))
 
 
 def _text_form(value: object) -> str | None:
     if value is None or isinstance(value, str):
         return value
+    if isinstance(value, int):
+        return str(value).lower()
     if isinstance(value, float) and math.isfinite(value):
         value = Decimal(repr(value)).quantize(Decimal("0.0001"), context=Context(400, ROUND_HALF_UP))
     if isinstance(value, (Decimal, bytes)):

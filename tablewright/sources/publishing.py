@@ -33,6 +33,10 @@ def publish(staged: str, target: str, attempt_id: str, spark: SparkSession | Non
         files.touch(f"{staged}/{_owner_mark(attempt_id)}")
         if not is_complete(staged):
             files.touch(f"{staged}/{files.COMPLETE_MARK}")
+    # With nothing to replace, a single rename cannot stop midway, and so needs no note.
+    if files.renames_folders(files.locate(staged)[0]) and not any(map(files.exists, (target, _note_path(target)))):
+        files.move(staged, target)
+        return
     try:
         with files.note_until_done(_note_path(target), f"{attempt_id} {staged}"):
             retire(target, attempt_id, spark)

@@ -49,7 +49,10 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         below = files.list_folder(f"{root}/{name}", recursive=True).items()
         return ((f"{name}/{rest}",) for rest, entry in below if entry.is_file and "/." not in f"/{rest}")
 
-    top = map_rows(small_table(spark, [(only,)], "name string"), entries, "name string")
+    # Spark would estimate the texts, and all that is made of them, from this one row, and broadcast them however large
+    # they are. An RDD has no estimate, so joins go by measured sizes.
+    start = spark.createDataFrame(spark.sparkContext.parallelize([(only,)], 1), "name string")
+    top = map_rows(start, entries, "name string")
     listed = map_rows(top, files_below, "name string")
     return map_rows(listed, lambda name: [(name, _text_of(f"{root}/{name}"))], "name string, body string")
 

@@ -12,10 +12,7 @@ _BATCH_ROWS = 256
 
 
 def map_rows(df: DataFrame, call: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Call a function with each row's columns as keyword arguments, and gather the tuples that it yields.
-
-    The rows are first shared among all cores: they are tiny, but each call waits for storage.
-    """
+    """Call a function with each row's columns as keyword arguments, and gather the tuples that it yields."""
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
@@ -24,4 +21,9 @@ def map_rows(df: DataFrame, call: Callable[..., Iterable[tuple]], schema: str) -
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=layout)
 
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, struct)
+    return map_batches(df, run, struct)
+
+
+def map_batches(df: DataFrame, run: Callable[..., Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
+    """Like `mapInArrow`, but first share the rows among all cores: they are tiny, but each one waits for storage."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, schema)
