@@ -25,6 +25,9 @@ BARE_IN_JSON = "^((tiny|small|big)?int$|decimal|float|double|boolean|array|map|s
 # The characters for which a CSV field is quoted.
 QUOTED_IN_CSV = r'[",\r\n]'
 
+# The characters that a JSON string escapes.
+ESCAPED_IN_JSON = r'["\\\x00-\x1f]'
+
 MISFIT = "a value does not fit the type of its column"
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -131,7 +134,7 @@ def decimal_units(text: str, places: str) -> str:
 def json_string(text: str) -> str:
     """Write text as a JSON string. Only text that needs escapes pays for the JSON writer."""
     escaped = f"btrim(to_json(array({text})), '[]')"
-    return rf"""if({text} RLIKE r'["\\\x00-\x1f]', {escaped}, concat('"', {text}, '"'))"""
+    return f"""if({text} RLIKE r'{ESCAPED_IN_JSON}', {escaped}, concat('"', {text}, '"'))"""
 
 
 def csv_field(text: str) -> str:

@@ -159,8 +159,8 @@ def _unpacked(rules: Column) -> Column:
 def _with_entries(blocks: DataFrame, blueprints: Blueprints, tasks: int) -> DataFrame:
     """Add `entries`: the looked-up values of a block, column after column.
 
-    Each drawn number is joined to the pools as a row of its own, and the first of them carries the block along.
-    While the pools fit in a broadcast, none of this leaves its task.
+    While the pools fit in a broadcast, a block picks from them in place. Otherwise each drawn number is joined to them
+    as a row of its own, and the first of those carries the block along.
     """
     keys = ["portion", "first_row", "spec_id"]
     carried = F.struct(*(name for name in blocks.columns if name not in keys))
@@ -170,13 +170,14 @@ def _with_entries(blocks: DataFrame, blueprints: Blueprints, tasks: int) -> Data
         return F.transform(_row_numbers(), lambda n: generators.uniform(rule, Draws(seed, rule["stream"], n)))
 
     drawn = F.flatten(F.transform(_unpacked(_lookups()), numbers))
+    if blueprints.pools.size_bytes <= broadcast_limit(blocks.sparkSession):
+        return blueprints.pools.fetch_many(blocks.withColumn("entry_nos", once(drawn)))
     numbered = blocks.select(*keys, carried.alias("block"), drawn.alias("numbers"))
     picks = numbered.selectExpr(*keys, "block", "posexplode_outer(numbers) AS (position, entry_no)")
     fetched = blueprints.pools.fetch(picks.withColumn("block", F.expr("if(position > 0, NULL, block)")))
-    if blueprints.pools.size_bytes > broadcast_limit(blocks.sparkSession):
-        fetched = fetched.repartition(tasks, "portion")
-    regrouped = fetched.groupBy(*keys).agg(
-        F.expr("first(block, true) AS block"), F.expr("sort_array(collect_list(struct(position, entry))) AS found")
+    # `first` would copy the block's rules again for every value that follows.
+    regrouped = fetched.repartition(tasks, "portion").groupBy(*keys).agg(
+        F.expr("collect_list(block)[0] AS block"), F.expr("sort_array(collect_list(struct(position, entry))) AS found")
     )
     return regrouped.selectExpr(*keys, "block.*", "found.entry AS entries")
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import once
 from tablewright.functions.text import NESTED, quoted, to_exact_text
 from tablewright.operators.joins import attach, sized
 from tablewright.operators.lineage import pin_measured
@@ -90,6 +91,15 @@ class Pools:
         """Replace the `entry_no` of each row by its `entry`."""
         return picks.join(sized(self.entries, self.size_bytes), "entry_no", "left").drop("entry_no")
 
+    def fetch_many(self, picks: DataFrame) -> DataFrame:
+        """Replace the array `entry_nos` of each row by its `entries`. Only for pools that fit in a broadcast."""
+        listed = self.entries.selectExpr(
+            "min(entry_no) AS _first_no", "sort_array(collect_list(struct(entry_no, entry))).entry AS _listed"
+        )
+        entries = F.expr("transform(entry_nos, no -> get(_listed, int(no - _first_no)))")
+        served = picks.join(F.broadcast(listed), F.size("entry_nos") > 0, "left")
+        return served.withColumn("entries", once(entries)).drop("entry_nos", *listed.columns)
+
 
 def pool_entries(value_pools: DataFrame) -> DataFrame:
     """Keep the rows that have an entry, with their list named as in a lookup's rule."""

@@ -108,7 +108,7 @@ def _refuse_descendants_of_failures(blueprints: Blueprints) -> Blueprints:
     # A refused spec is linked to itself, which keeps it and everything below it without a level.
     parents = "if(error_code IS NULL, array_compact(rules.parent_path), array(spec_path))"
     levels = graphs.levels(specs.selectExpr("spec_path AS child", f"explode_outer({parents}) AS parent"))
-    ranked = specs.join(levels.withColumnRenamed("node", "spec_path"), "spec_path")
+    ranked = specs.join(sized(levels.toDF("spec_path", "level"), blueprints.count * graphs.NODE_BYTES), "spec_path")
     still_waiting = "exists(rules, rule -> rule.problem <=> 'empty_pool' AND rule.parent_path IS NOT NULL)"
     blocked = F.expr(f"(error_code IS NULL AND level IS NULL) OR {still_waiting}")
     detail = "the spec is in a cycle, or depends on one that cannot be built"

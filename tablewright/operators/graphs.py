@@ -9,8 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import sized
 from tablewright.operators.lineage import pin_table, store
 
+# About what a node takes in memory. Its stored size says little, because paths compress so well.
+NODE_BYTES = 128
+
 _SHORT_LIST = 16
 
 
@@ -45,7 +49,7 @@ def _shorten_waits(state: DataFrame, nodes: int) -> DataFrame:
         further, array(struct(parent, 0L AS hops)))"""
     # No path is longer than the number of nodes. Only a walk around a cycle is, and would overflow in the end.
     shortened = (
-        waits.join(parents, "parent", "left")
+        waits.join(sized(parents, nodes * NODE_BYTES), "parent", "left")
         .withColumn("next", F.explode_outer(F.expr(replacements)))
         .selectExpr(
             "node",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.paths import safe_name_for
 from tablewright.operators import graphs
 from tablewright.operators.generation.pools import Pools
+from tablewright.operators.joins import sized
 from tablewright.operators.lineage import pin, pin_measured
 from tablewright.plans.batch import BatchOptions, prepare_batch
 from tablewright.plans.building import build_datasets
@@ -57,6 +58,7 @@ class DatasetTree:
         changed = buildable.where("NOT made_from <=> before").selectExpr("spec_path AS node")
         # Links to specs that have changed themselves would add nothing.
         reached = graphs.reachable(links.join(changed.toDF("child"), "child", "left_anti"), changed).toDF("spec_path")
+        reached = sized(reached, blueprints.count * graphs.NODE_BYTES)
         due = blueprints.narrowed_to(specs.join(reached, "spec_path", "left_semi"))
         results = build_datasets(due, self.options.output, attempt_id, self.options.concurrency)
         tried, found = pin_measured(due.specs.drop("rules").join(results, "spec_id"), saved=F.count("rows_written"))

@@ -24,6 +24,7 @@ from pyspark.sql.types import DataType, StringType
 from tablewright.functions.columns import constant, for_each_row
 from tablewright.functions.text import (
     BARE_IN_JSON,
+    ESCAPED_IN_JSON,
     MISFIT,
     QUOTED_IN_CSV,
     csv_field,
@@ -63,7 +64,9 @@ _JSON_FIELDS = f"""zip_with(
     zip_with(rules, types, (rule, type) -> struct(
         concat({json_string("rule.column_name")}, ':') AS key, type.name RLIKE '{BARE_IN_JSON}' AS is_bare)),
     stored,
-    (field, cells) -> transform(cells, cell -> concat(field.key, {json_field("cell", "field.is_bare")})))"""
+    (field, cells) -> if(field.is_bare OR array_join(cells, '') RLIKE r'{ESCAPED_IN_JSON}',
+        transform(cells, cell -> concat(field.key, {json_field("cell", "field.is_bare")})),
+        transform(cells, cell -> coalesce(concat(field.key, '"', cell, '"'), concat(field.key, 'null')))))"""
 
 _LINES = for_each_row("fields", "array_join({}, ',', '')")
 

@@ -5,7 +5,7 @@ import json
 import math
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Context, Decimal
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tablewright.sources.tasks import map_batches, map_rows
 
 _READ_BYTES = 8 << 20
 _CHUNK_ROWS = 2048
+_BATCH_BYTES = 1 << 20
 
 
 def save_dataset(df: DataFrame, target: str, file_format: str, line_ending: str = "unix") -> int:
@@ -80,14 +81,11 @@ def read_stored_rows(datasets: DataFrame, labels: DataFrame) -> DataFrame:
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = zip(*batch.select(["part", "file_format", "first_row"]).to_pydict().values())
-            for position, (part, file_format, first_row) in enumerate(places):
-                label = {name: batch[name].slice(position, 1) for name in names}
-                with files.open_file(part) as source:
-                    for rows in _READERS[file_format](source) if source.size() else ():
-                        chunk = pa.ListArray.from_arrays([0, len(rows)], rows)
-                        yield pa.record_batch(label | {"first_row": pa.array([first_row], pa.int64()), "rows": chunk})
-                        first_row += len(rows)
+            for chunks in _bundled_chunks(batch):
+                positions, first_rows, rows = zip(*chunks)
+                label = {name: batch[name].take(pa.array(positions)) for name in names}
+                nested = pa.ListArray.from_arrays([0, *accumulate(map(len, rows))], pa.concat_arrays(rows))
+                yield pa.record_batch(label | {"first_row": pa.array(first_rows, pa.int64()), "rows": nested})
 
     so_far = F.sum("records").over(Window.partitionBy("output_path").orderBy("part_no"))
     parts = _counted_parts(datasets, count_last=False).withColumn("first_row", so_far - F.col("records"))
@@ -97,6 +95,22 @@ def read_stored_rows(datasets: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.select(*names, F.expr("first_row + place AS row_no"), "cells")
 
 
+def _bundled_chunks(parts: pa.RecordBatch) -> Iterator[list[tuple[int, int, pa.ListArray]]]:
+    """Read parts in chunks, each with its part's position and its first row. Small parts share one bundle."""
+    bundle, size = [], 0
+    places = zip(*parts.select(["part", "file_format", "first_row"]).to_pydict().values())
+    for position, (part, file_format, first_row) in enumerate(places):
+        with files.open_file(part) as source:
+            for rows in _READERS[file_format](source) if source.size() else ():
+                bundle.append((position, first_row, rows))
+                first_row, size = first_row + len(rows), size + rows.get_total_buffer_size()
+                if size >= _BATCH_BYTES:
+                    yield bundle
+                    bundle, size = [], 0
+    if bundle:
+        yield bundle
+
+
 def _counted_parts(datasets: DataFrame, count_last: bool = True) -> DataFrame:
     """List the parts with their `records`. Without `count_last`, a dataset's last part stays unread and has 0."""
 
@@ -172,7 +186,8 @@ def _parquet_rows(source: pa.NativeFile) -> Iterator[pa.ListArray]:
             return column.cast(pa.string())
         return pa.array([*map(_text_form, column.to_pylist())], pa.string())
 
-    return (_as_rows([*map(texts, batch.columns)]) for batch in pq.ParquetFile(source).iter_batches(_CHUNK_ROWS))
+    batches = pq.ParquetFile(source).iter_batches(_CHUNK_ROWS, use_threads=False)
+    return (_as_rows([*map(texts, batch.columns)]) for batch in batches)
 
 
 def _as_rows(columns: list[pa.Array]) -> pa.ListArray:

@@ -55,6 +55,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in df.toArrow().to_pylist()]
 
 
+def first_plan(df: DataFrame) -> str:
+    """Show the plan that Spark chooses from its estimates, before it has measured anything."""
+    return df.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

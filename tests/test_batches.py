@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from tablewright import cli
 from tablewright.functions.draws import Seed
 from tablewright.operators.generation.blocks import text_rows
+from tablewright.operators.generation.pools import Pools
 from tablewright.plans import building
 from tablewright.plans.batch import BatchFailed, BatchOptions, folders_as_runs, prepare_batch, run_batch, save_batch
 from tablewright.plans.maintenance import add_columns, top_up, with_batch_no
@@ -25,8 +26,10 @@ from tests.support import (
     assert_near,
     assert_same,
     column,
+    first_plan,
     rows_of,
     run_sql,
+    settings,
     spec,
     spec_files,
     table,
@@ -267,6 +270,30 @@ def test_an_update_saves_only_what_edits_reach(spark, tmp_path):
     assert set(update(after).values()) == {"kept", "stale", "refused"} and written() == second
 
 
+def test_stored_rows_are_not_joined_after_they_are_read(spark, tmp_path):
+    texts = {"plain": "é b", "awkward": 'a "b",\\\n'}
+    columns = [column(name, "choice", values=[text]) for name, text in texts.items()]
+    columns += [column("n", "sequence"), column("none", "uuid", null_pct=100)]
+    shapes = {f"{kind}{count}": (kind, count) for kind in ("csv", "json", "parquet") for count in (0, 3, 30_000)}
+    bodies = {name: spec(name, count, *columns, file_format=kind) for name, (kind, count) in shapes.items()}
+    tree = DatasetTree(spark, BatchOptions(str(tmp_path)))
+    tree.update(spec_files(spark, bodies))
+    assert "Join" not in first_plan(tree.rows()).partition("MapInArrow")[0]
+    places = [(name, n) for name, (_, count) in shapes.items() for n in range(count)]
+    assert_same(tree.rows(), [(name, n, [*texts.values(), str(n + 1), None]) for name, n in places])
+
+
+def test_a_block_picks_from_small_pools_without_a_row_for_each_value(spark):
+    pools = Pools.of(spark.range(90).selectExpr("'p' pool_name", "string(id % 2) column_name", "string(id) entry"))
+    lookups = [column(f"c{side}", "lookup", pool="p", column=side, null_pct=20) for side in "01"]
+    bodies = {"f/a.json": spec("a", 70, *lookups), "f/b.json": spec("b", 0, *lookups), "f/c.json": spec("c", 5, ID)}
+    blueprints = prepare_batch(folders_as_runs(spec_files(spark, bodies)), pools, BatchOptions())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = rows_of(text_rows(blueprints))
+    assert len(joined) == 75 and "Join [entry_no#" not in first_plan(text_rows(blueprints))
+    assert_same(text_rows(blueprints), joined)
+
+
 def test_the_edits_of_the_sample_rebuild_what_they_reach(spark, sample_dir, tmp_path):
     merged = equivalent_sql("spec_catalog_merge")
     _, catalog = run_sql(sample_dir, f"SELECT spec_path, body, modified_at FROM ({merged})")
