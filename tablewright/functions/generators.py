@@ -97,6 +97,11 @@ def choice(rule: Rule, draws: Draws) -> Column:
     return F.get(rule["values"], let(draws.below(rule["span"]), values_before))
 
 
+def unweighted_choice(rule: Rule, draws: Draws) -> Column:
+    """Like `choice` where every weight is 1, so that the ticket is the value's place."""
+    return F.get(rule["values"], draws.below(rule["span"]).cast("int"))
+
+
 def pattern_pieces(seed: Seed) -> str:
     """Give the regular expression that cuts a format into pieces which take at most one draw each.
 

@@ -79,8 +79,13 @@ def as_number_text(value: str) -> str:
 
 def array_of(read: Callable[[str], str], value: str) -> str:
     """Read an array whose elements `read` all accepts."""
-    elements = f"transform({as_array(value)}, element -> {read('element')})"
-    return f"get(filter(array({elements}), found -> forall(found, element -> element IS NOT NULL)), 0)"
+    return _without_gaps(f"transform({as_array(value)}, element -> {read('element')})")
+
+
+def as_strings(value: str) -> str:
+    """Like `array_of` for strings, but with one look at the type of the whole array, which suits long word lists."""
+    is_textual = f"schema_of_variant({value}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+    return _without_gaps(f"if({is_textual}, try_cast({value} AS array<string>), NULL)")
 
 
 def same_value(left: str, right: str) -> str:
@@ -95,5 +100,9 @@ def same_value(left: str, right: str) -> str:
     return f"(to_json({left}) = to_json({right}) OR {same_tokens})"
 
 
+def _without_gaps(elements: str) -> str:
+    return f"get(filter(array({elements}), found -> forall(found, element -> element IS NOT NULL)), 0)"
+
+
 def _of_kind(value: str, kind: str) -> str:
     return f"if(schema_of_variant({value}) = '{kind}', cast({value} AS {kind}), NULL)"

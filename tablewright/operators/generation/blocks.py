@@ -199,6 +199,8 @@ def _drawn_columns(seed: Seed) -> Column:
         rows = F.size(row_numbers)
         lookups_before = F.array_position(_lookups()["ordinal"], rule["ordinal"]).cast("int") - 1
         cases = {name: cells(generate) for name, generate in generators.GENERATORS.items()}
+        is_unweighted = (F.array_min(rule["weights"]) == 1) & (F.array_max(rule["weights"]) == 1)
+        cases["choice"] = F.when(is_unweighted, cells(generators.unweighted_choice)).otherwise(cases["choice"])
         cases["lookup"] = F.slice("entries", lookups_before * rows + 1, rows)
         cases["expr"] = F.array_repeat(F.lit(""), rows)
         return let(first_match((rule["generator"] == name, values) for name, values in cases.items()), with_nulls)

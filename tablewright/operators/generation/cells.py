@@ -37,9 +37,10 @@ _DRAWING_FIELDS = {
         try_add(try_cast(try_subtract(high, low) AS bigint), 1))""",
     "strides": _STRIDES,
     # Adding to each sum the one that lies a stride before it, for every stride, gives the running sums.
-    "top_tickets": f"""aggregate({_STRIDES}, weights,
-        (sums, stride) -> transform(sums, (sum, i) -> if(i < stride, sum, try_add(sum, sums[i - stride]))),
-        sums -> transform(sums, sum -> sum - 1))""",
+    "top_tickets": f"""if(array_min(weights) = 1 AND array_max(weights) = 1, sequence(0L, size(weights) - 1L),
+        aggregate({_STRIDES}, weights,
+            (sums, stride) -> transform(sums, (sum, i) -> if(i < stride, sum, try_add(sum, sums[i - stride]))),
+            sums -> transform(sums, sum -> sum - 1)))""",
     "unit": "try_cast(pow(10, scale) AS bigint)",
     "width": """12 + CASE column_type
         WHEN 'uuid' THEN 36D

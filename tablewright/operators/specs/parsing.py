@@ -131,8 +131,8 @@ def _parameters(extended: bool) -> dict[str, str]:
         "min_text": f"if(column_type = 'decimal', {js.as_number_text('given.min')}, {js.as_string('given.min')})",
         "max_text": f"if(column_type = 'decimal', {js.as_number_text('given.max')}, {js.as_string('given.max')})",
         "values": f"""CASE column_type
-            WHEN 'choice' THEN coalesce({js.array_of(js.as_string, "given.values")}, {booleans})
-            WHEN 'words' THEN {js.array_of(js.as_string, "given.vocabulary")} END""",
+            WHEN 'choice' THEN coalesce({js.as_strings("given.values")}, {booleans})
+            WHEN 'words' THEN {js.as_strings("given.vocabulary")} END""",
         "format": only("pattern", js.as_string("given.format")),
         "pool": only("lookup", js.as_string("given.pool")),
         "pool_column": only("lookup", js.as_string("given.column")),

@@ -9,7 +9,9 @@ from decimal import Decimal
 from itertools import accumulate, combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.functions import json_values as js
 from tablewright.functions.draws import Seed
 from tablewright.functions.text import to_text
 from tablewright.operators.generation import formulas
@@ -279,6 +281,26 @@ def test_the_tree_of_lifelike_specs_is_filled(spark, sample_dir):
     assert all(re.fullmatch(LIFELIKE_FORMS[kind][0], cell) for *_, kind, cell in cells if kind and cell)
 
 
+def test_an_unweighted_choice_needs_no_search(spark):
+    values = [f"v{number}" for number in range(100)]
+    columns = column("even", "choice", values=values), column("uneven", "choice", values=values[:3], weights=[0, 2, 1])
+    blueprints = Blueprints.from_files(spec_files(spark, {"s": spec("s", 500, *columns)}))
+    searched = rows_of(TypedTable.only(blueprints).rows())
+
+    def unsearchable(rule):
+        return rule.withField("strides", F.when(rule["column_name"] == "uneven", rule["strides"]))
+
+    direct = text_rows(blueprints.with_specs(blueprints.specs.withColumn("rules", F.transform("rules", unsearchable))))
+    assert_same(direct, [("s", row_no, list(cells)) for row_no, cells in enumerate(searched)])
+
+
+def test_a_word_list_holds_nothing_but_strings(spark):
+    others = ['["a", 1]', '["a", null]', "[null]", '["a", true]', '[["a"]]', '["a", {}]', "[1]", '"a"', "null", "{}"]
+    expected = {'["a", "", "1"]': ["a", "", "1"], "[]": []} | dict.fromkeys(others)
+    texts = spec_files(spark, {text: text for text in expected})
+    assert_same(texts.selectExpr("body", js.as_strings("parse_json(body)")), expected.items())
+
+
 def test_a_long_choice_is_searched_and_not_scanned(spark):
     weights = [number % 7 for number in range(5000)]
     body = spec("s", 10**6, column("c", "choice", values=[f"v{number}" for number in range(5000)], weights=weights))
