@@ -1,10 +1,13 @@
 from collections import Counter, defaultdict
 from functools import cache
 
+from pyspark.sql import DataFrameWriter
+
 from tablewright.queries import saved
+from tablewright.sources.tables import small_table
 from tests.models.files import read_file
 from tests.models.specs import parents_in, specs_in
-from tests.support import assert_same, table
+from tests.support import assert_same, first_plan, table
 
 
 @cache
@@ -30,6 +33,24 @@ def test_cells_of_readable_files_are_loaded(spark, data_dir):
     assert_same(saved.saved_files_load(spark, data_dir), expected)
 
 
+def test_cells_and_quarantine_are_stored_without_a_sort(spark, tmp_path, monkeypatch):
+    # Made-up files, of which two are broken on purpose.
+    bodies = [("good.csv", "a,b\n1,\n"), ("ragged.csv", "a,b\n1\n"), ("none.json", None)]
+    small_table(spark, bodies, "output_path string, body string").write.parquet(f"{tmp_path}/dataset_files.parquet")
+    write, paths = DataFrameWriter.parquet, []
+
+    def unsorted(writer, path, **options):
+        # A partitioned write sorts all rows of each task.
+        assert not options.get("partitionBy") and "Sort" not in first_plan(writer._df)
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", unsorted)
+    assert_same(saved.saved_files_load(spark, str(tmp_path)), [("good.csv", 0, "a", "1"), ("good.csv", 0, "b", None)])
+    [quarantine] = [path for path in paths if path.endswith("/quarantine")]
+    assert_same(spark.read.parquet(quarantine), [("ragged.csv", "ragged_record"), ("none.json", "no_body")])
+
+
 def test_each_file_gets_its_first_verdict(spark, data_dir):
     expected = []
     for file, spec, content, _ in files_in(data_dir):
