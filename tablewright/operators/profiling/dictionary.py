@@ -15,6 +15,8 @@ from tablewright.sources.tables import small_table
 
 MAX_CATEGORIES = 20
 
+_FIRST_ROWS = 1000
+
 _FIGURES = """table_name string, column_name string, ordinal int, data_type string, row_count bigint,
     null_count bigint, max_length int, min_value string, max_value string, is_counted boolean"""
 
@@ -33,17 +35,18 @@ def profile(
     """
     spark = next(iter(tables.values())).sparkSession
     columns = LongForm(tables).columns
-    summaries = reduce(DataFrame.union, (_summarize(name, df, max_categories, write) for name, df in tables.items()))
+    summaries = reduce(DataFrame.union, (_summarize(name, df, write) for name, df in tables.items()))
     figures = dict(summaries.collect())
+    may_be_few = {name: _narrow_columns(df, max_categories) for name, df in tables.items()}
 
     rows, counted, narrow = [], {name: [] for name in tables}, []
     for table, ordinal, field in columns:
-        *found, may_be_few = figures[table][ordinal - 1]
+        found = figures[table][ordinal - 1]
         is_counted = not isinstance(field.dataType, NESTED)
         rows.append((table, field.name, ordinal, type_name(field.dataType), *found, is_counted))
         if is_counted:
             counted[table].append(quoted(field.name))
-            narrow.append(may_be_few)
+            narrow.append(field.name in may_be_few[table])
 
     values = _distinct_values(LongForm({name: tables[name].select(counted[name]) for name in tables}), narrow, write)
     distinct_count = "if(is_counted, coalesce(values, 0), NULL)"
@@ -59,18 +62,24 @@ def profile(
     )
 
 
-def _summarize(name: str, table: DataFrame, most: int, write: Callable[[str, T.DataType], str]) -> DataFrame:
-    """Reduce a table to one row that has the figures of all its columns."""
+def _summarize(name: str, table: DataFrame, write: Callable[[str, T.DataType], str]) -> DataFrame:
+    """Reduce a table to one row that has the figures of all its columns. A sketch here would keep it from compiling."""
 
     def summary(field: T.StructField) -> str:
         low = high = "string(NULL)"
         if not isinstance(field.dataType, NESTED):
             low, high = (write(f"{end}({value_of(field)})", field.dataType) for end in ("min", "max"))
-        return f"struct({basic_figures(field)}, {low} AS low, {high} AS high, {_may_be_few(field, most)} AS few)"
+        return f"struct({basic_figures(field)}, {low} AS low, {high} AS high)"
 
     return table.select(F.lit(name), F.expr(f"array({', '.join(map(summary, table.schema))})"))
 
 
+def _narrow_columns(table: DataFrame, most: int) -> list[str]:
+    """Like `may_have_few_values`. A column that has too many values in its first rows needs no sketch of the rest."""
+    undecided = may_have_few_values(table.limit(_FIRST_ROWS), most)
+    return may_have_few_values(table.select(*map(quoted, undecided)), most)
+
+
 def basic_figures(field: T.StructField) -> str:
     """Write the SQL aggregates for a column's `row_count`, `null_count` and `max_length`."""
     longest = f"max(length({value_of(field)}))" if isinstance(field.dataType, T.StringType) else "int(NULL)"

@@ -8,12 +8,13 @@ import pytest
 
 from tablewright.functions.draws import Seed
 from tablewright.operators.generation.database import TableLayout, imitate_tables
+from tablewright.operators.profiling import dictionary
 from tablewright.operators.profiling.fidelity import column_distances, disclosure
 from tablewright.plans.twins import twin_database, twin_table
 from tablewright.queries import twins
 from tablewright.queries.inputs import roster
 from tablewright.sources.tables import read_table, small_table
-from tests.support import assert_near, assert_same, columns_of, rounded, rows_of, table
+from tests.support import assert_near, assert_same, columns_of, first_plan, rounded, rows_of, table
 
 
 def test_the_twin_follows_the_profile_and_the_report_measures_it(spark, data_dir):
@@ -56,6 +57,30 @@ def test_disclosure_counts_fake_rows_that_repeat_real_combinations(spark):
     assert_same(disclosure(real, fake, [["x"], ["x", "y"]]), [("x", 4, 2, 5, 4, 3), ("x,y", 3, 3, 4, 1, 1)])
 
 
+def test_disclosure_groups_values_in_their_own_types_and_counts_as_for_their_texts(spark):
+    nan, layout = float("nan"), "id long, fee double"
+    real = small_table(spark, [(1, 0.0), (1, -0.0), (1, None), (2, nan), (None, -0.0), (3, 1.5), (3, 1.5)], layout)
+    fake = small_table(spark, [(1, -0.0), (2, nan), (2, None), (3, 1.5), (4, 0.0), (None, None)], layout)
+    sets = [["id"], ["fee"], ["id", "fee"]]
+    texts = [side.selectExpr("string(id) AS id", "string(fee) AS fee") for side in (real, fake)]
+    assert_same(disclosure(real, fake, sets), rows_of(disclosure(*texts, sets)))
+    assert "as string" not in first_plan(disclosure(spark.range(9), spark.range(5), [["id"]]))
+
+
+def test_only_columns_that_start_with_few_values_are_sketched_in_full(spark, monkeypatch):
+    source = spark.range(0, 5000, 1, 1).selectExpr("id", "id div 2500 AS half", "greatest(id, 4000) AS late")
+    sketch, sketched = dictionary.may_have_few_values, {}
+
+    def recorded(rows, most):
+        sketched[rows.count()] = rows.columns
+        return sketch(rows, most)
+
+    monkeypatch.setattr(dictionary, "may_have_few_values", recorded)
+    found = dictionary.profile({"t": source}).select("column_name", "distinct_count", "categories.n")
+    assert_same(found, [("id", 5000, None), ("half", 2, [2500, 2500]), ("late", 1000, None)])
+    assert sketched.get(5000) == ["half", "late"]
+
+
 def test_the_reports_cover_every_column_and_column_set(spark, awkward_dir):
     report = twins.twin_fidelity_report(spark, awkward_dir).select("column_name", "source_values")
     assert_same(report, [(name, len(values)) for name, values in columns_of(awkward_dir, "enrollments").items()])
