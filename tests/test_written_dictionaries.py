@@ -16,7 +16,7 @@ from tablewright.plans.databases import Design, build_database
 from tablewright.queries import dictionaries
 from tablewright.sources.tables import read_table, small_table
 from tests.models.lifelike import LIFELIKE_FORMS
-from tests.support import assert_same, rows_of, table
+from tests.support import assert_same, first_plan, rows_of, table
 
 # Made-up documents that all describe the same table.
 LAYOUTS = {
@@ -274,3 +274,12 @@ def test_the_sample_dictionaries_in_csv_become_tables_that_keep_their_rules(spar
                 assert max(map(Decimal, present)) < 10 ** (int(digits[1]) - int(digits[2]))
             checked += 1
     assert checked
+
+
+def test_texts_and_saved_cells_are_not_broadcast_by_estimate(spark, tmp_path):
+    (tmp_path / "list.md").write_text(LAYOUTS["list.md"])
+    database = build_database(spark, str(tmp_path / "list.md"), 5, BatchOptions(str(tmp_path / "out")))
+    assert "Broadcast" not in first_plan(database.design.problems)
+    assert "Broadcast" not in first_plan(database.cells())
+    expected = [("list.md", "orders", name, row_no) for name in ("id", "email", "total") for row_no in range(5)]
+    assert_same(database.cells().drop("cell"), expected)
