@@ -261,7 +261,7 @@ def test_specs_that_ask_for_lifelike_types_are_filled_in_full(spark, sample_dir)
     expected = [
         (path, c.name, row_no, lifelike_type(c))
         for path, s in specs_in(sample_dir).items()
-        if is_usable_when_extended(s) and not s.is_sound
+        if is_usable_when_extended(s) and any(map(lifelike_type, s.columns))
         for c in s.columns
         for row_no in range(s.num_rows)
     ]
