@@ -4,6 +4,9 @@ The columns that refer to one another form a group around a *root*, which refers
 `capacity` values that suits the types of all its columns, and the n-th value is a formula in n. A unique or referenced
 column counts through that list, and any other reference draws from it. So no table has to look another one up, and
 references within a table or between tables in a circle need nothing special.
+
+All joins are sort-merge. Both sides grow with the documents, and Spark estimates them from the compressed texts, so it
+would gather many times its broadcast limit in the application's memory.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -59,7 +62,8 @@ def plan_keys(columns: DataFrame, num_rows: int) -> DataFrame:
     between_tables = links.select(*(F.col(end).dropFields("column_name").alias(end) for end in links.columns))
     blocked = graphs.reachable(between_tables, faulty.select(F.struct(TABLE).alias("node"))).select("node.*")
     refusal = F.coalesce("fault", F.lit("it refers to a table whose rules cannot hold")).alias("refusal")
-    return planned.drop("fault").join(blocked.join(faulty, TABLE, "left").select(*TABLE, refusal), TABLE, "left")
+    refused = blocked.join(faulty.hint("merge"), TABLE, "left").select(*TABLE, refusal)
+    return planned.drop("fault").join(refused.hint("merge"), TABLE, "left")
 
 
 def _links(columns: DataFrame) -> DataFrame:
@@ -71,14 +75,14 @@ def _links(columns: DataFrame) -> DataFrame:
         F.expr("explode(if(column_name = table_key, array(column_name, NULL), array(column_name))) AS called"),
     )
     as_reference = "struct(parent.table_name, called AS column_name) AS refers_to"
-    named = targets.selectExpr("parent", "parent.doc_path", as_reference)
+    named = targets.selectExpr("parent", "parent.doc_path", as_reference).hint("merge")
     referring = columns.select(F.struct(COLUMN).alias("child"), "doc_path", "refers_to")
     return referring.join(named, ["doc_path", "refers_to"]).where("child != parent").select("child", "parent")
 
 
 def _with_groups(columns: DataFrame, links: DataFrame) -> DataFrame:
-    referenced = links.selectExpr("parent AS node").distinct()
-    referring = links.selectExpr("child AS node")
+    referenced = links.selectExpr("parent AS node").distinct().hint("merge")
+    referring = links.selectExpr("child AS node").hint("merge")
     roots = graphs.descendants(links, referenced.join(referring, "node", "left_anti").toDF("origin"))
     own_kinds = constant({m.name: m.families.split()[0] for m in MEANINGS}, "map<string, string>")
     placed = (
@@ -132,7 +136,7 @@ def _with_strides(columns: DataFrame, num_rows: int) -> DataFrame:
         WHEN {num_rows}L > 0 AND capacity < 1 THEN 'no value keeps all its rules'
         WHEN runs_out THEN 'it has too few values to be unique in {num_rows} rows'
         WHEN is_torn THEN 'it has few values and is in unique sets that overlap' END)"""
-    return columns.join(needed, COLUMN, "left").selectExpr(
+    return columns.join(needed.hint("merge"), COLUMN, "left").selectExpr(
         *(name for name in columns.columns if name != "mismatch"),
         "coalesce(stride, if(is_referenced, 1L, NULL)) AS stride",
         f"if(is_required OR last_row = {num_rows}L, NULL, last_row) AS last_row",

@@ -162,7 +162,7 @@ def _outcomes(specs: DataFrame, results: DataFrame, attempt_id: str, seed: Seed)
     saved = "rows_written IS NOT NULL"
     columns = """transform(filter(rules, rule -> NOT rule.hidden),
         rule -> concat('`', replace(rule.column_name, '`', '``'), '` ', rule.data_type))"""
-    return specs.join(results, "spec_id", "left").selectExpr(
+    return specs.join(results.hint("merge"), "spec_id", "left").selectExpr(
         "run_id",
         f"'{attempt_id}' AS attempt_id",
         "spec_path",

@@ -38,7 +38,8 @@ class Design:
         described = pin(read_any_layout(documents))
         columns = pin(design_columns(described.where("unread IS NULL").drop("unread"), num_rows))
         specs = assemble_specs(columns, num_rows)
-        empty = documents.join(columns, "doc_path", "left_anti").selectExpr("doc_path", "NULL", "'no_columns'", "NULL")
+        usable = columns.select("doc_path").distinct().hint("merge")
+        empty = documents.join(usable, "doc_path", "left_anti").selectExpr("doc_path", "NULL", "'no_columns'", "NULL")
         unread = described.where("unread IS NOT NULL").selectExpr("doc_path", "table_name", "'unread'", "unread")
         refused = specs.where("body IS NULL").selectExpr("doc_path", "table_name", "'rules_cannot_hold'", "refusal")
         problems = unread.union(empty).union(refused).toDF("doc_path", "table_name", "problem", "detail")
@@ -63,7 +64,7 @@ class Database:
         `origins` may give the `doc_path` to report for each file's `name`. Only the files it lists are then read.
         """
         names = F.expr("sort_array(collect_list(struct(position, column_name))).column_name AS names")
-        tables = self.design.columns.groupBy("doc_path", "table_name").agg(names)
+        tables = self.design.columns.groupBy("doc_path", "table_name").agg(names).hint("merge")
         saved = self.outcomes.where("status = 'ok'").select("spec_path", "output_path", "file_format")
         # The manifest's paths compress so well that its stored size would pass for a broadcast.
         labels = self.design.specs.join(saved.hint("merge"), "spec_path").join(tables, ["doc_path", "table_name"])

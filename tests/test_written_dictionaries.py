@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablewright import cli
 from tablewright.operators.dictionaries.free_form import read_any_layout
@@ -283,3 +284,37 @@ def test_texts_and_saved_cells_are_not_broadcast_by_estimate(spark, tmp_path):
     assert "Broadcast" not in first_plan(database.cells())
     expected = [("list.md", "orders", name, row_no) for name in ("id", "email", "total") for row_no in range(5)]
     assert_same(database.cells().drop("cell"), expected)
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The final plans of all that a test pins or writes, with the joins that Spark chose while it ran."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def pinned(df):
+        result = checkpoint(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    def written(writer, path, **options):
+        write(writer, path, **options)
+        pinned(writer._df)
+
+    monkeypatch.setattr(frame, "checkpoint", pinned)
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    return plans
+
+
+def test_a_design_from_a_table_of_texts_broadcasts_nothing(spark, plans_run):
+    texts = small_table(spark, [("shop.sql", SHOP), ("note.txt", "Nothing here.")], "doc_path string, body string")
+    problems = Design.of(texts, 60).problems.checkpoint().select("doc_path", "problem")
+    assert_same(problems, [("note.txt", "no_columns")] + [("shop.sql", "rules_cannot_hold")] * 3)
+    assert plans_run and not any("BroadcastExchange" in plan for plan in plans_run)
+
+
+def test_building_and_reading_a_database_broadcasts_nothing(spark, tmp_path, plans_run):
+    (tmp_path / "list.md").write_text(LAYOUTS["list.md"])
+    database = build_database(spark, str(tmp_path / "list.md"), 5, BatchOptions(str(tmp_path / "out")))
+    assert database.cells().checkpoint().count() == 15
+    assert plans_run and not any("BroadcastExchange" in plan for plan in plans_run)
